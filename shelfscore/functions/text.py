@@ -32,16 +32,6 @@ def squeeze(text: Column | str) -> Column:
     return F.regexp_replace(search_text(text), f"[{WHITE_SPACE}]+", " ")
 
 
-def token(text: Column | str, separator: str, number: int) -> Column:
-    """The piece at position ``number`` (from 1) between separators, or the last if there are fewer."""
-    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
-
-
-def has_tokens(text: Column | str, separator: str, number: int) -> Column:
-    """Whether splitting at the separator gives at least ``number`` pieces, for ``number`` above 1."""
-    return F.octet_length(F.substring_index(text, separator, number - 1)) < F.octet_length(text)
-
-
 def remove(text: Column | str, characters: str) -> Column:
     """Delete every occurrence of each of the characters."""
     for character in characters:

@@ -11,7 +11,7 @@ from shelfscore.jobs.search import SearchResult, answer
 from shelfscore.operators.dump import DumpDigest, catalog_from_lines
 from shelfscore.operators.search import Criteria, best_first, distinct_authors
 from shelfscore.sources.json_export import export_json, export_json_values, read_json_export, read_json_values
-from shelfscore.sources.lines import read_lines
+from shelfscore.sources.lines import lines_to_parse
 from shelfscore.sources.stored import publish_table
 
 
@@ -30,7 +30,8 @@ class StrictBuild:
 
 def dump_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str) -> DataFrame:
     """The catalog of a dump, not stored."""
-    return catalog_from_lines(read_lines(spark, rating_lines, numbered=False), read_lines(spark, metadata_lines))
+    ratings = lines_to_parse(spark, rating_lines, numbered=False)
+    return catalog_from_lines(ratings, lines_to_parse(spark, metadata_lines))
 
 
 def build_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str, output: str) -> DataFrame:
@@ -38,7 +39,7 @@ def build_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str, o
 
     Publishes ``bad_lines``, ``dropped_books`` and, last of all, ``catalog``.
     """
-    digest = DumpDigest.of(read_lines(spark, rating_lines, numbered=False), read_lines(spark, metadata_lines))
+    digest = DumpDigest.of(lines_to_parse(spark, rating_lines, numbered=False), lines_to_parse(spark, metadata_lines))
     publish_table(digest.bad_lines(), f"{output}/bad_lines")
     publish_table(digest.dropped_books(), f"{output}/dropped_books")
     return publish_table(digest.catalog(), f"{output}/catalog")
@@ -49,7 +50,7 @@ def build_catalog_strict(spark: SparkSession, rating_lines: str, metadata_lines:
 
     Always publishes ``faults``. If there are any, the build fails and an earlier ``catalog`` stays current.
     """
-    digest = DumpDigest.of(read_lines(spark, rating_lines), read_lines(spark, metadata_lines))
+    digest = DumpDigest.of(lines_to_parse(spark, rating_lines), lines_to_parse(spark, metadata_lines))
     faults = publish_table(digest.faults(), f"{output}/faults")
     return StrictBuild(faults, publish_table(digest.catalog(), f"{output}/catalog") if faults.isEmpty() else None)
 

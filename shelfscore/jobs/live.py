@@ -1,13 +1,14 @@
 """Jobs on the tables of the live service. ``ratings`` and ``records`` are paths of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfscore.operators import estimates, fraud, identities
 from shelfscore.operators.catalog import catalog_books, dropped_books, join_metadata
 from shelfscore.operators.ratings import rating_totals
 from shelfscore.operators.records import current_metadata, current_records
+from shelfscore.operators.search import best_first
 from shelfscore.plans.scratch import materialize
+from shelfscore.plans.skew import shuffle_partitions
 from shelfscore.sources.stored import publish_table
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
 
@@ -20,8 +21,9 @@ def catalog_from_tables(spark: SparkSession, ratings: str, records: str, output:
     totals, metadata = rating_totals(RATINGS.read(spark, ratings)), current_metadata(BOOK_RECORDS.read(spark, records))
     rated = materialize(join_metadata(totals, metadata), "rated-books")
     publish_table(dropped_books(rated), f"{output}/dropped_books")
-    # Rebalancing gathers each year into few files, and splits a year that is too large for one task.
-    by_year = catalog_books(rated).hint("rebalance", "year").sortWithinPartitions("year", F.desc("avg_rating"))
+    # Ranges gather each year into few files, yet split a year that is too large for one task.
+    order = ["year", *best_first()]
+    by_year = catalog_books(rated).repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     return publish_table(by_year, f"{output}/catalog", partition_by=["year"])
 
 

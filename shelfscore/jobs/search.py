@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.operators import authors, request_log, saved_searches
+from shelfscore.operators import authors, changes, request_log, saved_searches
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.requests import ARGUMENTS, NO_MATCH, OK, validate_requests
 from shelfscore.operators.search import Criteria, best_first, matching_books
@@ -69,6 +69,20 @@ def batch_search(spark: SparkSession, catalog: str, searches: str, output: str)
     return publish_table(saved_searches.batch_search(read_table(spark, catalog), checked), f"{output}/matches")
 
 
+def compare_catalogs(
+    spark: SparkSession, old_catalog: str, catalog: str, output: str, searches: str | None = None
+) -> DataFrame:
+    """List the inserts, updates and deletes between two stored catalogs.
+
+    Publishes ``catalog_changes`` and, given a table of saved searches, ``saved_search_alerts``.
+    """
+    paired = changes.pair_catalogs(read_table(spark, old_catalog), read_table(spark, catalog))
+    if searches is not None:
+        alerts = saved_searches.saved_search_alerts(paired, validate_requests(SAVED_SEARCHES.read(spark, searches)))
+        publish_table(alerts, f"{output}/saved_search_alerts")
+    return publish_table(changes.catalog_changes(paired), f"{output}/catalog_changes")
+
+
 def author_autocomplete(spark: SparkSession, catalog: str, output: str) -> DataFrame:
     """Build the type-ahead table for the author search.
 

@@ -41,7 +41,9 @@ class OffsetModel:
         mean = NEUTRAL_RATING if measured["mean"] is None else measured["mean"]
         surplus = F.sum(F.col("rating_sum") - mean * F.col("weight")).alias("surplus")
         damped_count = F.col("weight") + penalty
-        readers, books = (edges.groupBy(end).agg(surplus, F.sum("weight").alias("weight")) for end in ("user_id", "item_id"))
+        readers, books = (
+            edges.groupBy(end).agg(surplus, F.sum("weight").alias("weight")) for end in ("user_id", "item_id")
+        )
 
         with ReaderGraph(edges) as graph:
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.models.holdout import STARS, star_ratings
 from shelfscore.operators.ratings import distinct_ratings
-from shelfscore.plans.scratch import materialize
+from shelfscore.plans.scratch import materialize, materialize_measured
 
 SHARES = [f"share_{stars}" for stars in STARS]
 
@@ -26,10 +26,12 @@ def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Da
     their readers.
     """
     profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
+    weighted = profiles.groupBy(*SHARES).count().sortWithinPartitions(*SHARES)
+    distinct, measured = materialize_measured(weighted, "distinct-profiles", profiles=F.count("*"))
+    segments = min(segments, measured["profiles"])
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     as_vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform
-    distinct = materialize(profiles.groupBy(*SHARES).count().sortWithinPartitions(*SHARES), "distinct-profiles")
     clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
     return clustering.fit(as_vectors(distinct)).transform(as_vectors(profiles)).drop("features")
 

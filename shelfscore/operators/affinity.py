@@ -7,7 +7,7 @@ from shelfscore.operators.ratings import counted_ratings
 from shelfscore.operators.reader_graph import ReaderGraph
 from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
+from shelfscore.plans.skew import salted_join, sharded_join
 
 LOWEST_LIKE = 4
 
@@ -27,9 +27,9 @@ def _with_busiest_likers(liked: DataFrame, min_readers: int) -> DataFrame:
     active = salted_join(liked, readers.where(F.col("activity") > 1), ["user_id"], scatter_by=["item_id"])
     active = materialize(active, "active-likes")
     busiest = top_per_group(active, ["item_id"], [F.desc("activity"), "user_id"], 2).groupBy("item_id")
-    busiest = busiest.agg(F.min("user_id").alias("busy_1"), F.max("user_id").alias("busy_2"), F.count("*").alias("busy"))
+    busiest = busiest.agg(F.min("user_id").alias("busy_1"), F.max("user_id").alias("busy_2"))
     books = liked.groupBy("item_id").agg(F.count("*").alias("likers")).join(busiest, "item_id")
-    eligible = books.where((F.col("likers") >= min_readers) & (F.col("busy") == 2)).drop("busy")
+    eligible = books.where((F.col("likers") >= min_readers) & (F.col("busy_1") != F.col("busy_2")))
     return materialize(salted_join(active, eligible, ["item_id"], scatter_by=["user_id"]), "ranked-likes")
 
 

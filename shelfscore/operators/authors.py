@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.text import author_names
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.components import connected_components
-from shelfscore.operators.edit_distance import near_pairs
+from shelfscore.operators.edit_distance import one_edit_apart, within_two_edits
 from shelfscore.operators.ratings import pooled_mean
 from shelfscore.operators.requests import author_search_texts
 from shelfscore.operators.search import result_rank
@@ -49,10 +49,7 @@ def author_autocomplete(catalog: DataFrame, max_typed: int = 6, size: int = 5) -
 
 def author_spelling_variants(books: DataFrame) -> DataFrame:
     """All pairs of names that are exactly one edit apart, with the number of books under each."""
-    names = materialize(books_per_name(books), "names")
-    pairs = near_pairs(names.toDF("text", "books_a"), names.toDF("name", "books_b"), max_edits=1)
-    ordered = pairs.where(F.col("text") < F.col("name"))
-    return ordered.select(F.col("text").alias("name_a"), F.col("name").alias("name_b"), "books_a", "books_b")
+    return one_edit_apart(materialize(books_per_name(books), "names"))
 
 
 def suggest_authors(catalog: DataFrame, requests: DataFrame) -> DataFrame:
@@ -66,7 +63,7 @@ def suggest_authors(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     found = AuthorIndex(books).texts_found(asked.select("text"))
     fruitless = materialize(asked.join(found, "text", "left_anti"), "fruitless-texts")
 
-    close = near_pairs(fruitless.select("text"), books_per_name(books), max_edits=2)
+    close = within_two_edits(fruitless.select("text"), books_per_name(books))
     closest = close.groupBy("text").agg(F.min(F.struct("edits", -F.col("books"), "name")).alias("closest"))
     return fruitless.join(closest, "text", "left").select(
         F.col("text").alias("search_text"), "requests", F.col("closest.name").alias("suggestion"), "closest.edits"

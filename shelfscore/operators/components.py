@@ -1,11 +1,11 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomized contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the label of the member of its neighbourhood with the least hash, and
+In each pass every node takes as its label the node with the least hash within two links of it, and
 nodes with equal labels merge. The graph shrinks by a constant factor per pass whatever its shape, so
 even a long chain needs only a logarithmic number of passes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.plans.scratch import materialize, materialize_measured
@@ -17,45 +17,45 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its members. A link from a node to itself is ignored.
     """
-    passes: list[tuple[DataFrame, HotKeys]] = []
+    passes: list[tuple[DataFrame, int]] = []
     links, remaining = _store(links)
     while remaining:
-        labels = materialize(_labels(links, seed=len(passes)), "labels")
-        hubs = HotKeys.from_sizes(labels, F.col("degree"), "node")
-        passes.append((labels.drop("degree"), hubs))
-        links, remaining = _store(_contract(links, *passes[-1]))
+        hubs = HotKeys.find(links, "node", at_most=remaining)
+        labels = materialize(_labels(links, hubs, seed=len(passes)), "labels")
+        passes.append((labels, remaining))
+        links, remaining = _store(_contract(links, labels, hubs))
 
     # Going backwards, each pass's labels are looked up in the smaller table of the passes after it.
-    components = links.select("node", F.col("node").alias("component"))
-    for labels, hubs in reversed(passes):
+    components = links.select("node", F.col("node").alias("component")).where(F.lit(False))
+    for labels, link_count in reversed(passes):
         members = labels.select(F.col("node").alias("member"), F.col("label").alias("node"))
-        resolved = hubs.join(members, components, scatter_by=["member"], how="left")
+        crowded = HotKeys.find(members, "node", at_most=link_count)
+        resolved = crowded.join(members, components, scatter_by=["member"], how="left")
         components = resolved.select(F.col("member").alias("node"), F.coalesce("component", "node").alias("component"))
     return components
 
 
 def _store(links: DataFrame) -> tuple[DataFrame, int]:
-    """Each link between different nodes once, and their number."""
+    """The links between different nodes, once in each direction, and the number of these rows."""
     proper = links.where(F.col("node") != F.col("neighbour"))
-    once = proper.select(F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour"))
-    stored, measured = materialize_measured(once.distinct(), "links", count=F.count("*"))
+    both_ways = proper.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
+    stored, measured = materialize_measured(both_ways.distinct(), "links", count=F.count("*"))
     return stored, measured["count"]
 
 
-def _labels(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _labels(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    def hop(labelled_links: DataFrame) -> DataFrame:
+        """Offer each node's label to itself and to its neighbours, who keep the one with the least hash."""
+        offers = labelled_links.select(F.explode(F.array("node", "neighbour")).alias("node"), "label")
+        return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
 
-    both_ways = links.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
-    nodes = both_ways.groupBy("node").agg(
-        F.min_by("neighbour", priority("neighbour")).alias("neighbour"), F.count("*").alias("degree")
-    )
-    label = F.when(priority("neighbour") < priority("node"), F.col("neighbour")).otherwise(F.col("node"))
-    return nodes.select("node", label.alias("label"), "degree")
+    nearest = hop(links.withColumn("label", F.col("node")))
+    return hop(hubs.join(links, nearest, scatter_by=["neighbour"]))
 
 
 def _contract(links: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace both ends of each link by their labels: relabel one end, turn the link around, and repeat."""
+    links = links.where(F.col("node") < F.col("neighbour"))
     for _ in range(2):
         relabelled = hubs.join(links, labels, scatter_by=["neighbour"])
         links = relabelled.select(F.col("neighbour").alias("node"), F.col("label").alias("neighbour"))

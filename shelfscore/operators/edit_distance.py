@@ -15,18 +15,27 @@ from shelfscore.plans.skew import spread
 _SEGMENTS = {1: 64, 2: 8}
 
 
-def near_pairs(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
-    """Join rows with a distinct ``text`` to rows with a distinct ``name`` within ``max_edits`` (1 or 2).
-
-    The result has the columns of both and ``edits``, the Levenshtein distance in code points.
-    """
-    if max_edits not in _SEGMENTS:
-        raise ValueError(f"max_edits must be one of {sorted(_SEGMENTS)}")
-    probes = _with_keys(texts, "text", max_edits, growths=[-1, 0, 1])
+def within_two_edits(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Join rows with a distinct ``text`` to rows with a distinct ``name`` that differs by one or two ``edits``."""
+    return _near_pairs(texts, names, max_edits=2, growths=[-1, 0, 1])
+
+
+def one_edit_apart(names: DataFrame) -> DataFrame:
+    """From distinct ``(name, books)``, each pair one edit apart as ``name_a < name_b``, ``books_a`` and ``books_b``."""
+    # It is enough to look from the longer name to the shorter one, and one way between equally long ones.
+    near = _near_pairs(names.toDF("text", "text_books"), names.toDF("name", "books"), max_edits=1, growths=[0, 1])
+    once = near.where((F.length("text") > F.length("name")) | (F.col("text") < F.col("name")))
+    ends = F.struct("name", "books"), F.struct(F.col("text").alias("name"), F.col("text_books").alias("books"))
+    sides = {"a": F.least(*ends), "b": F.greatest(*ends)}
+    return once.select([sides[side][field].alias(f"{field}_{side}") for field in ("name", "books") for side in sides])
+
+
+def _near_pairs(texts: DataFrame, names: DataFrame, max_edits: int, growths: list[int]) -> DataFrame:
+    probes = _with_keys(texts, "text", max_edits, growths)
     entries = _with_keys(names, "name", max_edits, growths=[0])
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded key.
-    candidates = probes.join(entries.hint("merge"), "key").drop("key").distinct()
-    return candidates.withColumn("edits", F.levenshtein("text", "name", max_edits)).where(F.col("edits") >= 0)
+    candidates = probes.join(entries.hint("merge"), "key").where(F.col("text") != F.col("name")).drop("key")
+    return candidates.withColumn("edits", F.levenshtein("text", "name", max_edits)).where(F.col("edits") > 0).distinct()
 
 
 def _with_keys(rows: DataFrame, string: str, blanks: int, growths: list[int]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches, whose size does not depend on the number of rows behind them."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from shelfscore.functions.numbers import decade
 from shelfscore.operators.authors import by_author
 from shelfscore.operators.ratings import counted_ratings
 from shelfscore.operators.requests import author_search_texts
+from shelfscore.plans.scratch import materialize_measured
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -17,7 +19,7 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 _LOG_REGISTERS = 14
 # The rank of an estimated percentile is off by at most one part in this many.
 _RANK_ACCURACY = 10_000
-# Frequent-item sketches are merged in this many groups first, so no task merges one per input split.
+# Frequent-item sketches are merged in this many groups, so that no task merges one per input split.
 _MERGE_GROUPS = 256
 
 
@@ -66,18 +68,14 @@ def approx_rating_quantiles(catalog: DataFrame) -> DataFrame:
 def approx_frequent_searches(requests: DataFrame, share: float = 0.002) -> DataFrame:
     """The author texts that make up at least ``share`` of all author texts, with estimated ``requests``.
 
-    None below half that share is reported. A frequent-items sketch that tracks ``t`` texts is off by
-    less than ``3.5 / t`` of the total, which the size chosen here keeps under a quarter of ``share``.
+    None below half that share is reported. The list of a frequent-items sketch that tracks ``t`` texts is
+    off by less than ``4.5 / t`` of its input, which the size chosen here keeps under a quarter of ``share``.
     """
-    cutoff = 0.75 * share
-    tracked, most = F.lit(round(20 / share)), F.lit(round(2 / share))
-    texts = author_search_texts(requests).withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
-    partial = texts.groupBy("merge_group").agg(
-        F.call_function("approx_top_k_accumulate", "search_text", tracked).alias("sketch"), F.count("*").alias("total")
+    tracked = F.lit(math.ceil(20 / share))
+    groups = author_search_texts(requests).withColumn("group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+    lists = groups.groupBy("group").agg(
+        F.call_function("approx_top_k", "search_text", tracked, tracked).alias("top"), F.count("*").alias("size")
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("total").alias("total")
-    )
-    top = merged.select("total", F.inline(F.call_function("approx_top_k_estimate", "sketch", most)))
-    frequent = top.where(F.col("count") >= cutoff * F.col("total"))
-    return frequent.select(F.col("item").alias("search_text"), F.col("count").alias("requests"))
+    lists, measured = materialize_measured(lists, "frequent-texts", total=F.zeroifnull(F.sum("size")))
+    texts = lists.select(F.inline("top")).groupBy(F.col("item").alias("search_text"))
+    return texts.agg(F.sum("count").alias("requests")).where(F.col("requests") >= 0.75 * share * measured["total"])

@@ -32,7 +32,8 @@ def mark_campaigns(ratings: DataFrame) -> DataFrame:
     blocs = submissions.groupBy(*vote).count().where(F.col("count") >= MIN_CAMPAIGN_RATINGS).join(bursts, vote[:2])
     campaigns = blocs.where(F.col("count") >= MIN_CAMPAIGN_AGREEMENT * F.col("day_count"))
     campaigns = campaigns.select(*vote, F.lit(True).alias("in_campaign"))
-    return salted_join(submissions, campaigns, vote, scatter_by=["rating_id"], how="left").fillna({"in_campaign": False})
+    marked = salted_join(submissions, campaigns, vote, scatter_by=["rating_id"], how="left")
+    return marked.fillna({"in_campaign": False})
 
 
 def score_accounts(marked: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def score_accounts(marked: DataFrame) -> DataFrame:
 
     outside = {name: 1 - F.col(f"{name}_ratings") / F.col("rating_count") for name in ("campaign", "repeat", "flood")}
     innocence = outside["campaign"] ** F.col("campaign_books") * outside["repeat"] * outside["flood"]
-    return evidence.withColumn("fraud_score", 1 - innocence).withColumn("suspect", F.col("fraud_score") >= SUSPECT_SCORE)
+    scored = evidence.withColumn("fraud_score", 1 - innocence)
+    return scored.withColumn("suspect", F.col("fraud_score") >= SUSPECT_SCORE)
 
 
 def means_without_suspects(marked: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.text import fold_accents, squeeze
 from shelfscore.operators.authors import books_per_name, by_author
-from shelfscore.operators.edit_distance import near_pairs
+from shelfscore.operators.edit_distance import one_edit_apart
 from shelfscore.operators.search import best_first
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import salted_join
@@ -24,26 +24,26 @@ def _spelling(name: Column | str) -> Column:
 
 def _typos(spellings: DataFrame) -> DataFrame:
     """Rare spellings with the most common ``corrected`` spelling that is one edit away."""
-    long_enough = spellings.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS)
-    near = near_pairs(long_enough.toDF("text", "rare_books"), long_enough.toDF("name", "books"), max_edits=1)
+    pairs = one_edit_apart(spellings.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS))
+    ends = [F.struct(F.col(f"books_{side}").alias("books"), F.col(f"name_{side}").alias("name")) for side in "ab"]
+    pairs = materialize(pairs.select(F.least(*ends).alias("rare"), F.greatest(*ends).alias("common")), "close-names")
+    rare, common = F.col("rare"), F.col("common")
 
-    def telling_marks(name: str) -> Column:
+    def telling_marks(spelling: Column) -> Column:
         """Initials and numbers, in which a single character makes another person."""
-        return F.regexp_extract_all(name, F.lit(r"(?U)\b\w\.|\d+"), 0)
-
-    rare, common = F.col("rare_books"), F.col("books")
-    outranked = (rare < common) | ((rare == common) & (F.col("text") < F.col("name")))
-    slight = (rare == 1) | (rare * TYPO_RARITY <= common)
-    likely = near.where(outranked & slight & (telling_marks("text") == telling_marks("name")))
-    best = F.max(F.struct("books", "name"))["name"].alias("corrected")
-    typos = materialize(likely.groupBy(F.col("text").alias("spelling")).agg(best), "typos")
+        return F.regexp_extract_all(spelling["name"], F.lit(r"(?U)\b\w\.|\d+"), 0)
+
+    slight = (rare["books"] == 1) | (rare["books"] * TYPO_RARITY <= common["books"])
+    likely = pairs.where(slight & (telling_marks(rare) == telling_marks(common)))
+    typos = likely.groupBy(rare["name"].alias("spelling")).agg(F.max(common)["name"].alias("corrected"))
     # A typo of a typo is left alone, so that chains of small edits cannot join unrelated names.
     return typos.join(typos.select(F.col("spelling").alias("corrected")), "corrected", "left_anti")
 
 
 def _expansions(names: DataFrame) -> DataFrame:
     """Abbreviations like ``j. alder``, as ``corrected``, with the ``expanded`` name that each clearly stands for."""
-    full = names.where(F.col("corrected").rlike(r"\A[^ .]{2,} ")).groupBy("corrected").agg(F.sum("books").alias("books"))
+    with_first_name = names.where(F.col("corrected").rlike(r"\A[^ .]{2,} "))
+    full = with_first_name.groupBy("corrected").agg(F.sum("books").alias("books"))
     abbreviated = F.regexp_replace("corrected", r"\A([^ ])[^ ]+", "$1.")
     fitting = full.groupBy(abbreviated.alias("abbreviated")).agg(
         F.max(F.struct("books", "corrected")).alias("leader"), F.sum("books").alias("books")

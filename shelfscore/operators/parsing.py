@@ -10,6 +10,9 @@ from shelfscore.plans.projection import with_columns_once
 
 OK = "ok"
 
+# The usual form of a rating line, which reads the same by position and by key.
+_USUAL_RATING_LINE = r'\A\{"item_id": ?[0-9]+, ?"user_id": ?[0-9]+, ?"rating": ?[0-9]\}\z'
+
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``item_id`` and ``rating`` to lines like ``{"book": 7, "reader": 3, "stars": 4}``.
@@ -17,13 +20,18 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     Fields go by position between colons, so key names and JSON validity do not matter. The status is
     ``ok``, ``too_few_fields`` or ``bad_rating``; id and rating are null unless it is ``ok``.
     """
-    complete = has_tokens("raw_line", ":", 4)
-    rated = with_columns_once(lines, rating=F.when(complete, to_int(remove(token("raw_line", ":", 4), "}"))))
+    pieces = F.split("raw_line", ":", limit=5)
+    fields = with_columns_once(
+        lines,
+        _complete=F.size(pieces) >= 4,
+        _id=strip(F.substring_index(F.get(pieces, 1), ",", 1)),
+        rating=to_int(remove(F.get(pieces, 3), "}")),
+    )
     good = F.col("rating").isNotNull()
-    return rated.select(
+    return fields.select(
         *lines.columns,
-        F.when(good, OK).when(complete, "bad_rating").otherwise("too_few_fields").alias("status"),
-        F.when(good, strip(token(token("raw_line", ":", 2), ",", 1))).alias("item_id"),
+        F.when(good, OK).when(F.col("_complete"), "bad_rating").otherwise("too_few_fields").alias("status"),
+        F.when(good, F.col("_id")).alias("item_id"),
         "rating",
     )
 
@@ -55,7 +63,8 @@ def recover_rating_lines(lines: DataFrame) -> DataFrame:
     ``rejected`` the line or ``misread`` it.
     """
     fields = F.col("_fields")
-    decoded = with_columns_once(parse_rating_lines(lines), _fields=json_fields("raw_line", "item_id", "rating"))
+    unusual = lines.where(~F.col("raw_line").rlike(_USUAL_RATING_LINE))
+    decoded = with_columns_once(parse_rating_lines(unusual), _fields=json_fields("raw_line", "item_id", "rating"))
     both = with_columns_once(
         decoded, keyed_id=to_key("raw_line", fields, "item_id"), keyed_rating=json_integer(fields["rating"])
     )

@@ -90,5 +90,5 @@ def _candidate_pairs(members: DataFrame, min_overlap: float, shared: int) -> Dat
     needed = common_share * sizes
     in_order = small.dropFields("rarer") < large.dropFields("rarer")
     possible = met.where(in_order & (small["size"] >= needed - _SLACK) & rare(small, needed) & rare(large, needed))
-    pairs = possible.groupBy(small["user_id"].alias("user_id"), large["user_id"].alias("other_id"), sizes.alias("sizes"))
-    return pairs.count().where(F.col("count") >= shared).drop("count")
+    pair = small["user_id"].alias("user_id"), large["user_id"].alias("other_id"), sizes.alias("sizes")
+    return possible.groupBy(*pair).count().where(F.col("count") >= shared).drop("count")

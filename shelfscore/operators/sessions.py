@@ -14,7 +14,8 @@ def session_fragments(requests: DataFrame, gap: timedelta) -> DataFrame:
     Requests in one slot always share a session. So even a crawler leaves one row per slot, and the
     calendar bounds the work of putting a reader's fragments together.
     """
-    slots = requests.where(F.col("user_id").isNotNull()).groupBy("user_id", period_number("requested_at", gap).alias("slot"))
+    signed = requests.where(F.col("user_id").isNotNull())
+    slots = signed.groupBy("user_id", period_number("requested_at", gap).alias("slot"))
     return slots.agg(
         F.min("requested_at").alias("session_start"),
         F.max("requested_at").alias("session_end"),

@@ -21,7 +21,8 @@ TIMELY = timedelta(hours=48)
 
 def monthly_rating_history(ratings: DataFrame) -> DataFrame:
     """Each book's count and mean per month in which it was rated, and up to that month."""
-    months = rating_totals(counted_ratings(ratings, "rated_at"), ["item_id", utc_month("rated_at").alias("month_start")])
+    month = utc_month("rated_at").alias("month_start")
+    months = rating_totals(counted_ratings(ratings, "rated_at"), ["item_id", month])
     so_far = Window.partitionBy("item_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     running = months.withColumns(
         {"running_sum": F.sum("rating_sum").over(so_far), "running_count": F.sum("rating_count").over(so_far)}

@@ -8,7 +8,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns so that later filters use their values instead of repeating their expressions.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a line once per mention. It does not push filters below a generator.
+    would parse a line once per mention. It does not push filters below a generator, so the values are
+    passed through one. They are computed before it, where common subexpressions are shared.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn("_values", values).select(*rows.columns, F.inline(F.array("_values")))

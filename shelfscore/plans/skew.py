@@ -27,6 +27,8 @@ _PROBES_PER_SHARD = 200
 _SHARDS_PER_PARTITION = 4
 # Each row of a many-to-many join meets many partners, so its shards are much smaller.
 _ROWS_PER_PAIRING_SHARD = 256
+# Shuffling raw input pays off only if there are this many times more cores than splits.
+_IDLE_FACTOR = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,12 +36,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of work that is much larger than its input.
+def partition_by(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition rows by a join key, over all shuffle partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of work that is much larger than its input.
 
-    Adaptive execution would otherwise merge the partitions, since it goes by input bytes.
+    Adaptive execution goes by input bytes and would merge the partitions. It also drops a repartitioning
+    by the columns that the rows were just grouped by, hence the hash.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return partition_by(rows, F.xxhash64(*columns))
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Redistribute a file scan whose splits would leave most cores idle, such as one gzip file."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if _IDLE_FACTOR * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def _rows_per_shard(spark: SparkSession) -> int:
@@ -66,9 +80,12 @@ class HotKeys:
     hashes_by_shards: dict[int, list[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, *key: str) -> Self:
-        """Estimate key sizes in one scan of the key columns."""
-        fraction = min(1.0, _PROBES_PER_SHARD / _rows_per_shard(rows.sparkSession))
+    def find(cls, rows: DataFrame, *key: str, at_most: float = math.inf) -> Self:
+        """Estimate key sizes in one scan of the key columns, unless there are ``at_most`` too few rows to matter."""
+        limit = _rows_per_shard(rows.sparkSession)
+        if at_most <= limit:
+            return cls(key, {})
+        fraction = min(1.0, _PROBES_PER_SHARD / limit)
         probes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
         return cls.from_sizes(probes, F.col("count") / fraction, *key)
 
@@ -128,6 +145,6 @@ def sharded_join(
     most = _SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shards = F.least(F.ceil(F.col(size) / _ROWS_PER_PAIRING_SHARD), F.lit(most))
     salted_key = [*key, size, _SALT]
-    scattered = spread(_scatter(rows, shards, scatter_by), *salted_key)
-    replicated = spread(_replicate(partners, shards), *salted_key)
+    scattered = partition_by(_scatter(rows, shards, scatter_by), *salted_key)
+    replicated = partition_by(_replicate(partners, shards), *salted_key)
     return scattered.join(replicated.hint("merge"), salted_key).drop(_SALT)

@@ -6,6 +6,7 @@ from shelfscore.jobs import live
 from shelfscore.jobs import search as search_jobs
 from shelfscore.operators import authors, estimates, identities
 from shelfscore.queries.common import (
+    AUTHOR,
     CATALOG_SQL,
     CURRENT_SQL,
     described_books,
@@ -15,7 +16,6 @@ from shelfscore.queries.common import (
     stored_live_catalog,
     strip_sql,
 )
-from shelfscore.queries.dump import AUTHOR
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS, SEARCH_REQUESTS
 
 
@@ -28,7 +28,8 @@ def _edits_sql(first: str, second: str) -> str:
 
 def _maybe_near_sql(first: str, second: str, edits: int) -> str:
     """SQL for a quick test that passes all pairs within some edits, each of which changes up to four bytes."""
-    return f"CASE WHEN abs(length({first}) - length({second})) <= {edits} THEN levenshtein({first}, {second}) <= {4 * edits} END"
+    similar_length = f"abs(length({first}) - length({second})) <= {edits}"
+    return f"CASE WHEN {similar_length} THEN levenshtein({first}, {second}) <= {4 * edits} END"
 
 
 def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def suggest_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUGGEST_AUTHORS_SQL = f"""
 WITH fruitless AS MATERIALIZED (
-    SELECT * FROM (SELECT {strip_sql("lower(author)")} AS search_text, count(*) AS requests FROM search_requests GROUP BY 1)
+    SELECT * FROM (
+        SELECT {strip_sql("lower(author)")} AS search_text, count(*) AS requests FROM search_requests GROUP BY 1)
     ANTI JOIN {CATALOG_SQL} ON contains(authors, search_text) WHERE search_text <> ''),
 measured AS (
     SELECT search_text, author_name, books, {_edits_sql("search_text", "author_name")}::INTEGER AS edits

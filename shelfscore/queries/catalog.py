@@ -12,21 +12,22 @@ from shelfscore.queries.common import (
     CATALOG_SQL,
     COUNTED_SQL,
     CURRENT_SQL,
+    EARLIER_CATALOG_SQL,
     SPACE_SQL,
-    catalog_sql,
     int_sql,
     live_catalog,
     live_tables,
     new_output,
+    paired_catalogs,
+    received_before_sql,
     strip_sql,
     summary_sql,
 )
 from shelfscore.sources.replay import split_at
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
 
-# The dates on which the second and the third delivery begin, and that of the earlier catalog.
+# The dates on which the second and the third delivery begin.
 DELIVERY_STARTS = ("2024-01-01", "2024-07-01")
-EARLIER_CATALOG = "2024-07-01"
 
 
 def _deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
@@ -34,14 +35,7 @@ def _deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
     return list(enumerate(split_at(rows, F.col("received_at"), cutoffs), start=1))
 
 
-def _before_sql(day: str) -> str:
-    return f"epoch_us(received_at) < epoch_us(TIMESTAMP '{day}')"
-
-
-_DELIVERY_SQL = f"CASE WHEN {_before_sql(DELIVERY_STARTS[0])} THEN 1 WHEN {_before_sql(DELIVERY_STARTS[1])} THEN 2 ELSE 3 END"
-EARLIER_CATALOG_SQL = catalog_sql(
-    *(f"(SELECT * FROM {table} WHERE {_before_sql(EARLIER_CATALOG)})" for table in ("ratings", "book_records"))
-)
+_DELIVERY_SQL = "CASE WHEN {} THEN 1 WHEN {} THEN 2 ELSE 3 END".format(*map(received_before_sql, DELIVERY_STARTS))
 
 
 def catalog_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +145,6 @@ LEFT JOIN book_records USING (record_id)
 """
 
 
-def paired_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier and the current catalog side by side."""
-    return changes.pair_catalogs_since(*live_tables(spark, data_dir), utc_instant(EARLIER_CATALOG))
-
-
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that turn the earlier catalog into the current one."""
     return changes.catalog_changes(paired_catalogs(spark, data_dir))
@@ -211,9 +200,8 @@ def weighted_book_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 WEIGHTED_BOOK_RANKING_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY weighted_rating DESC, item_id) AS place
 FROM (
-    SELECT item_id, rating_count,
-        (rating_sum + 25 * (sum(rating_sum) OVER () / sum(rating_count) OVER ())) / (rating_count + 25) AS weighted_rating
-    FROM {CATALOG_SQL})
+    SELECT item_id, rating_count, (rating_sum + 25 * overall) / (rating_count + 25) AS weighted_rating
+    FROM (SELECT *, sum(rating_sum) OVER () / sum(rating_count) OVER () AS overall FROM {CATALOG_SQL}))
 """
 
 

@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscore.functions.dates import utc_instant
 from shelfscore.functions.text import WHITE_SPACE
 from shelfscore.operators.catalog import catalog_from_tables
+from shelfscore.operators.changes import pair_catalogs_since
 from shelfscore.operators.records import current_records
 from shelfscore.plans.scratch import scratch_path
 from shelfscore.sources.stored import StoredTable
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
 
+# The author text that reports search for, and the date of the catalog that the current one is compared with.
+AUTHOR = "John"
+EARLIER_CATALOG = "2024-07-01"
+
 
 def live_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """A data folder's ratings and book records."""
@@ -27,6 +33,11 @@ def stored_live_catalog(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def paired_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier and the current catalog side by side."""
+    return pair_catalogs_since(*live_tables(spark, data_dir), utc_instant(EARLIER_CATALOG))
+
+
 def described_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of each book in a data folder, rated or not."""
     return current_records(BOOK_RECORDS.load(spark, data_dir))
@@ -60,6 +71,11 @@ def day_sql(moment: str) -> str:
     return f"make_timestamp(epoch_us({moment}))::DATE"
 
 
+def received_before_sql(day: str) -> str:
+    """SQL for whether a row arrived before a UTC date."""
+    return f"epoch_us(received_at) < epoch_us(TIMESTAMP '{day}')"
+
+
 def summary_sql(ratings: str) -> str:
     """SQL for each book's sum, count and rounded mean."""
     return f"""(
@@ -96,3 +112,6 @@ BOOK_COLUMNS_SQL = "item_id, avg_rating, rating_count, title, authors, year"
 COUNTED_SQL = "(SELECT * FROM ratings WHERE item_id IS NOT NULL AND rating IS NOT NULL)"
 CURRENT_SQL = current_sql("book_records")
 CATALOG_SQL = catalog_sql("ratings", "book_records")
+EARLIER_CATALOG_SQL = catalog_sql(
+    *(f"(SELECT * FROM {table} WHERE {received_before_sql(EARLIER_CATALOG)})" for table in ("ratings", "book_records"))
+)

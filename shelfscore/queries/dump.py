@@ -9,13 +9,13 @@ from shelfscore.jobs import dump as jobs
 from shelfscore.jobs.search import answer
 from shelfscore.operators import dump, parsing, search
 from shelfscore.plans.scratch import materialize, scratch_path
-from shelfscore.queries.common import int_sql, new_output, strip_sql, summary_sql
+from shelfscore.plans.skew import use_all_cores
+from shelfscore.queries.common import AUTHOR, int_sql, new_output, strip_sql, summary_sql
 from shelfscore.sources.lines import unpack_lines
 from shelfscore.sources.tables import METADATA_LINES, RATING_LINES
 
 # The raw arguments of the searches that these reports run.
 YEAR = "2004"
-AUTHOR = "John"
 COMBINED_SEARCH = {"year": YEAR, "author": AUTHOR, "rating_min": "3.6", "rating_max": "4.3"}
 RATING_SEARCHES = {
     "min": {"rating_min": "4.3"},
@@ -30,7 +30,7 @@ def _inputs(data_dir: str) -> tuple[str, str]:
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating line's status, book and rating, read by field position."""
-    return parsing.parse_rating_lines(RATING_LINES.load(spark, data_dir)).drop("raw_line")
+    return parsing.parse_rating_lines(use_all_cores(RATING_LINES.load(spark, data_dir))).drop("raw_line")
 
 
 PARSE_RATING_LINES_SQL = f"""
@@ -48,13 +48,14 @@ def _objects_sql(lines: str) -> str:
     SELECT line_no, doc, CASE WHEN json_type(doc, '$.item_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
         THEN doc ->> '$.item_id' END AS item_id
     FROM (
-        SELECT line_no, CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\\s*[{{]') THEN raw_line END AS doc
+        SELECT line_no,
+            CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\\s*[{{]') THEN raw_line END AS doc
         FROM {lines}))"""
 
 
 def parse_metadata_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metadata line's status and typed fields."""
-    return parsing.parse_metadata_lines(METADATA_LINES.load(spark, data_dir)).drop("raw_line")
+    return parsing.parse_metadata_lines(use_all_cores(METADATA_LINES.load(spark, data_dir))).drop("raw_line")
 
 
 PARSE_METADATA_LINES_SQL = f"""
@@ -71,7 +72,7 @@ FROM (SELECT *, CASE WHEN item_id IS NOT NULL THEN doc END AS good FROM {_object
 
 def recover_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating lines that the positional rule rejects or misreads, as their JSON keys give them."""
-    return parsing.recover_rating_lines(RATING_LINES.load(spark, data_dir))
+    return parsing.recover_rating_lines(use_all_cores(RATING_LINES.load(spark, data_dir)))
 
 
 RECOVER_RATING_LINES_SQL = f"""
@@ -88,7 +89,7 @@ WHERE k.item_id IS NOT NULL AND k.rating IS NOT NULL
 
 def latest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """One metadata record per book, the last line winning."""
-    return dump.latest_metadata(METADATA_LINES.load(spark, data_dir))
+    return dump.latest_metadata(use_all_cores(METADATA_LINES.load(spark, data_dir)))
 
 
 LATEST_METADATA_SQL = f"""

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.text import search_text
 from shelfscore.jobs import live
 from shelfscore.operators import affinity, readers
-from shelfscore.queries.common import COUNTED_SQL, CURRENT_SQL, described_books, new_output
-from shelfscore.queries.dump import AUTHOR
+from shelfscore.queries.common import AUTHOR, COUNTED_SQL, CURRENT_SQL, described_books, new_output
 from shelfscore.sources.tables import RATINGS
 
 _LIKES_SQL = f"""(

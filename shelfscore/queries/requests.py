@@ -6,14 +6,15 @@ from shelfscore.jobs import search as jobs
 from shelfscore.operators import estimates, request_log, requests, saved_searches
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.plans.scratch import materialize
-from shelfscore.queries.catalog import EARLIER_CATALOG_SQL, paired_catalogs
 from shelfscore.queries.common import (
     BOOK_COLUMNS_SQL,
     CATALOG_SQL,
+    EARLIER_CATALOG_SQL,
     day_sql,
     int_sql,
     live_catalog,
     new_output,
+    paired_catalogs,
     stored_live_catalog,
     strip_sql,
 )
@@ -21,7 +22,8 @@ from shelfscore.sources.tables import SAVED_SEARCHES, SEARCH_REQUESTS
 
 
 def _searchable_books(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return materialize(live_catalog(spark, data_dir).select("item_id", "avg_rating", "authors", "year", *extra), "books")
+    books = live_catalog(spark, data_dir).select("item_id", "avg_rating", "authors", "year", *extra)
+    return materialize(books, "books")
 
 
 def _checked_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,12 @@ from shelfscore.streaming import ratings, searches
 
 BATCHES = 2
 
-_ARRIVAL_ORDER = {RATING_LINES: "line_no", RATINGS: "received_at", BOOK_RECORDS: "received_at", SEARCH_REQUESTS: "requested_at"}
+_ARRIVAL_ORDER = {
+    RATING_LINES: "line_no",
+    RATINGS: "received_at",
+    BOOK_RECORDS: "received_at",
+    SEARCH_REQUESTS: "requested_at",
+}
 
 _TIMELY_SQL = f"""(
     SELECT DISTINCT * FROM {COUNTED_SQL}
@@ -30,7 +35,10 @@ _TIMELY_SQL = f"""(
 def _backfill(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], **inputs: InputTable) -> DataFrame:
     """Run a job over the archives of its ``inputs``, which are named after the job's parameters."""
     inboxes = {name: scratch_path(spark, f"inbox-{name}") for name in inputs}
-    batches = {name: split_evenly(table.load(spark, data_dir), _ARRIVAL_ORDER[table], BATCHES) for name, table in inputs.items()}
+    batches = {
+        name: split_evenly(table.load(spark, data_dir), _ARRIVAL_ORDER[table], BATCHES)
+        for name, table in inputs.items()
+    }
     output = new_output(spark)
     for number in range(BATCHES):
         for name, table in inputs.items():

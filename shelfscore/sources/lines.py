@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.plans.ordering import number_rows
-from shelfscore.plans.skew import shuffle_partitions
+from shelfscore.plans.skew import shuffle_partitions, use_all_cores
 from shelfscore.sources.tables import LINE_SCHEMA
 
 _TEXT_SCHEMA = "raw_line string"
@@ -29,6 +29,11 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     return number_rows(splits, ["file", "split_start"], "line_no").select("file", "line_no", "raw_line")
 
 
+def lines_to_parse(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """:func:`read_lines`, spread over the cores. Parsing a line costs far more than reading it."""
+    return use_all_cores(read_lines(spark, path, numbered))
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that arrive in a folder, as ``(file, raw_line)``."""
     text = spark.readStream.schema(_TEXT_SCHEMA).text(folder)

@@ -77,15 +77,19 @@ def stream_search_to_rating(
     within, disorder = timedelta(minutes=within_minutes), timedelta(hours=disorder_hours)
     signed = F.col("user_id").isNotNull()
     slot = period_number("requested_at", within)
-    searches = SEARCH_REQUESTS.stream(spark, requests).where(signed).withWatermark("requested_at", watermark_delay(disorder))
-    searches = searches.select("request_id", "user_id", "requested_at", F.explode(F.array(slot, slot + 1)).alias("slot"))
+    searches = (
+        SEARCH_REQUESTS.stream(spark, requests)
+        .where(signed)
+        .withWatermark("requested_at", watermark_delay(disorder))
+        .select("request_id", "user_id", "requested_at", F.explode(F.array(slot, slot + 1)).alias("slot"))
+    )
     rated = timely_ratings(RATINGS.stream(spark, ratings).where(signed), disorder)
     rated = rated.withColumnRenamed("user_id", "rater").withColumn("rated_slot", period_number("rated_at", within))
 
     requested_at = F.col("requested_at")
     same_key = (F.col("user_id") == F.col("rater")) & (F.col("slot") == F.col("rated_slot"))
     pairs = searches.join(rated, same_key & F.col("rated_at").between(requested_at, requested_at + F.lit(within)))
-    seconds_after = F.floor(micros_between("requested_at", "rated_at") / micros(timedelta(seconds=1)))
-    pairs = pairs.select("request_id", "rating_id", "user_id", "item_id", "rating", seconds_after.alias("seconds_after"))
+    seconds = F.floor(micros_between("requested_at", "rated_at") / micros(timedelta(seconds=1)))
+    pairs = pairs.select("request_id", "rating_id", "user_id", "item_id", "rating", seconds.alias("seconds_after"))
     run_streams(spark, {"search_to_rating": to_files(pairs, f"{output}/search_to_rating")}, output, every)
     return spark.read.schema(pairs.schema).parquet(f"{output}/search_to_rating")

@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfscore.sources.filesystem import Folder
 from shelfscore.sources.tables import ALL_TABLES, InputTable
 
 CATALOG_SCHEMA = "item_id string, avg_rating double, rating_count bigint, title string, authors string, year int"
@@ -37,10 +44,65 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(_arrow(rows, schema))
 
 
-def write_table(spark: SparkSession, table: InputTable, rows: Iterable[Sequence], path: Path | str) -> str:
-    """Add a file with the rows to a Parquet folder."""
-    frame(spark, rows, table.schema).coalesce(1).write.mode("append").parquet(str(path))
-    return str(path)
+def write_table(table: InputTable, rows: Iterable[Sequence], folder: Path | str) -> str:
+    """Add a file with the rows to a Parquet folder, and return the folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(rows, table.schema), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def write_text(lines: Iterable[str], file: Path) -> str:
+    """Write a UTF-8 text file, and return its path."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(file)
+
+
+def read_text_files(folder: str) -> list[str]:
+    """The lines of a folder's part files, taken in name order."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [line for file in files for line in file.read_text(encoding="utf-8").split("\n")[:-1]]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_commit(table: str) -> Iterator[None]:
+    """Inside the block, a job fails after it has written a table's files but before it commits them."""
+    create_text = Folder.create_text
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(table):
+            raise Stopped(f"stopped before committing {table}")
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", failing), pytest.raises(Exception, match="stopped before committing"):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -52,31 +114,28 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return _tuples(rows.toArrow())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    """Compare regardless of order, and of the last bits of doubles."""
+def _sort_key(row: tuple) -> str:
+    """An order of rows in which doubles come last, so that their last bits do not decide it."""
+    values = [value.timestamp() if isinstance(value, datetime) else value for value in row]
+    return repr([value for _, value in sorted(zip(row, values), key=lambda pair: isinstance(pair[0], float))])
 
-    def in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
-        def sort_key(row: tuple) -> tuple:
-            exact = [(value is None, value) for value in row if not isinstance(value, float)]
-            return exact, [value for value in row if isinstance(value, float)]
 
-        return sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=lambda row: repr(sort_key(_plain(row))))
+def _same(one: object, other: object) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+    return one == other
 
-    def same(one: object, other: object) -> bool:
-        if isinstance(one, float) and isinstance(other, float):
-            return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
-        return one == other
 
-    left, right = in_order(actual), in_order(expected)
+def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+    """Compare regardless of order, and of the last bits of doubles."""
+    left, right = (
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
+    )
     for one, other in zip(left, right):
-        assert len(one) == len(other) and all(map(same, one, other)), f"{one} != {other}"
+        assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
     assert len(left) == len(right), f"unmatched: {(left[len(right) :] or right[len(left) :])[:5]}"
 
 
-def _plain(row: tuple) -> tuple:
-    return tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row)
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-process DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as database:
@@ -94,8 +153,9 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the SQL's column names, types and rows."""
+    """The result has the SQL's column names, types and rows, of which there are some."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
