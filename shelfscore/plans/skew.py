@@ -15,6 +15,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscore.session import is_local
+
 ROWS_PER_SHARD_SETTING = "spark.shelfscore.rowsPerShard"
 DEFAULT_ROWS_PER_SHARD = 20_000
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
@@ -32,8 +34,11 @@ _IDLE_FACTOR = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions. Where it is unset, one that suits the number of cores."""
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def partition_by(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -13,3 +13,8 @@ _SETTINGS = {
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The active session or a new one. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     return SparkSession.builder.appName("shelfscore").config(map=_SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

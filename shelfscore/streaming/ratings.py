@@ -15,7 +15,7 @@ from shelfscore.operators.trends import TIMELY
 from shelfscore.sources.lines import stream_lines
 from shelfscore.sources.stored import DELETED, read_table
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
-from shelfscore.streaming.runtime import run_streams, to_files, to_keyed_table, watermark_delay
+from shelfscore.streaming.runtime import run_streams, thin_out_copies, to_files, to_keyed_table, watermark_delay
 
 
 def stream_rating_summary(spark: SparkSession, rating_lines: str, output: str, every: str | None = None) -> DataFrame:
@@ -59,15 +59,15 @@ def unusable_reason() -> Column:
     return F.when(incomplete, "incomplete").when(untimely, "untimely")
 
 
-def timely_ratings(stream: DataFrame, disorder: timedelta) -> DataFrame:
-    """Each complete, timely rating once, from a stream in order of ``received_at`` up to ``disorder``.
+def timely_ratings(stream: DataFrame, disorder: timedelta, *columns: str) -> DataFrame:
+    """Id, time and ``columns`` of each complete, timely rating, once. Rows may come ``disorder`` out of order.
 
     One reader's clock may run ahead as far as another's lags behind, so the watermark allows for both.
     Whatever falls behind it can only be a redelivered copy.
     """
-    usable = stream.where(unusable_reason().isNull()).withWatermark("rated_at", watermark_delay(2 * TIMELY + disorder))
-    # A group of copies goes to one task, but is dropped there row by row without being held in memory.
-    return usable.dropDuplicates(["rating_id", "rated_at"])
+    usable = stream.where(unusable_reason().isNull()).select("rating_id", "rated_at", *columns)
+    watermarked = thin_out_copies(usable).withWatermark("rated_at", watermark_delay(2 * TIMELY + disorder))
+    return watermarked.dropDuplicates(["rating_id", "rated_at"])
 
 
 def stream_daily_ratings(
@@ -79,7 +79,8 @@ def stream_daily_ratings(
     Incomplete and untimely rows go to the Parquet folder ``set_aside`` with a reason.
     """
     stream = RATINGS.stream(spark, ratings)
-    days = timely_ratings(stream, timedelta(hours=disorder_hours)).groupBy("item_id", F.window("rated_at", "1 day"))
+    counted = timely_ratings(stream, timedelta(hours=disorder_hours), "item_id", "rating")
+    days = counted.groupBy("item_id", F.window("rated_at", "1 day"))
     daily = days.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
     daily = daily.select("item_id", utc_day("window.start").alias("rated_on"), "rating_count", "mean_rating")
     set_aside = stream.withColumn("reason", unusable_reason()).where(F.col("reason").isNotNull())

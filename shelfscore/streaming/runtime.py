@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscore.plans.scratch import scratch_scope
+from shelfscore.plans.skew import shuffle_partitions
 from shelfscore.sources.stored import StoredTable
 
 # Used unless the session says otherwise. State grows with the catalog, so it is kept off the heap. No
@@ -28,6 +30,21 @@ def watermark_delay(lateness: timedelta) -> str:
     return f"{int(lateness.total_seconds()) + 1} seconds"
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows that lie close together in a task's input.
+
+    Unlike a batch ``distinct``, streaming deduplication has no partial step before its shuffle, so a
+    row that is redelivered over and over would otherwise swamp the one task that owns it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def to_files(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append to a folder through Spark's own exactly-once file sink. Read it with ``spark.read.parquet``."""
     return rows.writeStream.format("parquet").option("path", path)
@@ -62,9 +79,10 @@ def to_keyed_table(rows: DataFrame, path: str, *key: str) -> DataStreamWriter:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only until then."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -83,7 +83,7 @@ def stream_search_to_rating(
         .withWatermark("requested_at", watermark_delay(disorder))
         .select("request_id", "user_id", "requested_at", F.explode(F.array(slot, slot + 1)).alias("slot"))
     )
-    rated = timely_ratings(RATINGS.stream(spark, ratings).where(signed), disorder)
+    rated = timely_ratings(RATINGS.stream(spark, ratings).where(signed), disorder, "user_id", "item_id", "rating")
     rated = rated.withColumnRenamed("user_id", "rater").withColumn("rated_slot", period_number("rated_at", within))
 
     requested_at = F.col("requested_at")

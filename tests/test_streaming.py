@@ -8,8 +8,9 @@ import pytest
 from shelfscore.sources.stored import publish_table, read_table
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS, SEARCH_REQUESTS
 from shelfscore.streaming.ratings import stream_catalog, stream_daily_ratings, stream_rating_summary
+from shelfscore.streaming.runtime import thin_out_copies
 from shelfscore.streaming.searches import stream_request_answers, stream_search_sessions, stream_search_to_rating
-from tests.support import assert_same_rows, at, stop_before_commit, write_table, write_text
+from tests.support import assert_same_rows, at, frame, rows_of, stop_before_commit, write_table, write_text
 
 
 @pytest.fixture
@@ -78,6 +79,13 @@ def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output):
     assert_same_rows(set_aside, [(3, "incomplete"), (4, "untimely")])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    distinct = [(number, "a" if number % 2 else None, None, 4, at(days=number), at()) for number in range(300)]
+    flooded = frame(spark, distinct + distinct[:1] * 30_000, RATINGS.schema)
+    thinned = rows_of(thin_out_copies(flooded))
+    assert set(thinned) == set(distinct) and len(thinned) < 2 * len(distinct)
+
+
 def test_every_request_is_answered_exactly_once(spark, small_catalog, tmp_path, output):
     catalog, inbox = f"{output}/catalog", tmp_path / "inbox"
     publish_table(small_catalog, catalog)
