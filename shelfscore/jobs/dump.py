@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.jobs.search import SearchResult, answer
-from shelfscore.operators.dump import DumpDigest, catalog_from_lines
+from shelfscore.operators.dump import DumpDigest, catalog_from_lines, digest_metadata, digest_ratings
 from shelfscore.operators.search import Criteria, best_first, distinct_authors
+from shelfscore.plans.overlap import side_by_side
 from shelfscore.sources.json_export import export_json, export_json_values, read_json_export, read_json_values
 from shelfscore.sources.lines import lines_to_parse
 from shelfscore.sources.stored import publish_table
@@ -34,14 +35,26 @@ def dump_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str) ->
     return catalog_from_lines(ratings, lines_to_parse(spark, metadata_lines))
 
 
+def _digest(spark: SparkSession, rating_lines: str, metadata_lines: str, number_ratings: bool) -> DumpDigest:
+    ratings, metadata = side_by_side(
+        spark,
+        lambda: digest_ratings(lines_to_parse(spark, rating_lines, numbered=number_ratings)),
+        lambda: digest_metadata(lines_to_parse(spark, metadata_lines)),
+    )
+    return DumpDigest(ratings, metadata)
+
+
 def build_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str, output: str) -> DataFrame:
     """Build the catalog from a file dump, setting bad data aside.
 
     Publishes ``bad_lines``, ``dropped_books`` and, last of all, ``catalog``.
     """
-    digest = DumpDigest.of(lines_to_parse(spark, rating_lines, numbered=False), lines_to_parse(spark, metadata_lines))
-    publish_table(digest.bad_lines(), f"{output}/bad_lines")
-    publish_table(digest.dropped_books(), f"{output}/dropped_books")
+    digest = _digest(spark, rating_lines, metadata_lines, number_ratings=False)
+    side_by_side(
+        spark,
+        lambda: publish_table(digest.bad_lines(), f"{output}/bad_lines"),
+        lambda: publish_table(digest.dropped_books(), f"{output}/dropped_books"),
+    )
     return publish_table(digest.catalog(), f"{output}/catalog")
 
 
@@ -50,7 +63,7 @@ def build_catalog_strict(spark: SparkSession, rating_lines: str, metadata_lines:
 
     Always publishes ``faults``. If there are any, the build fails and an earlier ``catalog`` stays current.
     """
-    digest = DumpDigest.of(lines_to_parse(spark, rating_lines), lines_to_parse(spark, metadata_lines))
+    digest = _digest(spark, rating_lines, metadata_lines, number_ratings=True)
     faults = publish_table(digest.faults(), f"{output}/faults")
     return StrictBuild(faults, publish_table(digest.catalog(), f"{output}/catalog") if faults.isEmpty() else None)
 

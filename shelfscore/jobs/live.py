@@ -1,6 +1,7 @@
 """Jobs on the tables of the live service. ``ratings`` and ``records`` are paths of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscore.operators import estimates, fraud, identities
 from shelfscore.operators.catalog import catalog_books, dropped_books, join_metadata
@@ -21,9 +22,9 @@ def catalog_from_tables(spark: SparkSession, ratings: str, records: str, output:
     totals, metadata = rating_totals(RATINGS.read(spark, ratings)), current_metadata(BOOK_RECORDS.read(spark, records))
     rated = materialize(join_metadata(totals, metadata), "rated-books")
     publish_table(dropped_books(rated), f"{output}/dropped_books")
-    # Ranges gather each year into few files, yet split a year that is too large for one task.
-    order = ["year", *best_first()]
-    by_year = catalog_books(rated).repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    # Ranges gather each year into few files yet split a large one; the hash mixes large and small years.
+    by_year = catalog_books(rated).repartitionByRange(shuffle_partitions(spark), F.xxhash64("year"), *best_first())
+    by_year = by_year.sortWithinPartitions("year", *best_first())
     return publish_table(by_year, f"{output}/catalog", partition_by=["year"])
 
 

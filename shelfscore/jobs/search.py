@@ -9,8 +9,7 @@ from shelfscore.operators import authors, changes, request_log, saved_searches
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.requests import ARGUMENTS, NO_MATCH, OK, validate_requests
 from shelfscore.operators.search import Criteria, best_first, matching_books
-from shelfscore.plans.scratch import materialize_measured
-from shelfscore.sources.json_export import export_json
+from shelfscore.sources.json_export import export_json, read_json_rows
 from shelfscore.sources.stored import publish_table, read_table
 from shelfscore.sources.tables import SAVED_SEARCHES, SEARCH_REQUESTS
 
@@ -26,9 +25,10 @@ class SearchResult:
 
 def answer(catalog: DataFrame, criteria: Criteria, output: str) -> SearchResult:
     """Run one search and publish ``books`` as positional JSON arrays in result order."""
-    matches, measured = materialize_measured(matching_books(catalog, criteria), "matches", count=F.count("*"))
-    books = matches.orderBy(*best_first())
-    return SearchResult(OK if measured["count"] else NO_MATCH, books, export_json(books, f"{output}/books"))
+    spark, path = catalog.sparkSession, f"{output}/books"
+    folder = export_json(matching_books(catalog, criteria), path)
+    books = read_json_rows(spark, path)
+    return SearchResult(NO_MATCH if books.isEmpty() else OK, books.orderBy(*best_first()), folder)
 
 
 def search_catalog(

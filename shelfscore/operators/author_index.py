@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.plans.scratch import materialize
+from shelfscore.plans.scratch import materialize, materialize_measured
 from shelfscore.plans.skew import HotKeys, salted_join, spread
 
 # Testing this many texts against every book is cheaper than cutting the author strings into grams.
@@ -45,7 +45,7 @@ class AuthorIndex:
 
     def books_containing(self, texts: DataFrame) -> DataFrame:
         """One row per book and ``text`` in its author string. The texts must be distinct and non-empty."""
-        count, small = _measure(texts)
+        texts, count, small = _measure(texts)
         if small and count <= MAX_SCANNED_TEXTS:
             candidates = F.lit([row.text for row in texts.collect()]).cast("array<string>")
             contained = F.filter(candidates, lambda text: F.contains("authors", text))
@@ -54,7 +54,7 @@ class AuthorIndex:
 
     def texts_found(self, texts: DataFrame) -> DataFrame:
         """The texts that some author string contains. They must be distinct and non-empty."""
-        _, small = _measure(texts)
+        texts, _, small = _measure(texts)
         return self._pairs(texts, small).select("text").distinct()
 
     def _pairs(self, texts: DataFrame, small: bool) -> DataFrame:
@@ -74,11 +74,11 @@ class AuthorIndex:
         return candidates.where(F.contains("authors", "text")).select("authors", "text")
 
 
-def _measure(texts: DataFrame) -> tuple[int, bool]:
-    """The number of texts, and whether they are small enough to broadcast."""
-    weight = F.octet_length("text") + _GRAMS_PER_TEXT * _BYTES_PER_GRAM
-    count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum(weight))).first()
-    return count, size <= MAX_BROADCAST_BYTES
+def _measure(texts: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The texts as a stored table, their number, and whether they are small enough to broadcast."""
+    size = F.zeroifnull(F.sum(F.octet_length("text") + _GRAMS_PER_TEXT * _BYTES_PER_GRAM))
+    stored, measured = materialize_measured(texts, "texts", count=F.count("*"), size=size)
+    return stored, measured["count"], measured["size"] <= MAX_BROADCAST_BYTES
 
 
 def _gram() -> Column:

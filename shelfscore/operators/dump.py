@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,22 +38,24 @@ def _condense(parsed: DataFrame, label: str, *aggregates: Column) -> DataFrame:
     return materialize(groups.agg(F.count("*").alias("lines"), *aggregates), label)
 
 
+def digest_ratings(lines: DataFrame) -> DataFrame:
+    """Store the totals per book, and the bad lines, of ``(file, line_no, raw_line)`` rows."""
+    totals = F.sum("rating").alias("rating_sum"), F.min("line_no").alias("first_line_no")
+    return _condense(parse_rating_lines(lines), "rating-digest", *totals)
+
+
+def digest_metadata(lines: DataFrame) -> DataFrame:
+    """Store the last line per book, and the bad lines, of numbered ``(file, line_no, raw_line)`` rows."""
+    return _condense(parse_metadata_lines(lines), "metadata-digest", _last_line())
+
+
 @dataclass(frozen=True)
 class DumpDigest:
-    """Both files of a dump, each parsed once and condensed to its books and its bad lines."""
+    """The results of :func:`digest_ratings` and :func:`digest_metadata`, and what follows from the two."""
 
     ratings: DataFrame
     metadata: DataFrame
 
-    @classmethod
-    def of(cls, rating_lines: DataFrame, metadata_lines: DataFrame) -> Self:
-        """Digest ``(file, line_no, raw_line)`` rows. Only :meth:`faults` needs the rating lines numbered."""
-        totals = F.sum("rating").alias("rating_sum"), F.min("line_no").alias("first_line_no")
-        return cls(
-            _condense(parse_rating_lines(rating_lines), "rating-digest", *totals),
-            _condense(parse_metadata_lines(metadata_lines), "metadata-digest", _last_line()),
-        )
-
     def _rated_books(self) -> DataFrame:
         good = F.col("status") == OK
         totals = self.ratings.where(good).withColumnRenamed("lines", "rating_count").drop("status", *_LINE)
@@ -79,7 +80,7 @@ class DumpDigest:
         return reduce(DataFrame.unionByName, per_input)
 
     def faults(self) -> DataFrame:
-        """Every bad line and every defect of a rated book, with the line at which to look."""
+        """Every bad line and every defect of a rated book, with its line. Needs numbered rating lines."""
         of_lines = self.bad_lines().select(F.format_string("bad_%s_line", "input").alias("fault"), "line_no")
         of_books = self._rated_books().select(
             F.explode(drop_reasons()).alias("fault"), F.coalesce("line_no", "first_line_no").alias("line_no"), "item_id"

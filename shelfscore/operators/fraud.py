@@ -67,15 +67,13 @@ def score_accounts(marked: DataFrame) -> DataFrame:
 def means_without_suspects(marked: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each book's count and mean over all distinct ratings, and over the clean ones only.
 
-    All ratings of suspect accounts are removed, and so are anonymous ratings inside a campaign.
-    ``clean_avg_rating`` is null if nothing is left.
+    All ratings of suspect accounts are removed, and so is the rest of each campaign, whose anonymous or
+    borrowed accounts would keep the mean distorted. ``clean_avg_rating`` is null if nothing is left.
     """
     suspects = accounts.where("suspect").select("user_id", "suspect")
-    signed = marked.where(F.col("user_id").isNotNull())
-    signed = salted_join(signed, suspects, ["user_id"], scatter_by=["rating_id"], how="left").fillna({"suspect": False})
-    anonymous = marked.where(F.col("user_id").isNull()).withColumn("suspect", F.col("in_campaign"))
+    screened = salted_join(marked, suspects, ["user_id"], scatter_by=["rating_id"], how="left")
+    books = screened.withColumn("suspect", F.coalesce("suspect", "in_campaign")).groupBy("item_id")
     clean = F.when(~F.col("suspect"), F.col("rating"))
-    books = signed.unionByName(anonymous).groupBy("item_id")
     return books.agg(
         F.count("*").alias("rating_count"),
         rounded_mean(F.sum("rating"), F.count("*")).alias("avg_rating"),

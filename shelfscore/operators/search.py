@@ -73,8 +73,8 @@ def result_rank() -> Column:
 
 
 def matching_books(catalog: DataFrame, criteria: Criteria) -> DataFrame:
-    """The books that meet all criteria, in no particular order."""
-    return catalog.where(reduce(operator.and_, criteria.conditions().values()))
+    """The books that meet all criteria, best first."""
+    return catalog.where(reduce(operator.and_, criteria.conditions().values())).orderBy(*best_first())
 
 
 def search_books(
@@ -89,8 +89,7 @@ def search_books(
     Bounds are inclusive and apply to the rounded mean. The author text is matched literally anywhere
     in the author string, ignoring case but not accents. Raises :class:`RejectedRequest` for bad arguments.
     """
-    criteria = Criteria.parse(catalog.sparkSession, year, author, rating_min, rating_max)
-    return matching_books(catalog, criteria).orderBy(*best_first())
+    return matching_books(catalog, Criteria.parse(catalog.sparkSession, year, author, rating_min, rating_max))
 
 
 def search_every_combination(catalog: DataFrame, criteria: Criteria) -> DataFrame:

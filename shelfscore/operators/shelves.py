@@ -33,7 +33,7 @@ def _nearest_grade(stars: Column) -> Column:
 
 
 def _bound_grade(bound: Column, misses: Callable[[Column, Column], Column], inward: int, absent: int) -> Column:
-    """The outermost grade that meets a bound, judged by the same double comparison as a single search."""
+    """The outermost grade that meets a bound, going by the same double comparison as a single search."""
     nearest = _nearest_grade(bound)
     return (
         F.when(bound.isNull(), absent)

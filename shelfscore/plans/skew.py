@@ -58,7 +58,10 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a file scan whose splits would leave most cores idle, such as one gzip file."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if _IDLE_FACTOR * scan.rdd.getNumPartitions() <= cores else scan
+    if _IDLE_FACTOR * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # A scan repeats its row order when it is retried, so it needs none of round-robin's sorting.
+    return scan.repartition(cores, F.monotonically_increasing_id())
 
 
 def _rows_per_shard(spark: SparkSession) -> int:

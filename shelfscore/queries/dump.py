@@ -1,6 +1,6 @@
 """Reports on the file dump: parsing it, building its catalog and searching that."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscore.jobs import dump as jobs
 from shelfscore.jobs.search import answer
 from shelfscore.operators import dump, parsing, search
+from shelfscore.plans.overlap import side_by_side
 from shelfscore.plans.scratch import materialize, scratch_path
 from shelfscore.plans.skew import use_all_cores
 from shelfscore.queries.common import AUTHOR, int_sql, new_output, strip_sql, summary_sql
@@ -101,11 +102,11 @@ QUALIFY line_no = max(line_no) OVER (PARTITION BY item_id)
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the dump's text files from their archives, then build and store the catalog from them."""
-    files = (
-        unpack_lines(archive.load(spark, data_dir), scratch_path(spark, archive.name))
+    restoring = (
+        partial(unpack_lines, archive.load(spark, data_dir), scratch_path(spark, archive.name))
         for archive in (RATING_LINES, METADATA_LINES)
     )
-    return jobs.build_catalog(spark, *files, new_output(spark))
+    return jobs.build_catalog(spark, *side_by_side(spark, *restoring), new_output(spark))
 
 
 BUILD_CATALOG_SQL = f"""
@@ -135,12 +136,13 @@ UNION ALL SELECT 'bad_year', line_no, item_id FROM books WHERE line_no IS NOT NU
 
 def books_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books by mean rating, best first, for a minimum, a maximum and a range; ``bounds`` says which."""
-    searches = {bounds: search.Criteria.parse(spark, **arguments) for bounds, arguments in RATING_SEARCHES.items()}
     catalog = materialize(jobs.dump_catalog(spark, *_inputs(data_dir)), "catalog")
-    results = (
-        answer(catalog, criteria, new_output(spark)).books.select(F.lit(bounds).alias("bounds"), "*")
-        for bounds, criteria in searches.items()
-    )
+
+    def books(bounds: str) -> DataFrame:
+        result = answer(catalog, search.Criteria.parse(spark, **RATING_SEARCHES[bounds]), new_output(spark))
+        return result.books.select(F.lit(bounds).alias("bounds"), "*")
+
+    results = side_by_side(spark, *(partial(books, bounds) for bounds in RATING_SEARCHES))
     return reduce(DataFrame.unionByName, results).orderBy("bounds", *search.best_first())
 
 

@@ -34,6 +34,12 @@ def export_json(rows: DataFrame, path: str) -> str:
     return _publish(rows, _bracketed(F.concat_ws(",", *map(_json_value, rows.columns))), path)
 
 
+def read_json_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`export_json` last published, in no particular order."""
+    export = VersionedFolder(spark, path).current()
+    return _decode(export, read_lines(spark, export.path, numbered=False), F.col("raw_line"))
+
+
 def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`export_json` last published: ``place``, ``json_line`` and the decoded columns."""
     export = VersionedFolder(spark, path).current()

@@ -75,7 +75,7 @@ def test_fraud_is_told_from_real_interest(spark, tmp_path):
     accounts = {row.user_id: row for row in read_table(spark, f"{tmp_path}/account_scores").collect()}
     assert {reader for reader, account in accounts.items() if account.suspect} == {*range(100, 130), 300, 400}
     assert 0 == accounts[1].fraud_score < accounts[0].fraud_score < accounts[100].fraud_score == 1
-    assert (books["b0"].avg_rating, books["b0"].suspect_ratings, books["b0"].clean_avg_rating) == (1.71, 31, 3.73)
+    assert (books["b0"].avg_rating, books["b0"].suspect_ratings, books["b0"].clean_avg_rating) == (1.71, 32, 4.0)
     assert books["b1"].suspect_ratings == 0
     assert books["b2"].clean_avg_rating == 4.0
     assert books["f0"].clean_avg_rating is None
