@@ -38,6 +38,7 @@ JOBS: tuple[Callable, ...] = (
     live.resolve_author_identities,
     live.detect_rating_fraud,
     learning.predict_ratings,
+    learning.score_reader_books,
     learning.recommend_books,
     learning.predict_new_book_rating,
     learning.score_unrated_books,

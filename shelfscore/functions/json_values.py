@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import to_int
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DAMAGE = "_damaged_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 
 def json_fields(line: Column | str, *keys: str) -> Column:
@@ -16,10 +17,17 @@ def json_fields(line: Column | str, *keys: str) -> Column:
     hash of the line, which the line itself cannot contain.
     """
     mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"_end_mark":"'), mark, F.lit('"}]'))
-    fields = ", ".join(f"{key}: variant" for key in keys)
-    values = F.from_json(wrapped, f"array<struct<{fields}, _end_mark: string>>", _STRICT)
-    return F.get(values, F.when(F.get(values, 1)["_end_mark"] == mark, 0))
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(',{"_end_mark":"'), mark, F.lit('"}]}'))
+
+    def parse(*fields: str) -> Column:
+        element = ", ".join([*fields, "_end_mark: string"])
+        return F.from_json(wrapped, f"values array<struct<{element}>>, {_DAMAGE} string", _STRICT)
+
+    parsed = parse(*(f"{key}: variant" for key in keys))
+    # A field also fails to decode if it repeats a nested key. That is valid JSON, as a parse without fields shows.
+    intact = F.when(parsed[_DAMAGE].isNotNull(), parse()[_DAMAGE]).isNull()
+    ends_at_mark = F.get(parsed["values"], 1)["_end_mark"] == mark
+    return F.get(parsed["values"], F.when(ends_at_mark & intact, 0))
 
 
 def json_string(value: Column) -> Column:

@@ -18,7 +18,8 @@ _NOT_A_NUMBER = r"(?i)\A[+-]?nan\z"
 
 def to_int(text: Column | str) -> Column:
     """Trimmed text as a 32-bit integer; null unless it is an optional sign and ASCII digits."""
-    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("int")
+    digits = F.regexp_extract(text, _INTEGER, 1)
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def year_value(text: Column | str) -> Column:

@@ -3,7 +3,9 @@
 ``rating_lines`` and ``metadata_lines`` are paths as :func:`shelfscore.sources.lines.read_lines` takes them.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from shelfscore.jobs.search import SearchResult, answer
 from shelfscore.operators.dump import DumpDigest, catalog_from_lines, digest_metadata, digest_ratings
 from shelfscore.operators.search import Criteria, best_first, distinct_authors
 from shelfscore.plans.overlap import side_by_side
+from shelfscore.plans.scratch import materialize
 from shelfscore.sources.json_export import export_json, export_json_values, read_json_export, read_json_values
 from shelfscore.sources.lines import lines_to_parse
 from shelfscore.sources.stored import publish_table
@@ -87,6 +90,19 @@ def search_books(
     return answer(dump_catalog(spark, rating_lines, metadata_lines), criteria, output)
 
 
+def search_several(
+    spark: SparkSession, rating_lines: str, metadata_lines: str, output: str, searches: Mapping[str, Mapping[str, str]]
+) -> dict[str, SearchResult]:
+    """:func:`search_books` for a few named sets of raw arguments, reading the dump only once.
+
+    Publishes ``<name>/books`` for each. If any search is rejected, none runs.
+    """
+    checked = {name: Criteria.parse(spark, **arguments) for name, arguments in searches.items()}
+    catalog = materialize(dump_catalog(spark, rating_lines, metadata_lines), "catalog")
+    answering = (partial(answer, catalog, criteria, f"{output}/{name}") for name, criteria in checked.items())
+    return dict(zip(checked, side_by_side(spark, *answering), strict=True))
+
+
 def books_by_rating(
     spark: SparkSession,
     rating_lines: str,

@@ -66,14 +66,14 @@ class OffsetModel:
             solved.select("item_id", "rating_count", F.col("value").alias("book_offset")),
         )
 
-    def predict(self, pairs: DataFrame, row_id: str) -> DataFrame:
-        """Add ``predicted_rating``, from 1 to 5, to rows with ``user_id``, ``item_id`` and a unique ``row_id``.
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``predicted_rating``, from 1 to 5, to a stored table of distinct rows with ``user_id`` and ``item_id``.
 
         A reader or book that the model has not seen has no offset.
         """
         known = pairs
         for end, offsets in (("user_id", self.readers), ("item_id", self.books.drop("rating_count"))):
-            known = HotKeys.find(pairs, end).join(known, offsets, scatter_by=[row_id], how="left")
+            known = HotKeys.find(pairs, end).join(known, offsets, scatter_by=pairs.columns, how="left")
         stars = self.mean + F.zeroifnull("reader_offset") + F.zeroifnull("book_offset")
         return known.select(*pairs.columns, clip(stars, STARS[0], STARS[-1]).alias("predicted_rating"))
 

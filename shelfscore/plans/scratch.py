@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfscore.session import is_local
 from shelfscore.sources.filesystem import Folder
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, also returning whole-table aggregates that are taken while the rows are written."""
-    observation = Observation()
-    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return materialize(observed, label), observation.get
+    """:func:`materialize`, also returning some aggregates over the whole stored table."""
+    stored = materialize(rows, label)
+    (measured,) = stored.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).collect()
+    return stored, measured.asDict()

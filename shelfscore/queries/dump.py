@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.jobs import dump as jobs
-from shelfscore.jobs.search import answer
 from shelfscore.operators import dump, parsing, search
 from shelfscore.plans.overlap import side_by_side
-from shelfscore.plans.scratch import materialize, scratch_path
+from shelfscore.plans.scratch import scratch_path
 from shelfscore.plans.skew import use_all_cores
 from shelfscore.queries.common import AUTHOR, int_sql, new_output, strip_sql, summary_sql
 from shelfscore.sources.lines import unpack_lines
@@ -136,14 +135,9 @@ UNION ALL SELECT 'bad_year', line_no, item_id FROM books WHERE line_no IS NOT NU
 
 def books_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books by mean rating, best first, for a minimum, a maximum and a range; ``bounds`` says which."""
-    catalog = materialize(jobs.dump_catalog(spark, *_inputs(data_dir)), "catalog")
-
-    def books(bounds: str) -> DataFrame:
-        result = answer(catalog, search.Criteria.parse(spark, **RATING_SEARCHES[bounds]), new_output(spark))
-        return result.books.select(F.lit(bounds).alias("bounds"), "*")
-
-    results = side_by_side(spark, *(partial(books, bounds) for bounds in RATING_SEARCHES))
-    return reduce(DataFrame.unionByName, results).orderBy("bounds", *search.best_first())
+    results = jobs.search_several(spark, *_inputs(data_dir), new_output(spark), RATING_SEARCHES)
+    labelled = (result.books.select(F.lit(bounds).alias("bounds"), "*") for bounds, result in results.items())
+    return reduce(DataFrame.unionByName, labelled).orderBy("bounds", *search.best_first())
 
 
 BOOKS_BY_RATING_SQL = f"""

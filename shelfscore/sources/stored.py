@@ -62,17 +62,10 @@ class StoredTable:
         if not self.exists():
             self.replace(_surviving(changes), progress=progress)
             return
+        self._write(changes, mode="upsert", key=list(key), progress=progress)
         base, *pending = self._live_versions()
-        notes = {"mode": "upsert", "key": list(key), "progress": progress}
-        if len(pending) < MAX_CHANGE_SETS:
-            self._write(changes, **notes)
-            return
-        merged = _newest_per_key([*map(self._scan, pending), changes], key)
-        size = self._versions.folder.size
-        if sum(size(version.name) for version in pending) < size(base.name):
-            self._write(merged.sortWithinPartitions(*key), follows=base.name, **notes)
-        else:
-            self.replace(_apply(self._scan(base), merged, key).sortWithinPartitions(*key), progress=progress)
+        if len(pending) > MAX_CHANGE_SETS:
+            self._compact(base, pending, key, progress)
 
     def obsolete_paths(self) -> list[str]:
         """Superseded and abandoned version folders, which a retention job may remove."""
@@ -80,6 +73,16 @@ class StoredTable:
         stale = (name for name in self._versions.names() if name < live[-1] and name not in live)
         return [f"{self._versions.folder.path}/{name}" for name in stale]
 
+    def _compact(self, base: Version, pending: Sequence[Version], key: Sequence[str], progress: Any) -> None:
+        """Publish the same content in fewer parts: one change set that ``follows`` the base, or a new base."""
+        merged = _newest_per_key([self._scan(version) for version in pending], key)
+        size = self._versions.folder.size
+        if sum(size(version.name) for version in pending) < size(base.name):
+            changes = merged.sortWithinPartitions(*key)
+            self._write(changes, mode="upsert", key=list(key), follows=base.name, progress=progress)
+        else:
+            self.replace(_apply(self._scan(base), merged, key).sortWithinPartitions(*key), progress=progress)
+
     def _live_versions(self) -> list[Version]:
         """The versions that make up the current content, oldest first."""
         live: list[Version] = []

@@ -13,9 +13,9 @@ from shelfscore.operators.ratings import counted_ratings, rating_summary
 from shelfscore.operators.records import identified, record
 from shelfscore.operators.trends import TIMELY
 from shelfscore.sources.lines import stream_lines
-from shelfscore.sources.stored import DELETED, read_table
+from shelfscore.sources.stored import DELETED
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
-from shelfscore.streaming.runtime import run_streams, thin_out_copies, to_files, to_keyed_table, watermark_delay
+from shelfscore.streaming.runtime import FileSink, TableSink, run_streams, thin_out_copies, watermark_delay
 
 
 def stream_rating_summary(spark: SparkSession, rating_lines: str, output: str, every: str | None = None) -> DataFrame:
@@ -25,12 +25,8 @@ def stream_rating_summary(spark: SparkSession, rating_lines: str, output: str, e
     """
     parsed = parse_rating_lines(stream_lines(spark, rating_lines))
     bad_lines = parsed.where(F.col("status") != OK).select("file", "raw_line", F.col("status").alias("reason"))
-    writers = {
-        "rating_summary": to_keyed_table(rating_summary(parsed), f"{output}/rating_summary", "item_id"),
-        "bad_lines": to_files(bad_lines, f"{output}/bad_lines"),
-    }
-    run_streams(spark, writers, output, every)
-    return read_table(spark, f"{output}/rating_summary")
+    summary = TableSink.upserting("rating_summary", rating_summary(parsed), "item_id")
+    return run_streams(output, every, summary, FileSink("bad_lines", bad_lines))
 
 
 def stream_catalog(spark: SparkSession, ratings: str, records: str, output: str, every: str | None = None) -> DataFrame:
@@ -48,8 +44,7 @@ def stream_catalog(spark: SparkSession, ratings: str, records: str, output: str,
     )
     books = state.select("*", "newest.title", "newest.authors", to_int("newest.year_text").alias("year"))
     changes = normalize_catalog(books, ((F.col("rating_count") == 0) | ~is_searchable()).alias(DELETED))
-    run_streams(spark, {"catalog": to_keyed_table(changes, f"{output}/catalog", "item_id")}, output, every)
-    return read_table(spark, f"{output}/catalog")
+    return run_streams(output, every, TableSink.upserting("catalog", changes, "item_id"))
 
 
 def unusable_reason() -> Column:
@@ -84,9 +79,5 @@ def stream_daily_ratings(
     daily = days.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
     daily = daily.select("item_id", utc_day("window.start").alias("rated_on"), "rating_count", "mean_rating")
     set_aside = stream.withColumn("reason", unusable_reason()).where(F.col("reason").isNotNull())
-    writers = {
-        "daily_ratings": to_keyed_table(daily, f"{output}/daily_ratings", "rated_on", "item_id"),
-        "set_aside": to_files(set_aside, f"{output}/set_aside"),
-    }
-    run_streams(spark, writers, output, every)
-    return read_table(spark, f"{output}/daily_ratings")
+    table = TableSink.upserting("daily_ratings", daily, "rated_on", "item_id")
+    return run_streams(output, every, table, FileSink("set_aside", set_aside))

@@ -1,8 +1,10 @@
-"""Starting streams, and writing their micro-batches to stored tables exactly once."""
+"""Running streams, and writing their micro-batches to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,57 +25,87 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _POLL_SECONDS = 1
+_BEFORE_FIRST_BATCH = -1
 
 
-def watermark_delay(lateness: timedelta) -> str:
-    """A delay that keeps rows up to and including this lateness; Spark drops those exactly on the watermark."""
-    return f"{int(lateness.total_seconds()) + 1} seconds"
+@dataclass(frozen=True)
+class FileSink:
+    """Appends a stream to a Parquet folder through Spark's own exactly-once file sink."""
 
+    name: str
+    rows: DataFrame
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop equal rows that lie close together in a task's input.
-
-    Unlike a batch ``distinct``, streaming deduplication has no partial step before its shuffle, so a
-    row that is redelivered over and over would otherwise swamp the one task that owns it.
-    """
+    def writer(self, output: str) -> DataStreamWriter:
+        """The stream's writer, not yet started."""
+        return self.rows.writeStream.format("parquet").option("path", f"{output}/{self.name}")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+    def read(self, output: str) -> DataFrame:
+        """All rows that have been committed."""
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{output}/{self.name}")
 
-    return rows.mapInArrow(thin_out, rows.schema)
 
-
-def to_files(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a folder through Spark's own exactly-once file sink. Read it with ``spark.read.parquet``."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
-def to_table(rows: DataFrame, path: str, write: Callable[[StoredTable, DataFrame, int], None]) -> DataStreamWriter:
-    """Call ``write(table, batch, batch_id)`` once per micro-batch of new or updated rows.
+@dataclass(frozen=True)
+class TableSink:
+    """Calls ``write(table, batch, batch_id)`` once for each micro-batch of a stream's new or updated rows.
 
     ``write`` must make a single write with ``progress=batch_id``, by which a replayed batch is recognized.
     """
 
-    def write_once(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, path)
+    name: str
+    rows: DataFrame
+    write: Callable[[StoredTable, DataFrame, int], None]
+
+    @classmethod
+    def upserting(cls, name: str, rows: DataFrame, *key: str) -> Self:
+        """A sink that upserts the rows that each micro-batch has changed."""
+        return cls(name, rows, lambda table, batch, batch_id: table.upsert(batch, key, progress=batch_id))
+
+    def writer(self, output: str) -> DataStreamWriter:
+        """The stream's writer, not yet started."""
+        updates = self.rows.writeStream.outputMode("update")
+        return updates.foreachBatch(lambda batch, batch_id: self._write_once(output, batch, batch_id))
+
+    def read(self, output: str) -> DataFrame:
+        """The table, which is created empty if no file has arrived yet."""
+        spark = self.rows.sparkSession
+        table = StoredTable(spark, f"{output}/{self.name}")
+        if not table.exists():
+            self._write_once(output, spark.createDataFrame([], self.rows.schema), _BEFORE_FIRST_BATCH)
+        return table.read()
+
+    def _write_once(self, output: str, batch: DataFrame, batch_id: int) -> None:
+        table = StoredTable(batch.sparkSession, f"{output}/{self.name}")
         done = table.progress()
         if done is not None and done > batch_id:
-            raise RuntimeError(f"{path} is ahead of its checkpoint; restore the checkpoint or use a new output")
+            raise RuntimeError(f"{output}/{self.name} is ahead of its checkpoint; restore that or use a new output")
         if done == batch_id:
             # Spark commits a batch's state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(batch.sparkSession):
-            write(table, batch, batch_id)
+            self.write(table, batch, batch_id)
 
-    return rows.writeStream.outputMode("update").foreachBatch(write_once)
 
+def run_streams(output: str, every: str | None, result: TableSink | FileSink, *others: FileSink) -> DataFrame:
+    """Run the sinks side by side under ``output``, and return the content of the first. If one fails, all stop.
 
-def to_keyed_table(rows: DataFrame, path: str, *key: str) -> DataStreamWriter:
-    """Upsert the rows that each micro-batch has changed."""
-    return to_table(rows, path, lambda table, batch, batch_id: table.upsert(batch, key, progress=batch_id))
+    With ``every``, such as ``"1 minute"``, they run until stopped. Without it they handle the files that
+    have arrived since the last run. Either way they resume from ``<output>/checkpoints``.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    started = []
+    try:
+        with _stream_defaults(result.rows.sparkSession):
+            for sink in (result, *others):
+                writer = sink.writer(output).trigger(**trigger)
+                started.append(writer.start(checkpointLocation=f"{output}/checkpoints/{sink.name}"))
+        running = started
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for stream in started:
+            stream.stop()
+    return result.read(output)
 
 
 @contextmanager
@@ -90,21 +122,21 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], output: str, every: str | None) -> None:
-    """Run named streams side by side, with their checkpoints under ``output``. If one fails, all stop.
+def watermark_delay(lateness: timedelta) -> str:
+    """A delay that keeps rows up to and including this lateness; Spark drops those exactly on the watermark."""
+    return f"{int(lateness.total_seconds()) + 1} seconds"
 
-    With ``every``, such as ``"1 minute"``, they run until stopped. Without it they handle the files that
-    have arrived since the last run, and return.
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows that lie close together in a task's input.
+
+    Unlike a batch ``distinct``, streaming deduplication has no partial step before its shuffle, so a
+    row that is redelivered over and over would otherwise swamp the one task that owns it.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    started = []
-    try:
-        with _stream_defaults(spark):
-            for name, writer in writers.items():
-                started.append(writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoints/{name}"))
-        running = started
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for stream in started:
-            stream.stop()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)

@@ -14,7 +14,7 @@ from shelfscore.plans.scratch import materialize_measured
 from shelfscore.sources.stored import DELETED, StoredTable, read_table
 from shelfscore.sources.tables import RATINGS, SEARCH_REQUESTS
 from shelfscore.streaming.ratings import timely_ratings
-from shelfscore.streaming.runtime import run_streams, to_files, to_table, watermark_delay
+from shelfscore.streaming.runtime import FileSink, TableSink, run_streams, watermark_delay
 
 
 def stream_request_answers(
@@ -31,8 +31,7 @@ def stream_request_answers(
         table.append(request_outcomes(index, batch, with_best=True).drop("route"), progress=batch_id)
 
     stream = SEARCH_REQUESTS.stream(spark, requests).select("request_id", "route", *ARGUMENTS)
-    run_streams(spark, {"answers": to_table(stream, f"{output}/answers", answer)}, output, every)
-    return read_table(spark, f"{output}/answers")
+    return run_streams(output, every, TableSink("answers", stream, answer))
 
 
 def stream_search_sessions(
@@ -42,7 +41,7 @@ def stream_search_sessions(
 
     Updates the table ``sessions``. Spark's session windows show a session only once a watermark has
     closed it. Here each batch is merged into the stored sessions that it can reach, so open sessions
-    are visible at once and no request is too late.
+    are visible at once and no request is too late. The table lists each session's routes; the result counts them.
     """
     gap = timedelta(minutes=gap_minutes)
 
@@ -56,8 +55,8 @@ def stream_search_sessions(
         table.upsert(changes, ["session_end", "user_id"], progress=batch_id)
 
     stream = SEARCH_REQUESTS.stream(spark, requests).select("request_id", "requested_at", "user_id", "route")
-    run_streams(spark, {"sessions": to_table(stream, f"{output}/sessions", merge)}, output, every)
-    return read_table(spark, f"{output}/sessions").withColumn("routes", F.size("routes").cast("bigint"))
+    sessions = run_streams(output, every, TableSink("sessions", stream, merge))
+    return sessions.withColumn("routes", F.size("routes").cast("bigint"))
 
 
 def stream_search_to_rating(
@@ -91,5 +90,4 @@ def stream_search_to_rating(
     pairs = searches.join(rated, same_key & F.col("rated_at").between(requested_at, requested_at + F.lit(within)))
     seconds = F.floor(micros_between("requested_at", "rated_at") / micros(timedelta(seconds=1)))
     pairs = pairs.select("request_id", "rating_id", "user_id", "item_id", "rating", seconds.alias("seconds_after"))
-    run_streams(spark, {"search_to_rating": to_files(pairs, f"{output}/search_to_rating")}, output, every)
-    return spark.read.schema(pairs.schema).parquet(f"{output}/search_to_rating")
+    return run_streams(output, every, FileSink("search_to_rating", pairs))

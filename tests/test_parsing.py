@@ -1,5 +1,10 @@
 """Reading rating and metadata lines. All lines are made up, and the broken ones are broken on purpose."""
 
+import json
+import math
+import random
+import re
+
 import pytest
 
 from shelfscore.operators.dump import latest_metadata
@@ -106,3 +111,44 @@ def test_last_good_line_wins_whole(spark):
     ]
     expected = [("7", 30, 2, None, "New", None), ("007", 20, 1, None, None, 5)]
     assert_same_rows(latest_metadata(frame(spark, lines, LINE_SCHEMA)), expected)
+
+
+def _damaged(line, count):
+    """Copies of a line with up to three random cuts and insertions each."""
+    rng = random.Random(1)
+    scraps = [*'{}[]":,\\ \t\xa0.-+0e\'/', "", "", "null", "true", "NaN", "-Infinity", '"year":', '"a":1,', "\\u00"]
+    lines = set()
+    while len(lines) < count:
+        text = line
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(text))
+            text = text[:place] + rng.choice(scraps) + text[place + rng.choice([0, 0, 1, 4]) :]
+        lines.add(text)
+    return sorted(lines)
+
+
+def _integer(text):
+    digits = re.fullmatch(r"[+-]?[0-9]+", text.strip())
+    return int(digits[0]) if digits and -(2**31) <= int(digits[0]) < 2**31 else None
+
+
+def _metadata_in_python(line):
+    try:
+        # Python reads NaN and the infinities unless they are handed to something that fails on them.
+        fields = json.loads(line, parse_constant=int)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return "bad_json", None, None, None, None
+    book, title, authors, year = map(fields.get, ("item_id", "title", "authors", "year"))
+    if type(book) not in (str, int):
+        return "bad_id", None, None, None, None
+    if type(year) is float and math.isfinite(year):
+        year = int(year)
+    texts = (text if isinstance(text, str) else None for text in (title, authors))
+    return "ok", str(book), *texts, _integer(str(year))
+
+
+def test_damaged_metadata_lines_read_as_in_python(check):
+    line = '{"item_id": 17, "title": "A\\"b", "authors": ["C"], "x": {"year": [1.5]}, "year": 2004}'
+    check(parse_metadata_lines, {text: _metadata_in_python(text) for text in _damaged(line, 30_000)})

@@ -84,9 +84,11 @@ def test_ratings_are_pruned_filtered_and_combined_before_their_one_shuffle(spark
 
 
 def test_lines_are_parsed_once(spark):
-    plan = _report_plan(spark, "search_every_combination")
-    assert plan.count("from_json(ArrayType") == 1
-    assert len(re.findall(r"\) Scan parquet", plan)) == 2
+    # One projection evaluates a repeated expression once; filters and generators would evaluate it again.
+    steps = re.split(r"\n\n\(\d+\) ", _report_plan(spark, "search_every_combination"))
+    for parser in ("_end_mark", "split(raw_line"):
+        assert [step.split()[0] for step in steps if parser in step] == ["Project"]
+    assert sum(step.startswith("Scan parquet") for step in steps) == 2
 
 
 @pytest.mark.parametrize("name", ["top_books_per_year", "trending_books", "similar_books"])

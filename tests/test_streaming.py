@@ -1,10 +1,13 @@
 """Streaming jobs batch by batch: late, repeated and disordered rows, and stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from shelfscore.sources import stored
 from shelfscore.sources.stored import publish_table, read_table
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS, SEARCH_REQUESTS
 from shelfscore.streaming.ratings import stream_catalog, stream_daily_ratings, stream_rating_summary
@@ -49,7 +52,27 @@ def test_rating_summary_survives_stops_on_either_side_of_the_commit(spark, tmp_p
     assert not spark.streams.active
 
 
-def test_catalog_rows_are_inserted_deleted_and_restored(spark, tmp_path, output):
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert stream_rating_summary(spark, str(inbox), output).collect() == []
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(stream_rating_summary, spark, str(inbox), output, every="1 second")
+        try:
+            for count in (1, 2):
+                Path(write_text(['{"a": 1, "b": 1, "c": 4}'], tmp_path / "draft")).rename(inbox / str(count))
+                deadline = time.monotonic() + 60
+                while rows_of(read_table(spark, f"{output}/rating_summary")) != [("1", 4 * count, count, 4.0)]:
+                    assert time.monotonic() < deadline and not job.done()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+        assert job.result().count() == 1
+
+
+def test_catalog_rows_are_inserted_deleted_and_restored(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 1)
+
     def step(stars, versions):
         ratings = write_table(RATINGS, [(1, "a", 1, value, None, at()) for value in stars], tmp_path / "ratings")
         rows = [(record_id, "a", "T", authors, "2004", at()) for record_id, authors in versions]
