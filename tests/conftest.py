@@ -3,10 +3,9 @@
 import pytest
 
 from shelfscore.plans.scratch import scratch_scope
-from shelfscore.plans.skew import ROWS_PER_SHARD_SETTING
 from shelfscore.session import get_session
 from tests import awkward_data, small_library
-from tests.support import CATALOG_SCHEMA, frame, settings, write_text
+from tests.support import AS_IF_LARGE, CATALOG_SCHEMA, frame, settings, write_text
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +32,7 @@ def clean_scratch(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: a few rows make a key hot, and no size is small."""
-    with settings(spark, {ROWS_PER_SHARD_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfscore.plans.skew import ROWS_PER_SHARD_SETTING
 from shelfscore.sources.filesystem import Folder
 from shelfscore.sources.tables import ALL_TABLES, InputTable
 
 CATALOG_SCHEMA = "item_id string, avg_rating double, rating_count bigint, title string, authors string, year int"
+# Settings under which small tables take the paths of large ones: a few rows make a key hot, and no size is small.
+AS_IF_LARGE = {ROWS_PER_SHARD_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def data_folder(scale: str) -> str:
@@ -152,9 +155,9 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(run_sql(sql, data_dir))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The result has the SQL's column names, types and rows, of which there are some."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

@@ -1,12 +1,14 @@
 """Every report against the SQL that stands beside it, on generated, awkward and empty data."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shelfscore.plans.scratch import scratch_scope
 from shelfscore.queries.index import REPORTS
 from shelfscore.sources.tables import ALL_TABLES
-from tests.support import assert_matches_sql, data_folder, write_table
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, settings, write_table
 
 SQL = {
     name: sql
@@ -16,24 +18,35 @@ SQL = {
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("empty"))
+def folders(awkward_folder, tmp_path_factory):
+    empty = str(tmp_path_factory.mktemp("empty"))
     for table in ALL_TABLES:
-        write_table(table, [], table.path_in(folder))
-    return folder
+        write_table(table, [], table.path_in(empty))
+    return {"generated": data_folder("sf0.01"), "awkward": awkward_folder, "empty": empty}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_generated_data(spark, name):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(REPORTS[name](spark, folder), SQL[name], folder)
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
+    """The selected reports, started a few at a time: on small data one alone leaves most cores idle."""
+
+    def run(name, data):
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if data == "awkward" else {}), scratch_scope(session):
+            return REPORTS[name](session, folders[data]).toArrow()
+
+    selected = (test.callspec.params for test in request.session.items if test.module is request.module)
+    threads = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): threads.submit(run, **case) for case in selected}
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_awkward_data(spark, awkward_folder, as_if_large, name):
-    assert_matches_sql(REPORTS[name](spark, awkward_folder), SQL[name], awkward_folder)
+@pytest.mark.parametrize("data", ["generated", "awkward"])
+def test_report_matches_its_sql(running, folders, name, data):
+    assert_matches_sql(running[name, data].result(), SQL[name], folders[data])
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert REPORTS[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_give_no_rows(running, name, data):
+    assert running[name, data].result().num_rows == 0

@@ -13,7 +13,7 @@ from shelfscore.sources.tables import BOOK_RECORDS, RATINGS, SEARCH_REQUESTS
 from shelfscore.streaming.ratings import stream_catalog, stream_daily_ratings, stream_rating_summary
 from shelfscore.streaming.runtime import thin_out_copies
 from shelfscore.streaming.searches import stream_request_answers, stream_search_sessions, stream_search_to_rating
-from tests.support import assert_same_rows, at, frame, rows_of, stop_before_commit, write_table, write_text
+from tests.support import assert_same_rows, at, frame, rows_of, settings, stop_before_commit, write_table, write_text
 
 
 @pytest.fixture
@@ -21,6 +21,12 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 def _forget_last_batch(output):
     """As if each stream had been killed after writing its last batch but before recording that."""
     for commits in Path(output).glob("checkpoints/*/commits"):
