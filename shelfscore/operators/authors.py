@@ -63,7 +63,7 @@ def suggest_authors(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     found = AuthorIndex(books).texts_found(asked.select("text"))
     fruitless = materialize(asked.join(found, "text", "left_anti"), "fruitless-texts")
 
-    close = within_two_edits(fruitless.select("text"), books_per_name(books))
+    close = within_two_edits(fruitless.select("text"), materialize(books_per_name(books), "names"))
     closest = close.groupBy("text").agg(F.min(F.struct("edits", -F.col("books"), "name")).alias("closest"))
     return fruitless.join(closest, "text", "left").select(
         F.col("text").alias("search_text"), "requests", F.col("closest.name").alias("suggestion"), "closest.edits"

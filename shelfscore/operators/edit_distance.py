@@ -1,61 +1,103 @@
 """An exact join of strings that are at most one or two edits apart.
 
-A name is cut into segments. One edit spoils at most one segment, so a text within ``k`` edits agrees
-with the name outside some ``k`` segments. Every choice of segments to blank out gives one join key:
-the hash of what remains. The number of keys per string is bounded however long the string is, and
-each key still covers most of it, so few pairs reach the final distance check.
+Two strings within ``k`` edits become equal when up to ``k`` characters are deleted from each, so these
+shortened spellings are the join keys. Names that share a key are nearly equal, however much boilerplate
+they all have in common. Long names would have too many such keys, and lose whole segments instead.
 """
 
+import operator
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.plans.projection import with_columns_once
 from shelfscore.plans.skew import spread
 
-# The most segments to cut a name into, by the number of edits.
-_SEGMENTS = {1: 64, 2: 8}
+# Names above this length are keyed by leaving out two of this many segments.
+_MAX_SHORT_NAME = 64
+_SEGMENTS = 8
+# Strings up to this length are handed to Spark's own distance function as they are.
+_MAX_DIRECT_LENGTH = 48
+# The characters that a replacement, a deletion and an insertion take up in each of two strings.
+_EDITS = ((1, 1), (1, 0), (0, 1))
 
 
 def within_two_edits(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Join rows with a distinct ``text`` to rows with a distinct ``name`` that differs by one or two ``edits``."""
-    return _near_pairs(texts, names, max_edits=2, growths=[-1, 0, 1])
+    return _with_edits(_candidates(texts, names, max_edits=2)).where(F.col("edits") > 0)
 
 
 def one_edit_apart(names: DataFrame) -> DataFrame:
     """From distinct ``(name, books)``, each pair one edit apart as ``name_a < name_b``, ``books_a`` and ``books_b``."""
-    # It is enough to look from the longer name to the shorter one, and one way between equally long ones.
-    near = _near_pairs(names.toDF("text", "text_books"), names.toDF("name", "books"), max_edits=1, growths=[0, 1])
-    once = near.where((F.length("text") > F.length("name")) | (F.col("text") < F.col("name")))
-    ends = F.struct("name", "books"), F.struct(F.col("text").alias("name"), F.col("text_books").alias("books"))
-    sides = {"a": F.least(*ends), "b": F.greatest(*ends)}
-    return once.select([sides[side][field].alias(f"{field}_{side}") for field in ("name", "books") for side in sides])
+    candidates = _candidates(names.toDF("text", "books_a"), names.toDF("name", "books_b"), max_edits=1)
+    pairs = _with_edits(candidates.where(F.col("text") < F.col("name"))).where(F.col("edits") == 1)
+    return pairs.select(F.col("text").alias("name_a"), F.col("name").alias("name_b"), "books_a", "books_b")
+
+
+def _candidates(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
+    texts, names = spread(texts, "text"), spread(names, "name")
+    probes = _deletion_keys(texts.where(F.length("text") <= _MAX_SHORT_NAME + max_edits), "text", max_edits)
+    entries = _deletion_keys(names.where(F.length("name") <= _MAX_SHORT_NAME), "name", max_edits)
+    probes = probes.unionByName(_segment_keys(texts, "text", growths=[-1, 0, 1]))
+    entries = entries.unionByName(_segment_keys(names, "name", growths=[0]))
+    return probes.join(entries.hint("merge"), "key").where(F.col("text") != F.col("name")).drop("key").distinct()
 
 
-def _near_pairs(texts: DataFrame, names: DataFrame, max_edits: int, growths: list[int]) -> DataFrame:
-    probes = _with_keys(texts, "text", max_edits, growths)
-    entries = _with_keys(names, "name", max_edits, growths=[0])
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded key.
-    candidates = probes.join(entries.hint("merge"), "key").where(F.col("text") != F.col("name")).drop("key")
-    return candidates.withColumn("edits", F.levenshtein("text", "name", max_edits)).where(F.col("edits") > 0).distinct()
+def _deletion_keys(rows: DataFrame, string: str, deletions: int) -> DataFrame:
+    """Add a ``key`` for every way of deleting up to so many characters. Deleting past the end deletes nothing."""
+    place = F.col("_place")
+    shortened = rows.withColumns({"_rest": F.col(string), "_place": F.lit(1)})
+    for _ in range(deletions):
+        shortened = shortened.withColumn("_place", F.explode(F.sequence(place, F.length("_rest") + 1)))
+        shortened = shortened.withColumn("_rest", F.overlay("_rest", F.lit(""), place, 1))
+    return shortened.select(*rows.columns, F.xxhash64("_rest").alias("key"))
 
 
-def _with_keys(rows: DataFrame, string: str, blanks: int, growths: list[int]) -> DataFrame:
-    """Add the keys of every name that becomes the string if each blank grows by one of ``growths``."""
-    first, last, segments, name_size = map(F.col, ("first", "last", "segments", "name_size"))
+def _segment_keys(rows: DataFrame, string: str, growths: list[int]) -> DataFrame:
+    """Add the keys of every long name that becomes the string if two of its segments each grow by one of ``growths``.
+
+    Two edits spoil at most two segments. A key is the hash of what lies before, between and after them.
+    """
+    first, last, name_size = F.col("_first"), F.col("_last"), F.col("_name_size")
     choices = (
-        spread(rows, string)
-        .withColumn("first_growth", F.explode(F.lit(growths)))
-        .withColumn("last_growth", F.explode(F.lit(growths)) if blanks == 2 else F.lit(0))
-        .withColumn("name_size", F.length(string) - F.col("first_growth") - F.col("last_growth"))
-        .where(name_size >= 0)
-        .withColumn("segments", F.greatest(F.least(name_size, F.lit(_SEGMENTS[blanks])), F.lit(blanks)))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - blanks)))
-        .withColumn("last", F.explode(F.sequence(first + 1, segments - 1)) if blanks == 2 else first)
+        rows.where(F.length(string) - 2 * min(growths) > _MAX_SHORT_NAME)
+        .withColumn("_shift", F.explode(F.lit(growths)))
+        .withColumn("_last_growth", F.explode(F.lit(growths)))
+        .withColumn("_name_size", F.length(string) - F.col("_shift") - F.col("_last_growth"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 2))))
+        .withColumn("_last", F.explode(F.sequence(first + 1, F.lit(_SEGMENTS - 1))))
     )
 
     def start_of(segment: Column) -> Column:
-        return F.floor(segment.cast("bigint") * name_size / segments).cast("int")
+        return F.floor(segment / _SEGMENTS * name_size).cast("int")
 
     head = F.left(string, start_of(first))
-    middle = F.substring(string, start_of(first + 1) + F.col("first_growth") + 1, start_of(last) - start_of(first + 1))
+    middle = F.substring(string, start_of(first + 1) + F.col("_shift") + 1, start_of(last) - start_of(first + 1))
     tail = F.right(string, name_size - start_of(last + 1))
     return choices.select(*rows.columns, F.xxhash64(name_size, first, last, head, middle, tail).alias("key"))
+
+
+def _with_edits(pairs: DataFrame) -> DataFrame:
+    """Add the ``edits`` between a ``text`` and a different ``name``: 1, 2, or -1 for more.
+
+    Spark's ``levenshtein`` takes quadratic time even with a threshold. Long strings are therefore cut down
+    to the part between their first and last difference. If that is still long, it needs an edit at each end.
+    """
+    one, other = F.col("_one"), F.col("_other")
+    is_long = F.greatest(F.length(one), F.length(other)) > _MAX_DIRECT_LENGTH
+    difference = F.array_position(F.zip_with(F.split(one, ""), F.split(other, ""), F.equal_null), False)
+    start = F.when(is_long, difference).otherwise(1).cast("int")
+    cut_and_turned = {name: F.reverse(F.substr(name, start)) for name in ("_one", "_other")}
+    cores = pairs.withColumns({"_one": F.col("text"), "_other": F.col("name")})
+    cores = cores.withColumns(cut_and_turned).withColumns(cut_and_turned)
+
+    def inner(core: Column, front: int, back: int) -> Column:
+        return F.substring(core, front + 1, F.length(core) - front - back)
+
+    mended = (
+        inner(one, front[0], back[0]) == inner(other, front[1], back[1]) for front, back in product(_EDITS, repeat=2)
+    )
+    edits = F.when(~is_long, F.levenshtein(one, other, 2)).when(reduce(operator.or_, mended), 2).otherwise(-1)
+    return with_columns_once(cores, edits=edits).drop("_one", "_other")

@@ -1,6 +1,7 @@
 """Similar names, groups of co-authors and identities. All names are made up."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 from shelfscore.operators.authors import coauthor_groups
@@ -12,6 +13,8 @@ ALPHABET = "abé 📚"
 
 
 def _distance(one, other):
+    while one and other and one[0] == other[0]:
+        one, other = one[1:], other[1:]
     previous = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
         current = [row]
@@ -22,7 +25,8 @@ def _distance(one, other):
 
 
 def _near(one, other, edits):
-    return abs(len(one) - len(other)) <= edits and 0 < _distance(one, other) <= edits
+    surplus = max((Counter(one) - Counter(other)).total(), (Counter(other) - Counter(one)).total())
+    return surplus <= edits and 0 < _distance(one, other) <= edits
 
 
 def _mistyped(rng, text, edits):
@@ -34,7 +38,7 @@ def _mistyped(rng, text, edits):
 
 def _names_and_variants(seed):
     rng = random.Random(seed)
-    names = sorted({"".join(rng.choices(ALPHABET, k=size)) for size in [*range(1, 20), 63, 64, 65, 100]})
+    names = sorted({"".join(rng.choices(ALPHABET, k=size)) for size in [*range(1, 20), 63, 64, 65, 66, 100]})
     return names, {_mistyped(rng, name, edits) for name in names for edits in (1, 2, 2, 2, 3) * 4} - {""}
 
 
@@ -52,6 +56,13 @@ def test_two_edit_pairs_equal_brute_force(spark):
     assert_same_rows(found, expected)
 
 
+def test_very_long_strings_are_compared_whole(spark):
+    name = "".join(random.Random(3).choices(ALPHABET, k=50_000))
+    texts = {f"{name[:-1]}x": 1, f"x{name[:-9]}{name[-8:]}": 2, f"x{name[1:9]}x{name[10:-1]}x": None}
+    found = within_two_edits(frame(spark, zip(texts), "text string"), frame(spark, [(name,)], "name string"))
+    assert dict(rows_of(found.select("text", "edits"))) == {text: edits for text, edits in texts.items() if edits}
+
+
 def test_groups_follow_long_chains_and_hubs(spark, as_if_large):
     chain = [f"chain {number}" for number in random.Random(1).sample(range(100, 300), 200)]
     fans = [f"fan {number}" for number in range(100, 200)]
