@@ -8,8 +8,8 @@ from shelfscore.operators.catalog import catalog_books, dropped_books, join_meta
 from shelfscore.operators.ratings import rating_totals
 from shelfscore.operators.records import current_metadata, current_records
 from shelfscore.operators.search import best_first
+from shelfscore.plans.partitioning import shuffle_partitions
 from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import shuffle_partitions
 from shelfscore.sources.stored import publish_table
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
 
@@ -51,6 +51,6 @@ def detect_rating_fraud(spark: SparkSession, ratings: str, output: str) -> DataF
 
     Publishes ``account_scores`` and ``clean_book_means``, and returns the latter.
     """
-    marked = materialize(fraud.mark_campaigns(RATINGS.read(spark, ratings)), "marked-ratings")
+    marked = fraud.mark_campaigns(RATINGS.read(spark, ratings))
     accounts = publish_table(fraud.score_accounts(marked), f"{output}/account_scores")
     return publish_table(fraud.means_without_suspects(marked, accounts), f"{output}/clean_book_means")

@@ -59,10 +59,10 @@ class OffsetModel:
                 (F.col("surplus") - F.col("total")).alias("residual"),
             )
             solved = _conjugate_gradients(materialize(equations, "equations"), through_readers, tolerance)
-            rest = readers.drop("weight").join(graph.sum_per_reader(solved), "user_id")
+            unexplained = readers.drop("weight").join(graph.sum_per_reader(solved), "user_id")
         return cls(
             mean,
-            rest.select("user_id", ((F.col("surplus") - F.col("total")) / damped_count).alias("reader_offset")),
+            unexplained.select("user_id", ((F.col("surplus") - F.col("total")) / damped_count).alias("reader_offset")),
             solved.select("item_id", "rating_count", F.col("value").alias("book_offset")),
         )
 

@@ -7,7 +7,7 @@ from shelfscore.operators.ratings import counted_ratings
 from shelfscore.operators.reader_graph import ReaderGraph
 from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import salted_join, sharded_join
+from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
 
 LOWEST_LIKE = 4
 
@@ -105,13 +105,15 @@ def book_bundles(ratings: DataFrame, min_readers: int = 15) -> DataFrame:
     pairs = materialize(co_liked_pairs(liked, min_readers), "frequent-pairs")
     triples = materialize(_candidate_triples(pairs), "candidate-triples")
 
-    def also_liking(rows: DataFrame, book: str) -> DataFrame:
-        return rows.join(liked.withColumnRenamed("item_id", book), ["user_id", book], "left_semi")
+    def extend(likers: DataFrame, candidates: DataFrame, stem: list[str], book: str) -> DataFrame:
+        """From the readers who like the books of a stem, those who also like a candidate's next book."""
+        lookups = candidates.groupBy(*stem).agg(F.sum("likers_a").alias("lookups"))
+        tried = HotKeys.from_sizes(lookups, F.col("lookups"), *stem).join(likers, candidates, scatter_by=["user_id"])
+        return tried.join(liked.withColumnRenamed("item_id", book), ["user_id", book], "left_semi")
 
-    stems = triples.select("item_a", "item_b").distinct()
-    of_one = salted_join(liked.withColumnRenamed("item_id", "item_a"), stems, ["item_a"], scatter_by=["user_id"])
-    of_two = materialize(also_liking(of_one, "item_b"), "pair-likers")
-    of_three = also_liking(salted_join(of_two, triples, ["item_a", "item_b"], scatter_by=["user_id"]), "item_c")
+    stems = triples.select("item_a", "item_b", "likers_a").distinct()
+    of_two = extend(liked.withColumnRenamed("item_id", "item_a"), stems, ["item_a"], "item_b").drop("likers_a")
+    of_three = extend(of_two, triples, ["item_a", "item_b"], "item_c")
     bundles = of_three.groupBy(*triples.columns).agg(F.count("*").alias("readers"))
 
     everyone = float(liked.select("user_id").distinct().count())

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.plans.partitioning import spread
 from shelfscore.plans.scratch import materialize, materialize_measured
-from shelfscore.plans.skew import HotKeys, salted_join, spread
+from shelfscore.plans.skew import HotKeys, salted_join
 
 # Testing this many texts against every book is cheaper than cutting the author strings into grams.
 MAX_SCANNED_TEXTS = 128

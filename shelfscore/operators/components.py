@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = HotKeys.find(links, "node", at_most=remaining)
         labels = materialize(_labels(links, hubs, seed=len(passes)), "labels")
         passes.append((labels, remaining))
-        links, remaining = _store(_contract(links, labels, hubs))
+        links, remaining = _store(_merge_ends(links, labels, hubs))
 
     # Going backwards, each pass's labels are looked up in the smaller table of the passes after it.
     components = links.select("node", F.col("node").alias("component")).where(F.lit(False))
@@ -53,7 +53,7 @@ def _labels(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     return hop(hubs.join(links, nearest, scatter_by=["neighbour"]))
 
 
-def _contract(links: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+def _merge_ends(links: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace both ends of each link by their labels: relabel one end, turn the link around, and repeat."""
     links = links.where(F.col("node") < F.col("neighbour"))
     for _ in range(2):

@@ -12,8 +12,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.plans.partitioning import spread
 from shelfscore.plans.projection import with_columns_once
-from shelfscore.plans.skew import spread
 
 # Names above this length are keyed by leaving out two of this many segments.
 _MAX_SHORT_NAME = 64

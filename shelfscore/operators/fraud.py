@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.dates import utc_day
 from shelfscore.functions.numbers import rounded_mean
-from shelfscore.operators.ratings import counted_ratings, distinct_ratings, rating_totals
+from shelfscore.operators.ratings import counted_ratings, distinct_ratings, rating_totals, summed_totals
 from shelfscore.operators.trends import burst_days
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import salted_join
@@ -28,10 +28,14 @@ def mark_campaigns(ratings: DataFrame) -> DataFrame:
     submissions = distinct_ratings(counted_ratings(ratings), "item_id", "user_id", "rating", "rated_at")
     submissions = materialize(submissions.withColumn("rated_on", utc_day("rated_at")).drop("rated_at"), "submissions")
     vote = ["item_id", "rated_on", "rating"]
-    bursts = burst_days(rating_totals(submissions, vote[:2]), min_ratings=MIN_CAMPAIGN_RATINGS)
-    blocs = submissions.groupBy(*vote).count().where(F.col("count") >= MIN_CAMPAIGN_RATINGS).join(bursts, vote[:2])
-    campaigns = blocs.where(F.col("count") >= MIN_CAMPAIGN_AGREEMENT * F.col("day_count"))
-    campaigns = campaigns.select(*vote, F.lit(True).alias("in_campaign"))
+    blocs = rating_totals(submissions.where(F.col("rated_on").isNotNull()), vote)
+    days = blocs.groupBy("item_id", "rated_on").agg(
+        *summed_totals(), F.max_by("rating", "rating_count").alias("rating"), F.max("rating_count").alias("agreeing")
+    )
+    needed = F.greatest(F.lit(MIN_CAMPAIGN_RATINGS), MIN_CAMPAIGN_AGREEMENT * F.col("day_count"))
+    campaigns = burst_days(days, min_ratings=MIN_CAMPAIGN_RATINGS).where(F.col("agreeing") >= needed)
+    # Once stored, the campaigns have a known size, so the ratings are shuffled only if there are very many.
+    campaigns = materialize(campaigns.select(*vote, F.lit(True).alias("in_campaign")), "campaigns")
     marked = salted_join(submissions, campaigns, vote, scatter_by=["rating_id"], how="left")
     return marked.fillna({"in_campaign": False})
 
@@ -70,7 +74,7 @@ def means_without_suspects(marked: DataFrame, accounts: DataFrame) -> DataFrame:
     All ratings of suspect accounts are removed, and so is the rest of each campaign, whose anonymous or
     borrowed accounts would keep the mean distorted. ``clean_avg_rating`` is null if nothing is left.
     """
-    suspects = accounts.where("suspect").select("user_id", "suspect")
+    suspects = materialize(accounts.where("suspect").select("user_id", "suspect"), "suspects")
     screened = salted_join(marked, suspects, ["user_id"], scatter_by=["rating_id"], how="left")
     books = screened.withColumn("suspect", F.coalesce("suspect", "in_campaign")).groupBy("item_id")
     clean = F.when(~F.col("suspect"), F.col("rating"))

@@ -58,8 +58,7 @@ def burst_days(days: DataFrame, min_ratings: int = 20, factor: int = 10, prior_d
     """From totals per book and ``rated_on``, the days with ``min_ratings`` and ``factor`` times the prior average."""
     prior = Window.partitionBy("item_id").orderBy(F.unix_date("rated_on")).rangeBetween(-prior_days, -1)
     compared = days.select(
-        "item_id",
-        "rated_on",
+        *days.drop("rating_sum", "rating_count").columns,
         F.col("rating_count").alias("day_count"),
         unrounded_mean().alias("day_mean"),
         F.coalesce(F.sum("rating_count").over(prior), F.lit(0)).alias("prior_count"),

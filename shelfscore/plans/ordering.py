@@ -7,8 +7,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscore.plans.partitioning import shuffle_partitions
 from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import HotKeys, shuffle_partitions
+from shelfscore.plans.skew import HotKeys
 
 _SLICE = "_slice"
 _UNSLICED = -1

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfscore.jobs import dump as jobs
 from shelfscore.operators import dump, parsing, search
 from shelfscore.plans.overlap import side_by_side
+from shelfscore.plans.partitioning import use_all_cores
 from shelfscore.plans.scratch import scratch_path
-from shelfscore.plans.skew import use_all_cores
 from shelfscore.queries.common import AUTHOR, int_sql, new_output, strip_sql, summary_sql
 from shelfscore.sources.lines import unpack_lines
 from shelfscore.sources.tables import METADATA_LINES, RATING_LINES

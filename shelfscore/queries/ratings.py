@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.jobs import live
 from shelfscore.operators import fraud, ratings, trends
-from shelfscore.plans.scratch import materialize
 from shelfscore.queries.common import COUNTED_SQL, day_sql, live_tables, mean_sql, new_output, summary_sql
 from shelfscore.sources.tables import RATINGS
 
@@ -120,7 +119,7 @@ GROUP BY ALL
 
 def score_rating_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's evidence of coordinated or fake rating, its score and the verdict."""
-    return fraud.score_accounts(materialize(fraud.mark_campaigns(RATINGS.load(spark, data_dir)), "marked-ratings"))
+    return fraud.score_accounts(fraud.mark_campaigns(RATINGS.load(spark, data_dir)))
 
 
 def detect_rating_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.plans.ordering import number_rows
-from shelfscore.plans.skew import shuffle_partitions, use_all_cores
+from shelfscore.plans.partitioning import shuffle_partitions, use_all_cores
 from shelfscore.sources.tables import LINE_SCHEMA
 
 _TEXT_SCHEMA = "raw_line string"

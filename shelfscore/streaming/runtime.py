@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfscore.plans.partitioning import shuffle_partitions
 from shelfscore.plans.scratch import scratch_scope
-from shelfscore.plans.skew import shuffle_partitions
 from shelfscore.sources.stored import StoredTable
 
 # Used unless the session says otherwise. State grows with the catalog, so it is kept off the heap. No
