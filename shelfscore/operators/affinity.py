@@ -1,79 +1,21 @@
 """Books that are liked by the same readers. All results are exact, and no reader or book is left out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.operators.ratings import counted_ratings
+from shelfscore.operators.co_likes import closest_pairs, frequent_pairs, likes
 from shelfscore.operators.reader_graph import ReaderGraph
 from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
 
-LOWEST_LIKE = 4
-
 # A walk is stored after this many steps, which keeps its plan short.
 _STEPS_PER_PLAN = 2
 
 
-def likes(ratings: DataFrame) -> DataFrame:
-    """The distinct pairs of a reader and a book that the reader gave four stars or more."""
-    liking = counted_ratings(ratings, "user_id").where(F.col("rating") >= LOWEST_LIKE)
-    return liking.select("user_id", "item_id").distinct()
-
-
-def _with_busiest_likers(liked: DataFrame, min_readers: int) -> DataFrame:
-    """The likes of books with enough ``likers``, with the reader's ``activity`` and the book's two busiest likers."""
-    readers = liked.groupBy("user_id").agg(F.count("*").alias("activity"))
-    active = salted_join(liked, readers.where(F.col("activity") > 1), ["user_id"], scatter_by=["item_id"])
-    active = materialize(active, "active-likes")
-    busiest = top_per_group(active, ["item_id"], [F.desc("activity"), "user_id"], 2).groupBy("item_id")
-    busiest = busiest.agg(F.min("user_id").alias("busy_1"), F.max("user_id").alias("busy_2"))
-    books = liked.groupBy("item_id").agg(F.count("*").alias("likers")).join(busiest, "item_id")
-    eligible = books.where((F.col("likers") >= min_readers) & (F.col("busy_1") != F.col("busy_2")))
-    return materialize(salted_join(active, eligible, ["item_id"], scatter_by=["user_id"]), "ranked-likes")
-
-
-def co_liked_pairs(liked: DataFrame, min_readers: int) -> DataFrame:
-    """The pairs of books with at least ``min_readers`` (3 or more) ``common_readers``.
-
-    A pair appears once, as ``item_a`` and ``item_b`` with ``likers_a <= likers_b``. ``liked`` should
-    be a stored table of :func:`likes`.
-
-    A reader who is among the two busiest likers of both books is not joined for that pair but added
-    from the books' own rows; a pair with three common readers is still found through another one.
-    So an account that likes everything yields no pairs at all. Other large readers are split over tasks.
-    """
-    if min_readers < 3:
-        raise ValueError("min_readers must be at least 3")
-    entries = _with_busiest_likers(liked, min_readers).select(
-        "user_id",
-        "activity",
-        F.struct("likers", "item_id", "busy_1", "busy_2").alias("book"),
-        F.col("user_id").isin(F.col("busy_1"), F.col("busy_2")).alias("busy"),
-    )
-    leads = entries.where(~F.col("busy")).select("user_id", "activity", F.col("book").alias("lead"))
-    lead, book = F.col("lead"), F.col("book")
-    met = sharded_join(entries, leads, ["user_id"], size="activity", scatter_by=["book"])
-    met = met.where(F.col("busy") | (lead < book))
-
-    def busy_for_both(reader: str) -> Column:
-        return lead[reader].isin(book["busy_1"], book["busy_2"]).cast("int")
-
-    rarer, commoner = F.least(lead, book), F.greatest(lead, book)
-    counted = met.groupBy(
-        rarer["item_id"].alias("item_a"),
-        commoner["item_id"].alias("item_b"),
-        rarer["likers"].alias("likers_a"),
-        commoner["likers"].alias("likers_b"),
-        (busy_for_both("busy_1") + busy_for_both("busy_2")).alias("unjoined"),
-    ).count()
-    pairs = counted.withColumn("common_readers", F.col("count") + F.col("unjoined")).drop("count", "unjoined")
-    return pairs.where(F.col("common_readers") >= min_readers)
-
-
 def similar_books(ratings: DataFrame, size: int = 10, min_readers: int = 3) -> DataFrame:
     """For each book, the books whose sets of likers have the highest cosine ``similarity`` to its own."""
-    pairs = co_liked_pairs(materialize(likes(ratings), "likes"), min_readers)
+    pairs = closest_pairs(materialize(likes(ratings), "likes"), min_readers, size)
     similarity = F.col("common_readers") / F.sqrt(F.col("likers_a").cast("double") * F.col("likers_b"))
     both_ways = pairs.select(
         F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item_id", "other_item_id"),
@@ -102,7 +44,7 @@ def book_bundles(ratings: DataFrame, min_readers: int = 15) -> DataFrame:
     looking up whether they like the other two, so a reader's own triples are never listed.
     """
     liked = materialize(likes(ratings), "likes")
-    pairs = materialize(co_liked_pairs(liked, min_readers), "frequent-pairs")
+    pairs = materialize(frequent_pairs(liked, min_readers), "frequent-pairs")
     triples = materialize(_candidate_triples(pairs), "candidate-triples")
 
     def extend(likers: DataFrame, candidates: DataFrame, stem: list[str], book: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running streams, and writing their micro-batches to stored tables exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfscore.plans.partitioning import shuffle_partitions
 from shelfscore.plans.scratch import scratch_scope
@@ -27,6 +28,8 @@ _STREAM_DEFAULTS = {
 _POLL_SECONDS = 1
 _BEFORE_FIRST_BATCH = -1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileSink:
@@ -105,9 +108,16 @@ def run_streams(output: str, every: str | None, result: TableSink | FileSink, *o
     finally:
         for stream in started:
             stream.stop()
+            _warn_of_dropped_rows(stream)
     return result.read(output)
 
 
+def _warn_of_dropped_rows(stream: StreamingQuery) -> None:
+    steps = (step for batch in stream.recentProgress for step in batch.stateOperators)
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        _log.warning("%d rows fell behind the watermark; unless they were redelivered, allow more disorder", dropped)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only until then."""

@@ -1,12 +1,14 @@
 """Similar readers, co-liked books and fraud, on made-up ratings."""
 
+import math
 import random
 from itertools import combinations
 
 import pytest
 
 from shelfscore.jobs.live import detect_rating_fraud
-from shelfscore.operators.affinity import co_liked_pairs, related_books_walk, similar_books
+from shelfscore.operators import co_likes
+from shelfscore.operators.affinity import related_books_walk, similar_books
 from shelfscore.operators.readers import similar_readers
 from shelfscore.sources.stored import read_table
 from shelfscore.sources.tables import RATINGS
@@ -36,24 +38,49 @@ def test_similar_readers_miss_no_pair(spark, as_if_large, min_books, min_overlap
     assert_same_rows(similar_readers(_ratings(spark, shelves), min_books, min_overlap), expected)
 
 
-@pytest.mark.parametrize("giants", [0, 2, 4])
-def test_co_liked_pairs_are_exact_with_readers_who_like_nearly_everything(spark, giants):
-    shelves = _random_shelves(2)[:25] + [set(range(giant, 70)) for giant in range(giants)] + [{69}]
-    likers = {str(book): {reader for reader, books in enumerate(shelves) if book in books} for book in range(70)}
+def _shelves_with_giants(giants):
+    """Ordinary readers, some who like most of the books, and each book's likers."""
+    rng = random.Random(giants)
+    shelves = _random_shelves(2)[:12] + [set(rng.sample(range(100), 75)) for _ in range(giants)] + [{99}]
+    likers = {str(book): {reader for reader, books in enumerate(shelves) if book in books} for book in range(100)}
+    return shelves, likers
+
+
+@pytest.mark.parametrize(("giants", "min_readers"), [(0, 1), (2, 3), (4, 3), (10, 10)])
+def test_frequent_pairs_equal_brute_force(spark, monkeypatch, giants, min_readers):
+    monkeypatch.setattr(co_likes, "PROLIFIC_LIKES", 40)
+    shelves, likers = _shelves_with_giants(giants)
     expected = [
         (a, b, len(likers[a]), len(likers[b]), len(likers[a] & likers[b]))
         for a, b in combinations(sorted(likers, key=lambda book: (len(likers[book]), book)), 2)
-        if len(likers[a] & likers[b]) >= 3
+        if len(likers[a] & likers[b]) >= min_readers
     ]
-    assert_same_rows(co_liked_pairs(_ratings(spark, shelves).select("user_id", "item_id"), 3), expected)
-
-
-def test_an_account_that_likes_everything_makes_no_pairs(spark):
-    # Listing this account's five billion pairs of books would not finish.
+    assert expected
+    assert_same_rows(co_likes.frequent_pairs(co_likes.likes(_ratings(spark, shelves)), min_readers), expected)
+
+
+@pytest.mark.parametrize("giants", [3, 6, 11])
+def test_similar_books_equal_brute_force_among_prolific_readers(spark, as_if_large, monkeypatch, giants):
+    monkeypatch.setattr(co_likes, "PROLIFIC_LIKES", 40)
+    shelves, likers = _shelves_with_giants(giants)
+    expected = []
+    for book, own in likers.items():
+        partners = [
+            (other, len(own & theirs), len(own & theirs) / math.sqrt(len(own) * len(theirs)))
+            for other, theirs in likers.items()
+            if other != book and len(own & theirs) >= 3
+        ]
+        best = sorted(partners, key=lambda partner: (-round(partner[2], 9), partner[0]))[:3]
+        expected += [(book, place, *partner) for place, partner in enumerate(best, start=1)]
+    assert_same_rows(similar_books(_ratings(spark, shelves), size=3), expected)
+
+
+def test_accounts_that_like_everything_make_no_pairs(spark):
+    # Listing the five billion pairs of books of even one such account would not finish.
     books = range(100_000)
     couples = [(book, book + 1) for book in books[::2]]
-    similar = similar_books(_ratings(spark, [books, *couples, *couples]))
-    assert_same_rows(similar, [(str(book), 1, str(book ^ 1), 3, 1.0) for book in books])
+    similar = similar_books(_ratings(spark, [books, books, books, *couples]), size=1)
+    assert_same_rows(similar, [(str(book), 1, str(book ^ 1), 4, 1.0) for book in books])
 
 
 def test_walk_without_a_liked_start_has_no_rows(spark):

@@ -92,7 +92,7 @@ def test_catalog_rows_are_inserted_deleted_and_restored(spark, tmp_path, output,
     assert_same_rows(step([], [(8, "Mended")]), [("a", 4.5, 2, "T", "mended", 2004)])
 
 
-def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output):
+def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output, caplog):
     def step(*rows):
         return stream_daily_ratings(spark, write_table(RATINGS, rows, tmp_path / "inbox"), output, disorder_hours=0)
 
@@ -104,6 +104,7 @@ def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output):
     step(clock_ahead)
     expected = [("a", date(2024, 1, 1), 2, 4.5), ("a", date(2024, 1, 5), 1, 1.0), ("b", date(2024, 3, 31), 1, 9.0)]
     assert_same_rows(step(early, clock_ahead), expected)
+    assert "fell behind the watermark" in caplog.text
     set_aside = spark.read.parquet(f"{output}/set_aside").select("rating_id", "reason")
     assert_same_rows(set_aside, [(3, "incomplete"), (4, "untimely")])
 
