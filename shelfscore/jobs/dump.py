@@ -34,15 +34,14 @@ class StrictBuild:
 
 def dump_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str) -> DataFrame:
     """The catalog of a dump, not stored."""
-    ratings = lines_to_parse(spark, rating_lines, numbered=False)
-    return catalog_from_lines(ratings, lines_to_parse(spark, metadata_lines))
+    return catalog_from_lines(lines_to_parse(spark, rating_lines), lines_to_parse(spark, metadata_lines))
 
 
-def _digest(spark: SparkSession, rating_lines: str, metadata_lines: str, number_ratings: bool) -> DumpDigest:
+def _digest(spark: SparkSession, rating_lines: str, metadata_lines: str, numbered: bool) -> DumpDigest:
     ratings, metadata = side_by_side(
         spark,
-        lambda: digest_ratings(lines_to_parse(spark, rating_lines, numbered=number_ratings)),
-        lambda: digest_metadata(lines_to_parse(spark, metadata_lines)),
+        lambda: digest_ratings(lines_to_parse(spark, rating_lines, numbered)),
+        lambda: digest_metadata(lines_to_parse(spark, metadata_lines, numbered)),
     )
     return DumpDigest(ratings, metadata)
 
@@ -50,9 +49,9 @@ def _digest(spark: SparkSession, rating_lines: str, metadata_lines: str, number_
 def build_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str, output: str) -> DataFrame:
     """Build the catalog from a file dump, setting bad data aside.
 
-    Publishes ``bad_lines``, ``dropped_books`` and, last of all, ``catalog``.
+    Reads each input once. Publishes ``bad_lines``, ``dropped_books`` and, last of all, ``catalog``.
     """
-    digest = _digest(spark, rating_lines, metadata_lines, number_ratings=False)
+    digest = _digest(spark, rating_lines, metadata_lines, numbered=False)
     side_by_side(
         spark,
         lambda: publish_table(digest.bad_lines(), f"{output}/bad_lines"),
@@ -66,7 +65,7 @@ def build_catalog_strict(spark: SparkSession, rating_lines: str, metadata_lines:
 
     Always publishes ``faults``. If there are any, the build fails and an earlier ``catalog`` stays current.
     """
-    digest = _digest(spark, rating_lines, metadata_lines, number_ratings=True)
+    digest = _digest(spark, rating_lines, metadata_lines, numbered=True)
     faults = publish_table(digest.faults(), f"{output}/faults")
     return StrictBuild(faults, publish_table(digest.catalog(), f"{output}/catalog") if faults.isEmpty() else None)
 

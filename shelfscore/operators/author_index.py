@@ -34,7 +34,7 @@ class AuthorIndex:
         self._strings: DataFrame | None = None
 
     def prepare(self) -> DataFrame:
-        """Store the distinct author strings, each with a number and its count of rows, unless that is done."""
+        """The distinct author strings, each with a number and its count of books. The first call stores them."""
         if self._strings is None:
             distinct = spread(self.books.groupBy("authors").count(), "authors")
             self._strings = materialize(distinct.withColumn("string_no", F.monotonically_increasing_id()), "strings")

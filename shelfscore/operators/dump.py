@@ -1,4 +1,7 @@
-"""From the lines of the file dump to one row per book, keeping track of what could not be read."""
+"""From the lines of the file dump to one row per book, keeping track of what could not be read.
+
+Lines have the columns that :func:`shelfscore.sources.lines.read_lines` gives them.
+"""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +18,7 @@ _LINE = ("file", "line_no", "raw_line")
 
 
 def _last_line() -> Column:
-    return F.max(F.struct("line_no", "title", "authors", "year")).alias("last")
+    return F.max_by(F.struct("line_no", "title", "authors", "year"), "position").alias("last")
 
 
 def latest_metadata(metadata_lines: DataFrame) -> DataFrame:
@@ -39,13 +42,13 @@ def _condense(parsed: DataFrame, label: str, *aggregates: Column) -> DataFrame:
 
 
 def digest_ratings(lines: DataFrame) -> DataFrame:
-    """Store the totals per book, and the bad lines, of ``(file, line_no, raw_line)`` rows."""
+    """Store the totals per book and the bad lines."""
     totals = F.sum("rating").alias("rating_sum"), F.min("line_no").alias("first_line_no")
     return _condense(parse_rating_lines(lines), "rating-digest", *totals)
 
 
 def digest_metadata(lines: DataFrame) -> DataFrame:
-    """Store the last line per book, and the bad lines, of numbered ``(file, line_no, raw_line)`` rows."""
+    """Store the last good line per book and the bad lines."""
     return _condense(parse_metadata_lines(lines), "metadata-digest", _last_line())
 
 
@@ -80,7 +83,7 @@ class DumpDigest:
         return reduce(DataFrame.unionByName, per_input)
 
     def faults(self) -> DataFrame:
-        """Every bad line and every defect of a rated book, with its line. Needs numbered rating lines."""
+        """Every bad line and every defect of a rated book, with its line. Needs numbered lines."""
         of_lines = self.bad_lines().select(F.format_string("bad_%s_line", "input").alias("fault"), "line_no")
         of_books = self._rated_books().select(
             F.explode(drop_reasons()).alias("fault"), F.coalesce("line_no", "first_line_no").alias("line_no"), "item_id"

@@ -1,7 +1,9 @@
 """Cleaning and checking the raw text arguments of searches."""
 
-from functools import cache
+from functools import lru_cache
+from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +25,53 @@ OK = "ok"
 NO_MATCH = "no_match"
 
 
-def normalize_requests(requests: DataFrame) -> DataFrame:
-    """Add the typed criteria as ``clean_year`` and so on; null where absent or unreadable.
+def _as_read(argument: str) -> Column:
+    ignoring = [route for route, arguments in ROUTE_ARGUMENTS.items() if argument not in arguments]
+    return F.when(F.col("route").isin(ignoring), None).otherwise(F.col(argument))
 
-    Arguments that a request's ``route`` does not read are blanked. A table without that column holds
-    combined searches.
-    """
-    as_read = requests.withColumns(_arguments_by_route()) if "route" in requests.columns else requests
-    return with_columns_once(as_read, **_clean_criteria())
+
+def _status() -> Column:
+    low, high = F.col("clean_rating_min"), F.col("clean_rating_max")
+    # Spark sorts NaN above every number, so it fails the range check and must be kept out of the comparison.
+    on_scale = low.between(LOWEST_RATING, HIGHEST_RATING) & high.between(LOWEST_RATING, HIGHEST_RATING)
+    return (
+        F.when(F.coalesce(*ARGUMENTS).isNull(), "no_arguments")
+        .when(F.col("year_text").isNotNull() & F.col("clean_year").isNull(), "bad_year")
+        .when(F.col("rating_max").isNotNull() & high.isNull(), "bad_rating_max")
+        .when(F.col("rating_min").isNotNull() & low.isNull(), "bad_rating_min")
+        .when((low > high) & ~F.isnan(low), "inverted_range")
+        .when(~on_scale, "out_of_range")
+        .otherwise(OK)
+    )
+
+
+class _Rules(NamedTuple):
+    as_read: dict[str, Column]
+    cleaned: dict[str, Column]
+    status: Column
+
+
+@lru_cache(maxsize=1)
+def _rules(_context: SparkContext) -> _Rules:
+    """Built once per context: this takes thousands of calls into the JVM, and every search needs it."""
+    cleaned = {
+        "clean_year": year_value("year_text"),
+        "clean_author": search_text("author"),
+        "clean_rating_min": rating_bound("rating_min"),
+        "clean_rating_max": rating_bound("rating_max"),
+    }
+    return _Rules({argument: _as_read(argument) for argument in ARGUMENTS}, cleaned, _status())
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Replace the raw arguments by a ``status`` and the four typed criteria; other columns stay.
 
-    A null argument is absent, an empty one is present. The criteria are null unless the status is ``ok``.
+    An argument is absent if it is null or the request's ``route`` does not read it; an empty one is
+    present. A table without routes holds combined searches. The criteria are null unless the status is ``ok``.
     """
-    checked = with_columns_once(normalize_requests(requests), status=_status())
+    rules = _rules(requests.sparkSession.sparkContext)
+    as_read = requests.withColumns(rules.as_read) if "route" in requests.columns else requests
+    checked = with_columns_once(with_columns_once(as_read, **rules.cleaned), status=rules.status)
     valid = F.col("status") == OK
     criteria = (F.when(valid, F.col(f"clean_{name}")).alias(name) for name in CRITERIA)
     return checked.select(*(name for name in requests.columns if name not in ARGUMENTS), "status", *criteria)
@@ -52,39 +85,3 @@ def accepted(checked: DataFrame) -> DataFrame:
 def author_search_texts(requests: DataFrame) -> DataFrame:
     """The non-empty author text of each request as ``search_text``, whatever its route or other arguments."""
     return requests.select(search_text("author").alias("search_text")).where(F.col("search_text") != "")
-
-
-# These expressions take a few thousand calls into the JVM to build, and every search and micro-batch needs them.
-@cache
-def _arguments_by_route() -> dict[str, Column]:
-    def as_read(argument: str) -> Column:
-        ignoring = [route for route, arguments in ROUTE_ARGUMENTS.items() if argument not in arguments]
-        return F.when(F.col("route").isin(ignoring), None).otherwise(F.col(argument))
-
-    return {argument: as_read(argument) for argument in ARGUMENTS}
-
-
-@cache
-def _clean_criteria() -> dict[str, Column]:
-    return {
-        "clean_year": year_value("year_text"),
-        "clean_author": search_text("author"),
-        "clean_rating_min": rating_bound("rating_min"),
-        "clean_rating_max": rating_bound("rating_max"),
-    }
-
-
-@cache
-def _status() -> Column:
-    low, high = F.col("clean_rating_min"), F.col("clean_rating_max")
-    # Spark sorts NaN above every number, so it fails the range check and must be kept out of the comparison.
-    on_scale = low.between(LOWEST_RATING, HIGHEST_RATING) & high.between(LOWEST_RATING, HIGHEST_RATING)
-    return (
-        F.when(F.coalesce(*ARGUMENTS).isNull(), "no_arguments")
-        .when(F.col("year_text").isNotNull() & F.col("clean_year").isNull(), "bad_year")
-        .when(F.col("rating_max").isNotNull() & high.isNull(), "bad_rating_max")
-        .when(F.col("rating_min").isNotNull() & low.isNull(), "bad_rating_min")
-        .when((low > high) & ~F.isnan(low), "inverted_range")
-        .when(~on_scale, "out_of_range")
-        .otherwise(OK)
-    )

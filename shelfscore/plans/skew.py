@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,7 +82,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes_by_shards)
 
-    @property
+    @cached_property
     def shards(self) -> Column:
         """The number of shards of a row's key: 1 unless it is hot."""
         key_hash = F.xxhash64(*self.key)

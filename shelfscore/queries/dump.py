@@ -11,7 +11,7 @@ from shelfscore.plans.overlap import side_by_side
 from shelfscore.plans.partitioning import use_all_cores
 from shelfscore.plans.scratch import scratch_path
 from shelfscore.queries.common import AUTHOR, int_sql, new_output, strip_sql, summary_sql
-from shelfscore.sources.lines import unpack_lines
+from shelfscore.sources.lines import lines_to_parse, unpack_lines
 from shelfscore.sources.tables import METADATA_LINES, RATING_LINES
 
 # The raw arguments of the searches that these reports run.
@@ -89,7 +89,7 @@ WHERE k.item_id IS NOT NULL AND k.rating IS NOT NULL
 
 def latest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """One metadata record per book, the last line winning."""
-    return dump.latest_metadata(use_all_cores(METADATA_LINES.load(spark, data_dir)))
+    return dump.latest_metadata(lines_to_parse(spark, METADATA_LINES.path_in(data_dir)))
 
 
 LATEST_METADATA_SQL = f"""

@@ -37,14 +37,15 @@ def export_json(rows: DataFrame, path: str) -> str:
 def read_json_rows(spark: SparkSession, path: str) -> DataFrame:
     """The rows that :func:`export_json` last published, in no particular order."""
     export = VersionedFolder(spark, path).current()
-    return _decode(export, read_lines(spark, export.path, numbered=False), F.col("raw_line"))
+    return _decode(export, read_lines(spark, export.path), F.col("raw_line"))
 
 
 def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`export_json` last published: ``place``, ``json_line`` and the decoded columns."""
     export = VersionedFolder(spark, path).current()
     place, line = F.col("line_no"), F.col("raw_line")
-    return _decode(export, read_lines(spark, export.path), line, place.alias("place"), line.alias("json_line"))
+    lines = read_lines(spark, export.path, numbered=True)
+    return _decode(export, lines, line, place.alias("place"), line.alias("json_line"))
 
 
 def export_json_values(values: DataFrame, path: str) -> str:
@@ -56,4 +57,4 @@ def export_json_values(values: DataFrame, path: str) -> str:
 def read_json_values(spark: SparkSession, path: str) -> DataFrame:
     """The column that :func:`export_json_values` last published."""
     export = VersionedFolder(spark, path).current()
-    return _decode(export, read_lines(spark, export.path, numbered=False), _bracketed("raw_line"))
+    return _decode(export, read_lines(spark, export.path), _bracketed("raw_line"))

@@ -12,24 +12,25 @@ _TEXT_SCHEMA = "raw_line string"
 _MAX_ORDERED_FILES = 100_000
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """Lines as ``(file, line_no, raw_line)``.
+def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Lines as ``file``, ``line_no``, ``raw_line`` and a ``position`` that sorts in input order.
 
-    ``path`` is a text file, a folder of text files, or a ``.parquet`` archive of numbered lines.
-    Text lines are numbered from 1, taking files in name order. That costs a copy of the input, so
-    callers to whom order means nothing pass ``numbered=False`` and get a null ``line_no``.
+    ``path`` is a text file, a folder of text files taken in name order, or a ``.parquet`` archive of
+    numbered lines. Numbering text lines costs a copy of them, so their ``line_no`` is null unless asked for.
     """
     file = F.col("_metadata.file_path").alias("file")
+    by_number = ["line_no", "raw_line", F.col("line_no").alias("position")]
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINE_SCHEMA).parquet(path).select(file, "line_no", "raw_line")
+        return spark.read.schema(LINE_SCHEMA).parquet(path).select(file, *by_number)
     text = spark.read.schema(_TEXT_SCHEMA).text(path)
-    if not numbered:
-        return text.select(file, F.lit(None).cast("bigint").alias("line_no"), "raw_line")
     splits = text.select(file, F.col("_metadata.file_block_start").alias("split_start"), "raw_line")
-    return number_rows(splits, ["file", "split_start"], "line_no").select("file", "line_no", "raw_line")
+    if numbered:
+        return number_rows(splits, ["file", "split_start"], "line_no").select("file", *by_number)
+    position = F.struct("file", "split_start", F.monotonically_increasing_id().alias("row"))
+    return splits.select("file", F.lit(None).cast("bigint").alias("line_no"), "raw_line", position.alias("position"))
 
 
-def lines_to_parse(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def lines_to_parse(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """:func:`read_lines`, spread over the cores. Parsing a line costs far more than reading it."""
     return use_all_cores(read_lines(spark, path, numbered))
 

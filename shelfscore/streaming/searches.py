@@ -25,6 +25,7 @@ def stream_request_answers(
     Appends each request's status, number of matches and best book to the table ``answers``.
     """
     index = AuthorIndex(read_table(spark, catalog))
+    # Stored now, because what a micro-batch stores is removed when the batch ends.
     index.prepare()
 
     def answer(table: StoredTable, batch: DataFrame, batch_id: int) -> None:

@@ -9,8 +9,9 @@ import pytest
 
 from shelfscore.operators.dump import latest_metadata
 from shelfscore.operators.parsing import parse_metadata_lines, parse_rating_lines, recover_rating_lines
-from shelfscore.sources.tables import LINE_SCHEMA
-from tests.support import assert_same_rows, frame, rows_of
+from shelfscore.sources.lines import read_lines
+from shelfscore.sources.tables import LINE_SCHEMA, METADATA_LINES
+from tests.support import assert_same_rows, frame, rows_of, write_table
 
 
 @pytest.fixture
@@ -102,7 +103,7 @@ def test_recovery_reports_only_lines_that_read_differently(check):
     check(recover_rating_lines, cases)
 
 
-def test_last_good_line_wins_whole(spark):
+def test_last_good_line_wins_whole(spark, tmp_path):
     lines = [
         (30, '{"item_id": "7", "title": null, "authors": "New"}'),
         (10, '{"item_id": 7, "title": "Old", "authors": "Old", "year": 1999}'),
@@ -110,7 +111,8 @@ def test_last_good_line_wins_whole(spark):
         (20, '{"item_id": "007", "year": 5}'),
     ]
     expected = [("7", 30, 2, None, "New", None), ("007", 20, 1, None, None, 5)]
-    assert_same_rows(latest_metadata(frame(spark, lines, LINE_SCHEMA)), expected)
+    archive = write_table(METADATA_LINES, lines, tmp_path / "lines.parquet")
+    assert_same_rows(latest_metadata(read_lines(spark, archive)), expected)
 
 
 def _damaged(line, count):

@@ -16,12 +16,14 @@ from shelfscore.sources.tables import LINE_SCHEMA
 from tests.support import assert_same_rows, frame, read_text_files, rows_of, settings, stop_before_commit, write_text
 
 
-def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+def test_lines_are_numbered_and_ordered_across_splits_and_files(spark, tmp_path):
     lines = ["" if number % 7 == 0 else f"é{number}" * (number % 40) for number in range(900)]
     for name, part in (("a", lines[:100]), ("b", []), ("c", lines[100:800]), ("d", lines[800:])):
         write_text(part, tmp_path / name)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1}):
-        assert_same_rows(read_lines(spark, str(tmp_path)).drop("file"), enumerate(lines, start=1))
+        numbered = read_lines(spark, str(tmp_path), numbered=True)
+        assert_same_rows(numbered.select("line_no", "raw_line"), enumerate(lines, start=1))
+        assert rows_of(read_lines(spark, str(tmp_path)).orderBy("position").select("raw_line")) == list(zip(lines))
 
 
 def test_unpacked_lines_keep_their_order(spark, tmp_path):
