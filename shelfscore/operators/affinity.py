@@ -37,6 +37,12 @@ def _candidate_triples(pairs: DataFrame) -> DataFrame:
     return salted_join(open_triples, closing, ["item_b", "item_c"], scatter_by=["item_a"], how="left_semi")
 
 
+def _most_looked_up(candidates: DataFrame, *stem: str) -> HotKeys:
+    """The stems that cause the most lookups, at up to one per candidate and liker of its rarest book."""
+    lookups = candidates.groupBy(*stem).agg(F.sum("likers_a").alias("lookups"))
+    return HotKeys.from_sizes(lookups, F.col("lookups"), *stem)
+
+
 def book_bundles(ratings: DataFrame, min_readers: int = 15) -> DataFrame:
     """The sets of three books that at least ``min_readers`` all like, with their ``lift`` over independence.
 
@@ -47,15 +53,17 @@ def book_bundles(ratings: DataFrame, min_readers: int = 15) -> DataFrame:
     pairs = materialize(frequent_pairs(liked, min_readers), "frequent-pairs")
     triples = materialize(_candidate_triples(pairs), "candidate-triples")
 
-    def extend(likers: DataFrame, candidates: DataFrame, stem: list[str], book: str) -> DataFrame:
-        """From the readers who like the books of a stem, those who also like a candidate's next book."""
-        lookups = candidates.groupBy(*stem).agg(F.sum("likers_a").alias("lookups"))
-        tried = HotKeys.from_sizes(lookups, F.col("lookups"), *stem).join(likers, candidates, scatter_by=["user_id"])
+    def extend(likers: DataFrame, candidates: DataFrame, hot: HotKeys, book: str) -> DataFrame:
+        """From the readers who like a candidate's first books, those who also like its next one."""
+        tried = hot.join(likers, candidates, scatter_by=["user_id"])
         return tried.join(liked.withColumnRenamed("item_id", book), ["user_id", book], "left_semi")
 
+    of_one = liked.withColumnRenamed("item_id", "item_a")
     stems = triples.select("item_a", "item_b", "likers_a").distinct()
-    of_two = extend(liked.withColumnRenamed("item_id", "item_a"), stems, ["item_a"], "item_b").drop("likers_a")
-    of_three = extend(of_two, triples, ["item_a", "item_b"], "item_c")
+    # A bestseller starts no candidate, but its likes are shuffled all the same, so each like adds to the load.
+    load = stems.drop("item_b").union(of_one.select("item_a", F.lit(1)))
+    of_two = extend(of_one, stems.drop("likers_a"), _most_looked_up(load, "item_a"), "item_b")
+    of_three = extend(of_two, triples, _most_looked_up(triples, "item_a", "item_b"), "item_c")
     bundles = of_three.groupBy(*triples.columns).agg(F.count("*").alias("readers"))
 
     everyone = float(liked.select("user_id").distinct().count())
