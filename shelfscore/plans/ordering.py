@@ -46,6 +46,10 @@ def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return number_rows(in_order, ["_partition"], "place").drop("_partition")
 
 
+def _xor(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one).bitwiseXOR(F.zeroifnull(other))
+
+
 class RunningAggregates:
     """Aggregates over the earlier or later rows of each group, for groups of any size.
 
@@ -82,6 +86,11 @@ class RunningAggregates:
         counted = self._running(rows, F.lit(1), name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.asc)
         return counted.withColumn(name, F.zeroifnull(name))
 
+    def xor_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the bitwise exclusive or of the values of the group's earlier rows, which is 0 for its first row."""
+        mixed = self._running(rows, value, name, F.bit_xor, _xor, F.asc)
+        return mixed.withColumn(name, F.zeroifnull(name))
+
     def _running(
         self,
         rows: DataFrame,

@@ -61,6 +61,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning the number of rows."""
+    stored = materialize(rows, label)
+    return stored, stored.count()
+
+
 def materialize_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning some aggregates over the whole stored table."""
     stored = materialize(rows, label)

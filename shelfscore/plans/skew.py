@@ -22,6 +22,8 @@ ROWS_PER_SHARD_SETTING = "spark.shelfscore.rowsPerShard"
 DEFAULT_ROWS_PER_SHARD = 20_000
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+BROADCAST_ROWS_SETTING = "spark.shelfscore.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 _SALT = "_salt"
 # How many rows of a key at the threshold are looked at when key sizes are estimated.
@@ -107,6 +109,12 @@ class HotKeys:
         return self.scatter(rows, scatter_by).join(self.replicate(partners), self.salted_key, how).drop(_SALT)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a table of a few fixed-width columns for broadcasting, if its measured row count allows it."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(rows) if count <= limit else rows
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], scatter_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

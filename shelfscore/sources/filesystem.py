@@ -45,14 +45,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all. An existing file is an error."""
-        draft, final = self._resolve(f"{name}.draft"), self._resolve(name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.draft"
+        stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not yet in use."""
+        if self.exists(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def remove(self) -> None:
         """Delete the folder. Only for scratch folders that this process made."""

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfscore.plans.skew import ROWS_PER_SHARD_SETTING
+from shelfscore.plans.skew import BROADCAST_ROWS_SETTING, ROWS_PER_SHARD_SETTING
 from shelfscore.sources.filesystem import Folder
 from shelfscore.sources.tables import ALL_TABLES, InputTable
 
 CATALOG_SCHEMA = "item_id string, avg_rating double, rating_count bigint, title string, authors string, year int"
 # Settings under which small tables take the paths of large ones: a few rows make a key hot, and no size is small.
-AS_IF_LARGE = {ROWS_PER_SHARD_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = {ROWS_PER_SHARD_SETTING: 8, BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def data_folder(scale: str) -> str:
