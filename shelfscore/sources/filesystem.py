@@ -18,6 +18,11 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or without a name the folder itself, exists."""
         return self._files.exists(self._resolve(name))
