@@ -1,0 +1,195 @@
+"""Finding and redacting credentials, by linking their parts. Everything runs in the JVM.
+
+A usable credential has several parts: a secret, and the identifier or endpoint that it belongs to. Some parts give
+themselves away by their form and are always reported. Most are weak candidates, such as any long random string or
+``user = ann``, and alone they would flood a report. An interval join therefore looks for a complementary part close
+by in the same scope, a paragraph or configuration section, and only weak candidates that have one are reported.
+
+Texts are scanned once, and only the offsets of their matches are shuffled.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfscore.llm.documents import keyed_rows, keyed_texts, store_numbered, whole_text
+from shelfscore.plans.partitioning import use_all_cores
+from shelfscore.plans.projection import with_columns_once
+from shelfscore.plans.scratch import materialize, materialize_measured
+from shelfscore.plans.skew import broadcast_if_few
+
+SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
+
+
+@dataclass(frozen=True)
+class Part:
+    """One kind of credential part. Its span is the ``value`` that follows a ``lead``, both Java patterns.
+
+    Matches are leftmost and do not overlap. Those with a value under ``min_length`` are then dropped.
+    The patterns must have no capturing groups.
+    """
+
+    kind: str
+    role: str
+    value: str
+    lead: str = ""
+    min_length: int = 1
+    strong: bool = False
+
+
+def _setting(names: str) -> str:
+    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?"""
+
+
+_KEY_SIGN = "[A-Za-z0-9+/_-]"
+
+# The forms of credential parts: first those that are reported on sight, then the weak candidates.
+CREDENTIAL_PARTS = (
+    Part("assign", SECRET, "[A-Za-z0-9+/_.=-]+", _setting("password|passwd|secret|token|api_?key"), 6, strong=True),
+    Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", strong=True),
+    Part("hex", SECRET, "[0-9a-f]{24,}", strong=True),
+    Part("setting", SECRET, r"""[^\s"',;\[][^\s"',;]*""", _setting("pwd|pass(?:word|phrase)?|[_-]key|credentials?"), 6),
+    Part("url_password", SECRET, r"[^\s/@\[]++(?=@)", r"://[^\s:/@]*+:"),
+    Part(
+        "opaque",
+        SECRET,
+        f"(?<!{_KEY_SIGN})(?={_KEY_SIGN}{{32}})(?={_KEY_SIGN}*[a-z])(?={_KEY_SIGN}*[A-Z])(?={_KEY_SIGN}*[0-9])"
+        f"{_KEY_SIGN}{{32,128}}+(?!{_KEY_SIGN})={{0,2}}",
+    ),
+    Part("login", IDENTIFIER, r"[\w.@+-]+", _setting("user(?:_?name)?|login|uid|(?:client|account|app|key)_?id")),
+    Part("url_user", IDENTIFIER, r"[^\s:/@\[]++(?=:[^\s/@]++@)", "://"),
+    Part(
+        "endpoint",
+        ENDPOINT,
+        r"[A-Za-z0-9][\w.:/-]*\w",
+        r"(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|smtps?|ldaps?)://(?:[^\s/@]++@)?"
+        rf"|://[^\s/@]++@|https?://(?=(?:api|auth|login|s3)[.-])|{_setting('host(?:name)?|server|endpoint')}",
+    ),
+)
+
+# A scope ends at a blank line, or before a line such as "[production]".
+_SCOPE_END = Part("scope_end", "", r"\n(?=[ \t\r]*+\n|\[[\w .-]{1,80}\][ \t\r]*+\n)")
+
+
+def scan_secrets(docs: DataFrame, parts: Sequence[Part] = CREDENTIAL_PARTS, reach: int = 200) -> DataFrame:
+    """For each row: ``doc_id``, ``spans`` and ``row_key``.
+
+    A span has its ``start`` and exclusive ``end`` in code points, its ``kind``, and whether it is ``linked``: a
+    secret to an identifier or endpoint, or the other way round, with at most ``reach`` characters between them.
+    Spans are ordered by start, then as their kinds are in ``parts``. Texts of any length are scanned whole, and
+    null or empty ones have no spans. Rows are independent, whatever their ids.
+    """
+    scanned = store_numbered(_matches(use_all_cores(keyed_texts(docs)), parts), "secret-matches")
+    candidates = materialize(_candidates(scanned, parts), "credential-parts")
+    reported = candidates.where("strong").withColumn("linked", F.lit(False))
+    reported = reported.unionByName(_linked(candidates, reach).withColumn("linked", F.lit(True)))
+    distinct = reported.groupBy("row", "start", "part", "end", "kind").agg(F.bool_or("linked").alias("linked"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "part", "end", "kind", "linked")))
+    found = distinct.groupBy("row").agg(F.transform(in_order, lambda span: span.dropFields("part")).alias("spans"))
+    rows = scanned.join(found, "row", "left")
+    return rows.select("row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"), "row_key")
+
+
+def _matches(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
+    """Each row's ``matches``. Parts that count only beside a secret are sought only in texts that may have one."""
+
+    def find(number: int, part: Part) -> Column:
+        """The length of each value, and how far its end is from that of the match before."""
+        pattern = F.lit(f"(?:{part.lead})({part.value})")
+        matches, values = (F.regexp_extract_all("text", pattern, group) for group in (0, 1))
+        pieces = F.arrays_zip(F.split("text", pattern).alias("gap"), matches.alias("match"), values.alias("value"))
+        steps = F.transform(
+            F.filter(pieces, lambda piece: piece["match"].isNotNull()),
+            lambda piece: F.struct(
+                F.lit(number).alias("part"),
+                (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+                F.length(piece["value"]).alias("length"),
+            ),
+        )
+        return F.when(F.regexp_like("text", pattern), steps).otherwise(F.array())
+
+    leading, dependent = [], []
+    for number, part in enumerate([*parts, _SCOPE_END]):
+        (leading if part.strong or part.role == SECRET else dependent).append(find(number, part))
+    suspects = with_columns_once(texts, leading=F.concat(*leading))
+    matches = F.when(F.size("leading") > 0, F.concat("leading", *dependent))
+    return suspects.select("row_key", matches.alias("matches"))
+
+
+def _candidates(scanned: DataFrame, parts: Sequence[Part]) -> DataFrame:
+    """One row per candidate part, with its ``start``, ``end`` and the number of its ``scope`` in its text."""
+
+    def of_part(attribute: str) -> Column:
+        return F.get(F.lit([getattr(part, attribute) for part in parts]), F.col("part")).alias(attribute)
+
+    matches = scanned.select("row", F.posexplode("matches").alias("number", "match")).select("row", "number", "match.*")
+    ended = matches.repartition("row").withColumn(
+        "end", F.sum("advance").over(Window.partitionBy("row", "part").orderBy("number"))
+    )
+    scope = F.count_if(F.col("part") == len(parts)).over(Window.partitionBy("row").orderBy("end"))
+    return (
+        ended.withColumns({"scope": scope, "start": F.col("end") - F.col("length")})
+        .where(F.col("length") >= of_part("min_length"))
+        .select("row", "scope", "start", "end", "part", *map(of_part, ("kind", "role", "strong")))
+    )
+
+
+def _linked(candidates: DataFrame, reach: int) -> DataFrame:
+    """The candidates with a complementary part within reach, that they do not overlap.
+
+    Two such parts face each other with an end each. Texts are cut into cells, and ends meet only those in their own
+    and the two adjacent cells, so even a text that is all credentials takes linear work.
+    """
+    cells = [F.floor(F.col(end) / (reach + 1)) for end in ("start", "end")]
+    around = F.array_distinct(F.array(*(cell + step for cell in cells for step in (-1, 0, 1))))
+    seekers = candidates.withColumn("cell", F.explode(F.array_distinct(F.array(*cells)))).alias("own")
+    partners = candidates.withColumn("cell", F.explode(around)).alias("other")
+    gap = F.greatest(F.col("own.start") - F.col("other.end"), F.col("other.start") - F.col("own.end"))
+    together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("row", "scope", "cell")]
+    complementary = (F.col("own.role") == SECRET) == (F.col("other.role") != SECRET)
+    return seekers.join(partners, [*together, complementary, gap.between(0, reach)], "left_semi").drop("cell")
+
+
+def redact_secrets(
+    docs: DataFrame,
+    parts: Sequence[Part] = CREDENTIAL_PARTS,
+    reach: int = 200,
+    placeholder: str = "[REDACTED]",
+    length_column: str | None = None,
+) -> DataFrame:
+    """All rows and columns, with the placeholder in ``text`` for each stretch that :func:`scan_secrets` reports.
+
+    Spans that overlap or touch form one stretch. Rows without any, null texts included, are left as they are.
+    In the others, the column ``length_column`` gets the new number of characters, if the table has it.
+    """
+    findings, measured = materialize_measured(
+        scan_secrets(docs, parts, reach).where(F.size("spans") > 0).select("row_key", "spans").distinct(),
+        "secret-spans",
+        spans=F.zeroifnull(F.sum(F.size("spans"))),
+    )
+    rows = keyed_rows(docs).join(broadcast_if_few(findings, measured["spans"]), "row_key", "left")
+    cleaned = F.array_join(_outside(whole_text("document.text"), F.col("spans")), placeholder)
+    rows = with_columns_once(rows, cleaned=F.when(F.isnotnull("spans"), cleaned))
+    document = F.col("document").withField("text", F.coalesce("cleaned", "document.text"))
+    if length_column in docs.columns:
+        document = document.withField(length_column, F.coalesce(F.length("cleaned"), document[length_column]))
+    return rows.select(document.alias("document")).select("document.*")
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The pieces of a text before, between and after spans that are ordered by start."""
+    # With starts and ends each in order, nothing covers the text between the n-th end and the start after the n-th.
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("start"),
+        F.array_append(spans["start"], (F.length(text) + 1).cast("long")).alias("end"),
+    )
+    gaps = F.filter(gaps, lambda gap, number: (gap["start"] < gap["end"]) | (number == 0))
+
+    def piece(wide: Column, gap: Column) -> Column:
+        content = F.substring(wide, (4 * gap["start"] + 1).cast("int"), (4 * (gap["end"] - gap["start"])).cast("int"))
+        return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), content), "UTF-32")
+
+    # Cutting UTF-8 would rescan the text for every piece, so it is encoded once with four bytes per character.
+    return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(gaps, lambda gap: piece(wide, gap)))[0]
