@@ -139,11 +139,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"unmatched: {(left[len(right) :] or right[len(left) :])[:5]}"
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[InputTable] = ALL_TABLES) -> pa.Table:
     """Run SQL in an in-process DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
+        for table in tables:
             path = table.path_in(data_dir)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             database.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
@@ -155,9 +155,9 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(run_sql(sql, data_dir))
 
 
-def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str, tables: Sequence[InputTable] = ALL_TABLES) -> None:
     """The result has the SQL's column names, types and rows, of which there are some."""
-    expected = run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir, tables)
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
