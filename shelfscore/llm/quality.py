@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.llm.batches import Ragged, in_slices, map_texts
-from shelfscore.llm.documents import keep_rows, keyed_texts, texts_of
+from shelfscore.llm.batches import Ragged, in_slices
+from shelfscore.llm.documents import texts_of, whole_text
 from shelfscore.llm.words import byte_classes, ngram_hashes, sorted_set, split_words
 from shelfscore.plans.partitioning import partition_by, use_all_cores
 from shelfscore.plans.scratch import materialize_counted, materialize_measured
@@ -182,16 +182,23 @@ def dual_coordinate_descent(
         active = everyone if steepest <= tolerance else unsettled
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For each row: ``doc_id``, the ``score`` of its whole text between 0 and 1, and ``row_key``.
+def quality_score(model: QualityModel) -> Column:
+    """The score of a row's whole ``text``, between 0 and 1. Null and empty texts score by the intercept alone."""
 
-    Nothing but the text enters a score. Null and empty texts have no features, and score by the intercept alone.
-    Rows are independent, whatever their ids.
-    """
-    scored = map_texts(use_all_cores(keyed_texts(docs)), lambda texts: [model.scores(texts)], "score double")
-    return scored.select("row_key.doc_id", "score", "row_key")
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            slices = in_slices([pa.record_batch({"text": texts})])
+            yield pa.array(np.concatenate([model.scores(some["text"]) for some in slices]))
+
+    return score(whole_text())
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """For each row its ``doc_id`` and :func:`quality_score` as ``score``. Rows are independent, whatever their ids."""
+    return use_all_cores(texts_of(docs)).select("doc_id", quality_score(model).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """The rows that score at least the threshold, with all their columns. A repeated row stays once."""
-    return keep_rows(docs, score_quality(docs, model).withColumn("kept", F.col("score") >= threshold))
+    """The rows that score at least the threshold, repeated ones too, with all their columns. Nothing is shuffled."""
+    return docs.where(quality_score(model) >= threshold)

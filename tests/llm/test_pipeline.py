@@ -4,7 +4,7 @@ import corpus_pipeline
 from shelfscore.llm.tables import DOCUMENTS, LABELS
 from shelfscore.plans.scratch import materialize
 from tests.llm.corpus import prose, text_of, with_clashing_columns
-from tests.support import rows_of, write_table
+from tests.support import assert_same_rows, rows_of, write_table
 
 
 def write_corpus(folder, texts, labels):
@@ -30,9 +30,9 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
         if name == "secret_scan":
             texts[102] = texts[102].replace("MadeUp12345", "[REDACTED]")
         assert docs.dtypes == columns
-        assert sorted(rows_of(docs.select("doc_id", "text", "n_chars")), key=repr) == sorted(
-            ((doc_id, text, len(text or "")) for doc_id, text in texts.items()), key=repr
-        )
+        repeated = [(3, texts[3])] if name == "quality_classifier" else []
+        expected = [(doc_id, text, len(text or "")) for doc_id, text in [*texts.items(), *repeated]]
+        assert_same_rows(docs.select("doc_id", "text", "n_chars"), expected)
 
     packed = pack(spark, docs, folder).groupBy("doc_id").sum("n_tokens")
     assert dict(rows_of(packed)) == {doc_id: len(library_tokenizer.encode(text)) + 1 for doc_id, text in texts.items()}

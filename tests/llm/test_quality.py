@@ -74,7 +74,7 @@ def test_filtering_with_several_shards_and_odd_rows(spark, as_if_large):
     labels += [*labels[:9], (None, 0), (1, None), (3, 7), (5, 0), (5, 1), (999, 0)]
     docs = documents(spark, [*good, *bad, good[0]])
     model = train_quality_model(docs, with_clashing_columns(frame(spark, labels, QUALITY)), shard_bytes=20_000)
-    assert_same_rows(drop_low_quality(docs, model), documents(spark, good))
+    assert_same_rows(drop_low_quality(docs, model), documents(spark, [*good, good[0]]))
     empty = rows_of(score_quality(documents(spark, [(1, None), (2, ""), (3, " ")]), model).select("score").distinct())
     assert len(empty) == 1 and 0 < empty[0][0] < 1
 
