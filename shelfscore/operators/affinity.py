@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.operators.co_likes import closest_pairs, frequent_pairs, likes
+from shelfscore.operators.co_likes import closest_pairs, cosine, frequent_pairs, likes, most_similar_first
 from shelfscore.operators.reader_graph import ReaderGraph
 from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.scratch import materialize
@@ -16,14 +16,12 @@ _STEPS_PER_PLAN = 2
 def similar_books(ratings: DataFrame, size: int = 10, min_readers: int = 3) -> DataFrame:
     """For each book, the books whose sets of likers have the highest cosine ``similarity`` to its own."""
     pairs = closest_pairs(materialize(likes(ratings), "likes"), min_readers, size)
-    similarity = F.col("common_readers") / F.sqrt(F.col("likers_a").cast("double") * F.col("likers_b"))
     both_ways = pairs.select(
         F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item_id", "other_item_id"),
         "common_readers",
-        similarity.alias("similarity"),
+        cosine().alias("similarity"),
     )
-    # Rounding lets mathematically equal similarities tie, whatever their last bits are.
-    top = top_per_group(both_ways, ["item_id"], [F.round("similarity", 9).desc(), "other_item_id"], size)
+    top = top_per_group(both_ways, ["item_id"], most_similar_first(F.col("similarity"), "other_item_id"), size)
     return top.select("item_id", "place", "other_item_id", "common_readers", "similarity")
 
 

@@ -1,43 +1,110 @@
 """Coordinated and fake rating: the campaigns, the accounts behind them, and book means without them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.functions.dates import utc_day
 from shelfscore.functions.numbers import rounded_mean
 from shelfscore.operators.ratings import counted_ratings, distinct_ratings, rating_totals, summed_totals
-from shelfscore.operators.trends import burst_days
+from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import salted_join
 
-# A burst is a campaign if at least this many, and this share, of the day's ratings give the same stars.
-MIN_CAMPAIGN_RATINGS = 15
-MIN_CAMPAIGN_AGREEMENT = 0.75
+# A bloc is at least this many, and this share, of a book's ratings of one day, all with the same stars.
+MIN_BLOC_RATINGS = 15
+MIN_BLOC_AGREEMENT = 0.75
+# It is a burst if the day has this many times the ratings of the book's recent days without a bloc.
+BURST_FACTOR = 10
+BASELINE_DAYS = 28
+# What gives a burst away. The book's other ratings are pooled with a few typical ones, in case it has none.
+MIN_STARS_APART = 1.5
+TYPICAL_RATINGS, TYPICAL_STARS = 5, 3.75
+NEAR_UNANIMOUS = 0.9
+TELLING_DAYS = 3
+# A ring is this many accounts that cast the same votes on this many books, and on this share of their crowded ones.
+MIN_RING_ACCOUNTS = 5
+MIN_RING_BOOKS = 5
+MIN_RING_SHARE = 0.25
 # More ratings in one day, or of one book, than a person plausibly gives.
 FLOOD_PER_DAY = 200
 REPEATS_PER_BOOK = 5
 SUSPECT_SCORE = 0.5
 
+_VOTE = ["item_id", "rated_on", "rating"]
+_LEADERS_PER_VOTE = 3
+
 
 def mark_campaigns(ratings: DataFrame) -> DataFrame:
     """The distinct ratings with their day (``rated_on``) and whether they are ``in_campaign``.
 
-    A campaign is a burst of ratings for one book that nearly all give the same stars. Sudden real
-    interest also makes a burst, but its readers disagree.
+    A campaign is either a crowd that descends on one book, or a ring of accounts that moves from book to book.
     """
     submissions = distinct_ratings(counted_ratings(ratings), "item_id", "user_id", "rating", "rated_at")
     submissions = materialize(submissions.withColumn("rated_on", utc_day("rated_at")).drop("rated_at"), "submissions")
-    vote = ["item_id", "rated_on", "rating"]
-    blocs = rating_totals(submissions.where(F.col("rated_on").isNotNull()), vote)
-    days = blocs.groupBy("item_id", "rated_on").agg(
+    votes = materialize(rating_totals(submissions.where(F.col("rated_on").isNotNull()), _VOTE), "votes")
+    # Once stored, the findings have a known size, so the ratings are shuffled only if there are very many.
+    crowds = materialize(_crowd_votes(votes).withColumn("in_crowd", F.lit(True)), "crowds")
+    rings = materialize(_ring_votes(submissions, votes).withColumn("in_ring", F.lit(True)), "rings")
+    marked = salted_join(submissions, crowds, _VOTE, scatter_by=["rating_id"], how="left")
+    marked = salted_join(marked, rings, [*_VOTE, "user_id"], scatter_by=["rating_id"], how="left")
+    return marked.select(*submissions.columns, F.coalesce("in_crowd", "in_ring", F.lit(False)).alias("in_campaign"))
+
+
+def _crowd_votes(votes: DataFrame) -> DataFrame:
+    """The book, day and stars of each burst of equal ratings that real interest does not explain.
+
+    A well-received launch is such a burst too. So it also takes stars far from those of the book's other readers,
+    or else near unanimity, either day after day or on a book that had long been rated normally.
+    """
+    days = votes.groupBy("item_id", "rated_on").agg(
         *summed_totals(), F.max_by("rating", "rating_count").alias("rating"), F.max("rating_count").alias("agreeing")
     )
-    needed = F.greatest(F.lit(MIN_CAMPAIGN_RATINGS), MIN_CAMPAIGN_AGREEMENT * F.col("day_count"))
-    campaigns = burst_days(days, min_ratings=MIN_CAMPAIGN_RATINGS).where(F.col("agreeing") >= needed)
-    # Once stored, the campaigns have a known size, so the ratings are shuffled only if there are very many.
-    campaigns = materialize(campaigns.select(*vote, F.lit(True).alias("in_campaign")), "campaigns")
-    marked = salted_join(submissions, campaigns, vote, scatter_by=["rating_id"], how="left")
-    return marked.fillna({"in_campaign": False})
+    count, agreeing = F.col("rating_count"), F.col("agreeing")
+    book = Window.partitionBy("item_id")
+    so_far = book.orderBy(F.unix_date("rated_on"))
+    recent = so_far.rangeBetween(-BASELINE_DAYS, -1)
+    is_bloc = agreeing >= F.greatest(F.lit(MIN_BLOC_RATINGS), MIN_BLOC_AGREEMENT * count)
+    normal_days = BASELINE_DAYS - F.count_if(is_bloc).over(recent)
+    normal_ratings = F.zeroifnull(F.sum(F.when(~is_bloc, count)).over(recent))
+    days = days.withColumn("is_burst", is_bloc & (normal_days * count > BURST_FACTOR * normal_ratings))
+
+    def outside_bursts(total: Column, of_bloc: Column) -> Column:
+        return F.sum(total - F.when(F.col("is_burst"), of_bloc).otherwise(0)).over(book)
+
+    other_stars = outside_bursts(F.col("rating_sum"), agreeing * F.col("rating")) + TYPICAL_RATINGS * TYPICAL_STARS
+    other_mean = other_stars / (outside_bursts(count, agreeing) + TYPICAL_RATINGS)
+    unanimous = F.col("is_burst") & (agreeing >= NEAR_UNANIMOUS * count)
+    telling_days = F.greatest(F.count_if(unanimous).over(book), F.count_if(~is_bloc).over(so_far))
+    at_odds = F.col("is_burst") & (F.abs(F.col("rating") - other_mean) >= MIN_STARS_APART)
+    staged = at_odds | (unanimous & (telling_days >= TELLING_DAYS))
+    return days.withColumn("staged", staged).where("staged").select(*_VOTE)
+
+
+def _ring_votes(submissions: DataFrame, votes: DataFrame) -> DataFrame:
+    """The ``user_id``, book, day and stars of each vote that a ring cast together.
+
+    Accounts are not paired with each other. Each is compared only with the few accounts that lead its votes by
+    being in the most crowded ones, which is where the members of a ring stand.
+    """
+    crowded = votes.where(F.col("rating_count") >= MIN_RING_ACCOUNTS).select(*_VOTE)
+    signed = submissions.where(F.col("user_id").isNotNull())
+    cast = salted_join(signed, crowded, _VOTE, scatter_by=["rating_id"], how="left_semi")
+    cast = materialize(cast.select(*_VOTE, "user_id").distinct(), "crowded-votes")
+    busy = cast.groupBy("user_id").agg(F.count("*").alias("votes")).where(F.col("votes") >= MIN_RING_BOOKS)
+    cast = materialize(salted_join(cast, busy, ["user_id"], scatter_by=_VOTE), "busy-votes")
+
+    leaders = top_per_group(cast, _VOTE, [F.desc("votes"), "user_id"], _LEADERS_PER_VOTE)
+    leaders = leaders.select(*_VOTE, F.struct("user_id", "votes").alias("leader"))
+    met = materialize(salted_join(cast, leaders, _VOTE, scatter_by=["user_id"]), "led-votes")
+    shared = met.groupBy("user_id", "votes", "leader").agg(
+        F.count("*").alias("together"), F.count_distinct("item_id").alias("books")
+    )
+    in_step = F.col("together") >= MIN_RING_SHARE * F.greatest("votes", "leader.votes")
+    followers = shared.where(in_step & (F.col("books") >= MIN_RING_BOOKS))
+    following = materialize(met.join(followers, ["user_id", "leader"], "left_semi"), "following")
+    joint = following.groupBy(*_VOTE, "leader").count().where(F.col("count") >= MIN_RING_ACCOUNTS)
+    in_ring = salted_join(following, joint, [*_VOTE, "leader"], scatter_by=["user_id"], how="left_semi")
+    return in_ring.select(*_VOTE, "user_id").distinct()
 
 
 def score_accounts(marked: DataFrame) -> DataFrame:

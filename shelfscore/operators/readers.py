@@ -2,18 +2,17 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.ratings import counted_ratings, pooled_mean
-from shelfscore.plans.ordering import RunningAggregates
+from shelfscore.plans.partitioning import spread
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
 
-# Two readers are compared in full once they share this many of their rarer books.
-_RARE_BOOKS_IN_COMMON = 2
-# Keeps a product that should be a whole number from being rounded up to the next one.
-_SLACK = 1e-9
+# Bands get as many rows as this many bands allow: the more rows, the fewer dissimilar readers meet.
+_MAX_BANDS = 192
+_MAX_BAND_ROWS = 12
 
 
 def reader_profiles(ratings: DataFrame) -> DataFrame:
@@ -38,23 +37,21 @@ def reader_profiles(ratings: DataFrame) -> DataFrame:
     )
 
 
-def similar_readers(ratings: DataFrame, min_books: int = 10, min_overlap: float = 0.5) -> DataFrame:
-    """All pairs of readers whose sets of rated books have a Jaccard ``overlap`` of at least ``min_overlap``.
+def similar_readers(
+    ratings: DataFrame, min_books: int = 10, min_overlap: float = 0.5, miss_chance: float = 0.005
+) -> DataFrame:
+    """The pairs of readers whose sets of rated books have a Jaccard ``overlap`` of at least ``min_overlap``.
 
-    Readers that overlap this much must share some of their rarest books (Xiao et al., WWW 2008), so
-    only those are joined to find candidates and a bestseller pairs nobody. Candidates are then
-    checked on their whole sets. No qualifying pair is missed.
+    Candidates come from MinHash bands, so two readers meet only if they share several books at once, however
+    popular these are. Each is then checked on the whole sets, so every reported figure is exact. A pair right
+    at ``min_overlap`` is missed with at most ``miss_chance``, and closer pairs far more rarely.
     """
     rated = materialize(counted_ratings(ratings, "user_id").select("user_id", "item_id").distinct(), "rated")
     hot_readers = HotKeys.find(rated, "user_id")
     sizes = rated.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_books)
-    popularity = rated.groupBy("item_id").agg(F.count("*").alias("readers"))
-    members = hot_readers.join(rated, sizes, scatter_by=["item_id"])
-    members = HotKeys.find(rated, "item_id").join(members, popularity, scatter_by=["user_id"])
-    rarest_first = RunningAggregates(members, hot_readers, ["readers", "item_id"])
-    members = materialize(rarest_first.count_before(rarest_first.rows, "rarer"), "members")
+    members = materialize(hot_readers.join(rated, sizes, scatter_by=["item_id"]), "members")
 
-    candidates = _candidate_pairs(members, min_overlap, min(_RARE_BOOKS_IN_COMMON, math.ceil(min_books * min_overlap)))
+    candidates = _candidate_pairs(members, hot_readers, min_overlap, miss_chance)
     books = members.select("user_id", "item_id")
     of_one = hot_readers.join(books, candidates, scatter_by=["item_id"])
     of_both = of_one.join(books.withColumnRenamed("user_id", "other_id"), ["other_id", "item_id"], "left_semi")
@@ -67,28 +64,32 @@ def similar_readers(ratings: DataFrame, min_books: int = 10, min_overlap: float
     ).where(F.col("overlap") >= min_overlap)
 
 
-def _candidate_pairs(members: DataFrame, min_overlap: float, shared: int) -> DataFrame:
-    """Pairs ``(user_id, other_id)`` that share enough rare books, with the sum of their ``sizes``."""
-    small, large = F.col("small"), F.col("large")
+def _banding(min_overlap: float, miss_chance: float) -> tuple[int, int]:
+    """The number of bands and of rows per band."""
 
-    def rare(reader: Column, least_common: Column) -> Column:
-        """Whether the book can be among the first ``shared`` of at least so many common books."""
-        return reader["rarer"] < reader["size"] - F.ceil(least_common - _SLACK) + shared
-
-    entry = F.struct("size", "user_id", "rarer")
-    common_share = min_overlap / (1 + min_overlap)
-    as_small = members.select("item_id", "readers", entry.alias("small"))
-    as_large = members.select("item_id", "readers", entry.alias("large"))
-    met = sharded_join(
-        as_large.where(rare(large, min_overlap * large["size"])),
-        as_small.where(rare(small, 2 * common_share * small["size"])),
-        ["item_id"],
-        size="readers",
-        scatter_by=["large"],
-    )
-    sizes = small["size"] + large["size"]
-    needed = common_share * sizes
-    in_order = small.dropFields("rarer") < large.dropFields("rarer")
-    possible = met.where(in_order & (small["size"] >= needed - _SLACK) & rare(small, needed) & rare(large, needed))
-    pair = small["user_id"].alias("user_id"), large["user_id"].alias("other_id"), sizes.alias("sizes")
-    return possible.groupBy(*pair).count().where(F.col("count") >= shared).drop("count")
+    def bands(rows: int) -> int:
+        return 1 if min_overlap == 1 else math.ceil(math.log(miss_chance) / math.log1p(-(min_overlap**rows)))
+
+    rows = max((rows for rows in range(2, _MAX_BAND_ROWS + 1) if bands(rows) <= _MAX_BANDS), default=1)
+    return bands(rows), rows
+
+
+def _candidate_pairs(members: DataFrame, hot_readers: HotKeys, min_overlap: float, miss_chance: float) -> DataFrame:
+    """Distinct pairs ``(user_id, other_id)`` that share a bucket, with the sum of their ``sizes``."""
+    bands, rows = _banding(min_overlap, miss_chance)
+    # With a reader's books side by side, the minima are taken before anything is shuffled per band.
+    gathered = spread(hot_readers.scatter(members, by=["item_id"]), *hot_readers.salted_key)
+    hashed = gathered.withColumn("book", F.xxhash64("item_id"))
+    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = (F.min(F.xxhash64("book", F.col("band") * rows + row)) for row in range(rows))
+    signed = banded.groupBy("user_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    signed = materialize(signed.select("bucket", F.struct("size", "user_id").alias("small")), "reader-buckets")
+    shared = signed.groupBy("bucket").agg(F.count("*").alias("readers")).where(F.col("readers") > 1)
+    entries = materialize(salted_join(signed, shared, ["bucket"], scatter_by=["small"]), "shared-buckets")
+
+    small, large = F.col("small"), F.col("large")
+    partners = entries.withColumnRenamed("small", "large")
+    met = sharded_join(entries, partners, ["bucket"], size="readers", scatter_by=["small"])
+    possible = met.where((small < large) & (small["size"] / large["size"] >= min_overlap))
+    pair = small["user_id"].alias("user_id"), large["user_id"].alias("other_id")
+    return possible.select(*pair, (small["size"] + large["size"]).alias("sizes")).distinct()

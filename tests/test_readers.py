@@ -3,16 +3,17 @@
 import math
 import random
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
 from shelfscore.jobs.live import detect_rating_fraud
-from shelfscore.operators import co_likes
-from shelfscore.operators.affinity import related_books_walk, similar_books
+from shelfscore.operators import co_likes, readers
+from shelfscore.operators.affinity import book_bundles, related_books_walk, similar_books
 from shelfscore.operators.readers import similar_readers
 from shelfscore.sources.stored import read_table
 from shelfscore.sources.tables import RATINGS
-from tests.support import assert_same_rows, at, frame, write_table
+from tests.support import assert_same_rows, at, frame, rows_of, write_table
 
 
 def _ratings(spark, shelves):
@@ -38,6 +39,19 @@ def test_similar_readers_miss_no_pair(spark, as_if_large, min_books, min_overlap
     assert_same_rows(similar_readers(_ratings(spark, shelves), min_books, min_overlap), expected)
 
 
+def test_readers_of_popular_books_make_few_candidates(spark):
+    rng = random.Random(0)
+    shelves = [rng.sample(range(100), 10) for _ in range(8000)]
+    shelves += [[*shelf[:7], 100, 101, 102, 103 + number] for number, shelf in enumerate(shelves[:200])]
+    with mock.patch.object(readers, "_candidate_pairs", wraps=readers._candidate_pairs) as search:
+        found = rows_of(similar_readers(_ratings(spark, shelves)))
+    assert readers._candidate_pairs(*search.call_args.args).count() < 160_000
+    assert sum(b == a + 8000 for a, b, *_ in found) >= 195
+    for a, b, common, overlap in found:
+        one, other = set(shelves[a]), set(shelves[b])
+        assert common == len(one & other) and overlap == common / len(one | other) >= 0.5
+
+
 def _shelves_with_giants(giants):
     """Ordinary readers, some who like most of the books, and each book's likers."""
     rng = random.Random(giants)
@@ -59,7 +73,7 @@ def test_frequent_pairs_equal_brute_force(spark, monkeypatch, giants, min_reader
     assert_same_rows(co_likes.frequent_pairs(co_likes.likes(_ratings(spark, shelves)), min_readers), expected)
 
 
-@pytest.mark.parametrize("giants", [3, 6, 11])
+@pytest.mark.parametrize("giants", [3, 6, 11, 70])
 def test_similar_books_equal_brute_force_among_prolific_readers(spark, as_if_large, monkeypatch, giants):
     monkeypatch.setattr(co_likes, "PROLIFIC_LIKES", 40)
     shelves, likers = _shelves_with_giants(giants)
@@ -75,12 +89,14 @@ def test_similar_books_equal_brute_force_among_prolific_readers(spark, as_if_lar
     assert_same_rows(similar_books(_ratings(spark, shelves), size=3), expected)
 
 
-def test_accounts_that_like_everything_make_no_pairs(spark):
+@pytest.mark.parametrize("accounts", [3, 12])
+def test_accounts_that_like_everything_make_no_pairs(spark, accounts):
     # Listing the five billion pairs of books of even one such account would not finish.
     books = range(100_000)
-    couples = [(book, book + 1) for book in books[::2]]
-    similar = similar_books(_ratings(spark, [books, books, books, *couples]), size=1)
-    assert_same_rows(similar, [(str(book), 1, str(book ^ 1), 4, 1.0) for book in books])
+    ratings = _ratings(spark, [*[books] * accounts, *((book, book + 1) for book in books[::2])])
+    expected = [(str(book), 1, str(book ^ 1), accounts + 1, 1.0) for book in books]
+    assert_same_rows(similar_books(ratings, size=1), expected)
+    assert book_bundles(ratings).isEmpty()
 
 
 def test_walk_without_a_liked_start_has_no_rows(spark):
@@ -106,3 +122,17 @@ def test_fraud_is_told_from_real_interest(spark, tmp_path):
     assert books["b1"].suspect_ratings == 0
     assert books["b2"].clean_avg_rating == 4.0
     assert books["f0"].clean_avg_rating is None
+
+
+def test_rings_and_long_campaigns_are_caught_but_not_a_launch_or_a_favourite(spark, tmp_path):
+    rng = random.Random(0)
+    ring = [(f"r{book}", reader, 5, 3 * book) for reader in range(14) for book in range(30)]
+    bystanders = [(f"r{reader % 30}", reader, rng.randint(1, 5), 3 * (reader % 30)) for reader in range(5000, 8000)]
+    week = [("target", reader, 1, 100 + reader % 7) for reader in range(100, 450)]
+    launch = [("new", reader, 5 if reader < 532 else 4, 200) for reader in range(500, 540)]
+    favourite = [("loved", reader, rng.choice([5, 5, 5, 5, 3]), reader % 90) for reader in range(10_000, 19_000)]
+    votes = enumerate(ring + bystanders + week + launch + favourite)
+    rows = [(number, book, reader, stars, at(days=day), at(days=day)) for number, (book, reader, stars, day) in votes]
+    detect_rating_fraud(spark, write_table(RATINGS, rows, tmp_path / "ratings"), str(tmp_path))
+    suspects = read_table(spark, f"{tmp_path}/account_scores").where("suspect").select("user_id")
+    assert_same_rows(suspects, zip([*range(14), *range(100, 450)]))
