@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.text import author_names
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.components import connected_components
-from shelfscore.operators.edit_distance import one_edit_apart, within_two_edits
+from shelfscore.operators.edit_distance import closest_names, one_edit_apart
 from shelfscore.operators.ratings import pooled_mean
 from shelfscore.operators.requests import author_search_texts
 from shelfscore.operators.search import result_rank
@@ -63,10 +63,9 @@ def suggest_authors(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     found = AuthorIndex(books).texts_found(asked.select("text"))
     fruitless = materialize(asked.join(found, "text", "left_anti"), "fruitless-texts")
 
-    close = within_two_edits(fruitless.select("text"), materialize(books_per_name(books), "names"))
-    closest = close.groupBy("text").agg(F.min(F.struct("edits", -F.col("books"), "name")).alias("closest"))
+    closest = closest_names(fruitless.select("text"), materialize(books_per_name(books), "names"))
     return fruitless.join(closest, "text", "left").select(
-        F.col("text").alias("search_text"), "requests", F.col("closest.name").alias("suggestion"), "closest.edits"
+        F.col("text").alias("search_text"), "requests", F.col("name").alias("suggestion"), "edits"
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.plans.partitioning import spread
 from shelfscore.plans.projection import with_columns_once
+from shelfscore.plans.skew import salted_join
 
 # Names above this length are keyed by leaving out two of this many segments.
 _MAX_SHORT_NAME = 64
@@ -29,30 +30,72 @@ def within_two_edits(texts: DataFrame, names: DataFrame) -> DataFrame:
     return _with_edits(_candidates(texts, names, max_edits=2)).where(F.col("edits") > 0)
 
 
+def closest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """For each distinct ``text`` that is no name itself, the ``name`` with the fewest ``edits``, if that is one or two.
+
+    Ties go to the name with more ``books``, then to the smaller one. Names that give a key by deleting the same
+    places align with any text alike, so only the best of them is joined. A key thus has few names, even the empty
+    one that all short strings share.
+    """
+    probes, short, long = _keys(texts, names, max_edits=2)
+    preferred = F.struct((-F.col("books")).alias("fewer_books"), "name", "books")
+    leaders = short.groupBy("key", "deleted").agg(F.min(preferred).alias("best"))
+    entries = leaders.select("key", "best.name", "best.books").unionByName(long)
+    close = _with_edits(_meet(probes, entries)).where(F.col("edits") > 0)
+    best = close.groupBy("text").agg(F.min(F.struct("edits", preferred.alias("of"))).alias("best"))
+    return best.select("text", "best.of.name", "best.edits")
+
+
+def one_slip_apart(names: DataFrame) -> DataFrame:
+    """From distinct ``(name, books)``, each pair that differs by one edit or by two ``swapped`` adjacent characters.
+
+    A pair is listed as ``name_a < name_b``, with ``books_a`` and ``books_b``.
+    """
+    candidates = _candidates(names.toDF("text", "books_a"), names.toDF("name", "books_b"), max_edits=1)
+    pairs = _with_edits(candidates.where(F.col("text") < F.col("name")))
+    at = F.array_position(F.zip_with(F.split("text", ""), F.split("name", ""), F.equal_null), False).cast("int")
+    swapped = (F.col("edits") == 2) & (F.overlay("text", F.reverse(F.substring("text", at, 2)), at, 2) == F.col("name"))
+    slips = pairs.withColumn("swapped", swapped).where((F.col("edits") == 1) | F.col("swapped"))
+    return slips.select(F.col("text").alias("name_a"), F.col("name").alias("name_b"), "books_a", "books_b", "swapped")
+
+
 def one_edit_apart(names: DataFrame) -> DataFrame:
     """From distinct ``(name, books)``, each pair one edit apart as ``name_a < name_b``, ``books_a`` and ``books_b``."""
-    candidates = _candidates(names.toDF("text", "books_a"), names.toDF("name", "books_b"), max_edits=1)
-    pairs = _with_edits(candidates.where(F.col("text") < F.col("name"))).where(F.col("edits") == 1)
-    return pairs.select(F.col("text").alias("name_a"), F.col("name").alias("name_b"), "books_a", "books_b")
+    return one_slip_apart(names).where(~F.col("swapped")).drop("swapped")
 
 
 def _candidates(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
+    probes, short, long = _keys(texts, names, max_edits)
+    return _meet(probes, short.drop("deleted").unionByName(long))
+
+
+def _keys(texts: DataFrame, names: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts, the short names and the long names, each once per ``key``."""
     texts, names = spread(texts, "text"), spread(names, "name")
     probes = _deletion_keys(texts.where(F.length("text") <= _MAX_SHORT_NAME + max_edits), "text", max_edits)
-    entries = _deletion_keys(names.where(F.length("name") <= _MAX_SHORT_NAME), "name", max_edits)
-    probes = probes.unionByName(_segment_keys(texts, "text", growths=[-1, 0, 1]))
-    entries = entries.unionByName(_segment_keys(names, "name", growths=[0]))
-    return probes.join(entries.hint("merge"), "key").where(F.col("text") != F.col("name")).drop("key").distinct()
+    probes = probes.drop("deleted").unionByName(_segment_keys(texts, "text", growths=[-1, 0, 1]))
+    short = _deletion_keys(names.where(F.length("name") <= _MAX_SHORT_NAME), "name", max_edits)
+    return probes, short, _segment_keys(names, "name", growths=[0])
+
+
+def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    met = salted_join(probes, entries.hint("merge"), ["key"], scatter_by=["text"])
+    return met.where(F.col("text") != F.col("name")).drop("key").distinct()
 
 
 def _deletion_keys(rows: DataFrame, string: str, deletions: int) -> DataFrame:
-    """Add a ``key`` for every way of deleting up to so many characters. Deleting past the end deletes nothing."""
+    """Add a ``key`` for every way of deleting up to so many characters, and a hash of the places ``deleted``.
+
+    Deleting past the end deletes nothing, so the string's length is part of that hash.
+    """
     place = F.col("_place")
-    shortened = rows.withColumns({"_rest": F.col(string), "_place": F.lit(1)})
+    shortened = rows.withColumns({"_rest": F.col(string), "_place": F.lit(1), "deleted": F.length(string)})
     for _ in range(deletions):
         shortened = shortened.withColumn("_place", F.explode(F.sequence(place, F.length("_rest") + 1)))
-        shortened = shortened.withColumn("_rest", F.overlay("_rest", F.lit(""), place, 1))
-    return shortened.select(*rows.columns, F.xxhash64("_rest").alias("key"))
+        shortened = shortened.withColumns(
+            {"_rest": F.overlay("_rest", F.lit(""), place, 1), "deleted": F.xxhash64("deleted", place)}
+        )
+    return shortened.select(*rows.columns, F.xxhash64("_rest").alias("key"), "deleted")
 
 
 def _segment_keys(rows: DataFrame, string: str, growths: list[int]) -> DataFrame:

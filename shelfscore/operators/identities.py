@@ -1,89 +1,178 @@
 """One identity per author, across the ways in which a name gets written."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.text import fold_accents, squeeze
+from shelfscore.functions.numbers import clip
+from shelfscore.functions.text import author_names, fold_accents, squeeze
 from shelfscore.operators.authors import books_per_name, by_author
-from shelfscore.operators.edit_distance import one_edit_apart
+from shelfscore.operators.edit_distance import one_slip_apart
 from shelfscore.operators.search import best_first
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import salted_join
 
-# Shorter names that are one edit apart, like "li wei" and "lu wei", are usually different people.
-MIN_LENGTH_FOR_TYPOS = 9
-# A spelling with several books counts as a typo only beside one with this many times as many.
-TYPO_RARITY = 4
-# An initial is resolved if one full name has this share of the books of all names that fit it.
+# Evidence that one spelling is a typo of another is counted in bits. This much is needed.
+TYPO_EVIDENCE = 2.5
+SWAPPED_LETTERS = 3.0
+SHARED_TITLE_OR_COAUTHORS = 6.0
+# A word is as likely a typo as a name of its own if the word beside it is 2 to this power times as common.
+TYPO_RARITY = 4.0
+# A short form is resolved if one full name has this share of the books of all names that fit it.
 INITIAL_DOMINANCE = 0.9
 
 
 def _spelling(name: Column | str) -> Column:
-    return fold_accents(squeeze(name))
+    """A name's words without accents and full stops, one space apart."""
+    return F.coalesce(F.nullif(fold_accents(squeeze(F.translate(name, ".", " "))), F.lit("")), name)
+
+
+def _contexts(books: DataFrame) -> DataFrame:
+    """Each ``spelling`` with hashes of its titles, of its teams of co-authors and, as ``is_byline``, of its bylines."""
+    names = F.array_distinct(F.transform(author_names("authors"), _spelling))
+    bylines = books.select(F.nullif(squeeze("title"), F.lit("")).alias("title"), names.alias("names"))
+    byline = F.aggregate("names", F.lit(0).cast("long"), lambda mixed, name: mixed.bitwiseXOR(F.xxhash64(name)))
+    mentions = bylines.withColumn("byline", F.when(F.size("names") > 1, byline)).select(
+        F.when(F.isnotnull("title"), F.xxhash64(F.lit("title"), "title")).alias("title"),
+        "byline",
+        F.explode("names").alias("spelling"),
+    )
+    team = F.col("byline").bitwiseXOR(F.xxhash64("spelling"))
+    contexts = mentions.select("spelling", F.posexplode(F.array("byline", "title", team)).alias("kind", "context"))
+    return contexts.dropna().select("spelling", "context", (F.col("kind") == 0).alias("is_byline")).distinct()
 
 
-def _typos(spellings: DataFrame) -> DataFrame:
-    """Rare spellings with the most common ``corrected`` spelling that is one edit away."""
-    pairs = one_edit_apart(spellings.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS))
-    ends = [F.struct(F.col(f"books_{side}").alias("books"), F.col(f"name_{side}").alias("name")) for side in "ab"]
-    pairs = materialize(pairs.select(F.least(*ends).alias("rare"), F.greatest(*ends).alias("common")), "close-names")
-    rare, common = F.col("rare"), F.col("common")
+def _close_pairs(spellings: DataFrame) -> DataFrame:
+    """Spellings one slip apart as ``rare`` and ``common``, each with its own ``word`` and its ``bearers``."""
+    words = spellings.select(F.explode(F.array_distinct(F.split("spelling", " "))).alias("word"))
+    bearers = materialize(words.groupBy("word").count(), "bearers")
 
-    def telling_marks(spelling: Column) -> Column:
+    def telling_marks(name: str) -> Column:
         """Initials and numbers, in which a single character makes another person."""
-        return F.regexp_extract_all(spelling["name"], F.lit(r"(?U)\b\w\.|\d+"), 0)
+        return F.regexp_extract_all(name, F.lit(r"(?U)(?<!\S)\w(?!\S)|\d+"), 0)
+
+    def own_word(side: str, other: str) -> Column:
+        return F.array_join(F.array_except(F.split(f"name_{side}", " "), F.split(f"name_{other}", " ")), " ")
+
+    pairs = one_slip_apart(spellings).where(telling_marks("name_a") == telling_marks("name_b"))
+    pairs = materialize(pairs.withColumns({"word_a": own_word("a", "b"), "word_b": own_word("b", "a")}), "close-names")
+    for side in "ab":
+        counts = bearers.toDF(f"word_{side}", f"bearers_{side}")
+        pairs = salted_join(pairs, counts, [f"word_{side}"], ["name_a"], how="left").fillna({f"bearers_{side}": 1})
+    fields = "books", "bearers", "name", "word"
+    ends = [F.struct(*(F.col(f"{field}_{side}").alias(field) for field in fields)) for side in "ab"]
+    return pairs.select(F.least(*ends).alias("rare"), F.greatest(*ends).alias("common"), "swapped")
+
 
-    slight = (rare["books"] == 1) | (rare["books"] * TYPO_RARITY <= common["books"])
-    likely = pairs.where(slight & (telling_marks(rare) == telling_marks(common)))
-    typos = likely.groupBy(rare["name"].alias("spelling")).agg(F.max(common)["name"].alias("corrected"))
+def _typo_evidence(rare: Column, common: Column) -> Column:
+    """What two close spellings themselves say, in bits.
+
+    A typo seldom repeats, and is likelier the more often the name was typed. Short words often differ by one letter
+    by chance. And a word that about as many other names bear as the word beside it is a name in its own right.
+    """
+    by_books = F.least(F.log2(common["books"]) - 2 * F.log2(rare["books"]), F.lit(4))
+    by_length = clip(F.greatest(F.length(rare["word"]), F.length(common["word"])) - 5, -3, 1)
+    rarity = F.log2(common["bearers"] / rare["bearers"]) - TYPO_RARITY * (1 - 1 / rare["bearers"])
+    return by_books + by_length + clip(F.least(2 * rarity, rarity / 2), -8, 2)
+
+
+def _typos(spellings: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each ``spelling`` that is likely a typo, with the likeliest ``corrected`` one."""
+    rare, common = F.col("rare"), F.col("common")
+    pairs = _close_pairs(spellings).select(
+        rare["name"].alias("spelling"),
+        common["name"].alias("corrected"),
+        (_typo_evidence(rare, common) + F.when(F.col("swapped"), SWAPPED_LETTERS).otherwise(0)).alias("evidence"),
+    )
+    pairs = materialize(pairs, "typo-candidates")
+    of_rare = salted_join(contexts, pairs, ["spelling"], scatter_by=["context"])
+    of_both = of_rare.join(contexts.toDF("corrected", "context", "is_byline"), ["corrected", "context", "is_byline"])
+    # Two names on one byline are two people, whatever else speaks for a typo.
+    by_context = F.when(F.bool_or("is_byline"), float("-inf")).otherwise(SHARED_TITLE_OR_COAUTHORS)
+    evidence = pairs.union(of_both.groupBy("spelling", "corrected").agg(by_context))
+    weighed = evidence.groupBy("spelling", "corrected").agg(F.sum("evidence").alias("evidence"))
+    likely = weighed.where(F.col("evidence") >= TYPO_EVIDENCE).groupBy("spelling")
+    typos = materialize(likely.agg(F.max(F.struct("evidence", "corrected"))["corrected"].alias("corrected")), "typos")
     # A typo of a typo is left alone, so that chains of small edits cannot join unrelated names.
     return typos.join(typos.select(F.col("spelling").alias("corrected")), "corrected", "left_anti")
 
 
-def _expansions(names: DataFrame) -> DataFrame:
-    """Abbreviations like ``j. alder``, as ``corrected``, with the ``expanded`` name that each clearly stands for."""
-    with_first_name = names.where(F.col("corrected").rlike(r"\A[^ .]{2,} "))
-    full = with_first_name.groupBy("corrected").agg(F.sum("books").alias("books"))
-    abbreviated = F.regexp_replace("corrected", r"\A([^ ])[^ ]+", "$1.")
-    fitting = full.groupBy(abbreviated.alias("abbreviated")).agg(
-        F.max(F.struct("books", "corrected")).alias("leader"), F.sum("books").alias("books")
-    )
-    clear = fitting.where(F.col("leader.books") >= INITIAL_DOMINANCE * F.col("books"))
-    return clear.select(F.col("abbreviated").alias("corrected"), F.col("leader.corrected").alias("expanded"))
+def _with_less_in_the_middle(name: Column) -> Column:
+    """A name with its middle names whole, cut to initials, and left out."""
+    initials = F.regexp_replace(name, "(?<= )([^ ])[^ ]*(?= )", "$1")
+    return F.array(name, initials, F.regexp_replace(name, " .* ", " "))
+
+
+def _shorter_middles(name: Column) -> Column:
+    return F.when(name.rlike(r"\A[^ ]{2}"), _with_less_in_the_middle(name))
+
+
+def _with_first_initial(name: Column) -> Column:
+    return _with_less_in_the_middle(F.regexp_replace(name, r"\A([^ ])[^ ]*(?= )", "$1"))
+
+
+def _expand(names: DataFrame, contexts: DataFrame, short_forms: Callable[[Column], Column]) -> DataFrame:
+    """Replace each ``person`` that is a short form by the fullest name that it clearly stands for.
+
+    If some of the names that fit share a title or co-authors with the short form, only those compete.
+    """
+    people = names.groupBy(F.col("person").alias("full")).agg(F.sum("books").alias("books"))
+    forms = F.array_except(short_forms(F.col("full")), F.array("full"))
+    fits = people.withColumn("person", F.explode(forms))
+    fits = materialize(salted_join(fits, names.select("person").distinct(), ["person"], ["full"], "left_semi"), "fits")
+    fits = fits.join(fits.select(F.col("person").alias("full")).distinct(), "full", "left_anti")
+
+    marks = contexts.where(~F.col("is_byline")).drop("is_byline")
+    of_full = salted_join(marks.toDF("full", "context"), fits, ["full"], scatter_by=["context"])
+    attested = of_full.join(marks.toDF("person", "context"), ["person", "context"], "left_semi").drop("context")
+    rivals = fits.withColumn("attested", F.lit(False)).unionByName(attested.withColumn("attested", F.lit(True)))
+    dominant = F.when(F.max("books") >= INITIAL_DOMINANCE * F.sum("books"), F.max_by("full", "books"))
+    winners = rivals.distinct().groupBy("person", "attested").agg(dominant.alias("full"))
+    expansions = winners.groupBy("person").agg(F.max_by("full", "attested").alias("full"))
+    expanded = salted_join(names, expansions, ["person"], scatter_by=["name"], how="left")
+    return materialize(expanded.withColumn("person", F.coalesce("full", "person")).drop("full"), "people")
 
 
 def resolve_author_identities(books: DataFrame) -> DataFrame:
-    """Each ``author_name`` with the ``identity`` of the person, which is that person's most used name.
+    """Each ``author_name`` of books with ``authors`` and ``title``, with the ``identity`` of the person behind it.
 
-    Three rules merge names in turn, and ``matched_by`` gives the last one that a name needed: equal
-    ``spelling`` up to accents and spacing, a rare ``typo`` of a common name, and a first name cut to its
-    ``initial``. The identity's own name has ``canonical``. Ambiguous names stay on their own.
+    Three rules merge names in turn, and ``matched_by`` gives the last one that a name needed: equal ``spelling``
+    up to accents, full stops and spacing; a ``typo``, by the weight of the evidence; and first or middle names
+    that are cut to an ``initial`` or left out. The identity is the person's most used name that is written out,
+    and has ``canonical``. Ambiguous names stay on their own.
     """
+    books = materialize(books.select("title", "authors"), "bylines")
+    contexts = materialize(_contexts(books), "contexts")
     names = materialize(books_per_name(books).withColumn("spelling", _spelling("name")), "names")
-    typos = _typos(names.groupBy("spelling").agg(F.sum("books").alias("books")))
-    names = names.join(typos, "spelling", "left").withColumn("corrected", F.coalesce("corrected", "spelling"))
+    typos = _typos(materialize(names.groupBy("spelling").agg(F.sum("books").alias("books")), "spellings"), contexts)
+    corrected = F.coalesce("corrected", "spelling")
+    names = names.join(typos, "spelling", "left").withColumns({"corrected": corrected, "person": corrected})
     names = materialize(names, "corrected-names")
-    names = names.join(_expansions(names), "corrected", "left")
-    names = materialize(names.withColumn("person", F.coalesce("expanded", "corrected")), "people")
+    for short_forms in (_shorter_middles, _with_first_initial):
+        names = _expand(names, contexts, short_forms)
 
-    standing = F.struct(F.col("spelling") == F.col("person"), "books", "name")
-    people = names.groupBy("person").agg(
-        F.max(standing)["name"].alias("identity"), F.count("*").alias("identity_names")
-    )
+    is_typo = F.col("corrected") != F.col("spelling")
+    standing = F.struct(~is_typo & F.col("spelling").rlike(r"\A[^ ]{2}"), "books", "name", "corrected")
+    people = names.groupBy("person").agg(F.max(standing).alias("own"), F.count("*").alias("identity_names"))
     matched_by = (
-        F.when(F.col("name") == F.col("identity"), "canonical")
-        .when(F.col("expanded").isNotNull(), "initial")
-        .when(F.col("corrected") != F.col("spelling"), "typo")
+        F.when(F.col("name") == F.col("own.name"), "canonical")
+        .when(F.col("corrected") != F.col("own.corrected"), "initial")
+        .when(is_typo, "typo")
         .otherwise("spelling")
     )
     return salted_join(names, people, ["person"], scatter_by=["name"]).select(
-        F.col("name").alias("author_name"), "identity", matched_by.alias("matched_by"), "books", "identity_names"
+        F.col("name").alias("author_name"),
+        F.col("own.name").alias("identity"),
+        matched_by.alias("matched_by"),
+        "books",
+        "identity_names",
     )
 
 
 def books_by_author_identity(catalog: DataFrame, identities: DataFrame, author: str) -> DataFrame:
     """The books of every person one of whose names contains the text, up to accents and spacing; best first."""
-    asked_for = identities.where(_spelling("author_name").contains(_spelling(F.lit(author))))
+    asked_for = identities.where(_spelling("author_name").contains(_spelling(F.lit(author.strip()))))
     names = identities.join(asked_for.select("identity"), "identity", "left_semi").select("author_name")
     books = materialize(catalog, "catalog")
     bylines = by_author(books.select("item_id", "authors"))

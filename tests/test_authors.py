@@ -3,9 +3,14 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from string import ascii_lowercase
+from unittest import mock
 
+import pytest
+
+from shelfscore.operators import edit_distance
 from shelfscore.operators.authors import coauthor_groups
-from shelfscore.operators.edit_distance import one_edit_apart, within_two_edits
+from shelfscore.operators.edit_distance import closest_names, one_edit_apart, within_two_edits
 from shelfscore.operators.identities import books_by_author_identity, resolve_author_identities
 from tests.support import CATALOG_SCHEMA, assert_same_rows, frame, rows_of
 
@@ -56,6 +61,27 @@ def test_two_edit_pairs_equal_brute_force(spark):
     assert_same_rows(found, expected)
 
 
+def test_closest_names_equal_brute_force_with_ties(spark):
+    rng = random.Random(4)
+    variants = sorted(_names_and_variants(4)[1])
+    names = [(name, rng.randint(1, 2)) for name in variants[::2]]
+    expected = []
+    for text in variants[1::2]:
+        if close := [(_distance(text, name), -books, name) for name, books in names if _near(text, name, 2)]:
+            expected.append((text, min(close)[2], min(close)[0]))
+    texts = frame(spark, zip(variants[1::2]), "text string")
+    assert_same_rows(closest_names(texts, frame(spark, names, "name string, books bigint")), expected)
+
+
+def test_two_character_texts_do_not_meet_all_two_character_names(spark):
+    strings = [chr(0x4E00 + code // 3000) + chr(0x4E00 + code % 3000) for code in range(0, 8_000_000, 199)]
+    texts = frame(spark, zip(strings[::2]), "text string")
+    names = frame(spark, [(name, 1) for name in strings[1::2]], "name string, books bigint")
+    with mock.patch.object(edit_distance, "_with_edits", wraps=edit_distance._with_edits) as comparing:
+        assert closest_names(texts, names).count() == texts.count() > 20_000
+    assert comparing.call_args.args[0].count() <= 5 * texts.count()
+
+
 def test_very_long_strings_are_compared_whole(spark):
     name = "".join(random.Random(3).choices(ALPHABET, k=50_000))
     texts = {f"{name[:-1]}x": 1, f"x{name[:-9]}{name[-8:]}": 2, f"x{name[1:9]}x{name[10:-1]}x": None}
@@ -98,3 +124,63 @@ def test_identities_merge_variants_but_not_different_people(spark):
 
     found = books_by_author_identity(catalog, identities, " INES GARCIA").select("authors")
     assert_same_rows(found, [(name,) for name in bylines if IDENTITIES[name][1] == "inés garcía"])
+
+
+def _people(spark, books):
+    """The sets of names that get one identity, for books given as title and authors."""
+    people = {}
+    identities = resolve_author_identities(frame(spark, books, "title string, authors string"))
+    for name, identity in rows_of(identities.select("author_name", "identity")):
+        people.setdefault(identity, set()).add(name)
+    return list(people.values())
+
+
+def test_initials_and_swapped_letters_merge_while_ordinary_names_stay_apart(spark):
+    people = [
+        {"mark smith": 1},
+        {"mary smith": 1},
+        {"joan alder": 5},
+        {"john alder": 20},
+        {"j. r. tolkien": 2, "j.r. tolkien": 1, "john r. tolkien": 1, "john ronald tolkien": 3},
+        {"mary johnson": 30, "mary k. johnson": 2, "m. johnson": 1},
+        {"p holloway": 1, "p.holloway": 1, "petre holloway": 1, "peter holloway": 1},
+    ]
+    books = [(None, name) for names in people for name, count in names.items() for _ in range(count)]
+    assert sorted(map(sorted, _people(spark, books))) == sorted(map(sorted, people))
+
+
+def test_titles_and_coauthors_settle_doubtful_names(spark):
+    books = [("Rivers", "Li Wei"), ("Hills", "Li Wei"), ("rivers", "Li Wej"), ("Lakes", "Lu Wei")]
+    books += [("Salt", "John Alder, Bo Lin"), ("Sugar", "Jane Alder"), ("Pepper", "Bo Lin, J. Alder")]
+    books += [("Twins", "Christina Rowe, Christine Rowe"), *[("Twins", "Christine Rowe")] * 30]
+    merged = [names for names in _people(spark, books) if len(names) > 1]
+    assert sorted(map(sorted, merged)) == [["j. alder", "john alder"], ["li wei", "li wej"]]
+
+
+@pytest.mark.parametrize("size", [1000, 20_000])
+def test_precision_and_recall_on_generated_names(spark, size):
+    rng = random.Random(size)
+
+    def words(count):
+        syllables = [first + vowel for first in "bdklmnrst" for vowel in "aeiou"]
+        return ["".join(rng.choices(syllables, k=rng.randint(2, 4))) for _ in range(count)]
+
+    def with_typo(name):
+        at = rng.choice([at for at in range(len(name) - 1) if " " not in name[at : at + 2]])
+        slips = name[at + 1] + name[at], name[at + 1], rng.choice(ascii_lowercase) + name[at + 1]
+        return name[:at] + rng.choice(slips) + name[at + 2 :]
+
+    given, family = words(200), words(3000)
+    person_of = {name: name for name in (f"{rng.choice(given)} {rng.choice(family)}" for _ in range(size))}
+    books = []
+    for person in list(person_of):
+        for _ in range(rng.choice([1, 1, 2, 5, 20])):
+            name = with_typo(person) if rng.random() < 0.03 else person
+            person_of.setdefault(name, person)
+            books.append((None, name))
+
+    merged = [pair for names in _people(spark, books) for pair in combinations(names, 2)]
+    right = sum(person_of[one] == person_of[other] for one, other in merged)
+    names_per_person = Counter(person_of[name] for _, name in set(books))
+    assert right >= 0.98 * len(merged)
+    assert right >= 0.8 * sum(count * (count - 1) // 2 for count in names_per_person.values())
