@@ -4,35 +4,52 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import HIGHEST_RATING, LOWEST_RATING, clip, decade
 from shelfscore.functions.text import author_names, fold_accents, squeeze
 from shelfscore.models.offsets import NEUTRAL_RATING
 from shelfscore.plans.scratch import materialize, materialize_measured
-from shelfscore.plans.skew import HotKeys
+from shelfscore.plans.skew import salted_join
 from shelfscore.sources.versions import VersionedFolder
 
-# The traits of a book, coarse to fine, each with the number of average books that damp its offsets.
-DAMPING = {"decade": 25.0, "lead_author": 1.5}
+# The traits of a book, in the order in which they are learnt, each with the number of average books that damp it.
+DAMPING = {"decade": 25.0, "author": 1.0, "title_word": 25.0}
 
 
 def _with_traits(books: DataFrame) -> DataFrame:
-    lead_author = fold_accents(squeeze(F.get(author_names("authors"), 0)))
-    return books.withColumns({"decade": decade(F.col("year")).cast("string"), "lead_author": lead_author})
+    """Add a number per row, and for each trait the sorted list of the book's distinct values."""
+    values = {
+        "decade": F.array(decade(F.col("year")).cast("string")),
+        "author": F.transform(author_names("authors"), lambda name: fold_accents(squeeze(name))),
+        "title_word": F.regexp_extract_all(fold_accents(F.lower("title")), F.lit(r"(?U)\w+"), 0),
+    }
+    lists = {trait: F.sort_array(F.array_distinct(F.array_compact(listed))) for trait, listed in values.items()}
+    return books.withColumns({"book_no": F.monotonically_increasing_id(), **lists})
 
 
-def _add_offset(books: DataFrame, hot: HotKeys, offsets: DataFrame) -> DataFrame:
-    """Move ``predicted_rating`` by the offset of each book's trait, if it has one."""
-    found = hot.join(books, offsets, scatter_by=["item_id"], how="left")
-    return found.withColumn("predicted_rating", F.col("predicted_rating") + F.zeroifnull("offset")).drop("offset")
+def _shares(books: DataFrame, trait: str, *keep: Column | str) -> DataFrame:
+    """One row per book and value of the trait. A book's values have equal shares, which add up to 1."""
+    shared = books.select(*keep, (1 / F.nullifzero(F.size(trait))).alias("share"), trait)
+    return shared.withColumn(trait, F.explode(trait))
+
+
+def _add_offset(books: DataFrame, trait: str, offsets: DataFrame) -> DataFrame:
+    """Move ``predicted_rating`` by the mean offset of each book's values. Unknown values have no offset."""
+    known = salted_join(_shares(books, trait, "book_no"), offsets, [trait], scatter_by=["book_no"])
+    # Decimals add up exactly, so the order in which the values arrive changes nothing.
+    part = (F.col("share") * F.col("offset")).cast("decimal(28, 15)")
+    moves = known.groupBy("book_no").agg(F.sum(part).alias("move"))
+    moved = F.col("predicted_rating") + F.zeroifnull("move").cast("double")
+    return materialize(books.join(moves, "book_no", "left").withColumn("predicted_rating", moved).drop("move"), "books")
 
 
 @dataclass(frozen=True)
 class NewBookModel:
     """The mean of all books plus a damped offset for each trait: one table of ``(<trait>, offset)`` per trait.
 
+    Every name of a byline and every word of a title counts, whatever their order.
     The offsets stay tables because there is one per author, too many for a coefficient vector.
     """
 
@@ -43,24 +60,24 @@ class NewBookModel:
     def fit(cls, catalog: DataFrame) -> Self:
         """Learn from catalog books; each trait explains what the coarser ones have left over."""
         books, measured = materialize_measured(
-            _with_traits(catalog).select("item_id", "avg_rating", *DAMPING), "known-books", mean=F.avg("avg_rating")
+            _with_traits(catalog).select("book_no", "avg_rating", *DAMPING), "known-books", mean=F.avg("avg_rating")
         )
         mean = NEUTRAL_RATING if measured["mean"] is None else measured["mean"]
         explained = books.withColumn("predicted_rating", F.lit(mean))
-        left_over = F.sum(F.col("avg_rating") - F.col("predicted_rating"))
+        left_over = (F.col("avg_rating") - F.col("predicted_rating")).alias("left_over")
         offsets = {}
         for trait, damping in DAMPING.items():
-            groups = explained.where(F.col(trait).isNotNull()).groupBy(trait)
-            offsets[trait] = groups.agg((left_over / (F.count("*") + damping)).alias("offset"))
-            explained = _add_offset(explained, HotKeys.find(books, trait), offsets[trait])
+            offset = F.sum(F.col("share") * F.col("left_over")) / (F.sum("share") + damping)
+            values = _shares(explained, trait, left_over).groupBy(trait)
+            offsets[trait] = materialize(values.agg(offset.alias("offset")), "offsets")
+            explained = _add_offset(explained, trait, offsets[trait])
         return cls(mean, offsets)
 
     def predict(self, books: DataFrame) -> DataFrame:
-        """Add ``predicted_rating`` to rows with ``item_id``, ``authors`` and ``year``; the last two may be null."""
-        described = materialize(_with_traits(books), "new-books")
-        predicted = described.withColumn("predicted_rating", F.lit(self.mean))
+        """Add ``predicted_rating`` to rows with ``title``, ``authors`` and ``year``, any of which may be null."""
+        predicted = materialize(_with_traits(books), "new-books").withColumn("predicted_rating", F.lit(self.mean))
         for trait, offsets in self.offsets.items():
-            predicted = _add_offset(predicted, HotKeys.find(described, trait), offsets)
+            predicted = _add_offset(predicted, trait, offsets)
         stars = clip(F.col("predicted_rating"), LOWEST_RATING, HIGHEST_RATING)
         return predicted.select(*books.columns, stars.alias("predicted_rating"))
 

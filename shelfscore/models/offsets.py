@@ -17,6 +17,7 @@ from shelfscore.sources.versions import VersionedFolder
 
 # The prediction when there was nothing to learn from.
 NEUTRAL_RATING = 3.0
+TOLERANCE = 1e-7
 _MAX_STEPS = 200
 
 
@@ -29,7 +30,7 @@ class OffsetModel:
     books: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, penalty: float, tolerance: float) -> Self:
+    def fit(cls, ratings: DataFrame, penalty: float, tolerance: float = TOLERANCE) -> Self:
         """Minimize the squared error over ``(user_id, item_id, rating)`` plus ``penalty`` times the squared offsets.
 
         Given the book offsets, each reader's offset is a damped mean. Putting that into the normal
@@ -136,7 +137,7 @@ def _conjugate_gradients(
     raise RuntimeError(f"offsets did not converge to {tolerance} in {_MAX_STEPS} steps")
 
 
-def bias_adjusted_ratings(ratings: DataFrame, penalty: float = 10, tolerance: float = 1e-7) -> DataFrame:
+def bias_adjusted_ratings(ratings: DataFrame, penalty: float = 10, tolerance: float = TOLERANCE) -> DataFrame:
     """Each book's mean corrected for how lenient or harsh its readers are. Anonymous ratings are left out."""
     signed = distinct_ratings(counted_ratings(ratings, "user_id"), "user_id", "item_id", "rating")
     model = OffsetModel.fit(signed, penalty, tolerance)
