@@ -23,11 +23,18 @@ def json_fields(line: Column | str, *keys: str) -> Column:
         element = ", ".join([*fields, "_end_mark: string"])
         return F.from_json(wrapped, f"values array<struct<{element}>>, {_DAMAGE} string", _STRICT)
 
-    parsed = parse(*(f"{key}: variant" for key in keys))
-    # A field also fails to decode if it repeats a nested key. That is valid JSON, as a parse without fields shows.
-    intact = F.when(parsed[_DAMAGE].isNotNull(), parse()[_DAMAGE]).isNull()
-    ends_at_mark = F.get(parsed["values"], 1)["_end_mark"] == mark
-    return F.get(parsed["values"], F.when(ends_at_mark & intact, 0))
+    def is_whole(parsed: Column) -> Column:
+        return parsed[_DAMAGE].isNull() & (F.get(parsed["values"], 1)["_end_mark"] == mark)
+
+    def alone(key: str) -> Column:
+        parsed = parse(f"{key}: variant")
+        return F.when(parsed[_DAMAGE].isNull(), F.get(parsed["values"], 0)[key]).alias(key)
+
+    # A value that repeats a nested key is valid JSON, but no variant, and it derails the parse of all fields. Such
+    # a line passes a parse without fields. Its fields are then read one by one, and that value is null.
+    together = parse(*(f"{key}: variant" for key in keys))
+    one_by_one = F.struct(*map(alone, keys), F.lit(None).cast("string").alias("_end_mark"))
+    return F.when(is_whole(together), F.get(together["values"], 0)).when(is_whole(parse()), one_by_one)
 
 
 def json_string(value: Column) -> Column:

@@ -81,6 +81,9 @@ def test_metadata_strings_come_from_the_top_level(check):
         '{"edition": {"year": 1, "title": "No"}, "item_id": 3, "title": "null"}': ("ok", "3", "null", None, None),
         '{"item_id": 4, "year": 1, "year": 2}': ("ok", "4", None, None, 2),
         '{"item_id": 5, "title": {"a": 1, "a": 2}, "year": 3}': ("ok", "5", None, None, 3),
+        '{"item_id":1,"title":{"x":{"a":1,"a":2}},"authors":"X","year":2004}': ("ok", "1", None, "X", 2004),
+        '{"title":{"x":[{"a":1,"a":2}],"title":"In"},"year":4,"item_id":7}': ("ok", "7", None, None, 4),
+        '{"item_id":1,"title":{"x":{"a":1,"a":2}}} {}': ("bad_json", None, None, None, None),
         f'{{"title": "{long_title}", "item_id": 6}}': ("ok", "6", long_title, None, None),
     }
     check(parse_metadata_lines, cases)
