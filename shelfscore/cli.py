@@ -12,6 +12,7 @@ from shelfscore.operators.search import RejectedRequest
 from shelfscore.plans.scratch import scratch_scope
 from shelfscore.queries.index import REPORTS, report
 from shelfscore.session import get_session
+from shelfscore.sources.versions import sole_version
 from shelfscore.streaming import ratings, searches
 
 EXIT_FAULTY_INPUT = 3
@@ -28,6 +29,7 @@ JOBS: tuple[Callable, ...] = (
     dump.export_catalog_json,
     live.catalog_from_tables,
     search.search_catalog,
+    search.list_catalog_authors,
     search.request_outcomes,
     search.batch_search,
     search.compare_catalogs,
@@ -84,6 +86,9 @@ def _announce(result: DataFrame | dump.StrictBuild | search.SearchResult, output
         return EXIT_FAULTY_INPUT
     else:
         print(f"published under {output}")
+        table = result.catalog if isinstance(result, dump.StrictBuild) else result
+        if folder := sole_version(table.inputFiles()):
+            print(f"current version: {folder}")
     return 0
 
 

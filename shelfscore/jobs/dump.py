@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscore.jobs.search import SearchResult, answer
+from shelfscore.jobs.search import SearchResult, answer, publish_authors
 from shelfscore.operators.dump import DumpDigest, catalog_from_lines, digest_metadata, digest_ratings
-from shelfscore.operators.search import Criteria, best_first, distinct_authors
+from shelfscore.operators.search import Criteria, best_first
 from shelfscore.plans.overlap import side_by_side
 from shelfscore.plans.scratch import materialize
-from shelfscore.sources.json_export import export_json, export_json_values, read_json_export, read_json_values
+from shelfscore.sources.json_export import export_json, read_json_export
 from shelfscore.sources.lines import lines_to_parse
 from shelfscore.sources.stored import publish_table
 
@@ -37,11 +37,11 @@ def dump_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str) ->
     return catalog_from_lines(lines_to_parse(spark, rating_lines), lines_to_parse(spark, metadata_lines))
 
 
-def _digest(spark: SparkSession, rating_lines: str, metadata_lines: str, numbered: bool) -> DumpDigest:
+def _digest(spark: SparkSession, rating_lines: str, metadata_lines: str, locate: bool) -> DumpDigest:
     ratings, metadata = side_by_side(
         spark,
-        lambda: digest_ratings(lines_to_parse(spark, rating_lines, numbered)),
-        lambda: digest_metadata(lines_to_parse(spark, metadata_lines, numbered)),
+        lambda: digest_ratings(lines_to_parse(spark, rating_lines), locate),
+        lambda: digest_metadata(lines_to_parse(spark, metadata_lines), locate),
     )
     return DumpDigest(ratings, metadata)
 
@@ -51,7 +51,7 @@ def build_catalog(spark: SparkSession, rating_lines: str, metadata_lines: str, o
 
     Reads each input once. Publishes ``bad_lines``, ``dropped_books`` and, last of all, ``catalog``.
     """
-    digest = _digest(spark, rating_lines, metadata_lines, numbered=False)
+    digest = _digest(spark, rating_lines, metadata_lines, locate=False)
     side_by_side(
         spark,
         lambda: publish_table(digest.bad_lines(), f"{output}/bad_lines"),
@@ -65,7 +65,7 @@ def build_catalog_strict(spark: SparkSession, rating_lines: str, metadata_lines:
 
     Always publishes ``faults``. If there are any, the build fails and an earlier ``catalog`` stays current.
     """
-    digest = _digest(spark, rating_lines, metadata_lines, numbered=True)
+    digest = _digest(spark, rating_lines, metadata_lines, locate=True)
     faults = publish_table(digest.faults(), f"{output}/faults")
     return StrictBuild(faults, publish_table(digest.catalog(), f"{output}/catalog") if faults.isEmpty() else None)
 
@@ -133,8 +133,7 @@ def list_authors(spark: SparkSession, rating_lines: str, metadata_lines: str, ou
 
     Publishes ``authors`` as one JSON string per line.
     """
-    export_json_values(distinct_authors(dump_catalog(spark, rating_lines, metadata_lines)), f"{output}/authors")
-    return read_json_values(spark, f"{output}/authors")
+    return publish_authors(dump_catalog(spark, rating_lines, metadata_lines), output)
 
 
 def export_catalog_json(spark: SparkSession, rating_lines: str, metadata_lines: str, output: str) -> DataFrame:

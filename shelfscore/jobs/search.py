@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfscore.operators import authors, changes, request_log, saved_searches
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.requests import ARGUMENTS, NO_MATCH, OK, validate_requests
-from shelfscore.operators.search import Criteria, best_first, matching_books
-from shelfscore.sources.json_export import export_json, read_json_rows
+from shelfscore.operators.search import Criteria, best_first, distinct_authors, matching_books
+from shelfscore.sources.json_export import export_json, export_json_values, read_json_rows, read_json_values
+from shelfscore.sources.lines import has_lines
 from shelfscore.sources.stored import publish_table, read_table
 from shelfscore.sources.tables import SAVED_SEARCHES, SEARCH_REQUESTS
 
@@ -27,8 +28,14 @@ def answer(catalog: DataFrame, criteria: Criteria, output: str) -> SearchResult:
     """Run one search and publish ``books`` as positional JSON arrays in result order."""
     spark, path = catalog.sparkSession, f"{output}/books"
     folder = export_json(matching_books(catalog, criteria), path)
-    books = read_json_rows(spark, path)
-    return SearchResult(NO_MATCH if books.isEmpty() else OK, books.orderBy(*best_first()), folder)
+    books = read_json_rows(spark, path).orderBy(*best_first())
+    return SearchResult(OK if has_lines(spark, folder) else NO_MATCH, books, folder)
+
+
+def publish_authors(catalog: DataFrame, output: str) -> DataFrame:
+    """Publish a catalog's distinct ``authors`` as one JSON string per line."""
+    export_json_values(distinct_authors(catalog), f"{output}/authors")
+    return read_json_values(catalog.sparkSession, f"{output}/authors")
 
 
 def search_catalog(
@@ -48,6 +55,14 @@ def search_catalog(
     return answer(read_table(spark, catalog), criteria, output)
 
 
+def list_catalog_authors(spark: SparkSession, catalog: str, output: str) -> DataFrame:
+    """List the distinct author strings of a stored catalog, reading that column only.
+
+    Publishes ``authors`` as one JSON string per line.
+    """
+    return publish_authors(read_table(spark, catalog), output)
+
+
 def request_outcomes(spark: SparkSession, catalog: str, requests: str, output: str) -> DataFrame:
     """Give every request of a search log its status and its number of matching books.
 

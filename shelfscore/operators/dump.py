@@ -8,10 +8,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscore.operators.catalog import catalog_books, drop_reasons, dropped_books, join_metadata
 from shelfscore.operators.parsing import OK, parse_metadata_lines, parse_rating_lines
 from shelfscore.operators.ratings import rating_totals
+from shelfscore.plans.ordering import number_by_blocks
 from shelfscore.plans.scratch import materialize
 
 _LINE = ("file", "line_no", "raw_line")
@@ -35,21 +37,42 @@ def catalog_from_lines(rating_lines: DataFrame, metadata_lines: DataFrame) -> Da
 
 
 def _condense(parsed: DataFrame, label: str, *aggregates: Column) -> DataFrame:
-    """Aggregate good lines by book while bad lines pass through, so that one scan yields both."""
-    bad_line = (F.when(F.col("status") != OK, F.col(name)).alias(name) for name in _LINE)
-    groups = parsed.groupBy("status", "item_id", *bad_line)
+    """Aggregate good lines by book while bad lines pass through, so that one scan yields both.
+
+    If ``line_no`` is a position in text files, the same scan also counts the lines of each ``split``.
+    """
+    keys = {name: F.col(name) for name in ("status", "item_id")}
+    keys |= {name: F.when(F.col("status") != OK, F.col(name)) for name in _LINE}
+    if isinstance(parsed.schema["line_no"].dataType, StructType):
+        parsed = parsed.withColumn("split", F.explode(F.array(F.lit(None), F.col("line_no").dropFields("row"))))
+        keys = {name: F.when(F.isnull("split"), key) for name, key in keys.items()} | {"split": F.col("split")}
+        aggregates += (F.max("line_no.row").alias("last_row"),)
+    groups = parsed.groupBy(*(key.alias(name) for name, key in keys.items()))
     return materialize(groups.agg(F.count("*").alias("lines"), *aggregates), label)
 
 
-def digest_ratings(lines: DataFrame) -> DataFrame:
-    """Store the totals per book and the bad lines."""
+def _located(lines: DataFrame, locate: bool) -> DataFrame:
+    return lines.withColumn("line_no", F.col("position")) if locate else lines
+
+
+def digest_ratings(lines: DataFrame, locate: bool = False) -> DataFrame:
+    """Store the totals per book and the bad lines. With ``locate``, they keep their positions in the input."""
     totals = F.sum("rating").alias("rating_sum"), F.min("line_no").alias("first_line_no")
-    return _condense(parse_rating_lines(lines), "rating-digest", *totals)
+    return _condense(parse_rating_lines(_located(lines, locate)), "rating-digest", *totals)
+
 
+def digest_metadata(lines: DataFrame, locate: bool = False) -> DataFrame:
+    """Store the last good line per book and the bad lines. With ``locate``, they keep their positions."""
+    return _condense(parse_metadata_lines(_located(lines, locate)), "metadata-digest", _last_line())
 
-def digest_metadata(lines: DataFrame) -> DataFrame:
-    """Store the last good line per book and the bad lines."""
-    return _condense(parse_metadata_lines(lines), "metadata-digest", _last_line())
+
+def _numbered(faults: DataFrame, digest: DataFrame) -> DataFrame:
+    """Turn the positions of one input's faults into line numbers, unless they are that already."""
+    if "split" not in digest.columns:
+        return faults
+    sizes = digest.where(F.isnotnull("split")).select("split.*", F.col("lines").alias("size"), "last_row")
+    placed = faults.select("fault", "item_id", "line_no.*")
+    return number_by_blocks(placed, sizes, ["file", "split_start"], "row", "line_no").select(*faults.columns)
 
 
 @dataclass(frozen=True)
@@ -83,9 +106,15 @@ class DumpDigest:
         return reduce(DataFrame.unionByName, per_input)
 
     def faults(self) -> DataFrame:
-        """Every bad line and every defect of a rated book, with its line. Needs numbered lines."""
-        of_lines = self.bad_lines().select(F.format_string("bad_%s_line", "input").alias("fault"), "line_no")
-        of_books = self._rated_books().select(
-            F.explode(drop_reasons()).alias("fault"), F.coalesce("line_no", "first_line_no").alias("line_no"), "item_id"
-        )
-        return of_lines.unionByName(of_books, allowMissingColumns=True)
+        """Every bad line and every defect of a rated book, with its line number. Needs digests that locate lines."""
+        defects = self._rated_books().withColumn("fault", F.explode(drop_reasons()))
+        described = F.col("line_no").isNotNull()
+        per_input = []
+        for name, digest, of_books in (
+            ("rating", self.ratings, defects.where(~described).select("fault", "first_line_no", "item_id")),
+            ("metadata", self.metadata, defects.where(described).select("fault", "line_no", "item_id")),
+        ):
+            bad = digest.where(F.col("status") != OK)
+            of_lines = bad.select(F.lit(f"bad_{name}_line").alias("fault"), "line_no", F.lit(None).alias("item_id"))
+            per_input.append(_numbered(of_lines.union(of_books), digest))
+        return reduce(DataFrame.unionByName, per_input)

@@ -43,7 +43,8 @@ class Criteria:
         """Clean and check raw arguments by the same expressions as a table of requests."""
         values = (None if value is None else str(value) for value in (year, author, rating_min, rating_max))
         arguments = (F.lit(value).cast("string").alias(name) for name, value in zip(ARGUMENTS, values, strict=True))
-        status, *criteria = validate_requests(spark.range(1, numPartitions=1).select(*arguments)).first()
+        # The optimizer evaluates expressions on an inline table by itself, so this starts no job.
+        status, *criteria = validate_requests(spark.sql("VALUES (0)").select(*arguments)).first()
         if status != OK:
             raise RejectedRequest(status)
         return cls(*criteria)

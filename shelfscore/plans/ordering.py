@@ -2,14 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.plans.partitioning import shuffle_partitions
-from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import HotKeys
+from shelfscore.plans.scratch import materialize, materialize_counted
+from shelfscore.plans.skew import HotKeys, broadcast_if_few
 
 _SLICE = "_slice"
 _UNSLICED = -1
@@ -33,11 +31,20 @@ def number_rows(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
     """
     frozen = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     sizes = frozen.groupBy(*block).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    blocks: pa.Table = sizes.toArrow().sort_by([(column, "ascending") for column in block])
-    offset = pc.subtract(pc.cumulative_sum(blocks["size"]), blocks["last_row"])
-    offsets = rows.sparkSession.createDataFrame(blocks.select(block).append_column("_offset", offset))
-    numbered = frozen.join(F.broadcast(offsets), list(block))
-    return numbered.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias(name))
+    return number_by_blocks(frozen, sizes, block, "_row", name).select(*rows.columns, name)
+
+
+def number_by_blocks(rows: DataFrame, sizes: DataFrame, block: Sequence[str], row: str, name: str) -> DataFrame:
+    """Number any of the rows of some blocks, given every block's ``size`` and ``last_row``.
+
+    The column ``row`` counts up in steps of one within a block.
+    """
+    so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(*block))
+    block_key = F.xxhash64(*block).alias("_block")
+    offset = (so_far - F.col("last_row")).alias("_offset")
+    offsets, count = materialize_counted(sizes.select(block_key, offset), "offsets")
+    numbered = rows.select("*", block_key).join(broadcast_if_few(offsets, count), "_block")
+    return numbered.withColumn(name, F.col(row) + F.col("_offset")).drop("_block", "_offset")
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.dates import utc_instant
-from shelfscore.jobs import deliveries, live
+from shelfscore.jobs import deliveries, live, search
 from shelfscore.operators import catalog, changes, estimates, rankings, records
 from shelfscore.operators.ratings import rating_totals
 from shelfscore.queries.common import (
+    AUTHOR,
     BOOK_COLUMNS_SQL,
     CATALOG_SQL,
     COUNTED_SQL,
@@ -47,6 +48,32 @@ def catalog_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_FROM_TABLES_SQL = f"SELECT {BOOK_COLUMNS_SQL} FROM {CATALOG_SQL}"
 
 
+def _catalog_by_year(spark: SparkSession, data_dir: str) -> str:
+    output = new_output(spark)
+    live.catalog_from_tables(spark, RATINGS.path_in(data_dir), BOOK_RECORDS.path_in(data_dir), output)
+    return f"{output}/catalog"
+
+
+def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An author's books of 2004 with a mean of at least 3, best first, read from that year of the stored catalog."""
+    stored = _catalog_by_year(spark, data_dir)
+    return search.search_catalog(spark, stored, new_output(spark), year="2004", author=AUTHOR, rating_min="3").books
+
+
+SEARCH_CATALOG_SQL = f"""
+SELECT {BOOK_COLUMNS_SQL} FROM {CATALOG_SQL}
+WHERE year = 2004 AND contains(authors, lower('{AUTHOR}')) AND avg_rating >= 3
+"""
+
+
+def list_catalog_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct author strings of the stored catalog."""
+    return search.list_catalog_authors(spark, _catalog_by_year(spark, data_dir), new_output(spark))
+
+
+LIST_CATALOG_AUTHORS_SQL = f"SELECT DISTINCT authors FROM {CATALOG_SQL}"
+
+
 def dropped_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated books that are missing from the live catalog, each with the reason."""
     ratings, versions = live_tables(spark, data_dir)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfscore.plans.ordering import number_rows
 from shelfscore.plans.partitioning import shuffle_partitions, use_all_cores
-from shelfscore.sources.tables import LINE_SCHEMA
+from shelfscore.plans.scratch import materialize
+from shelfscore.sources.filesystem import Folder
+from shelfscore.sources.tables import LINE_SCHEMA, arriving_files
 
 _TEXT_SCHEMA = "raw_line string"
 # Spark pads part numbers to five digits, so more files than this would not sort by name.
@@ -30,24 +32,36 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     return splits.select("file", F.lit(None).cast("bigint").alias("line_no"), "raw_line", position.alias("position"))
 
 
-def lines_to_parse(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def lines_to_parse(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_lines`, spread over the cores. Parsing a line costs far more than reading it."""
-    return use_all_cores(read_lines(spark, path, numbered))
+    return use_all_cores(read_lines(spark, path))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that arrive in a folder, as ``(file, raw_line)``."""
-    text = spark.readStream.schema(_TEXT_SCHEMA).text(folder)
+    text = arriving_files(spark, _TEXT_SCHEMA).text(folder)
     return text.select(F.col("_metadata.file_path").alias("file"), "raw_line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a single text column to a new folder. Sorted rows keep their order, taking files by name."""
     if shuffle_partitions(lines.sparkSession) > _MAX_ORDERED_FILES:
-        raise ValueError(f"ordered text output needs spark.sql.shuffle.partitions <= {_MAX_ORDERED_FILES}")
+        lines = _in_fewer_partitions(lines)
     lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 
+def has_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`write_lines` wrote any line to a folder, going by the sizes of its files."""
+    files = Folder(spark, folder)
+    return any(files.size(name) for name in files.names() if name.startswith("part-"))
+
+
+def _in_fewer_partitions(lines: DataFrame) -> DataFrame:
+    """The lines in the same order. Plain ``coalesce`` may merge partitions that are not neighbours."""
+    frozen = materialize(lines.withColumn("_row", F.monotonically_increasing_id()), "lines")
+    return frozen.repartitionByRange(_MAX_ORDERED_FILES, "_row").sortWithinPartitions("_row").drop("_row")
+
+
 def unpack_lines(archive: DataFrame, folder: str) -> str:
     """Restore an archive of numbered lines as text files, and return their folder."""
     write_lines(archive.orderBy("line_no").select("raw_line"), folder)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from shelfscore.sources.versions import Version, VersionedFolder
 DELETED = "deleted"
 # More change sets than this are merged into one, so that reading a table stays cheap.
 MAX_CHANGE_SETS = 12
+APPENDS_PER_MERGE = 8
 
 
 class StoredTable:
@@ -47,9 +49,21 @@ class StoredTable:
         """Make the rows the table's whole content."""
         self._write(rows, partition_by, mode="replace", progress=progress)
 
-    def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add rows to a table that has no key."""
-        self._write(rows, mode="append", progress=progress)
+    def append(self, rows: DataFrame, progress: Any = None, order: Sequence[str] = ()) -> None:
+        """Add rows to a table that has no key, stored in an ``order`` by which readers can skip files.
+
+        Whenever ``APPENDS_PER_MERGE`` parts have been merged equally often, they become one. The number of parts,
+        and how often a row is rewritten, thus grow only with the logarithm of the number of appends.
+        """
+        self._write(rows.orderBy(*order) if order else rows, mode="append", merges=0, progress=progress)
+        for merges in count():
+            live = self._live_versions()
+            older, newest = live[:-APPENDS_PER_MERGE], live[-APPENDS_PER_MERGE:]
+            if [version.notes.get("merges") for version in newest] != [merges] * APPENDS_PER_MERGE:
+                return
+            merged = self._scan(*newest).orderBy(*order) if order else self._scan(*newest)
+            follows = older[-1].name if older else None
+            self._write(merged, mode="append", merges=merges + 1, follows=follows, progress=progress)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], progress: Any = None) -> None:
         """Insert or replace one row per non-null key; where a ``deleted`` column is true, delete it.
@@ -85,13 +99,16 @@ class StoredTable:
 
     def _live_versions(self) -> list[Version]:
         """The versions that make up the current content, oldest first."""
-        live: list[Version] = []
-        for version in self._versions.history():
-            if not live or version.name == live[-1].notes.get("follows", version.name):
-                live.append(version)
+        live, version = [], self._versions.current()
+        while version:
+            live.append(version)
             if version.notes["mode"] == "replace":
                 break
-        return live[::-1] or [self._versions.current()]
+            if "follows" in version.notes:
+                version = version.notes["follows"] and self._versions.get(version.notes["follows"])
+            else:
+                version = self._versions.before(version)
+        return live[::-1]
 
     def _scan(self, *versions: Version) -> DataFrame:
         schema = StructType.fromJson(versions[-1].notes["schema"])

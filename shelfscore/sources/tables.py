@@ -3,6 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from shelfscore.plans.partitioning import shuffle_partitions
+
+BYTES_PER_BATCH_SETTING = "spark.shelfscore.bytesPerBatch"
+_BATCH_BYTES_PER_PARTITION = 32 << 20
+
+
+def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes every file, however old, and works off a backlog in micro-batches of bounded size."""
+    limit = spark.conf.get(BYTES_PER_BATCH_SETTING, str(_BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)))
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)
@@ -26,7 +38,7 @@ class InputTable:
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
         """The rows of the files that arrive in a folder."""
-        return spark.readStream.schema(self.schema).parquet(folder)
+        return arriving_files(spark, self.schema).parquet(folder)
 
 
 LINE_SCHEMA = "line_no bigint, raw_line string"

@@ -7,9 +7,10 @@ its files with older ones. Nothing is overwritten or deleted. An output has one
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,26 +29,49 @@ class Version:
     notes: dict[str, Any]
 
 
+def _name(number: int) -> str:
+    return f"v{number:010d}"
+
+
+def sole_version(files: Iterable[str]) -> str | None:
+    """The version folder that holds all of the files, if there is one. Any Parquet reader can open it."""
+    matches = (re.match(rf".*/{_VERSION_NAME.pattern}(?=/)", file) for file in files)
+    folders = {match and unquote(match[0]) for match in matches}
+    return folders.pop() if len(folders) == 1 else None
+
+
 class VersionedFolder:
     """The versions of one output."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._published: Version | None = None
 
     def names(self) -> list[str]:
         """The names of all version folders, complete or not, oldest first."""
         return [name for name in self.folder.names() if _VERSION_NAME.fullmatch(name)]
 
-    def history(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        for name in reversed(self.names()):
-            commit = f"{name}/{_COMMIT_FILE}"
-            if self.folder.exists(commit):
-                yield Version(name, f"{self.folder.path}/{name}", json.loads(self.folder.read_text(commit)))
+    def get(self, name: str) -> Version | None:
+        """The version of that name, if it is complete."""
+        commit = f"{name}/{_COMMIT_FILE}"
+        if not self.folder.exists(commit):
+            return None
+        return Version(name, f"{self.folder.path}/{name}", json.loads(self.folder.read_text(commit)))
+
+    def before(self, version: Version) -> Version | None:
+        """The complete version that precedes another, if there is one."""
+        earlier = map(_name, range(int(version.name[1:]) - 1, 0, -1))
+        return next(filter(None, map(self.get, earlier)), None)
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        return next(self.history(), None)
+        return next(filter(None, map(self.get, reversed(self._newest_names()))), None)
+
+    def _newest_names(self) -> list[str]:
+        """The names from the newest complete version on, at least. Its writer knows them without listing the folder."""
+        if self._published and not self.folder.exists(_name(int(self._published.name[1:]) + 1)):
+            return [self._published.name]
+        return self.names()
 
     def current(self) -> Version:
         """The newest complete version, which must exist."""
@@ -58,8 +82,9 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], **notes: Any) -> Version:
         """Let ``write`` fill a new folder, then commit it together with JSON-serializable notes."""
-        name = f"v{max((int(name[1:]) for name in self.names()), default=0) + 1:010d}"
+        name = _name(max((int(name[1:]) for name in self._newest_names()), default=0) + 1)
         version = Version(name, f"{self.folder.path}/{name}", notes)
         write(version.path)
         self.folder.create_text(f"{name}/{_COMMIT_FILE}", json.dumps(notes))
+        self._published = version
         return version

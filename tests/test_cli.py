@@ -15,7 +15,8 @@ def _dump_options(dump, output):
 def test_build_then_search(spark, small_dump, tmp_path, capsys):
     assert cli.main(["build-catalog", *_dump_options(small_dump, tmp_path)]) == 0
     assert_same_rows(read_table(spark, f"{tmp_path}/catalog"), CATALOG)
-    capsys.readouterr()
+    current = capsys.readouterr().out.strip().rpartition("current version: ")[2]
+    assert_same_rows(spark.read.parquet(current), CATALOG)
     search = ["search-catalog", "--catalog", f"{tmp_path}/catalog", "--output", str(tmp_path)]
     assert cli.main([*search, "--author", "John", "--rating-min", "4,5"]) == 0
     status, folder = capsys.readouterr().out.strip().split(": ")

@@ -3,7 +3,9 @@
 import gzip
 import json
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfscore.jobs import deliveries, dump, live, search
@@ -20,6 +22,7 @@ from tests.support import (
     plan_of,
     read_text_files,
     rows_of,
+    settings,
     stop_before_commit,
     write_table,
     write_text,
@@ -77,6 +80,17 @@ def test_strict_build_publishes_only_from_clean_input(spark, small_dump, dirty_d
     assert len(VersionedFolder(spark, f"{output}/catalog").names()) == 1
 
 
+def test_faults_are_numbered_across_splits_without_a_copy_of_the_good_lines(spark, small_dump, tmp_path, output):
+    lines = ["broken" if number % 1999 == 0 else RATING_LINES[0] for number in range(1, 20_001)]
+    write_text(lines[:7000], tmp_path / "ratings" / "a")
+    write_text(lines[7000:], tmp_path / "ratings" / "b")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        with mock.patch("shelfscore.plans.scratch.shared_folder", return_value=str(tmp_path / "scratch")):
+            build = dump.build_catalog_strict(spark, str(tmp_path / "ratings"), small_dump[1], output)
+    assert_same_rows(build.faults, [("bad_rating_line", number, None) for number in range(1999, 20_001, 1999)])
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in (tmp_path / "scratch").rglob("*.parquet")) < 100
+
+
 def test_search_writes_positional_arrays_in_result_order(spark, small_dump, output):
     result = dump.books_by_rating(spark, *small_dump, output, rating_max="4,3")
     assert result.status == "ok"
@@ -123,6 +137,7 @@ def test_catalog_is_stored_by_year_and_searched_by_folder(spark, tmp_path, outpu
     assert "PartitionFilters: [isnotnull(year" in plan_of(stored.where("year = 2004"))
     assert_same_rows(read_table(spark, f"{output}/dropped_books"), [("c", 1, "bad_authors"), ("d", 1, "orphan")])
     assert search.search_catalog(spark, f"{output}/catalog", output, year="-5").books.first().item_id == "b"
+    assert_same_rows(search.list_catalog_authors(spark, f"{output}/catalog", output), [("ana",), ("",)])
 
     write_table(BOOK_RECORDS, [(4, "a", "A", "Ana", "n.d.", at(days=-9))], records)
     assert_same_rows(live.catalog_from_tables(spark, ratings, records, output), [("b", 4.0, 1, None, "", -5)])

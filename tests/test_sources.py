@@ -33,6 +33,29 @@ def test_unpacked_lines_keep_their_order(spark, tmp_path):
         assert read_text_files(unpack_lines(archive, str(tmp_path / "text"))) == [line for _, line in numbered]
 
 
+def test_more_partitions_than_file_names_can_order_are_written_as_fewer_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfscore.sources.lines._MAX_ORDERED_FILES", 3)
+    archive = frame(spark, [(-number, str(number)) for number in range(200)], LINE_SCHEMA)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        folder = unpack_lines(archive, str(tmp_path / "text"))
+    assert read_text_files(folder) == [str(number) for number in reversed(range(200))]
+    assert len(list(Path(folder).glob("part-*"))) == 3
+
+
+def test_appends_are_merged_into_few_parts_without_listing_the_folder_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "APPENDS_PER_MERGE", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1), progress=0)
+    with monkeypatch.context() as patched:
+        patched.delattr(Folder, "names")
+        for number in range(1, 14):
+            table.append(spark.range(number, number + 1), progress=number)
+    rows = read_table(spark, str(tmp_path))
+    assert_same_rows(rows, zip(range(14)))
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 4
+    assert table.progress() == 13
+
+
 def test_upserts_equal_a_dictionary_through_all_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
     rng, expected, table = random.Random(1), {}, StoredTable(spark, str(tmp_path))
