@@ -1,10 +1,12 @@
 """Which books' author strings contain which search texts, for any number of both."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.plans.lookup import narrowed_to
 from shelfscore.plans.partitioning import spread
 from shelfscore.plans.scratch import materialize, materialize_measured
 from shelfscore.plans.skew import HotKeys, salted_join
@@ -46,21 +48,21 @@ class AuthorIndex:
 
     def books_containing(self, texts: DataFrame) -> DataFrame:
         """One row per book and ``text`` in its author string. The texts must be distinct and non-empty."""
-        texts, count, small = _measure(texts)
+        texts, count, small, lengths = _measure(texts)
         if small and count <= MAX_SCANNED_TEXTS:
             candidates = F.lit([row.text for row in texts.collect()]).cast("array<string>")
             contained = F.filter(candidates, lambda text: F.contains("authors", text))
             return self.books.withColumn("text", F.explode(contained))
-        return self._hot_strings.join(self.books, self._pairs(texts, small), scatter_by=["item_id"])
+        return self._hot_strings.join(self.books, self._pairs(texts, small, lengths), scatter_by=["item_id"])
 
     def texts_found(self, texts: DataFrame) -> DataFrame:
         """The texts that some author string contains. They must be distinct and non-empty."""
-        texts, _, small = _measure(texts)
-        return self._pairs(texts, small).select("text").distinct()
+        texts, _, small, lengths = _measure(texts)
+        return self._pairs(texts, small, lengths).select("text").distinct()
 
-    def _pairs(self, texts: DataFrame, small: bool) -> DataFrame:
+    def _pairs(self, texts: DataFrame, small: bool, lengths: Sequence[int]) -> DataFrame:
         strings = self.prepare()
-        postings, grams = _postings(strings), _text_grams(texts)
+        postings, grams = _postings(strings, lengths), _text_grams(texts)
         if small:
             occurrences = postings.join(F.broadcast(grams.select("gram")), "gram", "left_semi").groupBy("gram").count()
             anchors = _rarest(grams.join(occurrences, "gram", "left"))
@@ -69,17 +71,48 @@ class AuthorIndex:
             # The hints keep Spark from broadcasting the postings, whose size it underestimates a hundredfold.
             occurrences = postings.groupBy("gram").count().hint("merge")
             anchors = _rarest(salted_join(grams, occurrences, ["gram"], scatter_by=["text"], how="left"))
-            hot = HotKeys.from_sizes(anchors.groupBy("gram").agg(F.sum("count").alias("pairs")), F.col("pairs"), "gram")
-            candidates = hot.join(postings, anchors.hint("merge"), scatter_by=["string_no"])
+            candidates = _busy_grams(anchors).join(postings, anchors.hint("merge"), scatter_by=["string_no"])
         candidates = candidates.select("string_no", "text").distinct().join(strings, "string_no")
         return candidates.where(F.contains("authors", "text")).select("authors", "text")
 
 
-def _measure(texts: DataFrame) -> tuple[DataFrame, int, bool]:
-    """The texts as a stored table, their number, and whether they are small enough to broadcast."""
+class StoredAuthorIndex:
+    """The join of :class:`AuthorIndex` for many small sets of texts, such as the micro-batches of a stream.
+
+    All grams are cut, counted and stored in order once. A lookup then reads only the grams of its own texts, and
+    only the books of the author strings that they lead to.
+    """
+
+    def __init__(self, books: DataFrame):
+        numbered = books.withColumn("string_no", F.xxhash64("authors"))
+        self._books = materialize(numbered.orderBy("string_no", "item_id"), "books-by-authors")
+        strings = spread(self._books.select("string_no", "authors").distinct(), "authors")
+        self._postings = materialize(_postings(strings, _GRAM_LENGTHS).orderBy("gram", "string_no"), "postings")
+        self._occurrences = materialize(self._postings.groupBy("gram").count().orderBy("gram"), "gram-counts")
+
+    def books_containing(self, texts: DataFrame) -> DataFrame:
+        """One row per book and ``text`` in its author string. The texts must be distinct and non-empty."""
+        grams = materialize(_text_grams(texts), "text-grams")
+        occurrences = narrowed_to(self._occurrences, grams.select("gram"))
+        anchors = _rarest(salted_join(grams, occurrences, ["gram"], scatter_by=["text"], how="left"))
+        postings = narrowed_to(self._postings, anchors.select("gram"))
+        candidates = _busy_grams(anchors).join(postings, anchors, scatter_by=["string_no"])
+        candidates = materialize(candidates.select("string_no", "text").distinct(), "candidates")
+        books = narrowed_to(self._books, candidates.select("string_no"))
+        met = salted_join(books, candidates, ["string_no"], scatter_by=["item_id"])
+        return met.where(F.contains("authors", "text")).drop("string_no")
+
+
+def _measure(texts: DataFrame) -> tuple[DataFrame, int, bool, list[int]]:
+    """The texts as a stored table, their number, whether they may be broadcast, and the gram lengths that they use."""
     size = F.zeroifnull(F.sum(F.octet_length("text") + _GRAMS_PER_TEXT * _BYTES_PER_GRAM))
-    stored, measured = materialize_measured(texts, "texts", count=F.count("*"), size=size)
-    return stored, measured["count"], measured["size"] <= MAX_BROADCAST_BYTES
+    lengths = F.collect_set(_gram_length())
+    stored, measured = materialize_measured(texts, "texts", count=F.count("*"), size=size, lengths=lengths)
+    return stored, measured["count"], measured["size"] <= MAX_BROADCAST_BYTES, measured["lengths"]
+
+
+def _gram_length() -> Column:
+    return F.greatest(*(F.when(F.octet_length("text") >= length, length) for length in _GRAM_LENGTHS))
 
 
 def _gram() -> Column:
@@ -87,11 +120,10 @@ def _gram() -> Column:
     return F.xxhash64(F.substring("bytes", "start", "length")).alias("gram")
 
 
-def _postings(strings: DataFrame) -> DataFrame:
-    """Every gram of every author string. Cutting them anew is cheaper than storing and rereading them."""
-    lengths = strings.select(
-        "string_no", F.col("authors").cast("binary").alias("bytes"), F.explode(F.lit(_GRAM_LENGTHS)).alias("length")
-    )
+def _postings(strings: DataFrame, gram_lengths: Sequence[int]) -> DataFrame:
+    """Every gram of these lengths in every author string."""
+    length = F.explode(F.lit(gram_lengths).cast("array<int>")).alias("length")
+    lengths = strings.select("string_no", F.col("authors").cast("binary").alias("bytes"), length)
     last_start = F.octet_length("bytes") - F.col("length") + 1
     starts = lengths.withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
     return starts.select("string_no", _gram())
@@ -100,8 +132,7 @@ def _postings(strings: DataFrame) -> DataFrame:
 def _text_grams(texts: DataFrame) -> DataFrame:
     """Evenly spaced grams of each text. Any one of them would find all of the text's matches."""
     size = F.octet_length("text")
-    longest = F.greatest(*(F.when(size >= length, length) for length in _GRAM_LENGTHS))
-    lengths = texts.select("text", F.col("text").cast("binary").alias("bytes"), longest.alias("length"))
+    lengths = texts.select("text", F.col("text").cast("binary").alias("bytes"), _gram_length().alias("length"))
     last_start = size - F.col("length") + 1
     step = F.ceil(last_start / _GRAMS_PER_TEXT).cast("int")
     return lengths.withColumn("start", F.explode(F.sequence(last_start, F.lit(1), -step))).select("text", _gram())
@@ -112,3 +143,8 @@ def _rarest(counted_grams: DataFrame) -> DataFrame:
     count = F.zeroifnull("count")
     anchors = counted_grams.groupBy("text").agg(F.min_by("gram", count).alias("gram"), F.min(count).alias("count"))
     return materialize(anchors.where(F.col("count") > 0), "anchors")
+
+
+def _busy_grams(anchors: DataFrame) -> HotKeys:
+    """The anchors at which the most texts and strings meet."""
+    return HotKeys.from_sizes(anchors.groupBy("gram").agg(F.sum("count").alias("pairs")), F.col("pairs"), "gram")

@@ -4,14 +4,16 @@ Equal searches are answered once, from per-grade summaries of their shelf. A she
 grades and as many distinct searches as there are pairs of grades, which bounds the work on any key.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfscore.functions.dates import utc_day
-from shelfscore.operators.author_index import AuthorIndex
+from shelfscore.operators.author_index import AuthorIndex, StoredAuthorIndex
 from shelfscore.operators.requests import ARGUMENTS, NO_MATCH, OK, accepted, validate_requests
 from shelfscore.operators.search import best_first, result_rank
-from shelfscore.operators.shelves import SEARCH, in_range, shelve, with_search_key
+from shelfscore.operators.shelves import SEARCH, author_texts, in_range, on_shelves, shelve, with_search_key
 from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import salted_join
@@ -29,16 +31,39 @@ def _per_search(keyed: DataFrame, cells: DataFrame) -> GroupedData:
     return searches.join(cells, "shelf").where(in_range()).groupBy(*SEARCH)
 
 
-def request_outcomes(index: AuthorIndex, requests: DataFrame, with_best: bool = False) -> DataFrame:
+def _cells(shelved: DataFrame) -> DataFrame:
+    """The number of ``books`` and the ``best`` one, per shelf and grade."""
+    return shelved.groupBy("shelf", "grade").agg(F.count("*").alias("books"), F.min(result_rank()).alias("best"))
+
+
+def request_outcomes(index: AuthorIndex, requests: DataFrame) -> DataFrame:
     """Replace each request's arguments by its ``status`` and ``match_count``.
 
     The status is that of validation, or ``no_match`` for a valid search that finds nothing.
-    ``with_best`` adds ``best_item_id``, the first book of the result.
     """
+    return _answer(requests, lambda keyed: _cells(shelve(index, keyed))).drop("best_item_id")
+
+
+class PreparedCatalog:
+    """A catalog that is summarized and indexed once, so that a few requests cost only what they ask for."""
+
+    def __init__(self, catalog: DataFrame):
+        books = catalog.select("item_id", "avg_rating", "authors", "year")
+        self._of_any_author = materialize(_cells(on_shelves(books.withColumn("text", F.lit("")))), "cells")
+        self._index = StoredAuthorIndex(books)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """:func:`request_outcomes`, with the first book of each result as ``best_item_id``."""
+        return _answer(requests, self._cells_for)
+
+    def _cells_for(self, keyed: DataFrame) -> DataFrame:
+        return self._of_any_author.union(_cells(on_shelves(self._index.books_containing(author_texts(keyed)))))
+
+
+def _answer(requests: DataFrame, cells_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
     keep = [name for name in requests.columns if name not in ARGUMENTS]
     keyed = _keyed_requests(requests, *keep)
-    grades = shelve(index, keyed).groupBy("shelf", "grade")
-    cells = grades.agg(F.count("*").alias("books"), F.min(result_rank()).alias("best"))
+    cells = cells_for(keyed)
     answers = _per_search(keyed, cells).agg(F.sum("books").alias("books"), F.min("best").alias("best"))
     answered = salted_join(keyed, answers, SEARCH, scatter_by=["request_id"], how="left")
     fruitless = (F.col("status") == OK) & F.col("books").isNull()
@@ -46,7 +71,7 @@ def request_outcomes(index: AuthorIndex, requests: DataFrame, with_best: bool =
         *keep,
         F.when(fruitless, NO_MATCH).otherwise(F.col("status")).alias("status"),
         F.zeroifnull("books").alias("match_count"),
-        *([F.col("best.item_id").alias("best_item_id")] if with_best else []),
+        F.col("best.item_id").alias("best_item_id"),
     )
 
 

@@ -25,6 +25,13 @@ def session_fragments(requests: DataFrame, gap: timedelta) -> DataFrame:
     ).drop("slot")
 
 
+def sessions_in_reach(sessions: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that lie within a gap of the time that their own reader's fragments span."""
+    spans = fragments.groupBy("user_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    apart = F.greatest(micros_between("session_end", "first"), micros_between("last", "session_start"))
+    return sessions.join(spans, "user_id").where(apart <= micros(gap)).select(*sessions.columns)
+
+
 def session_changes(sessions: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that new fragments start or alter.
 

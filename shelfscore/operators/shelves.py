@@ -58,10 +58,18 @@ def in_range() -> Column:
     return F.col("grade").between(F.col("low"), F.col("high"))
 
 
+def author_texts(checked: DataFrame) -> DataFrame:
+    """The distinct, non-empty author arguments of validated requests, as ``text``."""
+    return checked.where(F.col("author") != "").select(F.col("author").alias("text")).distinct()
+
+
+def on_shelves(books: DataFrame) -> DataFrame:
+    """Replace each book's author ``text``, empty for any author, by its ``grade`` and each of its two shelves."""
+    shelves = F.array(_shelf(F.col("year"), F.col("text")), _shelf(F.lit(None), F.col("text")))
+    return books.withColumns({"grade": _nearest_grade(F.col("avg_rating")), "shelf": F.explode(shelves)}).drop("text")
+
+
 def shelve(index: AuthorIndex, checked: DataFrame) -> DataFrame:
     """The index's books with ``shelf`` and ``grade``, once for each shelf that the requests might ask for."""
-    texts = checked.where(F.col("author") != "").select(F.col("author").alias("text")).distinct()
-    by_text = index.books.withColumn("text", F.lit("")).unionByName(index.books_containing(texts))
-    shelves = F.array(_shelf(F.col("year"), F.col("text")), _shelf(F.lit(None), F.col("text")))
-    grade = _nearest_grade(F.col("avg_rating"))
-    return by_text.select(*index.books.columns, grade.alias("grade"), F.explode(shelves).alias("shelf"))
+    any_author = index.books.withColumn("text", F.lit(""))
+    return on_shelves(any_author.unionByName(index.books_containing(author_texts(checked))))

@@ -5,17 +5,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.functions.dates import micros, micros_between, utc_day
+from shelfscore.functions.dates import micros, micros_between, period_number, utc_day
 from shelfscore.functions.numbers import to_int
 from shelfscore.operators.catalog import is_searchable, normalize_catalog
 from shelfscore.operators.parsing import OK, parse_rating_lines
-from shelfscore.operators.ratings import counted_ratings, rating_summary
+from shelfscore.operators.ratings import counted_ratings, rating_summary, rating_totals, summed_totals, unrounded_mean
 from shelfscore.operators.records import identified, record
 from shelfscore.operators.trends import TIMELY
+from shelfscore.plans.lookup import narrowed_to
 from shelfscore.sources.lines import stream_lines
-from shelfscore.sources.stored import DELETED
+from shelfscore.sources.stored import DELETED, StoredTable
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
-from shelfscore.streaming.runtime import FileSink, TableSink, run_streams, thin_out_copies, watermark_delay
+from shelfscore.streaming.ledger import Ledger
+from shelfscore.streaming.runtime import FileSink, TableSink, run_streams
 
 
 def stream_rating_summary(spark: SparkSession, rating_lines: str, output: str, every: str | None = None) -> DataFrame:
@@ -54,30 +56,29 @@ def unusable_reason() -> Column:
     return F.when(incomplete, "incomplete").when(untimely, "untimely")
 
 
-def timely_ratings(stream: DataFrame, disorder: timedelta, *columns: str) -> DataFrame:
-    """Id, time and ``columns`` of each complete, timely rating, once. Rows may come ``disorder`` out of order.
-
-    One reader's clock may run ahead as far as another's lags behind, so the watermark allows for both.
-    Whatever falls behind it can only be a redelivered copy.
-    """
-    usable = stream.where(unusable_reason().isNull()).select("rating_id", "rated_at", *columns)
-    watermarked = thin_out_copies(usable).withWatermark("rated_at", watermark_delay(2 * TIMELY + disorder))
-    return watermarked.dropDuplicates(["rating_id", "rated_at"])
-
-
-def stream_daily_ratings(
-    spark: SparkSession, ratings: str, output: str, disorder_hours: int = 48, every: str | None = None
-) -> DataFrame:
+def stream_daily_ratings(spark: SparkSession, ratings: str, output: str, every: str | None = None) -> DataFrame:
     """Count each book's ratings per UTC day of rating, from a stream with redelivered and late rows.
 
-    Updates the table ``daily_ratings`` as rows arrive, so it includes the days that are still open.
+    Updates the table ``daily_ratings`` as rows arrive, so it includes the days that are still open. Every timely
+    rating counts once, however late its file or a copy of it comes; ``counted_ratings`` remembers which have.
     Incomplete and untimely rows go to the Parquet folder ``set_aside`` with a reason.
     """
-    stream = RATINGS.stream(spark, ratings)
-    counted = timely_ratings(stream, timedelta(hours=disorder_hours), "item_id", "rating")
-    days = counted.groupBy("item_id", F.window("rated_at", "1 day"))
-    daily = days.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
-    daily = daily.select("item_id", utc_day("window.start").alias("rated_on"), "rating_count", "mean_rating")
-    set_aside = stream.withColumn("reason", unusable_reason()).where(F.col("reason").isNotNull())
-    table = TableSink.upserting("daily_ratings", daily, "rated_on", "item_id")
-    return run_streams(output, every, table, FileSink("set_aside", set_aside))
+    ledger = Ledger(spark, f"{output}/counted_ratings", key=["rating_id"])
+    day = ["rated_on", "item_id"]
+
+    def count(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        fresh, _ = ledger.admit(batch, batch_id)
+        totals = rating_totals(fresh, day)
+        if table.exists():
+            so_far = narrowed_to(table.read(), fresh.select("rated_on")).join(totals, day, "left_semi")
+            totals = totals.unionByName(so_far.drop("mean_rating")).groupBy(*day).agg(*summed_totals())
+        table.upsert(totals.withColumn("mean_rating", unrounded_mean()), day, progress=batch_id)
+
+    stream = RATINGS.stream(spark, ratings).withColumn("reason", unusable_reason())
+    # A copy keeps the time of its first arrival, so a batch has to look back only into the hours of its own rows.
+    arrival = period_number("received_at", timedelta(hours=1)).alias("period")
+    usable = stream.where(F.isnull("reason"))
+    counted = usable.select("rating_id", "item_id", "rating", utc_day("rated_at").alias("rated_on"), arrival)
+    set_aside = FileSink("set_aside", stream.where(F.isnotnull("reason")))
+    daily = run_streams(output, every, TableSink("daily_ratings", counted, count), set_aside)
+    return daily.select("item_id", "rated_on", "rating_count", "mean_rating")

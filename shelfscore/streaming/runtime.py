@@ -1,35 +1,28 @@
 """Running streams, and writing their micro-batches to stored tables exactly once."""
 
-import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscore.plans.partitioning import shuffle_partitions
 from shelfscore.plans.scratch import scratch_scope
 from shelfscore.sources.stored import StoredTable
 
-# Used unless the session says otherwise. State grows with the catalog, so it is kept off the heap. No
-# job waits for a watermark before it writes, so batches without data would have nothing to do.
+# Used unless the session says otherwise. State grows with the catalog, so it is kept off the heap.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _POLL_SECONDS = 1
 _BEFORE_FIRST_BATCH = -1
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class FileSink:
@@ -65,22 +58,22 @@ class TableSink:
 
     def writer(self, output: str) -> DataStreamWriter:
         """The stream's writer, not yet started."""
+        table = StoredTable(self.rows.sparkSession, f"{output}/{self.name}")
         updates = self.rows.writeStream.outputMode("update")
-        return updates.foreachBatch(lambda batch, batch_id: self._write_once(output, batch, batch_id))
+        return updates.foreachBatch(lambda batch, batch_id: self._write_once(table, batch, batch_id))
 
     def read(self, output: str) -> DataFrame:
         """The table, which is created empty if no file has arrived yet."""
         spark = self.rows.sparkSession
         table = StoredTable(spark, f"{output}/{self.name}")
         if not table.exists():
-            self._write_once(output, spark.createDataFrame([], self.rows.schema), _BEFORE_FIRST_BATCH)
+            self._write_once(table, spark.createDataFrame([], self.rows.schema), _BEFORE_FIRST_BATCH)
         return table.read()
 
-    def _write_once(self, output: str, batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, f"{output}/{self.name}")
+    def _write_once(self, table: StoredTable, batch: DataFrame, batch_id: int) -> None:
         done = table.progress()
         if done is not None and done > batch_id:
-            raise RuntimeError(f"{output}/{self.name} is ahead of its checkpoint; restore that or use a new output")
+            raise RuntimeError(f"the table {self.name} is ahead of its checkpoint; restore that or use a new output")
         if done == batch_id:
             # Spark commits a batch's state only if the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -108,16 +101,9 @@ def run_streams(output: str, every: str | None, result: TableSink | FileSink, *o
     finally:
         for stream in started:
             stream.stop()
-            _warn_of_dropped_rows(stream)
     return result.read(output)
 
 
-def _warn_of_dropped_rows(stream: StreamingQuery) -> None:
-    steps = (step for batch in stream.recentProgress for step in batch.stateOperators)
-    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-        _log.warning("%d rows fell behind the watermark; unless they were redelivered, allow more disorder", dropped)
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only until then."""
@@ -130,23 +116,3 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def watermark_delay(lateness: timedelta) -> str:
-    """A delay that keeps rows up to and including this lateness; Spark drops those exactly on the watermark."""
-    return f"{int(lateness.total_seconds()) + 1} seconds"
-
-
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop equal rows that lie close together in a task's input.
-
-    Unlike a batch ``distinct``, streaming deduplication has no partial step before its shuffle, so a
-    row that is redelivered over and over would otherwise swamp the one task that owns it.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema)

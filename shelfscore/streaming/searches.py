@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.dates import micros, micros_between, period_number
-from shelfscore.operators.author_index import AuthorIndex
-from shelfscore.operators.request_log import request_outcomes
+from shelfscore.operators.request_log import PreparedCatalog
 from shelfscore.operators.requests import ARGUMENTS
-from shelfscore.operators.sessions import session_changes, session_fragments
+from shelfscore.operators.sessions import session_changes, session_fragments, sessions_in_reach
 from shelfscore.plans.scratch import materialize_measured
+from shelfscore.plans.skew import salted_join
 from shelfscore.sources.stored import DELETED, StoredTable, read_table
 from shelfscore.sources.tables import RATINGS, SEARCH_REQUESTS
-from shelfscore.streaming.ratings import timely_ratings
-from shelfscore.streaming.runtime import FileSink, TableSink, run_streams, watermark_delay
+from shelfscore.streaming.ledger import Ledger
+from shelfscore.streaming.ratings import unusable_reason
+from shelfscore.streaming.runtime import TableSink, run_streams
 
 
 def stream_request_answers(
@@ -24,12 +25,10 @@ def stream_request_answers(
 
     Appends each request's status, number of matches and best book to the table ``answers``.
     """
-    index = AuthorIndex(read_table(spark, catalog))
-    # Stored now, because what a micro-batch stores is removed when the batch ends.
-    index.prepare()
+    prepared = PreparedCatalog(read_table(spark, catalog))
 
     def answer(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        table.append(request_outcomes(index, batch, with_best=True).drop("route"), progress=batch_id)
+        table.append(prepared.answer(batch).drop("route"), progress=batch_id)
 
     stream = SEARCH_REQUESTS.stream(spark, requests).select("request_id", "route", *ARGUMENTS)
     return run_streams(output, every, TableSink("answers", stream, answer))
@@ -50,8 +49,9 @@ def stream_search_sessions(
         earliest = F.zeroifnull(F.min(F.unix_micros("session_start")))
         fragments, measured = materialize_measured(session_fragments(batch, gap), "fragments", earliest=earliest)
         reach = F.timestamp_micros(F.lit(measured["earliest"] - micros(gap)))
-        reachable = table.read().where(F.col("session_end") >= reach) if table.exists() else fragments.limit(0)
-        changes = session_changes(reachable, fragments, gap).withColumnRenamed("absorbed", DELETED)
+        recent = table.read().where(F.col("session_end") >= reach) if table.exists() else fragments.limit(0)
+        changes = session_changes(sessions_in_reach(recent, fragments, gap), fragments, gap)
+        changes = changes.withColumnRenamed("absorbed", DELETED)
         # With the end as part of the key, the filter above reaches the files and skips the old ones.
         table.upsert(changes, ["session_end", "user_id"], progress=batch_id)
 
@@ -61,34 +61,45 @@ def stream_search_sessions(
 
 
 def stream_search_to_rating(
-    spark: SparkSession,
-    requests: str,
-    ratings: str,
-    output: str,
-    within_minutes: int = 60,
-    disorder_hours: int = 48,
-    every: str | None = None,
+    spark: SparkSession, requests: str, ratings: str, output: str, within_minutes: int = 60, every: str | None = None
 ) -> DataFrame:
     """Pair each search with the ratings that the same reader gave soon after it.
 
-    Appends to the Parquet folder ``search_to_rating``. The join key includes a time slot, so a crawler's
-    requests are spread over many keys and a rating meets only those of its own slot.
+    Appends to the table ``search_to_rating``. A pair is written when the later of its two rows arrives, however
+    late that is; ``seen_events`` remembers both streams. ``within_minutes`` must stay the same for one output.
     """
-    within, disorder = timedelta(minutes=within_minutes), timedelta(hours=disorder_hours)
-    signed = F.col("user_id").isNotNull()
-    slot = period_number("requested_at", within)
-    searches = (
-        SEARCH_REQUESTS.stream(spark, requests)
-        .where(signed)
-        .withWatermark("requested_at", watermark_delay(disorder))
-        .select("request_id", "user_id", "requested_at", F.explode(F.array(slot, slot + 1)).alias("slot"))
+    within = timedelta(minutes=within_minutes)
+    ledger = Ledger(spark, f"{output}/seen_events", key=["is_rating", "event_id"])
+
+    def pair(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        fresh, earlier = ledger.admit(batch, batch_id, reach=1)
+        pairs = _ratings_after(fresh, fresh.unionByName(earlier), within).union(_ratings_after(earlier, fresh, within))
+        table.append(pairs, progress=batch_id)
+
+    searches = SEARCH_REQUESTS.stream(spark, requests).selectExpr(
+        "false AS is_rating", "request_id AS event_id", "user_id", "requested_at AS happened_at"
+    )
+    usable = RATINGS.stream(spark, ratings).where(unusable_reason().isNull())
+    rated = usable.selectExpr(
+        "true AS is_rating", "rating_id AS event_id", "user_id", "rated_at AS happened_at", "item_id", "rating"
+    )
+    events = searches.unionByName(rated, allowMissingColumns=True).where(F.col("user_id").isNotNull())
+    events = events.withColumn("period", period_number("happened_at", within))
+    return run_streams(output, every, TableSink("search_to_rating", events, pair))
+
+
+def _ratings_after(searching: DataFrame, rating: DataFrame, within: timedelta) -> DataFrame:
+    """Pair the searches among some events with the ratings among others.
+
+    They meet by reader and period. A crawler's searches are scattered further, and its ratings copied to each part.
+    """
+    period = F.explode(F.array("period", F.col("period") + 1)).alias("period")
+    searches = searching.where(~F.col("is_rating")).select(
+        F.col("event_id").alias("request_id"), "user_id", F.col("happened_at").alias("requested_at"), period
     )
-    rated = timely_ratings(RATINGS.stream(spark, ratings).where(signed), disorder, "user_id", "item_id", "rating")
-    rated = rated.withColumnRenamed("user_id", "rater").withColumn("rated_slot", period_number("rated_at", within))
-
-    requested_at = F.col("requested_at")
-    same_key = (F.col("user_id") == F.col("rater")) & (F.col("slot") == F.col("rated_slot"))
-    pairs = searches.join(rated, same_key & F.col("rated_at").between(requested_at, requested_at + F.lit(within)))
-    seconds = F.floor(micros_between("requested_at", "rated_at") / micros(timedelta(seconds=1)))
-    pairs = pairs.select("request_id", "rating_id", "user_id", "item_id", "rating", seconds.alias("seconds_after"))
-    return run_streams(output, every, FileSink("search_to_rating", pairs))
+    ratings = rating.where("is_rating").withColumnRenamed("event_id", "rating_id")
+    met = salted_join(searches, ratings, ["user_id", "period"], scatter_by=["request_id"])
+    delay = micros_between("requested_at", "happened_at")
+    seconds = F.floor(delay / micros(timedelta(seconds=1))).alias("seconds_after")
+    pairs = met.where(delay.between(0, micros(within)))
+    return pairs.select("request_id", "rating_id", "user_id", "item_id", "rating", seconds)

@@ -4,14 +4,19 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from shelfscore.operators import author_index
+from shelfscore.operators.request_log import PreparedCatalog
+from shelfscore.plans.lookup import narrowed_to
 from shelfscore.sources import stored
 from shelfscore.sources.stored import publish_table, read_table
-from shelfscore.sources.tables import BOOK_RECORDS, RATINGS, SEARCH_REQUESTS
+from shelfscore.sources.tables import BOOK_RECORDS, BYTES_PER_BATCH_SETTING, RATINGS, SEARCH_REQUESTS
+from shelfscore.streaming import searches
+from shelfscore.streaming.ledger import Ledger
 from shelfscore.streaming.ratings import stream_catalog, stream_daily_ratings, stream_rating_summary
-from shelfscore.streaming.runtime import thin_out_copies
 from shelfscore.streaming.searches import stream_request_answers, stream_search_sessions, stream_search_to_rating
 from tests.support import assert_same_rows, at, frame, rows_of, settings, stop_before_commit, write_table, write_text
 
@@ -92,9 +97,9 @@ def test_catalog_rows_are_inserted_deleted_and_restored(spark, tmp_path, output,
     assert_same_rows(step([], [(8, "Mended")]), [("a", 4.5, 2, "T", "mended", 2004)])
 
 
-def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output, caplog):
+def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output):
     def step(*rows):
-        return stream_daily_ratings(spark, write_table(RATINGS, rows, tmp_path / "inbox"), output, disorder_hours=0)
+        return stream_daily_ratings(spark, write_table(RATINGS, rows, tmp_path / "inbox"), output)
 
     early, clock_ahead = (1, "a", 1, 5, at(), at()), (2, "a", 1, 1, at(days=4), at(days=2))
     step(early, early, clock_ahead, (3, "a", 1, None, at(), at()), (4, "a", 1, 1, at(microseconds=-1), at(days=2)))
@@ -104,16 +109,60 @@ def test_daily_ratings_count_each_timely_rating_once(spark, tmp_path, output, ca
     step(clock_ahead)
     expected = [("a", date(2024, 1, 1), 2, 4.5), ("a", date(2024, 1, 5), 1, 1.0), ("b", date(2024, 3, 31), 1, 9.0)]
     assert_same_rows(step(early, clock_ahead), expected)
-    assert "fell behind the watermark" in caplog.text
+    in_a_late_file = (7, "a", 1, 3, at(), at(hours=1))
+    with stop_before_commit("daily_ratings"):
+        step(in_a_late_file)
+    assert_same_rows(step(in_a_late_file), [("a", date(2024, 1, 1), 3, 4.0), *expected[1:]])
     set_aside = spark.read.parquet(f"{output}/set_aside").select("rating_id", "reason")
     assert_same_rows(set_aside, [(3, "incomplete"), (4, "untimely")])
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    distinct = [(number, "a" if number % 2 else None, None, 4, at(days=number), at()) for number in range(300)]
-    flooded = frame(spark, distinct + distinct[:1] * 30_000, RATINGS.schema)
-    thinned = rows_of(thin_out_copies(flooded))
-    assert set(thinned) == set(distinct) and len(thinned) < 2 * len(distinct)
+def test_a_ledger_collapses_a_flood_of_copies_and_looks_back_only_into_the_periods_of_a_batch(spark, tmp_path):
+    def batch(rows):
+        return frame(spark, rows, "event_id bigint, period bigint, note string")
+
+    distinct = [(number, number // 10, "a" if number % 2 else None) for number in range(300)]
+    ledger = Ledger(spark, str(tmp_path), key=["event_id"])
+    assert_same_rows(ledger.admit(batch(distinct + distinct[:1] * 30_000), 0)[0], distinct)
+    for _ in range(2):
+        fresh, earlier = ledger.admit(batch([distinct[55], (900, 5, "late")]), 1, reach=1)
+        assert_same_rows(fresh, [(900, 5, "late")])
+        assert_same_rows(earlier, distinct[40:70])
+    assert read_table(spark, str(tmp_path)).count() == 301
+
+
+def test_a_backlog_in_any_order_runs_as_bounded_batches(spark, tmp_path, output):
+    for days in (300, 0, 150, 0):
+        inbox = write_table(RATINGS, [(days, "a", 1, 4, at(days=days), at(days=days))], tmp_path / "inbox")
+    with settings(spark, {BYTES_PER_BATCH_SETTING: 1}):
+        daily = stream_daily_ratings(spark, inbox, output)
+    assert_same_rows(daily, [("a", at(days=days).date(), 1, 4.0) for days in (0, 150, 300)])
+    assert stored.StoredTable(spark, f"{output}/daily_ratings").progress() == 3
+
+
+def test_one_request_touches_few_rows_of_a_prepared_catalog(spark):
+    books = [(str(number), 4.0, f"writer {number} smith", 2004) for number in range(5000)]
+    prepared = PreparedCatalog(frame(spark, books, "item_id string, avg_rating double, authors string, year int"))
+    requests = frame(spark, [_request(1, at(), author="r 1234 s")], SEARCH_REQUESTS.schema)
+    with mock.patch.object(author_index, "narrowed_to", wraps=narrowed_to) as lookups:
+        answers = prepared.answer(requests).select("match_count", "best_item_id")
+    assert rows_of(answers) == [(1, "1234")]
+    assert [narrowed_to(*lookup.args).count() for lookup in lookups.call_args_list] == [1, 1, 1]
+
+
+def test_a_late_request_is_merged_with_its_own_readers_nearby_sessions_only(spark, tmp_path, output):
+    rows = [_request(number, at(days=number // 100), reader=number % 100) for number in range(2000)]
+    stream_search_sessions(spark, write_table(SEARCH_REQUESTS, rows, tmp_path / "inbox"), output)
+    inbox = write_table(SEARCH_REQUESTS, [_request(5000, at(minutes=1), reader=7)], tmp_path / "inbox")
+    merged, session_changes = [], searches.session_changes
+
+    def counting(sessions, *others):
+        merged.append(sessions.count())
+        return session_changes(sessions, *others)
+
+    with mock.patch.object(searches, "session_changes", counting):
+        assert stream_search_sessions(spark, inbox, output).count() == 2000
+    assert merged == [1]
 
 
 def test_every_request_is_answered_exactly_once(spark, small_catalog, tmp_path, output):
@@ -149,7 +198,7 @@ def test_a_late_request_bridges_two_sessions(spark, tmp_path, output):
     assert_same_rows(step(_request(8, at(days=30, minutes=30))), expected)
 
 
-def test_searches_meet_ratings_across_disordered_batches(spark, tmp_path, output):
+def test_searches_meet_ratings_across_disordered_batches(spark, tmp_path, output, as_if_large):
     def step(requests=(), ratings=()):
         inboxes = write_table(SEARCH_REQUESTS, requests, tmp_path / "s"), write_table(RATINGS, ratings, tmp_path / "r")
         return stream_search_to_rating(spark, *inboxes, output).select("request_id", "rating_id", "seconds_after")
@@ -165,3 +214,7 @@ def test_searches_meet_ratings_across_disordered_batches(spark, tmp_path, output
     _forget_last_batch(output)
     pairs = step([_request(4, at())], [rating(7, at(), at(days=2)), rating(8, at(), at(days=3))])
     assert_same_rows(pairs, [(request, *pair) for request in (1, 4) for pair in ((1, 3600), (6, 1), (7, 0))])
+
+    step([_request(5, at(days=400))], [rating(9, at(days=500))])
+    crawled = step([_request(number, at(days=6)) for number in range(100, 200)], [frontier])
+    assert_same_rows(crawled.where("request_id >= 5"), [(number, 5, 0) for number in range(100, 200)])
