@@ -74,7 +74,8 @@ def nearest_neighbours(
 
     asked = points.where(F.col("askers") > 0).select("point", "embedding", "askers")
     crowded = HotKeys.from_sizes(asked, F.col("askers"), "embedding")
-    asking = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").cast(dict(points.dtypes)["embedding"]))
+    as_point = F.col("embedding").cast(points.schema["embedding"].dataType)
+    asking = queries.select(F.col("vec_id").alias("query_id"), as_point)
     answers = crowded.join(asking, asked.join(found, "point"), scatter_by=["query_id"])
     others = answers.select("query_id", F.inline("nearest")).where(F.col("vec_id") != F.col("query_id"))
     distinct = others.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

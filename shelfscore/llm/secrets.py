@@ -192,4 +192,5 @@ def _outside(text: Column, spans: Column) -> Column:
         return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), content), "UTF-32")
 
     # Cutting UTF-8 would rescan the text for every piece, so it is encoded once with four bytes per character.
-    return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(gaps, lambda gap: piece(wide, gap)))[0]
+    encoded = F.array(F.encode(text, "UTF-32"))
+    return F.flatten(F.transform(encoded, lambda wide: F.transform(gaps, lambda gap: piece(wide, gap))))

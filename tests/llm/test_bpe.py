@@ -53,7 +53,7 @@ def test_the_automaton_accepts_just_what_random_merges_give(seed):
 
 def test_tricky_texts_get_the_ids_of_the_library(tokenizer, library_tokenizer):
     draw = random.Random(0)
-    pieces = [*"abest' \n\t\xa0\x1c\x85　\0é中1²!-😀́", "  ", "'s", "'re", "ll", "the", "<|", "<|endoftext|>"]
+    pieces = [*"abest' \n\t\xa0\x1c\x85\u3000\0é中1²!-😀\u0301", "  ", "'s", "'re", "ll", "the", "<|", "<|endoftext|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(20_000)]
     texts += ["-" * 30_001, "a" * 50_000, " " * 999, "中文" * 4000, "<|endof", "text|>", "it'", "s"]
     texts += [f"a{chr(code)}1{chr(code)}!" for code in range(1, 0x110000, 23) if not 0xD800 <= code < 0xE000]

@@ -55,7 +55,8 @@ def test_the_filters_lose_no_match(spark, percent):
 def test_odd_rows_and_an_edited_notice_at_the_end_of_a_long_text(spark):
     notice = max((text for label, text in LICENSE_TEMPLATES if label == "mit"), key=len)
     commented = notice.replace("person", "individual").replace(", ", ",\n * ").upper()
-    rows = [(1, None), (2, ""), (None, "cc"), (3, "by cc BY"), (3, "by cc BY"), (4, f"{text_of(100_000, 1)} {commented}")]
+    rows = [(1, None), (2, ""), (None, "cc"), (3, "by cc BY"), (3, "by cc BY")]
+    rows += [(4, f"{text_of(100_000, 1)} {commented}")]
     expected = [(doc_id, *brute_force(text, LICENSE_TEMPLATES, 80, 256)) for doc_id, text in rows]
     assert {match["label"] for match in expected[-1][-1]} == {"mit"}
     assert_same_rows(scan_licenses(documents(spark, rows)), expected)
@@ -64,7 +65,8 @@ def test_odd_rows_and_an_edited_notice_at_the_end_of_a_long_text(spark):
 
 def test_report(spark, tmp_path):
     texts = ["See: Apache_License; CC BY-NC 4.0, and the apache  license", "émit license, ＭIT license", None]
-    write_table(DOCUMENTS, [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)], tmp_path / "documents.parquet")
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    write_table(DOCUMENTS, rows, DOCUMENTS.path_in(tmp_path))
     assert sorted(rows_of(license_report(spark, str(tmp_path)))) == [
         (0, 12, 3, 1, 10, "apache,cc-by", "apache,cc-by,cc-by-nc", 1.0),
         (1, 4, 0, None, None, "", "", 0.0),

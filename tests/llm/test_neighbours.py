@@ -63,7 +63,8 @@ def test_clustered_vectors_need_only_a_short_reach_also_for_queries_that_were_no
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, as_if_large):
-    usable = [(vec_id, [1.0, 2.0]) for vec_id in range(100, 400)] + [(1, [0.0, 2.0]), (2, [2.0, 2.0]), (3, [-3e38, 1.0])]
+    usable = [(vec_id, [1.0, 2.0]) for vec_id in range(100, 400)]
+    usable += [(1, [0.0, 2.0]), (2, [2.0, 2.0]), (3, [-3e38, 1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*usable, *usable[:2], (None, [1.0, 2.0]), *enumerate(odd, 10)]
     table = with_clashing_columns(frame(spark, rows, EMBEDDINGS.schema))

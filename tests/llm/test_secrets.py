@@ -22,7 +22,8 @@ ON_SIGHT = [
 
 def random_texts(count):
     draw = random.Random(count)
-    pieces = [*"=: \"'\né😀K", "\n\n", "\n[prod]\n", "ToKen", "token=", "api_key: ", "AKIA", ACCESS, HEX, HEX[:12], "x" * 15]
+    pieces = [*"=: \"'\né😀\N{KELVIN SIGN}", "\n\n", "\n[prod]\n", "x" * 15]
+    pieces += ["ToKen", "token=", "api_key: ", "AKIA", ACCESS, HEX, HEX[:12]]
     pieces += [f" {OPAQUE} ", " user=ann ", " pwd=hunter#2 ", " host: db.example.com ", " ftp://bob:pw@example.org "]
     return ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(count)]
 
@@ -79,7 +80,7 @@ def test_weak_candidates_are_redacted_only_beside_a_complementary_part(spark, as
     changed = {
         f"{ACCESS}\n{OPAQUE}": "#\n#",
         "😀 postgres://ann:s3cr3t@db.example.com/shop é": "😀 postgres://#:#@# é",
-        f'﻿token = "{HEX}-{HEX}"﻿{HEX}﻿': '﻿token = "#"﻿#﻿',
+        f'\ufefftoken = "{HEX}-{HEX}"\ufeff{HEX}\ufeff': '\ufefftoken = "#"\ufeff#\ufeff',
         HEX + ACCESS: "#",
         f"é {HEX} " * 50_000: "é # " * 50_000,
     }

@@ -16,13 +16,15 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
 INVENTORY = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
+OTHER_DIGEST = f"SHA-256:{hashlib.sha256(b'body').hexdigest()}"
 
 
 def expected_inventory(pages, min_revisit_bytes=0):
     rows = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        first = min((other for other, _, same in pages if (same or "") == (html or "") and other is not None), default=None)
+        equal = {other for other, _, same in pages if (same or "") == (html or "")}
+        first = min(equal - {None}, default=None)
         revisits = len(payload) >= min_revisit_bytes and first not in (None, page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         rows.append((page_id, len(payload), digest, *(("revisit", first) if revisits else ("response", None)), "ok"))
@@ -73,7 +75,7 @@ def test_the_generated_pages(spark):
 @pytest.mark.parametrize(
     "member, status",
     [
-        (gzip_member(record(b"body", **{"WARC-Payload-Digest": f"SHA-256:{hashlib.sha256(b'body').hexdigest()}"})), "ok"),
+        (gzip_member(record(b"body", **{"WARC-Payload-Digest": OTHER_DIGEST})), "ok"),
         (gzip_member(record(b"body").replace(b"body", b"bodY")), "bad_block_digest"),
         (gzip_member(record(b"body", **{"WARC-Payload-Digest": labelled_sha1(b"other")})), "bad_payload_digest"),
         (gzip_member(record(b"body").replace(b"Length: 4", b"Length: 3")), "bad_length"),
