@@ -126,10 +126,8 @@ def _add_missed_links(components: DataFrame, spokes: DataFrame, texts: DataFrame
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that span several components, with ``strays`` nodes outside the ``largest`` one."""
-    labelled = members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
-    )
-    labelled = materialize(labelled, "members")
+    labelled = members.select("bucket", "node").join(components, "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "members")
     shares = labelled.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
         F.sum("count").alias("size"),
