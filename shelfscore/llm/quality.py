@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfscore.llm.batches import Ragged, in_slices
 from shelfscore.llm.documents import texts_of, whole_text
 from shelfscore.llm.words import byte_classes, ngram_hashes, sorted_set, split_words
-from shelfscore.plans.partitioning import partition_by, use_all_cores
+from shelfscore.plans.partitioning import use_all_cores
 from shelfscore.plans.scratch import materialize_counted, materialize_measured
 from shelfscore.plans.skew import broadcast_if_few
 
@@ -96,22 +96,24 @@ def train_quality_model(
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     known, count = materialize_counted(verdicts.where(F.col("quality").isin(0, 1)), "labels")
     labelled = texts_of(docs).join(broadcast_if_few(known, count), "doc_id")
-    examples, measured = materialize_measured(
-        labelled.select("text", (F.col("quality") == 1).alias("good"), "doc_id", F.octet_length("text").alias("size")),
-        "examples",
-        bytes=F.zeroifnull(F.sum(F.col("size") + _EXAMPLE_OVERHEAD_BYTES)),
+    described = labelled.select(
+        "text",
+        (F.col("quality") == 1).alias("good"),
+        F.xxhash64("doc_id", "text").alias("lot"),
+        (F.octet_length("text") + _EXAMPLE_OVERHEAD_BYTES).alias("size"),
     )
+    examples, measured = materialize_measured(described, "examples", bytes=F.zeroifnull(F.sum("size")))
     ratios = _log_count_ratios(examples)
     shards = max(1, math.ceil(measured["bytes"] / shard_bytes))
 
     def solve(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        ordered = shard.sort_by("lot")
         features = [row for batch in in_slices(ordered.to_batches()) for row in ngram_features(batch["text"])]
         weights = dual_coordinate_descent(features, ordered["good"].to_numpy(), ratios, cost)
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used] / shards})
 
-    sharded = partition_by(examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards)), "shard")
+    sharded = examples.withColumn("shard", F.pmod("lot", shards)).repartitionByRange(shards, "shard")
     solutions = sharded.groupBy("shard").applyInArrow(solve, "feature bigint, weight double")
     (weights,) = _sum_by_feature(solutions, _FEATURES + 1)
     return QualityModel(ratios, weights)
