@@ -12,7 +12,7 @@ import xxhash
 from shelfscore.llm.words import byte_classes, mix, ngram_hashes, sorted_set, split_words
 
 _WORD_BYTES = byte_classes(rb"[^\x20\x09-\x0D]")
-_BITMAP_BITS_PER_SHINGLE = 4
+_BITMAP_BITS_PER_SHINGLE = 16
 _MIN_BITMAP_BITS = 256
 _MAX_BITMAP_BITS = 1 << 17
 

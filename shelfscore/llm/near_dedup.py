@@ -1,14 +1,15 @@
 """Near-duplicate groups by MinHash bands and star-shaped candidate edges.
 
 1. One scan signs every text. Texts with equal sets become one node, however many they are.
-2. Each bucket links its least node, the centre, to the others: ``n - 1`` edges instead of all pairs.
+2. Each bucket links its least node, the centre, to the others: ``n - 1`` edges instead of all pairs. A centre's
+   edges from all its buckets are its star.
 3. Edges are confirmed on the full sets, and those that hold are contracted into components.
-4. Two nodes may be near each other and yet not near any centre. So in buckets that still span several
-   components, each node outside the largest component gets a star of its own, to the few partners that
+4. Two nodes may be near each other and yet not near their centre. So where the members of a star still span
+   several components, each one outside the largest gets a star of its own, to the few fellow members that
    bitmaps cannot rule out. These stars widen until no such partner is left untried.
 
-The components are therefore those that confirming all pairs of every bucket would give. Only the texts of
-nodes that share a bucket are kept after the first scan.
+No link between two nodes of one bucket is therefore lost to the components. Only the texts of nodes that share a
+bucket are kept after the first scan.
 """
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ from shelfscore.plans.partitioning import partition_by, use_all_cores
 from shelfscore.plans.scratch import materialize, materialize_counted, materialize_measured
 from shelfscore.plans.skew import HotKeys, broadcast_if_few
 
-_FIRST_FAN_OUT = 8
-_FAN_OUT_GROWTH = 32
-# Large buckets are screened in tiles of about this many nodes a side.
+_FIRST_FAN_OUT = 16
+_FAN_OUT_GROWTH = 64
+# Large stars are screened in tiles of about this many nodes a side.
 _TILE_SIDE = 512
 
 
@@ -38,11 +39,10 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     if it has no other.
     """
     signed, nodes = _sign(docs, minhash)
-    spokes = _spokes(nodes)
-    edges, edge_count = materialize_counted(spokes.select("node", "partner").distinct(), "star-edges")
+    edges, edge_count = materialize_counted(_star_edges(nodes), "star-edges")
     texts = _texts_at_ends(edges, nodes, docs)
-    links = materialize(_confirm(edges, edge_count, texts, minhash), "confirmed")
-    components = _add_missed_links(_components(links), spokes, texts, minhash)
+    components = _components(_confirm(edges, edge_count, texts, minhash))
+    components = _add_missed_links(components, edges, texts, minhash)
     return _name_components(signed, nodes, components)
 
 
@@ -67,14 +67,14 @@ def _sign(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
     return signed, store_numbered(sets, "shingle-sets", "node")
 
 
-def _spokes(nodes: DataFrame) -> DataFrame:
-    """Each ``bucket`` with its ``size``, and every ``node`` in it besides its centre, which is the ``partner``."""
+def _star_edges(nodes: DataFrame) -> DataFrame:
+    """The distinct edges from a ``node`` to the centre of one of its buckets, which is the ``partner``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("partner"), F.count("*").alias("size"))
     shared, count = materialize_counted(buckets.where(F.col("size") > 1), "buckets")
     crowded = HotKeys.from_sizes(shared, F.col("size"), "bucket")
     spokes = crowded.join(members, shared if crowded else broadcast_if_few(shared, count), scatter_by=["node"])
-    return materialize(spokes.where(F.col("node") != F.col("partner")), "spokes")
+    return spokes.where(F.col("node") != F.col("partner")).select("node", "partner").distinct()
 
 
 def _texts_at_ends(edges: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -99,9 +99,9 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links.toDF("node", "neighbour")), "components")
 
 
-def _add_missed_links(components: DataFrame, spokes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Merge the components that are linked by two nodes of one bucket, neither of which is its centre."""
-    members = spokes.where(F.col("size") > 2)
+def _add_missed_links(components: DataFrame, edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Merge the components that are linked by two members of one star, neither of which is its centre."""
+    members = edges.withColumnRenamed("partner", "star")
     bitmaps = None
     fan_out = _FIRST_FAN_OUT
     while True:
@@ -113,10 +113,10 @@ def _add_missed_links(components: DataFrame, spokes: DataFrame, texts: DataFrame
             bitmaps = map_texts(texts.join(wanted, "node"), minhash.bitmaps, "n_shingles bigint, bitmap binary")
             bitmaps = materialize(bitmaps, "bitmaps")
         stars = _own_stars(members.join(bitmaps, "node"), minhash, fan_out)
-        edges, measured = materialize_measured(stars, "own-stars", count=F.count("*"), widest=F.max("place"))
+        tries, measured = materialize_measured(stars, "own-stars", count=F.count("*"), widest=F.max("place"))
         if not measured["count"]:
             return components
-        links, count = materialize_counted(_confirm(edges, measured["count"], texts, minhash), "confirmed")
+        links, count = materialize_counted(_confirm(tries, measured["count"], texts, minhash), "confirmed")
         if count:
             components = _components(components.union(links))
         if measured["widest"] < fan_out:
@@ -125,22 +125,22 @@ def _add_missed_links(components: DataFrame, spokes: DataFrame, texts: DataFrame
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with ``strays`` nodes outside the ``largest`` one."""
-    labelled = members.select("bucket", "node").join(components, "node", "left")
+    """The members of stars that span several components, with ``strays`` nodes outside the ``largest`` one."""
+    labelled = members.select("star", "node").join(components, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "members")
-    shares = labelled.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(
+    shares = labelled.groupBy("star", "component").count()
+    stars = shares.groupBy("star").agg(
         F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("strays"),
         F.max_by("component", "count").alias("largest"),
     )
-    mixed = materialize(buckets.where(F.col("strays") > 0), "mixed-buckets")
-    return HotKeys.from_sizes(mixed, F.col("size"), "bucket").join(labelled, mixed, scatter_by=["node"])
+    mixed = materialize(stars.where(F.col("strays") > 0), "mixed-stars")
+    return HotKeys.from_sizes(mixed, F.col("size"), "star").join(labelled, mixed, scatter_by=["node"])
 
 
 def _own_stars(members: DataFrame, minhash: MinHash, fan_out: int) -> DataFrame:
     """Distinct edges from each stray to its ``fan_out`` likeliest partners, with their ``place`` in such a star."""
-    # A bucket is a grid of tiles. A stray seeks in one row of it, and every member is on offer in one column.
+    # A star is a grid of tiles. A stray seeks in one row of it, and every member is on offer in one column.
     rows, columns = F.ceil(F.col("strays") / _TILE_SIDE), F.ceil(F.col("size") / _TILE_SIDE)
     row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
     seeking = members.where(F.col("component") != F.col("largest")).withColumns(
@@ -149,8 +149,8 @@ def _own_stars(members: DataFrame, minhash: MinHash, fan_out: int) -> DataFrame:
     offered = members.withColumns(
         {"tile": F.explode(F.sequence(column, rows * columns - 1, columns)), "seeks": F.lit(False)}
     )
-    tiles = partition_by(seeking.unionByName(offered).drop("size", "strays", "largest"), "bucket", "tile")
-    partners = tiles.groupBy("bucket", "tile").applyInArrow(
+    tiles = partition_by(seeking.unionByName(offered).drop("size", "strays", "largest"), "star", "tile")
+    partners = tiles.groupBy("star", "tile").applyInArrow(
         lambda tile: minhash.closest_partners(tile, fan_out), "node bigint, partner bigint, distance double"
     )
     stars = top_per_group(partners.distinct(), ["node"], ["distance", "partner"], fan_out)
