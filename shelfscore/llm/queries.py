@@ -115,20 +115,30 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the spans that are reported on sight, and all spans as text."""
+    """Per document: counts and a digest of the matches that are reported on sight, and all matches as text.
+
+    ``spans`` covers whole matches, such as ``token = abcdef``. ``value_spans`` covers just what redaction removes.
+    """
+    kinds = [part.kind for part in CREDENTIAL_PARTS]
     on_sight = [part.kind for part in CREDENTIAL_PARTS if part.strong]
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column, start: str) -> Column:
+        def entry(span: Column) -> Column:
+            text = F.concat_ws(":", span["kind"], span[start], span["end"])
+            return F.struct(span[start], F.array_position(F.lit(kinds), span["kind"]), text.alias("text"))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
-    return scan_secrets(DOCUMENTS.load(spark, data_dir)).select(
+    scanned = scan_secrets(DOCUMENTS.load(spark, data_dir)).withColumnRenamed("spans", "found")
+    return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in on_sight),
-        F.sha2(listed(of_kinds(*on_sight)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(listed(of_kinds(*on_sight), "match_start"), 256).alias("base_sha256"),
+        listed(F.col("found"), "match_start").alias("spans"),
+        listed(F.col("found"), "start").alias("value_spans"),
     )
 
 

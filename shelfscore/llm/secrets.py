@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.llm.documents import keyed_rows, keyed_texts, store_numbered, whole_text
-from shelfscore.plans.partitioning import use_all_cores
 from shelfscore.plans.projection import with_columns_once
 from shelfscore.plans.scratch import materialize, materialize_measured
 from shelfscore.plans.skew import broadcast_if_few
@@ -76,17 +75,20 @@ _SCOPE_END = Part("scope_end", "", r"\n(?=[ \t\r]*+\n|\[[\w .-]{1,80}\][ \t\r]*+
 def scan_secrets(docs: DataFrame, parts: Sequence[Part] = CREDENTIAL_PARTS, reach: int = 200) -> DataFrame:
     """For each row: ``doc_id``, ``spans`` and ``row_key``.
 
-    A span has its ``start`` and exclusive ``end`` in code points, its ``kind``, and whether it is ``linked``: a
-    secret to an identifier or endpoint, or the other way round, with at most ``reach`` characters between them.
-    Spans are ordered by start, then as their kinds are in ``parts``. Texts of any length are scanned whole, and
-    null or empty ones have no spans. Rows are independent, whatever their ids.
+    A span has the ``start`` and exclusive ``end`` of its value in code points, the ``match_start`` of its lead, its
+    ``kind``, and whether it is ``linked``: a secret to an identifier or endpoint, or the other way round, with at
+    most ``reach`` characters between them. Spans are ordered by start, then as their kinds are in ``parts``.
+
+    Texts of any length are scanned whole, and null or empty ones have no spans. Rows are independent, so null and
+    repeated ids pass through. Other columns are ignored, and an empty table gives no rows.
     """
-    scanned = store_numbered(_matches(use_all_cores(keyed_texts(docs)), parts), "secret-matches")
+    scanned = store_numbered(_matches(keyed_texts(docs), parts), "secret-matches")
     candidates = materialize(_candidates(scanned, parts), "credential-parts")
     reported = candidates.where("strong").withColumn("linked", F.lit(False))
     reported = reported.unionByName(_linked(candidates, reach).withColumn("linked", F.lit(True)))
-    distinct = reported.groupBy("row", "start", "part", "end", "kind").agg(F.bool_or("linked").alias("linked"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "part", "end", "kind", "linked")))
+    fields = "start", "part", "end", "match_start", "kind"
+    distinct = reported.groupBy("row", *fields).agg(F.bool_or("linked").alias("linked"))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields, "linked")))
     found = distinct.groupBy("row").agg(F.transform(in_order, lambda span: span.dropFields("part")).alias("spans"))
     rows = scanned.join(found, "row", "left")
     return rows.select("row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"), "row_key")
@@ -96,7 +98,7 @@ def _matches(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     """Each row's ``matches``. Parts that count only beside a secret are sought only in texts that may have one."""
 
     def find(number: int, part: Part) -> Column:
-        """The length of each value, and how far its end is from that of the match before."""
+        """The length of each value and of its match, and how far its end is from that of the match before."""
         pattern = F.lit(f"(?:{part.lead})({part.value})")
         matches, values = (F.regexp_extract_all("text", pattern, group) for group in (0, 1))
         pieces = F.arrays_zip(F.split("text", pattern).alias("gap"), matches.alias("match"), values.alias("value"))
@@ -106,6 +108,7 @@ def _matches(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
                 F.lit(number).alias("part"),
                 (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
                 F.length(piece["value"]).alias("length"),
+                F.length(piece["match"]).alias("match_length"),
             ),
         )
         return F.when(F.regexp_like("text", pattern), steps).otherwise(F.array())
@@ -131,8 +134,9 @@ def _candidates(scanned: DataFrame, parts: Sequence[Part]) -> DataFrame:
     scope = F.count_if(F.col("part") == len(parts)).over(Window.partitionBy("row").orderBy("end"))
     return (
         ended.withColumns({"scope": scope, "start": F.col("end") - F.col("length")})
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where(F.col("length") >= of_part("min_length"))
-        .select("row", "scope", "start", "end", "part", *map(of_part, ("kind", "role", "strong")))
+        .select("row", "scope", "start", "end", "match_start", "part", *map(of_part, ("kind", "role", "strong")))
     )
 
 
@@ -163,6 +167,7 @@ def redact_secrets(
 
     Spans that overlap or touch form one stretch. Rows without any, null texts included, are left as they are.
     In the others, the column ``length_column`` gets the new number of characters, if the table has it.
+    Other columns are never touched, whatever their names, and repeated rows all stay.
     """
     findings, measured = materialize_measured(
         scan_secrets(docs, parts, reach).where(F.size("spans") > 0).select("row_key", "spans").distinct(),

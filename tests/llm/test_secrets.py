@@ -31,31 +31,31 @@ def random_texts(count):
 def brute_force(text, reach):
     scope_ends = [found.end() for found in re.finditer(r"\n(?=[ \t\r]*\n|\[prod\]\n)", text)]
     candidates = [
-        (*found.span(1), number, sum(end <= found.end() for end in scope_ends))
+        (*found.span(1), number, sum(end <= found.end() for end in scope_ends), found.start())
         for number, part in enumerate(CREDENTIAL_PARTS)
         for found in re.finditer(f"(?:{part.lead})({part.value})", text, re.ASCII)
         if len(found[1]) >= part.min_length
     ]
     spans = []
-    for start, end, number, scope in sorted(candidates, key=lambda candidate: (candidate[0], candidate[2])):
+    for start, end, number, scope, match_start in sorted(candidates, key=lambda found: (found[0], found[2])):
         part = CREDENTIAL_PARTS[number]
         linked = any(
             scope == other_scope
             and (part.role == SECRET) != (CREDENTIAL_PARTS[other].role == SECRET)
             and 0 <= max(start - other_end, other_start - end) <= reach
-            for other_start, other_end, other, other_scope in candidates
+            for other_start, other_end, other, other_scope, _ in candidates
         )
         if linked or part.strong:
-            spans.append({"start": start, "end": end, "kind": part.kind, "linked": linked})
+            spans.append({"start": start, "end": end, "match_start": match_start, "kind": part.kind, "linked": linked})
     return spans
 
 
 def test_report_of_the_spans_that_count_on_sight(spark, tmp_path):
-    texts = [None, "", "token=token: abcdefg", *random_texts(500)]
+    texts = [f"token={HEX} user=a", None, "", "token=token: abcdefg", *random_texts(500)]
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (found.start(group), number, f"{kind}:{found.start(group)}:{found.end(group)}")
+            (found.start(), number, f"{kind}:{found.start()}:{found.end()}")
             for number, (kind, pattern, group, least) in enumerate(ON_SIGHT)
             for found in re.finditer(pattern, text or "")
             if len(found[group]) >= least
@@ -64,7 +64,10 @@ def test_report_of_the_spans_that_count_on_sight(spark, tmp_path):
         expected.append((doc_id, *counts, hashlib.sha256(",".join(span for *_, span in spans).encode()).hexdigest()))
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
     write_table(DOCUMENTS, rows, DOCUMENTS.path_in(tmp_path))
-    assert_same_rows(secret_report(spark, str(tmp_path)).drop("spans"), expected)
+    report = secret_report(spark, str(tmp_path))
+    assert_same_rows(report.drop("spans", "value_spans"), expected)
+    example = report.where("doc_id = 0").select("spans", "value_spans")
+    assert rows_of(example) == [("assign:0:38,hex:6:38,login:39:45", "assign:6:38,hex:6:38,login:44:45")]
 
 
 def test_the_interval_join_matches_comparing_all_parts(spark):
