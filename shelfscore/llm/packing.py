@@ -68,7 +68,7 @@ def pack_sequences(
     ``sequence_id``, ``position`` and ``sequence_length``. Each document ends with ``separator_tokens`` more tokens.
     A null or negative count is 0, and a document with no token at all has one row without a sequence. Repeated
     rows are packed once each. Pieces of equal length go by a hash of their id, so the result does not depend on
-    how the input is partitioned.
+    how the input is partitioned. Other columns are ignored, and an empty table gives no rows.
     """
     if not costs or min(*costs, shard_pieces) < 1:
         raise ValueError("there must be permitted lengths, and they and shard_pieces must be positive")
@@ -93,3 +93,25 @@ def pack_sequences(
     placed = shuffled.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, _PLACED)
     empty = docs.where(F.col("total") == 0).selectExpr("doc_id", "total AS first_token", "total AS n_tokens")
     return placed.unionByName(empty, allowMissingColumns=True)
+
+
+def pack_tokens(encoded: DataFrame, separator_id: int, costs: Mapping[int, float] = DEFAULT_COSTS) -> DataFrame:
+    """The training sequences themselves, for rows of ``doc_id`` and ``ids``, placed by :func:`pack_sequences`.
+
+    Returns ``sequence_id``, its ``ids``, padded with the separator to a permitted length, and its ``pieces`` in
+    order, each with ``position``, ``n_tokens`` and ``doc_id``, from which attention and loss masks follow.
+    Every row counts, whatever its id, and a null list is an empty document.
+    """
+    ended = F.array_append(F.coalesce("ids", F.array()), separator_id)
+    docs = store_numbered(encoded.select("doc_id", ended.alias("ids"), F.size(ended).alias("n_tokens")), "tokens")
+    places = pack_sequences(docs.select(F.col("row").alias("doc_id"), "n_tokens"), costs, separator_tokens=0)
+    placed = places.withColumnRenamed("doc_id", "row").join(docs.drop("n_tokens"), "row")
+    ids = F.slice("ids", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    pieces = F.sort_array(F.collect_list(F.struct("position", "n_tokens", "doc_id", ids.alias("ids"))))
+    room = (F.col("sequence_length") - F.sum("n_tokens")).cast("int")
+    sequences = placed.groupBy("sequence_id", "sequence_length").agg(pieces.alias("pieces"), room.alias("room"))
+    return sequences.select(
+        "sequence_id",
+        F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(separator_id), "room")).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from shelfscore.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences
+from shelfscore.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences, pack_tokens
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -56,3 +56,15 @@ def test_odd_rows(spark):
         + [(None, 0, 5, 0, 0, 8), (4, 0, 3, 0, 5, 8), (4, 0, 3, 1, 0, 4)],
     )
     assert rows_of(pack_sequences(sizes.limit(0))) == []
+
+
+def test_sequences_hold_the_tokens_with_separators_and_padding(spark):
+    rows = [(1, list(range(1, 13))), (1, [21]), (None, None), (2, [31, 32, 33, 34, 35, 36])]
+    encoded = with_clashing_columns(frame(spark, rows, "doc_id bigint, ids array<int>"))
+    sequences = sorted(rows_of(pack_tokens(encoded, separator_id=0, costs={4: 5, 8: 8})))
+    assert [(ids, [tuple(piece.values()) for piece in pieces]) for _, ids, pieces in sequences] == [
+        ([1, 2, 3, 4, 5, 6, 7, 8], [(0, 8, 1)]),
+        ([31, 32, 33, 34, 35, 36, 0, 0], [(0, 7, 2), (7, 1, None)]),
+        ([9, 10, 11, 12, 0, 21, 0, 0], [(0, 5, 1), (5, 2, 1)]),
+    ]
+    assert rows_of(pack_tokens(encoded.limit(0), separator_id=0)) == []
