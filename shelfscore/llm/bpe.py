@@ -22,7 +22,6 @@ from tokenizers import Regex, normalizers
 from shelfscore.llm.batches import Ragged, map_texts
 from shelfscore.llm.bpe_automaton import TokenAutomaton
 from shelfscore.llm.documents import texts_of
-from shelfscore.plans.partitioning import use_all_cores
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -168,8 +167,8 @@ def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe, decode_again: boo
     """For each row its ``doc_id`` and the ``ids`` of its whole text, with no tokens added and none cut off.
 
     A special token that stands in a text gets its own id. Null and empty texts have no ids. Rows are
-    independent, so null and repeated ids just pass through. ``decode_again`` adds the ``decoded`` text of
-    those ids in the same pass, for checking that nothing was lost.
+    independent, so null and repeated ids pass through. Other columns are ignored, and an empty table gives no
+    rows. ``decode_again`` adds the ``decoded`` text of the ids in the same pass, for checking that nothing was lost.
     """
 
     def encode(texts: pa.Array) -> list:
@@ -177,7 +176,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe, decode_again: boo
         return [ids.to_lists(), tokenizer.decode(ids)] if decode_again else [ids.to_lists()]
 
     added = "ids array<int>, decoded string" if decode_again else "ids array<int>"
-    return map_texts(use_all_cores(texts_of(docs)), encode, added, slice_bytes=_SLICE_BYTES)
+    return map_texts(texts_of(docs), encode, added, slice_bytes=_SLICE_BYTES)
 
 
 def count_tokens(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -186,7 +185,7 @@ def count_tokens(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     def count(texts: pa.Array) -> list:
         return [tokenizer.encode(texts).lengths()]
 
-    return map_texts(use_all_cores(texts_of(docs)), count, "n_tokens bigint", slice_bytes=_SLICE_BYTES)
+    return map_texts(texts_of(docs), count, "n_tokens bigint", slice_bytes=_SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:

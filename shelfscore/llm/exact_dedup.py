@@ -65,7 +65,8 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     ``text_sha256`` and ``row_key``. Texts of any length are compared byte for byte, null as empty. A text
     from an earlier delivery stays with its earlier document; otherwise the largest id stays, and a null id
     only if there is no other. Repeated rows all count, and share one verdict. Delivering the same rows
-    again gives the same result, so a failed job can simply be rerun.
+    again gives the same result, so a failed job can simply be rerun. Other columns are ignored, and an
+    empty delivery gives no rows.
     """
     digest = F.unhex(F.sha2(F.coalesce("document.text", F.lit("")), 256))
     digests = store_numbered(keyed_rows(docs).select("row_key", digest.alias("digest")), "digests")

@@ -23,7 +23,6 @@ from shelfscore.llm.batches import Ragged, map_texts
 from shelfscore.llm.documents import store_numbered, texts_of
 from shelfscore.llm.license_texts import LICENSE_PHRASES, LICENSE_TEMPLATES
 from shelfscore.llm.words import Words, byte_classes, sorted_set, split_words
-from shelfscore.plans.partitioning import use_all_cores
 
 _WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SCANNED = (
@@ -45,12 +44,15 @@ def scan_licenses(
     ``phrases`` has the first ``word`` and the ``label`` of every place where a phrase stands word for word.
     ``matches`` has the first ``word`` of every block that holds at least ``containment_percent`` of a
     template, given as (label, text), with that template's ``label``, its number as ``template``, and the
-    ``containment``. Null and empty texts have no words. Rows are independent, whatever their ids.
+    ``containment``; matches of one block go by label.
+
+    Texts of any length are scanned whole, and null or empty ones have no words. Rows are independent, so null and
+    repeated ids pass through. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < containment_percent <= 100:
         raise ValueError("containment_percent must be within 1 to 100")
     reader = _BlockReader([text for _, text in templates], phrases, block_words // 2)
-    scanned = store_numbered(map_texts(use_all_cores(texts_of(docs)), reader.read, _SCANNED), "license-blocks")
+    scanned = store_numbered(map_texts(texts_of(docs), reader.read, _SCANNED), "license-blocks")
     blocks = scanned.select("row", F.inline("blocks"))
 
     ranks = _ranks_by_frequency(blocks, len(reader.tokens))

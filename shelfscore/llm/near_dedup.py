@@ -20,7 +20,7 @@ from shelfscore.llm.documents import keep_rows, keyed_texts, store_numbered
 from shelfscore.llm.minhash import MinHash
 from shelfscore.operators.components import connected_components
 from shelfscore.plans.ordering import top_per_group
-from shelfscore.plans.partitioning import partition_by, use_all_cores
+from shelfscore.plans.partitioning import partition_by
 from shelfscore.plans.scratch import materialize, materialize_counted, materialize_measured
 from shelfscore.plans.skew import HotKeys, broadcast_if_few
 
@@ -36,7 +36,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     ``component_id`` is the least id that a chain of links reaches, and the document with that id is kept.
     Texts of any length are shingled whole. Null, empty and blank texts link with nothing. Repeated rows get
     equal results, and rows that share only their id are separate documents. A null id names a component only
-    if it has no other.
+    if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
     signed, nodes = _sign(docs, minhash)
     edges, edge_count = materialize_counted(_star_edges(nodes), "star-edges")
@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _sign(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and one ``node`` for each distinct set."""
     added = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
-    signed = map_texts(use_all_cores(keyed_texts(docs)), minhash.sign, added)
+    signed = map_texts(keyed_texts(docs), minhash.sign, added)
     # An empty set equals no other, so its row's own key stands in for the fingerprint.
     fingerprint = F.coalesce("fingerprint", F.to_json("row_key").cast("binary"))
     signed = store_numbered(signed.withColumn("fingerprint", fingerprint), "signatures")

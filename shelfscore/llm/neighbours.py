@@ -59,6 +59,7 @@ def nearest_neighbours(
     double precision, ties go to the smaller id, and a query never finds its own id. Rows take no part if their id
     is null, or if their vector is null, zero, has a null or non-finite component, or differs in length from most
     of ``vectors``. Repeated rows count once, and an id with several vectors counts with its nearest one.
+    A query with fewer than ``k`` candidates gets them all, and empty tables give no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()

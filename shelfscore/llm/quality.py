@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shelfscore.llm.batches import Ragged, in_slices
 from shelfscore.llm.documents import texts_of, whole_text
 from shelfscore.llm.words import byte_classes, ngram_hashes, sorted_set, split_words
-from shelfscore.plans.partitioning import use_all_cores
 from shelfscore.plans.scratch import materialize_counted, materialize_measured
 from shelfscore.plans.skew import broadcast_if_few
 
@@ -197,8 +196,12 @@ def quality_score(model: QualityModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For each row its ``doc_id`` and :func:`quality_score` as ``score``. Rows are independent, whatever their ids."""
-    return use_all_cores(texts_of(docs)).select("doc_id", quality_score(model).alias("score"))
+    """For each row its ``doc_id`` and :func:`quality_score` as ``score``.
+
+    Nothing but the text enters a score, so equal texts tie, and null and repeated ids pass through. Other columns
+    are ignored, and an empty table gives no rows.
+    """
+    return texts_of(docs).select("doc_id", quality_score(model).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:

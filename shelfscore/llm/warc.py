@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from shelfscore.llm.batches import in_slices
 from shelfscore.llm.documents import store_numbered, whole_text
 from shelfscore.llm.warc_records import format_record, gzip_member, labelled_sha1, read_records
-from shelfscore.plans.partitioning import use_all_cores
 from shelfscore.plans.scratch import materialize_counted
 from shelfscore.plans.skew import HotKeys, broadcast_if_few, salted_join
 from shelfscore.sources.filesystem import Folder
@@ -33,7 +32,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     The payload is the html in UTF-8, null as empty. Of pages with equal payloads of at least ``min_revisit_bytes``,
     the one with the smallest id is a ``response`` and the others ``revisit`` it. A null id counts as the largest,
     and rows with equal id and payload give records of the same type and record id. A page without a URL gets
-    ``about:blank``, and characters that no URI may hold are percent-encoded. Other columns are ignored.
+    ``about:blank``, and characters that no URI may hold are percent-encoded. Pages of any length are written whole.
+    Other columns are ignored, and an empty table gives an archive without records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
@@ -48,7 +48,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     )
     common = HotKeys.from_sizes(repeated, F.col("size"), "sha256")
     firsts = repeated if common else broadcast_if_few(repeated, count)
-    planned = common.join(use_all_cores(rows), firsts, scatter_by=["page_id", "url"], how="left")
+    planned = common.join(rows, firsts, scatter_by=["page_id", "url"], how="left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
