@@ -2,6 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result is written as
 Parquet and read back as the next stage's ``docs``, so a lost executor never costs more than the running stage.
+
+All stages read whole texts, take a null text as empty, and give no rows for an empty table. Rows with null or repeated
+ids are documents like any other, and a row that is repeated leaves at exact deduplication. The first four stages pass
+every column through, whatever its name or value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
