@@ -35,6 +35,7 @@ _SHAPE_BYTES = byte_classes(rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]", rb"\n", rb
 _TOKEN_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (2, 4)
 _EXAMPLE_OVERHEAD_BYTES = 64
+_WEIGHTS = "feature bigint, weight double"
 # The hinge loss pushes margins beyond -1 and 1. This slope of the logistic curve makes those 0.05 and 0.95.
 _SCORE_SLOPE = 3.0
 
@@ -90,7 +91,8 @@ def train_quality_model(
 
     ``cost`` weighs a shard's hinge loss against the size of its weights, and a shard has about ``shard_bytes`` of
     text. Null ids, other label values and contradictory labels are ignored, and repeated labels count once. Every
-    row with a labelled id is an example. Without examples all scores are 0.5; with one class, all lean to it.
+    row with a labelled id is an example, though the descent takes a repeated row once. Without examples all scores
+    are 0.5; with one class, all lean to it.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     known, count = materialize_counted(verdicts.where(F.col("quality").isin(0, 1)), "labels")
@@ -113,7 +115,7 @@ def train_quality_model(
         return pa.table({"feature": used, "weight": weights[used] / shards})
 
     sharded = examples.withColumn("shard", F.pmod("lot", shards)).repartitionByRange(shards, "shard")
-    solutions = sharded.groupBy("shard").applyInArrow(solve, "feature bigint, weight double")
+    solutions = sharded.dropDuplicates(["shard", "lot"]).groupBy("shard").applyInArrow(solve, _WEIGHTS)
     (weights,) = _sum_by_feature(solutions, _FEATURES + 1)
     return QualityModel(ratios, weights)
 
