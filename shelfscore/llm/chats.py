@@ -10,7 +10,7 @@ position-keyed turn hashes, which lets a very long conversation be hashed in sli
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.plans.ordering import RunningAggregates
@@ -48,7 +48,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     Conversations are compared by their roles and texts in order, whatever the turn numbers. Of ``n_copies`` equal
     ones, the smallest id stays. Repeated rows count once. Different turns with one number all stay, ordered by their
     hash, and turns without a number come last. A null role is ``unknown``, a null text is empty, and the rows with
-    a null id form one conversation. Other columns are ignored.
+    a null id form one conversation. Messages of any length are rendered whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     messages = turns.select(
@@ -61,8 +62,20 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     outline, count = materialize_counted(messages.select(*_TURN_KEY).distinct(), "turns")
     lengthy = HotKeys.find(outline, "conversation", at_most=count)
     hashed = materialize(_with_prefix_hashes(outline, lengthy), "turn-prefixes")
-    wanted = lengthy.join(hashed.select(*_TURN_KEY, "position"), _maximal(hashed), scatter_by=["position"])
-    return _render(messages.dropDuplicates(_TURN_KEY).join(wanted, _TURN_KEY), template, turns_per_part)
+    maximal = materialize(_maximal(hashed), "maximal-chats")
+
+    # An ordinary conversation is gathered by one shuffle of its texts. A lengthy one takes its positions from the
+    # outline instead, turn by turn, and is gathered only in parts.
+    is_lengthy = lengthy.shards > 1
+    gathered = messages.where(~is_lengthy).repartition("conversation").dropDuplicates(_TURN_KEY)
+    position = F.row_number().over(Window.partitionBy("conversation").orderBy("turn", "digest")) - 1
+    ordinary = gathered.withColumn("position", position).join(maximal, "conversation")
+    rendered = _render(ordinary, template, turns_per_part)
+    if lengthy:
+        wanted = lengthy.join(hashed.where(is_lengthy).select(*_TURN_KEY, "position"), maximal, scatter_by=["position"])
+        placed = messages.where(is_lengthy).dropDuplicates(_TURN_KEY).join(wanted, _TURN_KEY)
+        rendered = rendered.union(_render(placed, template, turns_per_part))
+    return rendered
 
 
 def _with_prefix_hashes(outline: DataFrame, lengthy: HotKeys) -> DataFrame:
@@ -98,7 +111,7 @@ def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Da
         F.when(F.col("role") == template.trained_role, F.length(header)).alias("trained_from"),
     )
     part = F.floor(F.col("position") / turns_per_part).alias("part")
-    parts = turns.groupBy("conversation.conv_id", part, "n_turns", "n_copies").agg(
+    parts = turns.groupBy("conversation", part, "n_turns", "n_copies").agg(
         F.sort_array(F.collect_list(rendered)).alias("turns")
     )
 
@@ -111,4 +124,5 @@ def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Da
 
     nothing = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
     text, spans = F.array_join("turns.text", ""), F.aggregate("turns", nothing, advance)["spans"]
-    return parts.withColumns({"text": text, "trained_spans": spans}).drop("turns")
+    described = "conversation.conv_id", "part", "n_turns", "n_copies"
+    return parts.select(*described, text.alias("text"), spans.alias("trained_spans"))
