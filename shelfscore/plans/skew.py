@@ -26,6 +26,8 @@ BROADCAST_ROWS_SETTING = "spark.shelfscore.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
 _SALT = "_salt"
+_UNEVEN_FACTOR = 2
+_MIN_UNEVEN_ROWS = 256
 # How many rows of a key at the threshold are looked at when key sizes are estimated.
 _PROBES_PER_SHARD = 200
 # Shards land on partitions at random, so the largest keys get several per partition to even out the load.
@@ -61,19 +63,22 @@ class HotKeys:
     def find(cls, rows: DataFrame, *key: str, at_most: float = math.inf) -> Self:
         """Estimate key sizes in one scan of the key columns. Only this estimate is sampled, never a result.
 
-        A caller who knows that there are ``at_most`` so many rows saves the scan when they are few.
+        A caller who knows that there are ``at_most`` so many rows saves the scan when they are few. A key is then
+        also hot if it has several times the rows of an average partition.
         """
-        limit = _rows_per_shard(rows.sparkSession)
+        spark = rows.sparkSession
+        uneven = max(_MIN_UNEVEN_ROWS, _UNEVEN_FACTOR * at_most / shuffle_partitions(spark))
+        limit = min(_rows_per_shard(spark), uneven)
         if at_most <= limit:
             return cls(key, {})
         fraction = min(1.0, _PROBES_PER_SHARD / limit)
         probes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-        return cls.from_sizes(probes, F.col("count") / fraction, *key)
+        return cls.from_sizes(probes, F.col("count") / fraction, *key, limit=limit)
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, size: Column, *key: str) -> Self:
-        """Pick the hot keys from a table with one row per key, whose row count is ``size``."""
-        limit, partitions = _rows_per_shard(sizes.sparkSession), shuffle_partitions(sizes.sparkSession)
+    def from_sizes(cls, sizes: DataFrame, size: Column, *key: str, limit: float | None = None) -> Self:
+        """Pick the keys above a limit from a table with one row per key, whose row count is ``size``."""
+        limit, partitions = limit or _rows_per_shard(sizes.sparkSession), shuffle_partitions(sizes.sparkSession)
         heavy = sizes.select(F.xxhash64(*key), size.alias("size")).where(F.col("size") > limit)
         hashes_by_shards = defaultdict(list)
         for key_hash, key_size in heavy.orderBy(F.desc("size")).take(MAX_HOT_KEYS):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscore.plans.ordering import RunningAggregates, with_place
-from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
+from shelfscore.plans.skew import BROADCAST_ROWS_SETTING, HotKeys, broadcast_if_few, salted_join, sharded_join
 from shelfscore.queries.index import REPORTS
 from tests.support import assert_same_rows, data_folder, frame, plan_of, rows_of, settings
 
@@ -94,3 +94,18 @@ def test_lines_are_parsed_once(spark):
 @pytest.mark.parametrize("name", ["top_books_per_year", "trending_books", "similar_books"])
 def test_top_lists_are_cut_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), 10, Partial", _report_plan(spark, name))
+
+
+def test_on_many_partitions_a_key_is_hot_sooner(spark):
+    rows = spark.range(6000).selectExpr("if(id < 1000, 0, id) AS key")
+    assert not HotKeys.find(rows, "key", at_most=6000)
+    with settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        hot = HotKeys.find(rows, "key", at_most=6000)
+    assert_same_rows(rows.where(hot.shards > 1).distinct(), [(0,)])
+
+
+def test_only_few_rows_are_broadcast(spark, as_if_large):
+    rows, keys = spark.range(100), spark.range(10)
+    with settings(spark, {BROADCAST_ROWS_SETTING: 10}):
+        assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_few(keys, 10), "id"))
+        assert "Broadcast" not in plan_of(rows.join(broadcast_if_few(keys, 11), "id"))
