@@ -69,10 +69,18 @@ def _typo_evidence(rare: Column, common: Column) -> Column:
     """What two close spellings themselves say, in bits.
 
     A typo seldom repeats, and is likelier the more often the name was typed. Short words often differ by one letter
-    by chance. And a word that about as many other names bear as the word beside it is a name in its own right.
+    by chance, and so do long names in a vowel or at either end. And a word that about as many other names bear as
+    the word beside it is a name in its own right.
     """
+
+    def agree(part: Callable[[Column], Column]) -> Column:
+        return part(rare["word"]) == part(common["word"])
+
     by_books = F.least(F.log2(common["books"]) - 2 * F.log2(rare["books"]), F.lit(4))
-    by_length = clip(F.greatest(F.length(rare["word"]), F.length(common["word"])) - 5, -3, 1)
+    length = F.greatest(F.length(rare["word"]), F.length(common["word"]))
+    same_ends = agree(lambda word: F.concat(F.left(word, F.lit(1)), F.right(word, F.lit(1))))
+    vowel_change = agree(lambda word: F.regexp_replace(word, "[aeiouy]", "a"))
+    by_length = F.when(same_ends & ~vowel_change, clip(length - 4.5, -3, 3)).otherwise(clip(length - 5, -3, 1))
     rarity = F.log2(common["bearers"] / rare["bearers"]) - TYPO_RARITY * (1 - 1 / rare["bearers"])
     return by_books + by_length + clip(F.least(2 * rarity, rarity / 2), -8, 2)
 

@@ -139,6 +139,11 @@ def test_initials_and_swapped_letters_merge_while_ordinary_names_stay_apart(spar
     people = [
         {"mark smith": 1},
         {"mary smith": 1},
+        {"anna andersen": 1},
+        {"anna anderson": 2},
+        {"daniel rowe": 2},
+        {"daniela rowe": 1},
+        {"ida wentworth": 1, "ida wentwrth": 1},
         {"joan alder": 5},
         {"john alder": 20},
         {"j. r. tolkien": 2, "j.r. tolkien": 1, "john r. tolkien": 1, "john ronald tolkien": 3},
