@@ -8,12 +8,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,15 @@ class Ragged:
         return pa.ListArray.from_arrays(self.offsets, self.values)
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Each batch is held several times over outside the heap, and by default it may be tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever the key changes from one row to the next."""
     starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)).tolist()
@@ -77,6 +88,8 @@ def in_slices(
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in texts)
         yield from runs(batch, (np.cumsum(sizes) - sizes) // slice_bytes)
+    # The worker process outlives its task, and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -90,6 +103,7 @@ def map_texts(
 
     ``compute`` takes one Arrow array per text column and returns one equally long sequence per added column.
     """
+    limit_batch_size(rows.sparkSession)
     new_fields = StructType.fromDDL(added)
     new_types = to_arrow_schema(new_fields).types
     schema = StructType([*rows.drop(*texts).schema, *new_fields])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.llm.batches import Ragged, in_slices
+from shelfscore.llm.batches import Ragged, in_slices, limit_batch_size
 from shelfscore.llm.documents import texts_of, whole_text
 from shelfscore.llm.words import byte_classes, ngram_hashes, sorted_set, split_words
 from shelfscore.plans.scratch import materialize_counted, materialize_measured
@@ -94,6 +94,7 @@ def train_quality_model(
     row with a labelled id is an example, though the descent takes a repeated row once. Without examples all scores
     are 0.5; with one class, all lean to it.
     """
+    limit_batch_size(docs.sparkSession)
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     known, count = materialize_counted(verdicts.where(F.col("quality").isin(0, 1)), "labels")
     labelled = texts_of(docs).join(broadcast_if_few(known, count), "doc_id")
@@ -203,9 +204,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Nothing but the text enters a score, so equal texts tie, and null and repeated ids pass through. Other columns
     are ignored, and an empty table gives no rows.
     """
+    limit_batch_size(docs.sparkSession)
     return texts_of(docs).select("doc_id", quality_score(model).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
     """The rows that score at least the threshold, repeated ones too, with all their columns. Nothing is shuffled."""
+    limit_batch_size(docs.sparkSession)
     return docs.where(quality_score(model) >= threshold)
