@@ -27,7 +27,7 @@ from shelfscore.plans.skew import HotKeys, broadcast_if_few
 _FIRST_FAN_OUT = 16
 _FAN_OUT_GROWTH = 64
 # Large stars are screened in tiles of about this many nodes a side.
-_TILE_SIDE = 512
+_TILE_SIDE = 256
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
