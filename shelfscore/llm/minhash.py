@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,10 @@ class MinHash:
         words = split_words(pc.ascii_lower(texts), _WORD_BYTES).hashes()
         return map(sorted_set, ngram_hashes(words, self.shingle_words))
 
+    def shingle_lists(self, texts: pa.Array) -> tuple[list[np.ndarray]]:
+        """:meth:`shingle_sets` as one column of signed integers."""
+        return ([shingles.view(np.int64) for shingles in self.shingle_sets(texts)],)
+
     @cached_property
     def _bins(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each bin's least hash, the order in which it probes all bins, and ``attempt[probed, prober]``."""
@@ -81,8 +86,11 @@ class MinHash:
             [keys if len(shingles) else None for keys, shingles in zip(buckets.view(np.int64), sets)],
         )
 
-    def _within_threshold(self, total: np.ndarray | int, unshared: np.ndarray | int) -> np.ndarray | bool:
-        """Whether two sets are linked, given the sum of their sizes and how many shingles only one of them has."""
+    def within_threshold(self, total: Any, unshared: Any) -> Any:
+        """Whether two sets are linked, given the sum of their sizes and how many shingles only one of them has.
+
+        Takes numbers, arrays or columns alike.
+        """
         return 100 * (total - unshared) >= self.threshold_percent * (total + unshared)
 
     def linked(self, texts: pa.Array, others: pa.Array) -> tuple[list[bool]]:
@@ -90,7 +98,7 @@ class MinHash:
         verdicts = []
         for one, other in zip(self.shingle_sets(texts), self.shingle_sets(others)):
             unshared = len(np.setxor1d(one, other, assume_unique=True))
-            verdicts.append(self._within_threshold(len(one) + len(other), unshared))
+            verdicts.append(self.within_threshold(len(one) + len(other), unshared))
         return (verdicts,)
 
     def bitmaps(self, texts: pa.Array) -> tuple[list[int], list[bytes]]:
@@ -128,7 +136,7 @@ class MinHash:
                 flipped = np.bitwise_count(folded ^ _fold(bitmaps[seeker], bits)).sum(axis=1, dtype=np.int64)
                 unshared = np.maximum(flipped, np.abs(sizes[others] - sizes[seeker]))
                 total = sizes[others] + sizes[seeker]
-                possible = self._within_threshold(total, unshared) & (components[others] != components[seeker])
+                possible = self.within_threshold(total, unshared) & (components[others] != components[seeker])
                 partners, distances = nodes[others[possible]], (unshared / total)[possible]
                 for best in np.lexsort((partners, distances))[:fan_out]:
                     found.append({"node": nodes[seeker], "partner": partners[best], "distance": distances[best]})

@@ -6,7 +6,8 @@
 3. Edges are confirmed on the full sets, and those that hold are contracted into components.
 4. Two nodes may be near each other and yet not near their centre. So where the members of a star still span
    several components, each one outside the largest gets a star of its own, to the few fellow members that
-   bitmaps cannot rule out. These stars widen until no such partner is left untried.
+   bitmaps cannot rule out. These stars widen until no such partner is left untried. Members of a large star
+   that each have too much text of their own, like the pages of one template, are not compared at all.
 
 No link between two nodes of one bucket is therefore lost to the components. Only the texts of nodes that share a
 bucket are kept after the first scan.
@@ -28,6 +29,7 @@ _FIRST_FAN_OUT = 16
 _FAN_OUT_GROWTH = 64
 # Large stars are screened in tiles of about this many nodes a side.
 _TILE_SIDE = 256
+_TILE = ["star", "grid", "tile"]
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -101,7 +103,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _add_missed_links(components: DataFrame, edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Merge the components that are linked by two members of one star, neither of which is its centre."""
-    members = edges.withColumnRenamed("partner", "star")
+    members = _star_members(edges, texts, minhash)
     bitmaps = None
     fan_out = _FIRST_FAN_OUT
     while True:
@@ -124,33 +126,77 @@ def _add_missed_links(components: DataFrame, edges: DataFrame, texts: DataFrame,
         fan_out *= _FAN_OUT_GROWTH
 
 
+def _star_members(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``star`` with every ``node`` in it. Two nodes that are both ``loose`` cannot be linked.
+
+    A node is loose if the shingles that no other member of a large star has use up more than its half of the
+    difference that a link allows.
+    """
+    members = edges.withColumnRenamed("partner", "star")
+    sizes = members.groupBy("star").agg(F.count("*").alias("size"))
+    large, measured = materialize_measured(sizes.where(F.col("size") > _TILE_SIDE), "large-stars", all=F.sum("size"))
+    if not measured["all"]:
+        return members.withColumn("loose", F.lit(False))
+    members = HotKeys.from_sizes(large, F.col("size"), "star").join(members, large, scatter_by=["node"], how="left")
+    crowd = broadcast_if_few(members.where(F.isnotnull("size")), measured["all"])
+    sets = map_texts(texts.join(crowd, "node", "left_semi"), minhash.shingle_lists, "shingles array<bigint>")
+    shingles = sets.withColumn("total", F.size("shingles")).withColumn("shingles", F.explode("shingles"))
+    holders = shingles.groupBy("shingles").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("total").cast("long").alias("total")
+    )
+    own = holders.where(F.col("holders") == 1).groupBy("node", "total").count()
+    loose = F.isnotnull("size") & F.isnotnull("count") & ~minhash.within_threshold(F.col("total"), F.col("count"))
+    return members.join(own, "node", "left").select("star", "node", loose.alias("loose"))
+
+
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of stars that span several components, with ``strays`` nodes outside the ``largest`` one."""
-    labelled = members.select("star", "node").join(components, "node", "left")
+    """The members of stars that may still hide a link, with each star's ``largest`` component and four counts.
+
+    These are its ``size`` and its ``strays`` outside that component, and how many of each are not loose.
+    """
+    labelled = members.select("star", "node", "loose").join(components, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "members")
-    shares = labelled.groupBy("star", "component").count()
+    shares = labelled.groupBy("star", "component").agg(
+        F.count("*").alias("size"), F.count_if(~F.col("loose")).alias("tight")
+    )
     stars = shares.groupBy("star").agg(
-        F.sum("count").alias("size"),
-        (F.sum("count") - F.max("count")).alias("strays"),
-        F.max_by("component", "count").alias("largest"),
+        F.sum("size").alias("size"),
+        F.sum("tight").alias("tight"),
+        F.max(F.struct("size", "tight", "component")).alias("largest"),
     )
-    mixed = materialize(stars.where(F.col("strays") > 0), "mixed-stars")
+    stars = stars.withColumns(
+        {
+            "strays": F.col("size") - F.col("largest.size"),
+            "tight_strays": F.col("tight") - F.col("largest.tight"),
+            "largest": F.col("largest.component"),
+        }
+    )
+    mixed = materialize(stars.where((F.col("strays") > 0) & (F.col("tight") > 0)), "mixed-stars")
     return HotKeys.from_sizes(mixed, F.col("size"), "star").join(labelled, mixed, scatter_by=["node"])
 
 
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Lay each star out as two grids: strays that are not loose against all, and loose ones against those that are not.
+
+    A stray ``seeks`` in every ``tile`` of one row of its ``grid``, and a member is on offer in those of one column.
+    """
+    for_loose = F.col("grid")
+    seekers = F.when(for_loose, F.col("strays") - F.col("tight_strays")).otherwise(F.col("tight_strays"))
+    offers = F.when(for_loose, F.col("tight")).otherwise(F.col("size"))
+    rows, columns = F.ceil(seekers / _TILE_SIDE), F.ceil(offers / _TILE_SIDE)
+    row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
+    seeking = members.where(F.col("component") != F.col("largest")).withColumn("grid", F.col("loose"))
+    seeking = seeking.withColumn("tile", F.explode(F.sequence(row_start, row_start + columns - 1)))
+    offered = members.withColumn("grid", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("loose")))))
+    offered = offered.withColumn("tile", F.explode(F.when(rows > 0, F.sequence(column, rows * columns - 1, columns))))
+    both = seeking.withColumn("seeks", F.lit(True)).union(offered.withColumn("seeks", F.lit(False)))
+    return both.select(*_TILE, "seeks", "node", "component", "n_shingles", "bitmap")
+
+
 def _own_stars(members: DataFrame, minhash: MinHash, fan_out: int) -> DataFrame:
     """Distinct edges from each stray to its ``fan_out`` likeliest partners, with their ``place`` in such a star."""
-    # A star is a grid of tiles. A stray seeks in one row of it, and every member is on offer in one column.
-    rows, columns = F.ceil(F.col("strays") / _TILE_SIDE), F.ceil(F.col("size") / _TILE_SIDE)
-    row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
-    seeking = members.where(F.col("component") != F.col("largest")).withColumns(
-        {"tile": F.explode(F.sequence(row_start, row_start + columns - 1)), "seeks": F.lit(True)}
-    )
-    offered = members.withColumns(
-        {"tile": F.explode(F.sequence(column, rows * columns - 1, columns)), "seeks": F.lit(False)}
-    )
-    tiles = partition_by(seeking.unionByName(offered).drop("size", "strays", "largest"), "star", "tile")
-    partners = tiles.groupBy("star", "tile").applyInArrow(
+    tiles = partition_by(_in_tiles(members), *_TILE)
+    partners = tiles.groupBy(*_TILE).applyInArrow(
         lambda tile: minhash.closest_partners(tile, fan_out), "node bigint, partner bigint, distance double"
     )
     stars = top_per_group(partners.distinct(), ["node"], ["distance", "partner"], fan_out)
