@@ -1,5 +1,7 @@
 """Reports on the live catalog: building it, keeping it current, and ranking its books."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from shelfscore.functions.dates import utc_instant
 from shelfscore.jobs import deliveries, live, search
 from shelfscore.operators import catalog, changes, estimates, rankings, records
 from shelfscore.operators.ratings import rating_totals
+from shelfscore.plans.overlap import side_by_side
 from shelfscore.queries.common import (
     AUTHOR,
     BOOK_COLUMNS_SQL,
@@ -24,11 +27,23 @@ from shelfscore.queries.common import (
     strip_sql,
     summary_sql,
 )
+from shelfscore.sources.json_export import read_json_export
 from shelfscore.sources.replay import split_at
 from shelfscore.sources.tables import BOOK_RECORDS, RATINGS
 
 # The dates on which the second and the third delivery begin.
 DELIVERY_STARTS = ("2024-01-01", "2024-07-01")
+# Example searches by name, with their raw arguments.
+SEARCHES = {
+    "min": {"rating_min": "4.3"},
+    "max": {"rating_max": "4.3"},
+    "min_max": {"rating_min": "3.5", "rating_max": "4.3"},
+    "author": {"author": AUTHOR},
+    "year": {"year": "2004"},
+    "year_author": {"year": "2004", "author": AUTHOR},
+    "year_min": {"year": "2004", "rating_min": "3.6"},
+    "year_author_min": {"year": "2004", "author": AUTHOR, "rating_min": "3.6"},
+}
 
 
 def _deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
@@ -74,6 +89,38 @@ def list_catalog_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 LIST_CATALOG_AUTHORS_SQL = f"SELECT DISTINCT authors FROM {CATALOG_SQL}"
 
 
+def serve_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog once, then answer each of ``SEARCHES`` and the author list from that copy alone.
+
+    ``request`` names the search and ``place`` a book's line in its result. Rows of ``author_list`` have only authors.
+    """
+    stored, output = _catalog_by_year(spark, data_dir), new_output(spark)
+
+    def matches(name: str) -> DataFrame:
+        search.search_catalog(spark, stored, f"{output}/{name}", **SEARCHES[name])
+        return read_json_export(spark, f"{output}/{name}/books").drop("json_line")
+
+    requests = {name: partial(matches, name) for name in SEARCHES}
+    requests["author_list"] = partial(search.list_catalog_authors, spark, stored, output)
+    answers = zip(requests, side_by_side(spark, *requests.values()), strict=True)
+    labelled = (rows.select(F.lit(name).alias("request"), "*") for name, rows in answers)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+SERVE_STORED_CATALOG_SQL = f"""
+WITH books AS (SELECT {BOOK_COLUMNS_SQL} FROM {CATALOG_SQL}),
+searches(request, wanted_year, author, low, high) AS (VALUES
+    ('min', NULL, '', 4.3::DOUBLE, NULL), ('max', NULL, '', NULL, 4.3::DOUBLE), ('min_max', NULL, '', 3.5, 4.3),
+    ('author', NULL, '{AUTHOR}', NULL, NULL), ('year', 2004, '', NULL, NULL),
+    ('year_author', 2004, '{AUTHOR}', NULL, NULL), ('year_min', 2004, '', 3.6, NULL),
+    ('year_author_min', 2004, '{AUTHOR}', 3.6, NULL))
+SELECT request, row_number() OVER (PARTITION BY request ORDER BY avg_rating DESC, item_id) AS place, books.*
+FROM searches JOIN books
+    ON (year = wanted_year AND contains(authors, lower(author)) AND avg_rating BETWEEN low AND high) IS NOT FALSE
+UNION ALL BY NAME SELECT DISTINCT 'author_list' AS request, authors FROM books
+"""
+
+
 def dropped_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated books that are missing from the live catalog, each with the reason."""
     ratings, versions = live_tables(spark, data_dir)

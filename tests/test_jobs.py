@@ -143,6 +143,21 @@ def test_catalog_is_stored_by_year_and_searched_by_folder(spark, tmp_path, outpu
     assert_same_rows(live.catalog_from_tables(spark, ratings, records, output), [("b", 4.0, 1, None, "", -5)])
 
 
+def test_a_stored_catalog_answers_without_its_inputs_or_its_other_years(spark, tmp_path, output):
+    ratings = write_table(RATINGS, [_rating(1, "a", 4), _rating(2, "b", 5)], tmp_path / "ratings")
+    versions = [(1, "a", "A", "Ana", "2004", at()), (2, "b", "B", "Bo", "1999", at())]
+    live.catalog_from_tables(spark, ratings, write_table(BOOK_RECORDS, versions, tmp_path / "records"), output)
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != "year=2004":
+            file.write_bytes(b"unreadable")
+
+    found = search.search_catalog(spark, f"{output}/catalog", output, year="2.004")
+    assert (found.status, rows_of(found.books)) == ("ok", [("a", 4.0, 1, "A", "ana", 2004)])
+    assert search.search_catalog(spark, f"{output}/catalog", output, year="2004", author="Bo").status == "no_match"
+    with pytest.raises(RejectedRequest, match="bad_year"):
+        search.search_catalog(spark, f"{output}/catalog", output, year="200x")
+
+
 def test_batch_search_sets_rejected_searches_aside(spark, small_catalog, tmp_path, output):
     publish_table(small_catalog, f"{output}/catalog")
     searches = write_table(SAVED_SEARCHES, [(1, None, None, "5", None), (2, "soon", "A", None, None)], tmp_path / "s")
