@@ -21,7 +21,7 @@ from shelfscore.llm.documents import keep_rows, keyed_texts, store_numbered
 from shelfscore.llm.minhash import MinHash
 from shelfscore.operators.components import connected_components
 from shelfscore.plans.ordering import top_per_group
-from shelfscore.plans.partitioning import partition_by
+from shelfscore.plans.partitioning import partition_by, shuffle_partitions
 from shelfscore.plans.scratch import materialize, materialize_counted, materialize_measured
 from shelfscore.plans.skew import HotKeys, broadcast_if_few
 
@@ -195,7 +195,8 @@ def _in_tiles(members: DataFrame) -> DataFrame:
 
 def _own_stars(members: DataFrame, minhash: MinHash, fan_out: int) -> DataFrame:
     """Distinct edges from each stray to its ``fan_out`` likeliest partners, with their ``place`` in such a star."""
-    tiles = partition_by(_in_tiles(members), *_TILE)
+    # Tiles differ widely in size. Ranges even out the rows per task, which hashing would leave to chance.
+    tiles = _in_tiles(members).repartitionByRange(shuffle_partitions(members.sparkSession), *_TILE)
     partners = tiles.groupBy(*_TILE).applyInArrow(
         lambda tile: minhash.closest_partners(tile, fan_out), "node bigint, partner bigint, distance double"
     )
