@@ -81,23 +81,17 @@ def runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
-def in_slices(
-    batches: Iterable[pa.RecordBatch], texts: Sequence[str] = ("text",), slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice exceeds ``slice_bytes`` of text by at most its last row."""
+def in_slices(batches: Iterable[pa.RecordBatch], texts: Sequence[str] = ("text",)) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice exceeds ``SLICE_BYTES`` of text by at most its last row."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in texts)
-        yield from runs(batch, (np.cumsum(sizes) - sizes) // slice_bytes)
+        yield from runs(batch, (np.cumsum(sizes) - sizes) // SLICE_BYTES)
     # The worker process outlives its task, and would keep what Arrow has freed.
     pa.default_memory_pool().release_unused()
 
 
 def map_texts(
-    rows: DataFrame,
-    compute: Callable[..., Sequence],
-    added: str,
-    texts: Sequence[str] = ("text",),
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, compute: Callable[..., Sequence], added: str, texts: Sequence[str] = ("text",)
 ) -> DataFrame:
     """Replace the ``texts`` columns, which hold no nulls, by the columns of the schema ``added``.
 
@@ -110,7 +104,7 @@ def map_texts(
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, texts, slice_bytes):
+        for batch in in_slices(batches, texts):
             computed = map(pa.array, compute(*batch.select(texts).columns), new_types)
             yield pa.record_batch([*batch.drop_columns(list(texts)).columns, *computed], names)
 

@@ -31,8 +31,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CHARACTER_CLASSES = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
 # Unicode has letters, numbers and white space only in its first four planes.
 _CLASSIFIED_CODE_POINTS = 0x40000
-# Larger slices repeat more of their words, which are then looked up only once.
-_SLICE_BYTES = 2 << 20
+# A task remembers the ids of this much text in distinct words, and then starts afresh.
 _REMEMBERED_BYTES = 16 << 20
 
 
@@ -176,7 +175,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe, decode_again: boo
         return [ids.to_lists(), tokenizer.decode(ids)] if decode_again else [ids.to_lists()]
 
     added = "ids array<int>, decoded string" if decode_again else "ids array<int>"
-    return map_texts(texts_of(docs), encode, added, slice_bytes=_SLICE_BYTES)
+    return map_texts(texts_of(docs), encode, added)
 
 
 def count_tokens(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -185,7 +184,7 @@ def count_tokens(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     def count(texts: pa.Array) -> list:
         return [tokenizer.encode(texts).lengths()]
 
-    return map_texts(texts_of(docs), count, "n_tokens bigint", slice_bytes=_SLICE_BYTES)
+    return map_texts(texts_of(docs), count, "n_tokens bigint")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
