@@ -187,7 +187,8 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
     seeking = members.where(F.col("component") != F.col("largest")).withColumn("grid", F.col("loose"))
     seeking = seeking.withColumn("tile", F.explode(F.sequence(row_start, row_start + columns - 1)))
-    offered = members.withColumn("grid", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("loose")))))
+    to_loose = members.where(~F.col("loose")).withColumn("grid", F.lit(True))
+    offered = members.withColumn("grid", F.lit(False)).union(to_loose)
     offered = offered.withColumn("tile", F.explode(F.when(rows > 0, F.sequence(column, rows * columns - 1, columns))))
     both = seeking.withColumn("seeks", F.lit(True)).union(offered.withColumn("seeks", F.lit(False)))
     return both.select(*_TILE, "seeks", "node", "component", "n_shingles", "bitmap")
@@ -195,8 +196,9 @@ def _in_tiles(members: DataFrame) -> DataFrame:
 
 def _own_stars(members: DataFrame, minhash: MinHash, fan_out: int) -> DataFrame:
     """Distinct edges from each stray to its ``fan_out`` likeliest partners, with their ``place`` in such a star."""
+    tiles = materialize(_in_tiles(members), "tiles")
     # Tiles differ widely in size. Ranges even out the rows per task, which hashing would leave to chance.
-    tiles = _in_tiles(members).repartitionByRange(shuffle_partitions(members.sparkSession), *_TILE)
+    tiles = tiles.repartitionByRange(shuffle_partitions(members.sparkSession), *_TILE)
     partners = tiles.groupBy(*_TILE).applyInArrow(
         lambda tile: minhash.closest_partners(tile, fan_out), "node bigint, partner bigint, distance double"
     )
