@@ -3,6 +3,8 @@
 They go through Hadoop, so a path may name any file system that Spark itself can reach.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,7 +52,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all. An existing file is an error."""
-        draft = f"{name}.draft"
+        # Each attempt has its own draft, so that one left by a stopped job is not in the way of the next.
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(bytearray(text.encode()))

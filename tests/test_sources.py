@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -106,3 +107,11 @@ def test_batches_are_consecutive_and_complete(spark):
     values = [*range(-50, 50), *[7] * 100]
     batches = split_evenly(frame(spark, zip(values), "number bigint"), "number", 4)
     assert [value for batch in batches for (value,) in sorted(rows_of(batch))] == sorted(values)
+
+
+def test_a_draft_left_by_a_stopped_job_does_not_block_the_next(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with mock.patch.object(Folder, "rename", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        folder.create_text("_LAYOUT", "first")
+    folder.create_text("_LAYOUT", "second")
+    assert folder.read_text("_LAYOUT") == "second"
