@@ -55,11 +55,15 @@ JOBS: tuple[Callable, ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable] = JOBS,
+    name: str = "shelfscore",
+    purpose: str = "Book-rating analytics and catalog search.",
+) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job`` to run and its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="shelfscore", description="Book-rating analytics and catalog search.")
+    parser = argparse.ArgumentParser(prog=name, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -92,9 +96,9 @@ def _announce(result: DataFrame | dump.StrictBuild | search.SearchResult, output
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job, remove its scratch folders, and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars((parser or build_parser()).parse_args(argv))
     job = arguments.pop("job")
     spark = get_session()
     try:
