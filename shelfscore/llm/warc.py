@@ -1,7 +1,7 @@
 """Web pages to and from WARC archives in which every record is one gzip member."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -24,9 +24,16 @@ _RECORD_SCHEMA = "file string, offset bigint, status string, headers map<string,
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
+_BLOCKS_PER_FILE = 32
 
 
-def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> None:
+def write_warc(
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    file_bytes: int = 32 << 20,
+) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into ``*.warc.gz`` files in a new folder.
 
     The payload is the html in UTF-8, null as empty. Of pages with equal payloads of at least ``min_revisit_bytes``,
@@ -34,6 +41,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     and rows with equal id and payload give records of the same type and record id. A page without a URL gets
     ``about:blank``, and characters that no URI may hold are percent-encoded. Pages of any length are written whole.
     Other columns are ignored, and an empty table gives an archive without records.
+
+    A file can be read by only one task, so a new one is begun after about ``file_bytes``, however large the partition.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
@@ -52,23 +61,35 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, ["payload"]):
-            members = [_without_final_zero(gzip_member(_page_record(page, date))) for page in batch.to_pylist()]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+        records = (_page_record(page, date) for batch in in_slices(batches, ["payload"]) for page in batch.to_pylist())
+        for block in _in_blocks(map(gzip_member, records), file_bytes // _BLOCKS_PER_FILE):
+            yield pa.record_batch({"block": pa.array([_without_final_zero(block)], pa.binary())})
 
     # Spark's text writer reaches any file system and commits each task exactly once. It copies bytes as they are
-    # and ends each row with a separator, which here supplies the member's final zero.
-    members = planned.mapInArrow(compress, "member binary")
-    members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    # and ends each row with a separator, which here supplies the final zero of a block's last member.
+    blocks = planned.mapInArrow(compress, "block binary").select(F.col("block").cast("string"))
+    blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).text(folder, compression="none", lineSep="\0")
     written = Folder(pages.sparkSession, folder)
     for name in written.names():
         if name.startswith("part-"):
             written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def _without_final_zero(member: bytes) -> bytes:
+def _in_blocks(members: Iterable[bytes], block_bytes: int) -> Iterator[bytes]:
+    """Whole members end to end, in blocks that exceed ``block_bytes`` by less than their last member."""
+    block = bytearray()
+    for member in members:
+        block += member
+        if len(block) >= block_bytes:
+            yield bytes(block)
+            block.clear()
+    if block:
+        yield bytes(block)
+
+
+def _without_final_zero(block: bytes) -> bytes:
     """A member ends with the top byte of its length. From 16 MiB on that is no zero, so an empty member follows."""
-    return member[:-1] if member[-1] == 0 else member + gzip_member(b"")[:-1]
+    return block[:-1] if block[-1] == 0 else block + gzip_member(b"")[:-1]
 
 
 def _page_record(page: dict[str, Any], date: str) -> bytes:

@@ -5,12 +5,14 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 _GZIP_WINDOW = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 16 << 10
+# Members are inflated in pieces of this size, and a record's headers must end within as many bytes.
+_PIECE_BYTES = 1 << 20
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -65,15 +67,26 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
                 yield _parse(offset, content)
 
 
-def _inflate_member(start: bytes, file: BinaryIO) -> tuple[bytes, bytes]:
-    """The content of the member that begins with ``start`` and goes on in the file, and the bytes read beyond it."""
+def _inflate_member(compressed: bytes, file: BinaryIO) -> tuple[bytes, bytes]:
+    """The content of the member that begins with these bytes and goes on in the file, and the bytes read beyond it.
+
+    What lies more than a piece beyond the record's declared end is checked and let go, so a small faulty member
+    cannot fill the memory.
+    """
     inflater = zlib.decompressobj(_GZIP_WINDOW)
-    pieces = [inflater.decompress(start)]
+    content, declared_end = bytearray(), None
     while not inflater.eof:
-        if not (more := file.read(_READ_BYTES)):
+        compressed = compressed or file.read(_READ_BYTES)
+        piece = inflater.decompress(compressed, _PIECE_BYTES)
+        if not (compressed or piece or inflater.eof):
             raise EOFError
-        pieces.append(inflater.decompress(more))
-    return b"".join(pieces), inflater.unused_data
+        compressed = inflater.unconsumed_tail
+        if declared_end is None and len(content) >= _PIECE_BYTES:
+            frame = _frame(content)
+            declared_end = frame.end + len(_BLANK_LINE) if frame else 0
+        if declared_end is None or len(content) <= declared_end:
+            content += piece
+    return bytes(content), inflater.unused_data
 
 
 def _from_next_magic(file: BinaryIO, offset: int) -> bytes:
@@ -87,15 +100,31 @@ def _from_next_magic(file: BinaryIO, offset: int) -> bytes:
     return b""
 
 
-def _parse(offset: int, content: bytes) -> Record:
-    head, blank_line, rest = content.partition(_BLANK_LINE)
+class _Frame(NamedTuple):
+    """A record's headers, and where they say that its block starts and ends."""
+
+    headers: dict[str, str]
+    start: int
+    end: int
+
+
+def _frame(content: bytes | bytearray) -> _Frame | None:
+    """The frame of the record that the bytes begin with, if they begin with one."""
+    head, blank_line, _ = content[:_PIECE_BYTES].partition(_BLANK_LINE)
     version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")
     if not (blank_line and version.startswith("WARC/") and length.isdecimal() and len(length) < 20):
+        return None
+    start = len(head) + len(blank_line)
+    return _Frame(headers, start, start + int(length))
+
+
+def _parse(offset: int, content: bytes) -> Record:
+    if not (frame := _frame(content)):
         return Record(offset, "bad_header")
-    block = rest[: int(length)]
-    if rest[int(length) :] != _BLANK_LINE:
+    headers, block = frame.headers, content[frame.start : frame.end]
+    if content[frame.end :] != _BLANK_LINE:
         return Record(offset, "bad_length", headers)
 
     is_http = headers.get("content-type", "").lower().startswith("application/http")

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 
@@ -61,6 +62,15 @@ def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
     assert_same_rows(found.select(*INVENTORY), expected_inventory(pages, 3))
 
 
+def test_one_large_partition_is_cut_into_files_of_about_the_wanted_size(spark, tmp_path):
+    pages = [(page_id, "u", random.Random(page_id).randbytes(300).hex()) for page_id in range(1000)]
+    write_warc(frame(spark, pages, PAGES.schema).coalesce(1), str(tmp_path / "out"), file_bytes=100_000)
+    sizes = [file.stat().st_size for file in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) > 5 and max(sizes) < 130_000
+    found = page_inventory(read_warc(spark, str(tmp_path / "out")))
+    assert_same_rows(found.select(*INVENTORY), expected_inventory(pages))
+
+
 def test_no_pages(spark, tmp_path):
     write_warc(frame(spark, [], PAGES.schema), str(tmp_path / "out"))
     assert rows_of(page_inventory(read_warc(spark, str(tmp_path / "out")))) == []
@@ -95,6 +105,24 @@ def test_a_faulty_record_is_reported_and_its_neighbours_are_read(member, status)
     assert (found[0].payload, found[2].payload) == (large, b"last")
 
 
+@pytest.mark.parametrize("start, status", [(record(b"body"), "bad_length"), (b"", "bad_header")], ids=["long", "bare"])
+def test_what_inflates_beyond_the_declared_length_is_not_held(start, status):
+    archive = io.BytesIO(gzip_member(start + bytes(64 << 20)) + gzip_member(record(b"last")))
+    tracemalloc.start()
+    statuses = [one.status for one in read_records(archive)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert statuses == [status, "ok"] and peak < 8 << 20
+
+
+@pytest.mark.parametrize("beyond", range(-5, 6))
+def test_records_that_end_around_the_end_of_an_inflated_piece(beyond):
+    overhead = len(record(bytes(2_000_000))) - 2_000_000
+    whole = record(bytes((2 << 20) + beyond - overhead))
+    archive = gzip_member(whole) + gzip_member(whole + b"x") + gzip_member(whole)[:-1]
+    assert [one.status for one in read_records(io.BytesIO(archive))] == ["ok", "bad_length", "bad_gzip"]
+
+
 def test_a_revisit_without_its_response_is_marked(spark, tmp_path):
     revisit = record(b"", **{"WARC-Type": "revisit", "WARC-Refers-To": "<urn:uuid:gone>", "Page-ID": "9"})
     (tmp_path / "one.warc.gz").write_bytes(gzip_member(revisit))
