@@ -12,10 +12,11 @@ ever collected or sent out.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.llm.batches import Ragged, in_slices, limit_batch_size
@@ -69,6 +70,17 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows of ``feature``, ``ratio`` and ``weight``, for storing it. The last is the intercept."""
+        columns = {"feature": np.arange(_FEATURES + 1), "ratio": np.append(self.ratios, 0), "weight": self.weights}
+        return spark.createDataFrame(pa.table(columns))
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> Self:
+        """The model whose :meth:`to_table` gave these rows."""
+        ratios, weights = _sum_by_feature(rows.select("feature", "ratio", "weight"), _FEATURES + 1)
+        return cls(ratios[:-1], weights)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text a value between 0 and 1; the higher, the likelier it is good."""
         features = ngram_features(texts)
