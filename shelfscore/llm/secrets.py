@@ -28,6 +28,9 @@ class Part:
 
     Matches are leftmost and do not overlap. Those with a value under ``min_length`` are then dropped.
     The patterns must have no capturing groups.
+
+    A ``cue`` is a cheaper pattern that every text with a match also has, once a space is put before the text. The
+    part is sought only in texts with its cue, and parts with the same cue share one scan for it.
     """
 
     kind: str
@@ -36,6 +39,7 @@ class Part:
     lead: str = ""
     min_length: int = 1
     strong: bool = False
+    cue: str = ""
 
 
 def _setting(names: str) -> str:
@@ -43,19 +47,27 @@ def _setting(names: str) -> str:
 
 
 _KEY_SIGN = "[A-Za-z0-9+/_-]"
+# The names of settings that surely hold a secret, and of those that may.
+_SURE_NAMES = "password|passwd|secret|token|api_?key"
+_LIKELY_NAMES = "pwd|pass(?:word|phrase)?|[_-]key|credentials?"
+
+# Both cues fail at their first character nearly everywhere, so names are compared only before a ":" or "=".
+_ASSIGNMENT_CUE = rf"""[:=](?<=\x20\x20.|(?i:{_SURE_NAMES}|{_LIKELY_NAMES})["']?\x20?.)"""
+_LONG_RUN_CUE = "[^+-z][+-z]{20,}"
 
 # The forms of credential parts: first those that are reported on sight, then the weak candidates.
 CREDENTIAL_PARTS = (
-    Part("assign", SECRET, "[A-Za-z0-9+/_.=-]+", _setting("password|passwd|secret|token|api_?key"), 6, strong=True),
-    Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", strong=True),
-    Part("hex", SECRET, "[0-9a-f]{24,}", strong=True),
-    Part("setting", SECRET, r"""[^\s"',;\[][^\s"',;]*""", _setting("pwd|pass(?:word|phrase)?|[_-]key|credentials?"), 6),
+    Part("assign", SECRET, "[A-Za-z0-9+/_.=-]+", _setting(_SURE_NAMES), 6, strong=True, cue=_ASSIGNMENT_CUE),
+    Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", strong=True, cue=_LONG_RUN_CUE),
+    Part("hex", SECRET, "[0-9a-f]{24,}", strong=True, cue=_LONG_RUN_CUE),
+    Part("setting", SECRET, r"""[^\s"',;\[][^\s"',;]*""", _setting(_LIKELY_NAMES), 6, cue=_ASSIGNMENT_CUE),
     Part("url_password", SECRET, r"[^\s/@\[]++(?=@)", r"://[^\s:/@]*+:"),
     Part(
         "opaque",
         SECRET,
         f"(?<!{_KEY_SIGN})(?={_KEY_SIGN}{{32}})(?={_KEY_SIGN}*[a-z])(?={_KEY_SIGN}*[A-Z])(?={_KEY_SIGN}*[0-9])"
         f"{_KEY_SIGN}{{32,128}}+(?!{_KEY_SIGN})={{0,2}}",
+        cue=_LONG_RUN_CUE,
     ),
     Part("login", IDENTIFIER, r"[\w.@+-]+", _setting("user(?:_?name)?|login|uid|(?:client|account|app|key)_?id")),
     Part("url_user", IDENTIFIER, r"[^\s:/@\[]++(?=:[^\s/@]++@)", "://"),
@@ -96,6 +108,9 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = CREDENTIAL_PARTS, reac
 
 def _matches(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     """Each row's ``matches``. Parts that count only beside a secret are sought only in texts that may have one."""
+    cues = list(dict.fromkeys(part.cue for part in parts if part.cue))
+    spaced = F.concat(F.lit(" "), "text")
+    cued = with_columns_once(texts, cued=F.array(*(F.regexp_like(spaced, F.lit(cue)) for cue in cues)))
 
     def find(number: int, part: Part) -> Column:
         """The length of each value and of its match, and how far its end is from that of the match before."""
@@ -111,12 +126,13 @@ def _matches(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
                 F.length(piece["match"]).alias("match_length"),
             ),
         )
-        return F.when(F.regexp_like("text", pattern), steps).otherwise(F.array())
+        has_cue = F.col("cued")[cues.index(part.cue)] if part.cue else F.lit(True)
+        return F.when(has_cue & F.regexp_like("text", pattern), steps).otherwise(F.array())
 
     leading, dependent = [], []
     for number, part in enumerate([*parts, _SCOPE_END]):
         (leading if part.strong or part.role == SECRET else dependent).append(find(number, part))
-    suspects = with_columns_once(texts, leading=F.concat(*leading))
+    suspects = with_columns_once(cued, leading=F.concat(*leading))
     matches = F.when(F.size("leading") > 0, F.concat("leading", *dependent))
     return suspects.select("row_key", matches.alias("matches"))
 

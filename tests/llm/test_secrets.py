@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 from shelfscore.llm.queries import secret_report
 from shelfscore.llm.secrets import CREDENTIAL_PARTS, SECRET, redact_secrets, scan_secrets
@@ -77,6 +78,16 @@ def test_the_interval_join_matches_comparing_all_parts(spark):
     assert_same_rows(found.drop("row_key"), [(doc_id, brute_force(text, 20)) for doc_id, text in rows])
 
 
+def test_cues_hide_no_part_that_stands_alone_in_its_text(spark):
+    names = "PASSWORD", "passwd", "Secret", "token", "apikey", "api_key", "pwd", "passphrase", "x-key", "credentials"
+    settings = product(names, ["", "'", '"'], ["", " ", "  ", " " * 300], ":=", ["made-up"])
+    parts = [*map("".join, settings), ACCESS, HEX[:24], OPAQUE[:32]]
+    rows = list(enumerate(f"{before}{part} user=ann" for before, part in product(["", "x", "😀", "\n"], parts)))
+    expected = [(doc_id, brute_force(text, 200)) for doc_id, text in rows]
+    assert all(spans for _, spans in expected)
+    assert_same_rows(scan_secrets(documents(spark, rows)).drop("row_key"), expected)
+
+
 def test_weak_candidates_are_redacted_only_beside_a_complementary_part(spark, as_if_large):
     clean = [None, "", OPAQUE, "user = ann", "user=ann host=example.com", f"user=ann\n\n{OPAQUE}"]
     clean += [f"user=ann {'far ' * 60}{OPAQUE}", f"user=ann\n[other]\n{OPAQUE}"]
