@@ -11,11 +11,11 @@ every column through, whatever its name or value.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.llm.bpe import ByteLevelBpe, count_tokens
+from shelfscore.llm.credentials import redact_secrets
 from shelfscore.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from shelfscore.llm.near_dedup import drop_near_duplicates
 from shelfscore.llm.packing import pack_sequences
 from shelfscore.llm.quality import drop_low_quality, is_held_out, train_quality_model
-from shelfscore.llm.secrets import redact_secrets
 from shelfscore.llm.tables import DOCUMENTS, LABELS
 from shelfscore.plans.scratch import materialize, scratch_path
 

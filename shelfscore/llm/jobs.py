@@ -8,7 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import cli
-from shelfscore.llm import bpe, chats, exact_dedup, licenses, near_dedup, neighbours, packing, quality, secrets, warc
+from shelfscore.llm import (
+    bpe,
+    chats,
+    credentials,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    warc,
+)
 from shelfscore.llm.minhash import MinHash
 from shelfscore.sources.stored import StoredTable, publish_table
 from shelfscore.sources.versions import VersionedFolder
@@ -97,7 +108,7 @@ def redact_secrets(spark: SparkSession, documents: str, output: str, length_colu
 
     Publishes ``redacted_documents``.
     """
-    redacted = secrets.redact_secrets(_read(spark, documents), length_column=length_column)
+    redacted = credentials.redact_secrets(_read(spark, documents), length_column=length_column)
     return publish_table(redacted, f"{output}/redacted_documents")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.llm.bpe import ByteLevelBpe, count_tokens, encode_documents
 from shelfscore.llm.chats import format_chats
+from shelfscore.llm.credentials import CREDENTIAL_PARTS, scan_secrets
 from shelfscore.llm.exact_dedup import DigestIndex, find_exact_duplicates
 from shelfscore.llm.licenses import scan_licenses
 from shelfscore.llm.minhash import MinHash
@@ -15,7 +16,6 @@ from shelfscore.llm.near_dedup import find_near_duplicates
 from shelfscore.llm.neighbours import nearest_neighbours
 from shelfscore.llm.packing import pack_sequences
 from shelfscore.llm.quality import KEEP_THRESHOLD, is_held_out, score_quality, train_quality_model
-from shelfscore.llm.secrets import CREDENTIAL_PARTS, scan_secrets
 from shelfscore.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from shelfscore.llm.warc import page_inventory, read_warc, write_warc
 from shelfscore.plans.scratch import scratch_path

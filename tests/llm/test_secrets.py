@@ -5,8 +5,8 @@ import random
 import re
 from itertools import product
 
+from shelfscore.llm.credentials import CREDENTIAL_PARTS, SECRET, redact_secrets, scan_secrets
 from shelfscore.llm.queries import secret_report
-from shelfscore.llm.secrets import CREDENTIAL_PARTS, SECRET, redact_secrets, scan_secrets
 from shelfscore.llm.tables import DOCUMENTS
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, frame, plan_of, rows_of, write_table
