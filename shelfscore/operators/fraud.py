@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shelfscore.functions.dates import utc_day
 from shelfscore.functions.numbers import rounded_mean
 from shelfscore.operators.ratings import counted_ratings, distinct_ratings, rating_totals, summed_totals
-from shelfscore.plans.ordering import top_per_group
+from shelfscore.plans.partitioning import spread
+from shelfscore.plans.projection import with_columns_once
 from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import salted_join
+from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
 
 # A bloc is at least this many, and this share, of a book's ratings of one day, all with the same stars.
 MIN_BLOC_RATINGS = 15
@@ -31,7 +32,6 @@ REPEATS_PER_BOOK = 5
 SUSPECT_SCORE = 0.5
 
 _VOTE = ["item_id", "rated_on", "rating"]
-_LEADERS_PER_VOTE = 3
 
 
 def mark_campaigns(ratings: DataFrame) -> DataFrame:
@@ -83,28 +83,80 @@ def _crowd_votes(votes: DataFrame) -> DataFrame:
 def _ring_votes(submissions: DataFrame, votes: DataFrame) -> DataFrame:
     """The ``user_id``, book, day and stars of each vote that a ring cast together.
 
-    Accounts are not paired with each other. Each is compared only with the few accounts that lead its votes by
-    being in the most crowded ones, which is where the members of a ring stand.
+    An account's ballot is the list of its crowded votes, rarest first. Accounts with equal ballots are compared as one.
     """
     crowded = votes.where(F.col("rating_count") >= MIN_RING_ACCOUNTS).select(*_VOTE)
     signed = submissions.where(F.col("user_id").isNotNull())
     cast = salted_join(signed, crowded, _VOTE, scatter_by=["rating_id"], how="left_semi")
     cast = materialize(cast.select(*_VOTE, "user_id").distinct(), "crowded-votes")
-    busy = cast.groupBy("user_id").agg(F.count("*").alias("votes")).where(F.col("votes") >= MIN_RING_BOOKS)
-    cast = materialize(salted_join(cast, busy, ["user_id"], scatter_by=_VOTE), "busy-votes")
-
-    leaders = top_per_group(cast, _VOTE, [F.desc("votes"), "user_id"], _LEADERS_PER_VOTE)
-    leaders = leaders.select(*_VOTE, F.struct("user_id", "votes").alias("leader"))
-    met = materialize(salted_join(cast, leaders, _VOTE, scatter_by=["user_id"]), "led-votes")
-    shared = met.groupBy("user_id", "votes", "leader").agg(
-        F.count("*").alias("together"), F.count_distinct("item_id").alias("books")
-    )
-    in_step = F.col("together") >= MIN_RING_SHARE * F.greatest("votes", "leader.votes")
-    followers = shared.where(in_step & (F.col("books") >= MIN_RING_BOOKS))
-    following = materialize(met.join(followers, ["user_id", "leader"], "left_semi"), "following")
-    joint = following.groupBy(*_VOTE, "leader").count().where(F.col("count") >= MIN_RING_ACCOUNTS)
-    in_ring = salted_join(following, joint, [*_VOTE, "leader"], scatter_by=["user_id"], how="left_semi")
-    return in_ring.select(*_VOTE, "user_id").distinct()
+    busy = cast.groupBy("user_id").agg(F.count_distinct("item_id").alias("books"))
+    busy = busy.where(F.col("books") >= MIN_RING_BOOKS)
+    cast = salted_join(cast, busy, ["user_id"], scatter_by=_VOTE, how="left_semi")
+    # Spark intersects arrays of strings in linear time, but those of structs in quadratic time.
+    vote = F.concat_ws(" ", F.unix_date("rated_on"), "rating", "item_id")
+    cast = materialize(cast.withColumn("vote", vote), "busy-votes")
+
+    counted = salted_join(cast, cast.groupBy("vote").count(), ["vote"], scatter_by=["user_id"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "vote")))["vote"]
+    accounts = materialize(counted.groupBy("user_id").agg(rarest_first.alias("votes")), "account-votes")
+    ballots = accounts.groupBy("votes").agg(F.min("user_id").alias("ballot"), F.count("*").alias("accounts"))
+    ballots = materialize(ballots, "ballots")
+
+    members = salted_join(accounts, ballots, ["votes"], scatter_by=["user_id"]).select("user_id", "ballot")
+    in_ring = salted_join(materialize(members, "members"), _joint_votes(ballots), ["ballot"], scatter_by=["user_id"])
+    return cast.join(in_ring, ["user_id", "vote"], "left_semi").select(*_VOTE, "user_id")
+
+
+def _joint_votes(ballots: DataFrame) -> DataFrame:
+    """Each ``ballot`` and ``vote`` of a ring. Every ballot leads those that are in step with it, itself included."""
+
+    def led_by(leader: str, follower: str) -> Column:
+        return F.struct(F.col(f"{leader}.ballot").alias("leader"), f"{follower}.ballot", f"{follower}.accounts")
+
+    both_ways = F.array_distinct(F.array(led_by("one", "other"), led_by("other", "one")))
+    following = materialize(_in_step(ballots), "in-step").select(F.inline(both_ways), "together")
+    backing = following.withColumn("vote", F.explode("together")).groupBy("leader", "vote")
+    joint = backing.agg(F.sum("accounts").alias("accounts")).where(F.col("accounts") >= MIN_RING_ACCOUNTS)
+    joint = materialize(joint.groupBy("leader").agg(F.collect_list("vote").alias("joint")), "joint-votes")
+    led = salted_join(following, joint, ["leader"], scatter_by=["ballot"])
+    return led.select("ballot", F.explode(F.array_intersect("together", "joint")).alias("vote")).distinct()
+
+
+def _in_step(ballots: DataFrame) -> DataFrame:
+    """All pairs of ballots, ``one`` and ``other``, that share enough for a ring, with the votes cast ``together``."""
+    pairs = materialize(_possible_pairs(ballots), "ballot-pairs")
+    met = spread(pairs, "one_id", "other_id")
+    for side in ("one", "other"):
+        contents = ballots.select(F.col("ballot").alias(f"{side}_id"), F.struct(*ballots.columns).alias(side))
+        met = HotKeys.find(pairs, f"{side}_id").join(met, contents, scatter_by=pairs.columns)
+    met = with_columns_once(met, together=F.array_intersect("one.votes", "other.votes"))
+    books = F.array_distinct(F.transform("together", lambda vote: F.split(vote, " ", 3)[2]))
+    needed = _votes_needed(F.greatest(F.size("one.votes"), F.size("other.votes")))
+    met = met.where((F.size("together") >= needed) & (F.size(books) >= MIN_RING_BOOKS))
+    return met.select(*(F.col(side).dropFields("votes").alias(side) for side in ("one", "other")), "together")
+
+
+def _possible_pairs(ballots: DataFrame) -> DataFrame:
+    """Pairs ``one_id`` <= ``other_id``, among which are all ballots that are in step.
+
+    From the rarest vote that two such ballots share, each has at least as many votes ``left`` as they must share. So
+    they meet there, and a ballot's commonest votes need not be joined at all.
+    """
+    entries = ballots.select("ballot", F.size("votes").alias("size"), F.posexplode("votes").alias("place", "vote"))
+    entries = entries.withColumn("left", F.col("size") - F.col("place"))
+    entries = entries.where(F.col("left") >= _votes_needed(F.col("size")))
+    entries = materialize(entries.select("vote", F.struct("ballot", "size", "left").alias("one")), "rare-votes")
+    entries = salted_join(entries, entries.groupBy("vote").count(), ["vote"], scatter_by=["one"])
+
+    met = sharded_join(entries, entries.withColumnRenamed("one", "other"), ["vote"], size="count", scatter_by=["one"])
+    enough_left = F.least("one.left", "other.left") >= _votes_needed(F.greatest("one.size", "other.size"))
+    possible = met.where((F.col("one.ballot") <= F.col("other.ballot")) & enough_left)
+    return possible.select(F.col("one.ballot").alias("one_id"), F.col("other.ballot").alias("other_id")).distinct()
+
+
+def _votes_needed(size: Column) -> Column:
+    """How many votes a ballot of this size must share with another to be in step with it."""
+    return F.greatest(F.lit(MIN_RING_BOOKS), MIN_RING_SHARE * size)
 
 
 def score_accounts(marked: DataFrame) -> DataFrame:

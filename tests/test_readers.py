@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 from unittest import mock
 
 import pytest
 
 from shelfscore.jobs.live import detect_rating_fraud
-from shelfscore.operators import co_likes, readers
+from shelfscore.operators import co_likes, fraud, readers
 from shelfscore.operators.affinity import book_bundles, related_books_walk, similar_books
 from shelfscore.operators.readers import similar_readers
 from shelfscore.sources.stored import read_table
@@ -136,3 +137,58 @@ def test_rings_and_long_campaigns_are_caught_but_not_a_launch_or_a_favourite(spa
     detect_rating_fraud(spark, write_table(RATINGS, rows, tmp_path / "ratings"), str(tmp_path))
     suspects = read_table(spark, f"{tmp_path}/account_scores").where("suspect").select("user_id")
     assert_same_rows(suspects, zip([*range(14), *range(100, 450)]))
+
+
+def _dated(votes):
+    return [(number, *vote, at(days=day), at(days=day)) for number, (*vote, day) in enumerate(votes)]
+
+
+def test_a_ring_is_caught_when_busier_outsiders_share_each_of_its_votes(spark, tmp_path):
+    ring = [(f"r{book}", reader, 5, book) for reader in range(14) for book in range(6)]
+    outsiders = [(f"r{reader % 6}", reader, 5, reader % 6) for reader in range(100, 118)]
+    elsewhere = [(f"o{reader}-{book}", reader, 4, book) for reader in range(100, 118) for book in range(7)]
+    crowds = [(book, None, stars, day) for book, _, stars, day in elsewhere] * 4
+    ratings = write_table(RATINGS, _dated(ring + outsiders + elsewhere + crowds), tmp_path / "ratings")
+
+    books = detect_rating_fraud(spark, ratings, str(tmp_path)).where("suspect_ratings > 0")
+    suspects = read_table(spark, f"{tmp_path}/account_scores").where("suspect").select("user_id")
+    assert_same_rows(suspects, zip(range(14)))
+    assert_same_rows(books.select("item_id", "clean_rating_count"), [(f"r{book}", 3) for book in range(6)])
+
+
+def _ring_ratings(votes):
+    """The numbers of the ratings that rings cast, from comparing every account with every other."""
+    counts, cast = Counter((book, stars, day) for book, _, stars, day in votes), defaultdict(set)
+    for book, reader, stars, day in votes:
+        if reader is not None and counts[book, stars, day] >= fraud.MIN_RING_ACCOUNTS:
+            cast[reader].add((book, stars, day))
+    found = set()
+    for led in cast.values():
+        followers = [
+            reader
+            for reader, own in cast.items()
+            if len({book for book, _, _ in own & led}) >= fraud.MIN_RING_BOOKS
+            and len(own & led) >= fraud.MIN_RING_SHARE * max(len(own), len(led))
+        ]
+        for book, stars, day in led:
+            joint = {(book, reader, stars, day) for reader in followers if (book, stars, day) in cast[reader]}
+            if len(joint) >= fraud.MIN_RING_ACCOUNTS:
+                found |= joint
+    return [number for number, vote in enumerate(votes) if vote in found]
+
+
+def test_rings_match_comparing_all_accounts(spark, as_if_large):
+    rng = random.Random(0)
+    votes = []
+    # Groups of 14 are too small for a burst. Some of their accounts vote alike, and some rate a book again.
+    for group in range(80):
+        books = [f"{group} b {book}" for book in range(rng.choice([4, 6, 12, 60]))]
+        pool = [(rng.choice(books), rng.randint(4, 5), rng.randrange(3)) for _ in range(rng.randint(6, 45))]
+        for member in range(14):
+            if member == 0 or rng.random() < 0.7:
+                own = rng.sample(pool, min(len(pool), rng.choice([4, 5, 5, 6, 7, 8, 12, 24, 32])))
+            votes += [(book, 14 * group + member if member else None, stars, day) for book, stars, day in own]
+    expected = _ring_ratings(votes)
+    assert 0 < len(expected) < len(votes)
+    marked = fraud.mark_campaigns(frame(spark, _dated(votes), RATINGS.schema))
+    assert_same_rows(marked.where("in_campaign").select("rating_id"), zip(expected))
