@@ -66,7 +66,7 @@ CREDENTIAL_PARTS = (
         "opaque",
         SECRET,
         f"(?<!{_KEY_SIGN})(?={_KEY_SIGN}{{32}})(?={_KEY_SIGN}*[a-z])(?={_KEY_SIGN}*[A-Z])(?={_KEY_SIGN}*[0-9])"
-        f"{_KEY_SIGN}{{32,128}}+(?!{_KEY_SIGN})={{0,2}}",
+        f"{_KEY_SIGN}{{32,}}+={{0,2}}",
         cue=_LONG_RUN_CUE,
     ),
     Part("login", IDENTIFIER, r"[\w.@+-]+", _setting("user(?:_?name)?|login|uid|(?:client|account|app|key)_?id")),

@@ -104,6 +104,17 @@ def test_weak_candidates_are_redacted_only_beside_a_complementary_part(spark, as
     assert "Python" not in plan_of(redacted) and "InArrow" not in plan_of(redacted)
 
 
+def test_a_key_of_any_length_is_redacted_beside_a_complementary_part(spark):
+    # The keys and the endpoint are made up for the test.
+    keys = [(OPAQUE * 5000)[:length] for length in (128, 129, 160, 200_000)]
+    cleaned = {key: key for key in keys}
+    for key in keys:
+        cleaned[f"{ACCESS}\n{key}"] = "#\n#"
+        cleaned[f"Authorization: Bearer {key}== https://api.example.com"] = "Authorization: Bearer # https://#"
+    redacted = redact_secrets(documents(spark, list(enumerate(cleaned))), placeholder="#")
+    assert_same_rows(redacted, documents(spark, list(enumerate(cleaned.values()))))
+
+
 def test_redacted_rows_get_their_new_length_and_nothing_is_left_to_find(spark):
     rows = [(1, f"password={HEX} ssh://ann:pw@example.org", 99), (2, "fine", 99)]
     redacted = redact_secrets(frame(spark, rows, "doc_id int, text string, n_chars bigint"), length_column="n_chars")
