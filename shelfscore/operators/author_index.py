@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscore.plans.lookup import narrowed_to
 from shelfscore.plans.partitioning import spread
 from shelfscore.plans.scratch import materialize, materialize_measured
+from shelfscore.plans.screening import screened_by
 from shelfscore.plans.skew import HotKeys, salted_join
 
 # Testing this many texts against every book is cheaper than cutting the author strings into grams.
@@ -16,8 +17,9 @@ MAX_SCANNED_TEXTS = 128
 # Texts are broadcast up to this size, counting their grams. Beyond it, the grams are shuffled.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Gram lengths in bytes. A text is looked up by the longest that fits into it.
-_GRAM_LENGTHS = [1, 2, 3, 4, 6, 8, 12, 16, 24]
+# Gram lengths in bytes. A stored index has only some, and looks a text up by the longest that fits into it.
+_LONGEST_GRAM = 24
+_GRAM_LENGTHS = [1, 2, 3, 4, 6, 8, 12, 16, _LONGEST_GRAM]
 _GRAMS_PER_TEXT = 8
 _BYTES_PER_GRAM = 24
 
@@ -27,8 +29,9 @@ class AuthorIndex:
 
     A string that contains a text also contains each of the text's grams. So every text picks one
     rare gram as its anchor, meets only the strings with that gram in an equi-join, and is then tested
-    against them in full. The books are read several times, so they should be a stored table. Their
-    distinct author strings are stored on first need and reused by later calls.
+    against them in full. A short text is its own gram, and so meets only strings that contain it. Grams
+    that no text has are screened out as they are cut. The books are read several times, so they should be
+    a stored table. Their distinct author strings are stored on first need and reused by later calls.
     """
 
     def __init__(self, books: DataFrame):
@@ -53,7 +56,10 @@ class AuthorIndex:
             candidates = F.lit([row.text for row in texts.collect()]).cast("array<string>")
             contained = F.filter(candidates, lambda text: F.contains("authors", text))
             return self.books.withColumn("text", F.explode(contained))
-        return self._hot_strings.join(self.books, self._pairs(texts, small, lengths), scatter_by=["item_id"])
+        per_string = self._pairs(texts, small, lengths).groupBy("string_no", "authors")
+        contained = per_string.agg(F.collect_set("text").alias("text")).drop("string_no")
+        found = self._hot_strings.join(self.books, contained, scatter_by=["item_id"])
+        return found.withColumn("text", F.explode("text"))
 
     def texts_found(self, texts: DataFrame) -> DataFrame:
         """The texts that some author string contains. They must be distinct and non-empty."""
@@ -61,19 +67,18 @@ class AuthorIndex:
         return self._pairs(texts, small, lengths).select("text").distinct()
 
     def _pairs(self, texts: DataFrame, small: bool, lengths: Sequence[int]) -> DataFrame:
-        strings = self.prepare()
-        postings, grams = _postings(strings, lengths), _text_grams(texts)
+        """Each ``text`` with the author strings that contain it, once per occurrence of its anchor."""
+        strings, grams = self.prepare(), _text_grams(texts, _gram_length())
+        postings = materialize(screened_by(_postings(strings, lengths), grams.select("gram")), "wanted-postings")
+        occurrences = postings.groupBy("gram").count()
         if small:
-            occurrences = postings.join(F.broadcast(grams.select("gram")), "gram", "left_semi").groupBy("gram").count()
             anchors = _rarest(grams.join(occurrences, "gram", "left"))
             candidates = postings.join(F.broadcast(anchors), "gram")
         else:
-            # The hints keep Spark from broadcasting the postings, whose size it underestimates a hundredfold.
-            occurrences = postings.groupBy("gram").count().hint("merge")
             anchors = _rarest(salted_join(grams, occurrences, ["gram"], scatter_by=["text"], how="left"))
             candidates = _busy_grams(anchors).join(postings, anchors.hint("merge"), scatter_by=["string_no"])
-        candidates = candidates.select("string_no", "text").distinct().join(strings, "string_no")
-        return candidates.where(F.contains("authors", "text")).select("authors", "text")
+        candidates = candidates.select("string_no", "text").join(strings, "string_no")
+        return candidates.where(F.contains("authors", "text")).select("string_no", "authors", "text")
 
 
 class StoredAuthorIndex:
@@ -92,7 +97,7 @@ class StoredAuthorIndex:
 
     def books_containing(self, texts: DataFrame) -> DataFrame:
         """One row per book and ``text`` in its author string. The texts must be distinct and non-empty."""
-        grams = materialize(_text_grams(texts), "text-grams")
+        grams = materialize(_text_grams(texts, _stored_gram_length()), "text-grams")
         occurrences = narrowed_to(self._occurrences, grams.select("gram"))
         anchors = _rarest(salted_join(grams, occurrences, ["gram"], scatter_by=["text"], how="left"))
         postings = narrowed_to(self._postings, anchors.select("gram"))
@@ -112,6 +117,10 @@ def _measure(texts: DataFrame) -> tuple[DataFrame, int, bool, list[int]]:
 
 
 def _gram_length() -> Column:
+    return F.least(F.octet_length("text"), F.lit(_LONGEST_GRAM))
+
+
+def _stored_gram_length() -> Column:
     return F.greatest(*(F.when(F.octet_length("text") >= length, length) for length in _GRAM_LENGTHS))
 
 
@@ -129,10 +138,10 @@ def _postings(strings: DataFrame, gram_lengths: Sequence[int]) -> DataFrame:
     return starts.select("string_no", _gram())
 
 
-def _text_grams(texts: DataFrame) -> DataFrame:
+def _text_grams(texts: DataFrame, length: Column) -> DataFrame:
     """Evenly spaced grams of each text. Any one of them would find all of the text's matches."""
     size = F.octet_length("text")
-    lengths = texts.select("text", F.col("text").cast("binary").alias("bytes"), _gram_length().alias("length"))
+    lengths = texts.select("text", F.col("text").cast("binary").alias("bytes"), length.alias("length"))
     last_start = size - F.col("length") + 1
     step = F.ceil(last_start / _GRAMS_PER_TEXT).cast("int")
     return lengths.withColumn("start", F.explode(F.sequence(last_start, F.lit(1), -step))).select("text", _gram())

@@ -13,8 +13,9 @@ from shelfscore.functions.dates import utc_day
 from shelfscore.operators.author_index import AuthorIndex, StoredAuthorIndex
 from shelfscore.operators.requests import ARGUMENTS, NO_MATCH, OK, accepted, validate_requests
 from shelfscore.operators.search import best_first, result_rank
-from shelfscore.operators.shelves import SEARCH, author_texts, in_range, on_shelves, shelve, with_search_key
+from shelfscore.operators.shelves import SEARCH, in_range, on_author_shelves, on_shelves, shelve, with_search_key
 from shelfscore.plans.ordering import top_per_group
+from shelfscore.plans.partitioning import partition_by
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import salted_join
 
@@ -57,7 +58,7 @@ class PreparedCatalog:
         return _answer(requests, self._cells_for)
 
     def _cells_for(self, keyed: DataFrame) -> DataFrame:
-        return self._of_any_author.union(_cells(on_shelves(self._index.books_containing(author_texts(keyed)))))
+        return self._of_any_author.union(_cells(on_author_shelves(self._index, keyed)))
 
 
 def _answer(requests: DataFrame, cells_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -79,19 +80,22 @@ def request_first_page(index: AuthorIndex, requests: DataFrame, page_size: int =
     """The first ``page_size`` matches of every valid request, numbered by ``place``.
 
     Only the first ``page_size`` books of each grade can appear on a first page. Numbered through
-    the shelf, these books form a list of which every page is a consecutive run.
+    the shelf, these books form a list of which every page is a consecutive run. Titles are looked
+    up last, for the books that are on a page.
     """
     keyed = _keyed_requests(requests, "request_id")
-    shelved = shelve(index, keyed).select("shelf", "grade", "item_id", "avg_rating", "title")
+    shelved = shelve(index, keyed).select("shelf", "grade", "item_id", "avg_rating")
     leaders = top_per_group(shelved, ["shelf", "grade"], best_first(), page_size).drop("place")
     position = F.row_number().over(Window.partitionBy("shelf").orderBy(*best_first()))
     leaders = materialize(leaders.withColumn("position", position), "leaders")
 
-    cells = leaders.groupBy("shelf", "grade").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    cells = partition_by(leaders, "shelf").groupBy("shelf", "grade")
+    cells = cells.agg(F.min("position").alias("first"), F.max("position").alias("last"))
     runs = _per_search(keyed, cells).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     positions = F.sequence("first", F.least("last", F.col("first") + page_size - 1))
     slots = runs.select(*SEARCH, F.posexplode(positions).alias("offset", "position"))
-    pages = slots.join(leaders, ["shelf", "position"])
+    pages = materialize(slots.join(leaders, ["shelf", "position"]).drop("position", "grade"), "pages")
+    pages = salted_join(pages, index.books.select("item_id", "title"), ["item_id"], scatter_by=SEARCH)
     answered = salted_join(accepted(keyed), pages, SEARCH, scatter_by=["request_id"])
     return answered.select("request_id", (F.col("offset") + 1).alias("place"), "item_id", "avg_rating", "title")
 

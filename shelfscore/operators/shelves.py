@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import HIGHEST_RATING, LOWEST_RATING, clip
-from shelfscore.operators.author_index import AuthorIndex
+from shelfscore.operators.author_index import AuthorIndex, StoredAuthorIndex
 from shelfscore.operators.requests import OK
+from shelfscore.plans.screening import screened_by
 
 # Searches that agree in these columns have the same answer.
 SEARCH = ("shelf", "low", "high")
@@ -69,7 +70,12 @@ def on_shelves(books: DataFrame) -> DataFrame:
     return books.withColumns({"grade": _nearest_grade(F.col("avg_rating")), "shelf": F.explode(shelves)}).drop("text")
 
 
-def shelve(index: AuthorIndex, checked: DataFrame) -> DataFrame:
+def on_author_shelves(index: AuthorIndex | StoredAuthorIndex, keyed: DataFrame) -> DataFrame:
+    """The part of :func:`shelve` that has an author text. Few texts are asked for with the year of a given book."""
+    return screened_by(on_shelves(index.books_containing(author_texts(keyed))), keyed.select("shelf"))
+
+
+def shelve(index: AuthorIndex, keyed: DataFrame) -> DataFrame:
     """The index's books with ``shelf`` and ``grade``, once for each shelf that the requests might ask for."""
-    any_author = index.books.withColumn("text", F.lit(""))
-    return on_shelves(any_author.unionByName(index.books_containing(author_texts(checked))))
+    any_author = on_shelves(index.books.withColumn("text", F.lit("")))
+    return any_author.unionByName(on_author_shelves(index, keyed))
