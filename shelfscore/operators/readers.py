@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.operators.ratings import counted_ratings, pooled_mean
-from shelfscore.plans.partitioning import spread
+from shelfscore.plans.partitioning import partition_by_load
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
 
@@ -77,15 +77,23 @@ def _banding(min_overlap: float, miss_chance: float) -> tuple[int, int]:
 def _candidate_pairs(members: DataFrame, hot_readers: HotKeys, min_overlap: float, miss_chance: float) -> DataFrame:
     """Distinct pairs ``(user_id, other_id)`` that share a bucket, with the sum of their ``sizes``."""
     bands, rows = _banding(min_overlap, miss_chance)
-    # With a reader's books side by side, the minima are taken before anything is shuffled per band.
-    gathered = spread(hot_readers.scatter(members, by=["item_id"]), *hot_readers.salted_key)
-    hashed = gathered.withColumn("book", F.xxhash64("item_id"))
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    minima = (F.min(F.xxhash64("book", F.col("band") * rows + row)) for row in range(rows))
-    signed = banded.groupBy("user_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    signed = materialize(signed.select("bucket", F.struct("size", "user_id").alias("small")), "reader-buckets")
-    shared = signed.groupBy("bucket").agg(F.count("*").alias("readers")).where(F.col("readers") > 1)
-    entries = materialize(salted_join(signed, shared, ["bucket"], scatter_by=["small"]), "shared-buckets")
+    minima = [F.min(F.xxhash64("book", F.col("band") * rows + row)) for row in range(rows)]
+    signatures = bands * round(members.agg(F.zeroifnull(F.sum(1 / F.col("size")))).first()[0])
+
+    def sign(books: DataFrame, *key: str) -> DataFrame:
+        hashed = partition_by_load(books, signatures, *key).withColumn("book", F.xxhash64("item_id"))
+        banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        return banded.groupBy("user_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+
+    # With all of a reader's books in one task, no minima are shuffled. Only hot readers are signed in parts.
+    signed = sign(members.where(hot_readers.shards == 1), "user_id")
+    if hot_readers:
+        scattered = hot_readers.scatter(members.where(hot_readers.shards > 1), by=["item_id"])
+        signed = signed.union(sign(scattered, *hot_readers.salted_key))
+    sharing = F.count("*").over(Window.partitionBy("bucket")).alias("readers")
+    entries = partition_by_load(signed, signatures, "bucket").select("*", sharing).where(F.col("readers") > 1)
+    entries = entries.select("bucket", F.struct("size", "user_id").alias("small"), "readers")
+    entries = materialize(entries, "shared-buckets")
 
     small, large = F.col("small"), F.col("large")
     partners = entries.withColumnRenamed("small", "large")

@@ -1,10 +1,15 @@
 """Choosing partitions where Spark's own choice, which goes by input bytes, would leave cores idle."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.session import is_local
 
+ROWS_PER_TASK_SETTING = "spark.shelfscore.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 # Shuffling raw input pays off only if there are this many times more cores than splits.
 _IDLE_FACTOR = 4
 
@@ -22,6 +27,16 @@ def partition_by(rows: DataFrame, *key: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
+def partition_by_load(rows: DataFrame, load: int, *key: Column | str) -> DataFrame:
+    """Partition rows by a key, ahead of a step that sorts or groups ``load`` rows in all.
+
+    The number of partitions grows with the load, so that a task's share of it stays in memory.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(load / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *key)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of work that is much larger than its input.
 
