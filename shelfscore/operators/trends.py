@@ -14,6 +14,8 @@ from shelfscore.functions.numbers import rounded_mean
 from shelfscore.operators.catalog import known_books
 from shelfscore.operators.ratings import counted_ratings, distinct_ratings, off_scale, rating_totals, unrounded_mean
 from shelfscore.plans.ordering import top_per_group
+from shelfscore.plans.partitioning import partition_by_load
+from shelfscore.plans.skew import HotKeys
 
 # How far the reader's clock and the time of arrival may lie apart for a rating to be timely.
 TIMELY = timedelta(hours=48)
@@ -69,7 +71,10 @@ def burst_days(days: DataFrame, min_ratings: int = 20, factor: int = 10, prior_d
 
 
 def rating_feed_quality(ratings: DataFrame, records: DataFrame) -> DataFrame:
-    """Per day of arrival, the rows that are repeated, incomplete, off the scale, late or for unknown books."""
+    """Per day of arrival, the rows that are repeated, incomplete, off the scale, late or for unknown books.
+
+    Copies of a rating name the same book, so one shuffle by book serves both to find them and to look the book up.
+    """
     defects = {
         "missing_item": F.col("item_id").isNull(),
         "missing_user": F.col("user_id").isNull(),
@@ -83,14 +88,17 @@ def rating_feed_quality(ratings: DataFrame, records: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
     flagged = ratings.withColumns({"received_on": utc_day("received_at"), **defects})
-    submissions = flagged.groupBy("rating_id", "received_on", "item_id", *defects).agg(F.count("*").alias("row_count"))
-    book_days = submissions.groupBy("received_on", "item_id").agg(
+    flagged = flagged.select("rating_id", "received_on", "item_id", *defects)
+    hot, load = HotKeys.find(ratings, "item_id"), ratings.count() + records.count()
+    arrivals, known = (
+        partition_by_load(rows, load, *hot.salted_key)
+        for rows in (hot.scatter(flagged, by=["rating_id"]), hot.replicate(known_books(records)))
+    )
+    submissions = arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("row_count"))
+    looked_up = submissions.join(known.withColumn("known", F.lit(True)), hot.salted_key, "left")
+    return looked_up.groupBy("received_on").agg(
         F.sum("row_count").alias("row_count"),
         F.sum(F.col("row_count") - 1).alias("repeated_rows"),
         *(rows_where(F.col(name)).alias(name) for name in defects),
-    )
-    looked_up = book_days.join(known_books(records).withColumn("known", F.lit(True)), "item_id", "left")
-    return looked_up.groupBy("received_on").agg(
-        *(F.sum(name).alias(name) for name in ("row_count", "repeated_rows", *defects)),
         rows_where(F.col("item_id").isNotNull() & F.col("known").isNull()).alias("orphan_rows"),
     )
