@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfscore.functions.numbers import clip
 from shelfscore.models.holdout import STARS
 from shelfscore.operators.ratings import counted_ratings, distinct_ratings, rating_totals
-from shelfscore.operators.reader_graph import ReaderGraph
+from shelfscore.operators.reader_blocks import ReaderBlocks
+from shelfscore.plans.partitioning import partition_by
 from shelfscore.plans.scratch import materialize, materialize_measured
 from shelfscore.plans.skew import HotKeys
 from shelfscore.sources.versions import VersionedFolder
@@ -46,21 +48,18 @@ class OffsetModel:
             edges.groupBy(end).agg(surplus, F.sum("weight").alias("weight")) for end in ("user_id", "item_id")
         )
 
-        with ReaderGraph(edges) as graph:
-
-            def through_readers(book_values: DataFrame) -> DataFrame:
-                per_reader = graph.sum_per_reader(book_values)
-                return graph.sum_per_book(per_reader.withColumn("value", F.col("total") / damped_count))
-
+        with ReaderBlocks(edges) as graph:
+            through_readers = partial(graph.through_readers, damping=penalty)
             explained = graph.sum_per_book(readers.withColumn("value", F.col("surplus") / damped_count))
-            equations = books.join(explained.drop("weight"), "item_id").select(
+            equations = books.join(explained, "item_id").select(
                 "item_id",
                 F.col("weight").alias("rating_count"),
                 damped_count.alias("diagonal"),
                 (F.col("surplus") - F.col("total")).alias("residual"),
             )
             solved = _conjugate_gradients(materialize(equations, "equations"), through_readers, tolerance)
-            unexplained = readers.drop("weight").join(graph.sum_per_reader(solved), "user_id")
+            of_books = materialize(graph.sum_per_reader(solved), "reader-totals")
+        unexplained = readers.drop("weight").join(of_books, "user_id")
         return cls(
             mean,
             unexplained.select("user_id", ((F.col("surplus") - F.col("total")) / damped_count).alias("reader_offset")),
@@ -106,11 +105,11 @@ def _conjugate_gradients(
     This is the form of Chronopoulos and Gear (1989), preconditioned by the diagonal. Its inner products
     all come from the same pass as the matrix product, so each step is a single write of one row per book.
     """
-    value, residual, change, effect = map(F.col, ("value", "residual", "change", "effect"))
+    value, residual, effect = map(F.col, ("value", "residual", "effect"))
+    change = residual / F.col("diagonal")
     state = equations.withColumns({name: F.lit(0.0) for name in ("value", "direction", "direction_effect")})
     previous_norm = previous_stride = float("inf")
     for _ in range(_MAX_STEPS):
-        state = state.withColumn("change", residual / F.col("diagonal"))
         coupled = coupling(state.select("item_id", change.alias("value"))).select("item_id", "total")
         state, measured = materialize_measured(
             state.join(coupled, "item_id").withColumn("effect", residual - F.col("total")).drop("total"),
@@ -137,6 +136,11 @@ def _conjugate_gradients(
     raise RuntimeError(f"offsets did not converge to {tolerance} in {_MAX_STEPS} steps")
 
 
+def submissions(ratings: DataFrame) -> DataFrame:
+    """The distinct ratings, partitioned so that :meth:`OffsetModel.fit` totals them without another shuffle."""
+    return distinct_ratings(partition_by(ratings, "user_id", "item_id"), "user_id", "item_id", "rating")
+
+
 def bias_adjusted_ratings(ratings: DataFrame, penalty: float = 10, tolerance: float = TOLERANCE) -> DataFrame:
     """Each book's mean corrected for how lenient or harsh its readers are. Anonymous ratings are left out."""
     signed = distinct_ratings(counted_ratings(ratings, "user_id"), "user_id", "item_id", "rating")
