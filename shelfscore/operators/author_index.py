@@ -1,14 +1,15 @@
 """Which books' author strings contain which search texts, for any number of both."""
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.plans.lookup import narrowed_to
+from shelfscore.plans.lookup import MAX_LOOKUP_KEYS, narrowed_to
 from shelfscore.plans.partitioning import spread
-from shelfscore.plans.scratch import materialize, materialize_measured
+from shelfscore.plans.scratch import materialize, materialize_counted, materialize_measured
 from shelfscore.plans.screening import screened_by
 from shelfscore.plans.skew import HotKeys, salted_join
 
@@ -84,21 +85,35 @@ class AuthorIndex:
 class StoredAuthorIndex:
     """The join of :class:`AuthorIndex` for many small sets of texts, such as the micro-batches of a stream.
 
-    All grams are cut, counted and stored in order once. A lookup then reads only the grams of its own texts, and
-    only the books of the author strings that they lead to.
+    For the first small set, all grams are cut, counted and stored in order. A lookup then reads only the grams of its
+    own texts, and only the books of the author strings that they lead to. A large set, such as a backlog, could skip
+    none of the stored grams, so it has the ones that it needs cut from the author strings.
     """
 
     def __init__(self, books: DataFrame):
         numbered = books.withColumn("string_no", F.xxhash64("authors"))
         self._books = materialize(numbered.orderBy("string_no", "item_id"), "books-by-authors")
+        self._for_many = AuthorIndex(self._books.drop("string_no"))
+        self._for_many.prepare()
+        # The grams must last as long as the index, not as long as the scratch scope of the lookup that needs them.
+        self._scope = copy_context()
+
+    @cached_property
+    def _postings(self) -> DataFrame:
         strings = spread(self._books.select("string_no", "authors").distinct(), "authors")
-        self._postings = materialize(_postings(strings, _GRAM_LENGTHS).orderBy("gram", "string_no"), "postings")
-        self._occurrences = materialize(self._postings.groupBy("gram").count().orderBy("gram"), "gram-counts")
+        return self._scope.run(materialize, _postings(strings, _GRAM_LENGTHS).orderBy("gram", "string_no"), "postings")
+
+    @cached_property
+    def _occurrences(self) -> DataFrame:
+        return self._scope.run(materialize, self._postings.groupBy("gram").count().orderBy("gram"), "gram-counts")
 
     def books_containing(self, texts: DataFrame) -> DataFrame:
         """One row per book and ``text`` in its author string. The texts must be distinct and non-empty."""
-        grams = materialize(_text_grams(texts, _stored_gram_length()), "text-grams")
-        occurrences = narrowed_to(self._occurrences, grams.select("gram"))
+        texts, count = materialize_counted(texts, "asked-texts")
+        if not 0 < count <= MAX_LOOKUP_KEYS:
+            return self._for_many.books_containing(texts)
+        grams = _text_grams(texts, _stored_gram_length())
+        occurrences = screened_by(narrowed_to(self._occurrences, grams.select("gram")), grams.select("gram"))
         anchors = _rarest(salted_join(grams, occurrences, ["gram"], scatter_by=["text"], how="left"))
         postings = narrowed_to(self._postings, anchors.select("gram"))
         candidates = _busy_grams(anchors).join(postings, anchors, scatter_by=["string_no"])
