@@ -143,6 +143,6 @@ def submissions(ratings: DataFrame) -> DataFrame:
 
 def bias_adjusted_ratings(ratings: DataFrame, penalty: float = 10, tolerance: float = TOLERANCE) -> DataFrame:
     """Each book's mean corrected for how lenient or harsh its readers are. Anonymous ratings are left out."""
-    signed = distinct_ratings(counted_ratings(ratings, "user_id"), "user_id", "item_id", "rating")
+    signed = submissions(counted_ratings(ratings, "user_id"))
     model = OffsetModel.fit(signed, penalty, tolerance)
     return model.books.select("item_id", "rating_count", (model.mean + F.col("book_offset")).alias("adjusted_rating"))
