@@ -9,12 +9,13 @@ import operator
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscore.plans.partitioning import spread
+from shelfscore.plans.partitioning import partition_by_load, spread
 from shelfscore.plans.projection import with_columns_once
-from shelfscore.plans.skew import salted_join
+from shelfscore.plans.scratch import materialize
+from shelfscore.plans.skew import HotKeys, salted_join
 
 # Names above this length are keyed by leaving out two of this many segments.
 _MAX_SHORT_NAME = 64
@@ -23,6 +24,9 @@ _SEGMENTS = 8
 _MAX_DIRECT_LENGTH = 48
 # The characters that a replacement, a deletion and an insertion take up in each of two strings.
 _EDITS = ((1, 1), (1, 0), (0, 1))
+# What stands for the deleted places in a key of a text, and in one of a long name.
+_OF_TEXT = -1
+_OF_LONG = -2
 
 
 def within_two_edits(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -35,9 +39,23 @@ def closest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
 
     Ties go to the name with more ``books``, then to the smaller one. Names that give a key by deleting the same
     places align with any text alike, so only the best of them is joined. A key thus has few names, even the empty
-    one that all short strings share.
+    one that all short strings share. Strings have many keys, of which few are shared, so those are picked out
+    first, with a number in place of each string.
     """
+    texts, names = (
+        materialize(rows.withColumn(number, F.monotonically_increasing_id()), "numbered-strings")
+        for rows, number in ((texts, "text_no"), (names, "name_no"))
+    )
     probes, short, long = _keys(texts, names, max_edits=2)
+    keys = probes.select("key", F.col("text_no").alias("number"), F.lit(_OF_TEXT).alias("deleted"))
+    keys = keys.union(short.select("key", "name_no", "deleted")).union(long.select("key", "name_no", F.lit(_OF_LONG)))
+    shared = materialize(_on_both_sides(keys, _key_count(texts, "text") + _key_count(names, "name")), "shared-keys")
+    deleted = F.col("deleted")
+    probes = shared.where(deleted == _OF_TEXT).join(texts.withColumnRenamed("text_no", "number"), "number")
+    probes = materialize(probes.select("key", "text"), "probes")
+    named = shared.join(names.withColumnRenamed("name_no", "number"), "number")
+    short, long = named.where(deleted >= 0), named.where(deleted == _OF_LONG).select("key", "name", "books")
+
     preferred = F.struct((-F.col("books")).alias("fewer_books"), "name", "books")
     leaders = short.groupBy("key", "deleted").agg(F.min(preferred).alias("best"))
     entries = leaders.select("key", "best.name", "best.books").unionByName(long)
@@ -78,23 +96,36 @@ def _keys(texts: DataFrame, names: DataFrame, max_edits: int) -> tuple[DataFrame
     return probes, short, _segment_keys(names, "name", growths=[0])
 
 
+def _key_count(rows: DataFrame, string: str) -> int:
+    """About how many keys the strings have for two edits."""
+    size = F.least(F.length(string), F.lit(_MAX_SHORT_NAME))
+    return rows.agg(F.zeroifnull(F.sum((size + 1) * (size + 2)))).first()[0] // 2
+
+
+def _on_both_sides(keys: DataFrame, count: int) -> DataFrame:
+    """The rows whose key both a text and a name have. Hot keys are spread over tasks and all pass."""
+    hot = HotKeys.find(keys, "key")
+    dealt = partition_by_load(hot.scatter(keys, by=["number"]), count, *hot.salted_key)
+    sides = F.bit_or(F.when(F.col("deleted") == _OF_TEXT, 1).otherwise(2)).over(Window.partitionBy(*hot.salted_key))
+    return dealt.withColumn("sides", sides).where((F.col("sides") == 3) | (hot.shards > 1)).select(*keys.columns)
+
+
 def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
     met = salted_join(probes, entries.hint("merge"), ["key"], scatter_by=["text"])
     return met.where(F.col("text") != F.col("name")).drop("key").distinct()
 
 
 def _deletion_keys(rows: DataFrame, string: str, deletions: int) -> DataFrame:
-    """Add a ``key`` for every way of deleting up to so many characters, and a hash of the places ``deleted``.
+    """Add a ``key`` for every way of deleting up to so many characters, and a code of the places ``deleted``.
 
-    Deleting past the end deletes nothing, so the string's length is part of that hash.
+    Deleting past the end deletes nothing, so the string's length is part of that code.
     """
     place = F.col("_place")
     shortened = rows.withColumns({"_rest": F.col(string), "_place": F.lit(1), "deleted": F.length(string)})
     for _ in range(deletions):
         shortened = shortened.withColumn("_place", F.explode(F.sequence(place, F.length("_rest") + 1)))
-        shortened = shortened.withColumns(
-            {"_rest": F.overlay("_rest", F.lit(""), place, 1), "deleted": F.xxhash64("deleted", place)}
-        )
+        deleted = F.col("deleted") * 2 * _MAX_SHORT_NAME + place
+        shortened = shortened.withColumns({"_rest": F.overlay("_rest", F.lit(""), place, 1), "deleted": deleted})
     return shortened.select(*rows.columns, F.xxhash64("_rest").alias("key"), "deleted")
 
 
