@@ -7,87 +7,86 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.operators.text_blocks import TextBlocks
 from shelfscore.plans.lookup import MAX_LOOKUP_KEYS, narrowed_to
-from shelfscore.plans.partitioning import spread
+from shelfscore.plans.partitioning import partition_by, spread
 from shelfscore.plans.scratch import materialize, materialize_counted, materialize_measured
 from shelfscore.plans.screening import screened_by
 from shelfscore.plans.skew import HotKeys, salted_join
 
 # Testing this many texts against every book is cheaper than cutting the author strings into grams.
 MAX_SCANNED_TEXTS = 128
-# Texts are broadcast up to this size, counting their grams. Beyond it, the grams are shuffled.
+# Those texts are sent to every task, so they may not exceed this size.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Gram lengths in bytes. A stored index has only some, and looks a text up by the longest that fits into it.
 _LONGEST_GRAM = 24
 _GRAM_LENGTHS = [1, 2, 3, 4, 6, 8, 12, 16, _LONGEST_GRAM]
 _GRAMS_PER_TEXT = 8
-_BYTES_PER_GRAM = 24
 
 
 class AuthorIndex:
     """An exact substring join between search texts and the ``authors`` column of a table of books.
 
-    A string that contains a text also contains each of the text's grams. So every text picks one
-    rare gram as its anchor, meets only the strings with that gram in an equi-join, and is then tested
-    against them in full. A short text is its own gram, and so meets only strings that contain it. Grams
-    that no text has are screened out as they are cut. The books are read several times, so they should be
-    a stored table. Their distinct author strings are stored on first need and reused by later calls.
+    Each distinct author string takes its books along to the :class:`TextBlocks` in which it may find a text, so no
+    pair of book and text is shuffled or stored. The books are read several times, so they should be a stored table.
+    Their distinct author strings are stored on first need and reused by later calls.
     """
 
     def __init__(self, books: DataFrame):
         self.books = books
-        self._strings: DataFrame | None = None
-
-    def prepare(self) -> DataFrame:
-        """The distinct author strings, each with a number and its count of books. The first call stores them."""
-        if self._strings is None:
-            distinct = spread(self.books.groupBy("authors").count(), "authors")
-            self._strings = materialize(distinct.withColumn("string_no", F.monotonically_increasing_id()), "strings")
-        return self._strings
-
-    @cached_property
-    def _hot_strings(self) -> HotKeys:
-        return HotKeys.from_sizes(self.prepare(), F.col("count"), "authors")
+        self._strings: dict[tuple[str, ...], DataFrame] = {}
+
+    def prepare(self, *columns: str) -> DataFrame:
+        """The author strings, with a list of their books' values for each of the columns, by default for all.
+
+        The first call stores them. A string with very many books has several rows.
+        """
+        columns = columns or tuple(name for name in self.books.columns if name != "authors")
+        if columns not in self._strings:
+            hot = HotKeys.find(self.books, "authors")
+            by_string = partition_by(hot.scatter(self.books, ["item_id"]), *hot.salted_key).groupBy(*hot.salted_key)
+            strings = by_string.agg(F.collect_list(F.struct(*columns)).alias("books"))
+            lists = (F.col("books")[name].alias(name) for name in columns)
+            self._strings[columns] = materialize(strings.select("authors", *lists), "strings")
+        return self._strings[columns]
 
     def books_containing(self, texts: DataFrame) -> DataFrame:
         """One row per book and ``text`` in its author string. The texts must be distinct and non-empty."""
-        texts, count, small, lengths = _measure(texts)
+        texts, count, small = _measure(texts)
         if small and count <= MAX_SCANNED_TEXTS:
             candidates = F.lit([row.text for row in texts.collect()]).cast("array<string>")
             contained = F.filter(candidates, lambda text: F.contains("authors", text))
             return self.books.withColumn("text", F.explode(contained))
-        per_string = self._pairs(texts, small, lengths).groupBy("string_no", "authors")
-        contained = per_string.agg(F.collect_set("text").alias("text")).drop("string_no")
-        found = self._hot_strings.join(self.books, contained, scatter_by=["item_id"])
-        return found.withColumn("text", F.explode("text"))
+        found, _ = self._matches(self.prepare(), texts, count)
+        return found.select(*self.books.columns, "text")
+
+    def books_by_block(self, texts: DataFrame, *columns: str) -> tuple[DataFrame, TextBlocks]:
+        """Some columns of :meth:`books_containing` with ``text`` and ``block``, and the blocks that the rows lie in."""
+        return self._matches(self.prepare(*columns), *materialize_counted(texts, "texts"))
 
     def texts_found(self, texts: DataFrame) -> DataFrame:
         """The texts that some author string contains. They must be distinct and non-empty."""
-        texts, _, small, lengths = _measure(texts)
-        return self._pairs(texts, small, lengths).select("text").distinct()
-
-    def _pairs(self, texts: DataFrame, small: bool, lengths: Sequence[int]) -> DataFrame:
-        """Each ``text`` with the author strings that contain it, once per occurrence of its anchor."""
-        strings, grams = self.prepare(), _text_grams(texts, _gram_length())
-        postings = materialize(screened_by(_postings(strings, lengths), grams.select("gram")), "wanted-postings")
-        occurrences = postings.groupBy("gram").count()
-        if small:
-            anchors = _rarest(grams.join(occurrences, "gram", "left"))
-            candidates = postings.join(F.broadcast(anchors), "gram")
-        else:
-            anchors = _rarest(salted_join(grams, occurrences, ["gram"], scatter_by=["text"], how="left"))
-            candidates = _busy_grams(anchors).join(postings, anchors.hint("merge"), scatter_by=["string_no"])
-        candidates = candidates.select("string_no", "text").join(strings, "string_no")
-        return candidates.where(F.contains("authors", "text")).select("string_no", "authors", "text")
+        texts, count = materialize_counted(texts, "texts")
+        strings, distinct = materialize_counted(spread(self.books.select("authors").distinct(), "authors"), "strings")
+        blocks = TextBlocks.plan(strings, "authors", texts, load=distinct + count)
+        return blocks.join(strings, "authors", texts).select("text").distinct()
+
+    def _matches(self, strings: DataFrame, texts: DataFrame, count: int) -> tuple[DataFrame, TextBlocks]:
+        blocks = TextBlocks.plan(strings, "authors", texts, load=self.books.count() + count)
+        books = F.inline(F.arrays_zip(*strings.drop("authors").columns))
+        return blocks.join(strings, "authors", texts).select("authors", "text", "block", books), blocks
 
 
 class StoredAuthorIndex:
     """The join of :class:`AuthorIndex` for many small sets of texts, such as the micro-batches of a stream.
 
+    A string that contains a text also contains each of the text's grams. So every text picks one rare gram as its
+    anchor, meets only the strings with that gram, and is then tested against them in full.
+
     For the first small set, all grams are cut, counted and stored in order. A lookup then reads only the grams of its
     own texts, and only the books of the author strings that they lead to. A large set, such as a backlog, could skip
-    none of the stored grams, so it has the ones that it needs cut from the author strings.
+    none of the stored grams, so it goes to an :class:`AuthorIndex`.
     """
 
     def __init__(self, books: DataFrame):
@@ -123,16 +122,11 @@ class StoredAuthorIndex:
         return met.where(F.contains("authors", "text")).drop("string_no")
 
 
-def _measure(texts: DataFrame) -> tuple[DataFrame, int, bool, list[int]]:
-    """The texts as a stored table, their number, whether they may be broadcast, and the gram lengths that they use."""
-    size = F.zeroifnull(F.sum(F.octet_length("text") + _GRAMS_PER_TEXT * _BYTES_PER_GRAM))
-    lengths = F.collect_set(_gram_length())
-    stored, measured = materialize_measured(texts, "texts", count=F.count("*"), size=size, lengths=lengths)
-    return stored, measured["count"], measured["size"] <= MAX_BROADCAST_BYTES, measured["lengths"]
-
-
-def _gram_length() -> Column:
-    return F.least(F.octet_length("text"), F.lit(_LONGEST_GRAM))
+def _measure(texts: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The texts as a stored table, their number, and whether they may be broadcast."""
+    size = F.zeroifnull(F.sum(F.octet_length("text")))
+    stored, measured = materialize_measured(texts, "texts", count=F.count("*"), size=size)
+    return stored, measured["count"], measured["size"] <= MAX_BROADCAST_BYTES
 
 
 def _stored_gram_length() -> Column:

@@ -6,14 +6,22 @@ grades and as many distinct searches as there are pairs of grades, which bounds
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfscore.functions.dates import utc_day
 from shelfscore.operators.author_index import AuthorIndex, StoredAuthorIndex
 from shelfscore.operators.requests import ARGUMENTS, NO_MATCH, OK, accepted, validate_requests
 from shelfscore.operators.search import best_first, result_rank
-from shelfscore.operators.shelves import SEARCH, in_range, on_author_shelves, on_shelves, shelve, with_search_key
+from shelfscore.operators.shelves import (
+    SEARCH,
+    in_range,
+    on_author_shelves,
+    on_author_shelves_by_block,
+    on_open_shelves,
+    shelve,
+    with_search_key,
+)
 from shelfscore.plans.ordering import top_per_group
 from shelfscore.plans.partitioning import partition_by
 from shelfscore.plans.scratch import materialize
@@ -26,6 +34,10 @@ def _keyed_requests(requests: DataFrame, *keep: str) -> DataFrame:
     return materialize(keyed.select(*keep, "status", "author", *SEARCH), "requests")
 
 
+def _by_author() -> Column:
+    return F.coalesce("author", F.lit("")) != ""
+
+
 def _per_search(keyed: DataFrame, cells: DataFrame) -> GroupedData:
     """The cells, which are rows per shelf and grade, grouped by each distinct search that covers them."""
     searches = accepted(keyed).select(*SEARCH).distinct()
@@ -50,7 +62,7 @@ class PreparedCatalog:
 
     def __init__(self, catalog: DataFrame):
         books = catalog.select("item_id", "avg_rating", "authors", "year")
-        self._of_any_author = materialize(_cells(on_shelves(books.withColumn("text", F.lit("")))), "cells")
+        self._of_any_author = materialize(_cells(on_open_shelves(books)), "cells")
         self._index = StoredAuthorIndex(books)
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -84,7 +96,8 @@ def request_first_page(index: AuthorIndex, requests: DataFrame, page_size: int =
     up last, for the books that are on a page.
     """
     keyed = _keyed_requests(requests, "request_id")
-    shelved = shelve(index, keyed).select("shelf", "grade", "item_id", "avg_rating")
+    untitled = AuthorIndex(index.books.select("item_id", "avg_rating", "authors", "year"))
+    shelved = shelve(untitled, keyed).select("shelf", "grade", "item_id", "avg_rating")
     leaders = top_per_group(shelved, ["shelf", "grade"], best_first(), page_size).drop("place")
     position = F.row_number().over(Window.partitionBy("shelf").orderBy(*best_first()))
     leaders = materialize(leaders.withColumn("position", position), "leaders")
@@ -103,25 +116,40 @@ def request_first_page(index: AuthorIndex, requests: DataFrame, page_size: int =
 def book_search_exposure(index: AuthorIndex, requests: DataFrame) -> DataFrame:
     """For each book, the number of valid requests that return it, and of those with an author text.
 
-    Going up a shelf's grades, each request adds one where its range opens and takes it away where the
-    range closes. A running sum then gives the number of requests that cover each stretch of grades.
+    The requests for an author text go to the block in which it finds its books, so that a book
+    leaves a block with one total, however many texts it matches there.
     """
     keyed = accepted(_keyed_requests(requests))
-    ends = F.stack(F.lit(2), "low", F.lit(1), F.col("high") + 1, F.lit(-1)).alias("low", "step")
-    steps = keyed.select("shelf", (F.col("author") != "").alias("by_author"), ends)
-    steps = steps.groupBy("shelf", "low").agg(F.sum("step").alias("step"), F.bool_or("by_author").alias("by_author"))
-    upward = Window.partitionBy("shelf").orderBy("low")
-    stretches = steps.withColumns({"high": F.lead("low").over(upward) - 1, "requests": F.sum("step").over(upward)})
-
-    shelved = materialize(shelve(index, keyed).select("item_id", "shelf", "grade"), "shelved")
+    shelved = on_open_shelves(index.books).select("item_id", "shelf", "grade")
+    stretches = _stretches(keyed.where(~_by_author()))
     cells = shelved.select("shelf", "grade").distinct().join(stretches, "shelf").where(in_range())
-    covered = salted_join(shelved, cells, ["shelf", "grade"], scatter_by=["item_id"], how="left")
+    of_any_author = salted_join(shelved, cells, ["shelf", "grade"], scatter_by=["item_id"], how="left")
+
+    shelved, blocks = on_author_shelves_by_block(index, keyed, "item_id")
+    stretches = blocks.deal(_stretches(keyed.where(_by_author()), "author"), "author")
+    by_author = shelved.join(stretches.hint("shuffle_hash"), ["block", "shelf"]).where(in_range())
+
+    covered = by_author.select("item_id", "requests", F.col("requests").alias("by_author"))
+    covered = covered.unionByName(of_any_author.select("item_id", "requests"), allowMissingColumns=True)
     return covered.groupBy("item_id").agg(
         F.zeroifnull(F.sum("requests")).alias("matching_requests"),
-        F.zeroifnull(F.sum(F.when(F.col("by_author"), F.col("requests")))).alias("author_requests"),
+        F.zeroifnull(F.sum("by_author")).alias("author_requests"),
     )
 
 
+def _stretches(keyed: DataFrame, *keep: str) -> DataFrame:
+    """The stretches of grades, from ``low`` to ``high``, that some ``requests`` cover on each shelf.
+
+    Going up a shelf's grades, each request adds one where its range opens and takes it away where the
+    range closes. A running sum then gives the number of requests that cover each stretch of grades.
+    """
+    ends = F.stack(F.lit(2), "low", F.lit(1), F.col("high") + 1, F.lit(-1)).alias("low", "step")
+    steps = keyed.select("shelf", *keep, ends).groupBy("shelf", *keep, "low").agg(F.sum("step").alias("step"))
+    upward = Window.partitionBy("shelf").orderBy("low")
+    stretches = steps.withColumns({"high": F.lead("low").over(upward) - 1, "requests": F.sum("step").over(upward)})
+    return stretches.where(F.col("requests") > 0).drop("step")
+
+
 def request_traffic(outcomes: DataFrame) -> DataFrame:
     """Requests, readers, outcomes and books returned per UTC day and route, from :func:`request_outcomes`."""
     status = F.col("status")

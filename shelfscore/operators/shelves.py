@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.numbers import HIGHEST_RATING, LOWEST_RATING, clip
 from shelfscore.operators.author_index import AuthorIndex, StoredAuthorIndex
 from shelfscore.operators.requests import OK
+from shelfscore.operators.text_blocks import TextBlocks
 from shelfscore.plans.screening import screened_by
 
 # Searches that agree in these columns have the same answer.
@@ -70,12 +71,22 @@ def on_shelves(books: DataFrame) -> DataFrame:
     return books.withColumns({"grade": _nearest_grade(F.col("avg_rating")), "shelf": F.explode(shelves)}).drop("text")
 
 
+def on_open_shelves(books: DataFrame) -> DataFrame:
+    """The part of :func:`shelve` that is open to any author."""
+    return on_shelves(books.withColumn("text", F.lit("")))
+
+
 def on_author_shelves(index: AuthorIndex | StoredAuthorIndex, keyed: DataFrame) -> DataFrame:
     """The part of :func:`shelve` that has an author text. Few texts are asked for with the year of a given book."""
     return screened_by(on_shelves(index.books_containing(author_texts(keyed))), keyed.select("shelf"))
 
 
+def on_author_shelves_by_block(index: AuthorIndex, keyed: DataFrame, *columns: str) -> tuple[DataFrame, TextBlocks]:
+    """Some columns of :func:`on_author_shelves`, with the blocks in which searches can meet the rows unshuffled."""
+    found, blocks = index.books_by_block(author_texts(keyed), "avg_rating", "year", *columns)
+    return screened_by(on_shelves(found), keyed.select("shelf")), blocks
+
+
 def shelve(index: AuthorIndex, keyed: DataFrame) -> DataFrame:
     """The index's books with ``shelf`` and ``grade``, once for each shelf that the requests might ask for."""
-    any_author = on_shelves(index.books.withColumn("text", F.lit("")))
-    return any_author.unionByName(on_author_shelves(index, keyed))
+    return on_open_shelves(index.books).unionByName(on_author_shelves(index, keyed))

@@ -2,6 +2,7 @@
 
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.request_log import book_search_exposure
+from tests.scaling import shared_names
 from tests.scaling.searches import BOOKS, MAX_ROWS_MOVED, catalog, requests, too_many_texts_to_broadcast
 from tests.support import assert_same_rows, rows_of
 
@@ -12,3 +13,11 @@ def test_exposure_keeps_unasked_books_without_moving_their_grams(spark, movement
         found = rows_of(book_search_exposure(AuthorIndex(catalog(spark)), requests(spark).where("request_id % 3 = 0")))
     assert_same_rows(found, [(str(book), *[int(book % 3 == 0)] * 2) for book in range(BOOKS)])
     assert moved.rows < MAX_ROWS_MOVED
+
+
+def test_exposure_moves_no_pairs_of_book_and_text(spark, movement):
+    with movement() as moved:
+        found = rows_of(book_search_exposure(AuthorIndex(shared_names.catalog(spark)), shared_names.requests(spark)))
+    texts = len(shared_names.FRAGMENTS)
+    assert_same_rows(found, [(str(book), *[texts * (1 + book % 2)] * 2) for book in range(shared_names.BOOKS)])
+    assert moved.rows < shared_names.MAX_ROWS_MOVED
