@@ -54,7 +54,26 @@ def request_outcomes(index: AuthorIndex, requests: DataFrame) -> DataFrame:
 
     The status is that of validation, or ``no_match`` for a valid search that finds nothing.
     """
-    return _answer(requests, lambda keyed: _cells(shelve(index, keyed))).drop("best_item_id")
+    return _answer(requests, lambda keyed: _match_counts(index, keyed))
+
+
+def _match_counts(index: AuthorIndex, keyed: DataFrame) -> DataFrame:
+    """The number of ``books`` of each distinct search that finds any.
+
+    A search with an author text is answered in the block in which the text finds its books.
+    """
+
+    def met(shelved: DataFrame, searches: DataFrame, *key: str) -> DataFrame:
+        cells = shelved.groupBy(*key, "grade").count()
+        return cells.join(searches, list(key)).where(in_range()).select(*SEARCH, "count")
+
+    searches = accepted(keyed).where(~_by_author()).select(*SEARCH).distinct()
+    of_any_author = met(on_open_shelves(index.books), searches, "shelf")
+
+    shelved, blocks = on_author_shelves_by_block(index, keyed)
+    searches = blocks.deal(keyed.where(_by_author()).select(*SEARCH, "author").distinct(), "author")
+    by_author = met(shelved, searches.hint("shuffle_hash"), "block", "shelf")
+    return of_any_author.union(by_author).groupBy(*SEARCH).agg(F.sum("count").alias("books"))
 
 
 class PreparedCatalog:
@@ -67,24 +86,24 @@ class PreparedCatalog:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """:func:`request_outcomes`, with the first book of each result as ``best_item_id``."""
-        return _answer(requests, self._cells_for)
+        return _answer(requests, self._answers_for, "best_item_id")
 
-    def _cells_for(self, keyed: DataFrame) -> DataFrame:
-        return self._of_any_author.union(_cells(on_author_shelves(self._index, keyed)))
+    def _answers_for(self, keyed: DataFrame) -> DataFrame:
+        cells = self._of_any_author.union(_cells(on_author_shelves(self._index, keyed)))
+        best = F.min("best")["item_id"].alias("best_item_id")
+        return _per_search(keyed, cells).agg(F.sum("books").alias("books"), best)
 
 
-def _answer(requests: DataFrame, cells_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _answer(requests: DataFrame, answers_for: Callable[[DataFrame], DataFrame], *extra: str) -> DataFrame:
     keep = [name for name in requests.columns if name not in ARGUMENTS]
     keyed = _keyed_requests(requests, *keep)
-    cells = cells_for(keyed)
-    answers = _per_search(keyed, cells).agg(F.sum("books").alias("books"), F.min("best").alias("best"))
-    answered = salted_join(keyed, answers, SEARCH, scatter_by=["request_id"], how="left")
+    answered = salted_join(keyed, answers_for(keyed), SEARCH, scatter_by=["request_id"], how="left")
     fruitless = (F.col("status") == OK) & F.col("books").isNull()
     return answered.select(
         *keep,
         F.when(fruitless, NO_MATCH).otherwise(F.col("status")).alias("status"),
         F.zeroifnull("books").alias("match_count"),
-        F.col("best.item_id").alias("best_item_id"),
+        *extra,
     )
 
 

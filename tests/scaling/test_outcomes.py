@@ -2,6 +2,7 @@
 
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.request_log import request_outcomes
+from tests.scaling import shared_names
 from tests.scaling.searches import BOOKS, MAX_ROWS_MOVED, catalog, requests, too_many_texts_to_broadcast
 from tests.support import assert_same_rows, rows_of
 
@@ -13,3 +14,12 @@ def test_outcomes_move_only_the_grams_that_are_asked_for(spark, movement):
         found = rows_of(outcomes.select("request_id", "status", "match_count"))
     assert_same_rows(found, [(book, "ok", 1) for book in range(BOOKS)])
     assert moved.rows < MAX_ROWS_MOVED
+
+
+def test_outcomes_move_no_pairs_of_book_and_text(spark, movement):
+    with movement() as moved:
+        outcomes = request_outcomes(AuthorIndex(shared_names.catalog(spark)), shared_names.requests(spark))
+        found = rows_of(outcomes.select("request_id", "status", "match_count"))
+    asked = range(2 * len(shared_names.FRAGMENTS))
+    assert_same_rows(found, [(request, "ok", shared_names.BOOKS // (1 + request % 2)) for request in asked])
+    assert moved.rows < shared_names.MAX_ROWS_MOVED
