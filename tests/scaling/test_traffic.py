@@ -2,6 +2,7 @@
 
 from shelfscore.operators.author_index import AuthorIndex
 from shelfscore.operators.request_log import request_outcomes, request_traffic
+from tests.scaling import shared_names
 from tests.scaling.searches import BOOKS, MAX_ROWS_MOVED, catalog, requests, too_many_texts_to_broadcast
 from tests.support import assert_same_rows, at, rows_of
 
@@ -12,3 +13,12 @@ def test_traffic_moves_only_the_grams_that_are_asked_for(spark, movement):
         found = rows_of(request_traffic(request_outcomes(AuthorIndex(catalog(spark)), requests(spark))))
     assert_same_rows(found, [(at().date(), "get_book", BOOKS, 7, BOOKS, 0, 0, BOOKS)])
     assert moved.rows < MAX_ROWS_MOVED
+
+
+def test_traffic_moves_no_pairs_of_book_and_text(spark, movement):
+    with movement() as moved:
+        outcomes = request_outcomes(AuthorIndex(shared_names.catalog(spark)), shared_names.requests(spark))
+        found = rows_of(request_traffic(outcomes))
+    asked = 2 * len(shared_names.FRAGMENTS)
+    assert_same_rows(found, [(at().date(), "get_book", asked, 7, asked, 0, 0, asked * shared_names.BOOKS * 3 // 4)])
+    assert moved.rows < shared_names.MAX_ROWS_MOVED
