book_bundles: count pairs and triples in the rarest book's task

Symptom: book_bundles shuffled about eight times the size of the ratings it read.
Evidence: On 0.07 GB of ratings it wrote 619 MB of shuffle and read 652 MB. 243 MB went into pairing books by their text ids, and 217 MB into finding the readers of each candidate again.
Fix: Pairs travel as two book numbers to the rarer book's task, which keeps the readers of the frequent ones. Triples are counted from those readers inside one partition. Only prolific accounts are still spared from the pair join, so most likes carry no list of readers.
Effect: at 1 GB of input CPU 1178 -> 1116 s, shuffle 7.26 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 478 -> 226 MB; at 6 GB of input CPU 6228 -> 4446 s, shuffle 48.30 -> 20.57 GB, spill 0.00 -> 0.00 GB, read 14.51 -> 9.97 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1143 -> 887 s, shuffle 3.83 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 340 -> 174 MB.

@@ -1,11 +1,14 @@
 """Books that are liked by the same readers. All results are exact, and no reader or book is left out."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.co_likes import closest_pairs, cosine, frequent_pairs, likes, most_similar_first
 from shelfscore.operators.reader_graph import ReaderGraph
 from shelfscore.plans.ordering import top_per_group
+from shelfscore.plans.partitioning import rows_per_task, shuffle_partitions
 from shelfscore.plans.scratch import materialize
 from shelfscore.plans.skew import HotKeys, salted_join, sharded_join
 
@@ -26,43 +29,56 @@ def similar_books(ratings: DataFrame, size: int = 10, min_readers: int = 3) -> D
 
 
 def _candidate_triples(pairs: DataFrame) -> DataFrame:
-    """The triples whose three pairs are all frequent, grown from the rarest book, which has few partners."""
-    second = pairs.drop("common_readers")
-    third = second.withColumnsRenamed({"item_b": "item_c", "likers_b": "likers_c"})
+    """The triples whose three pairs are all frequent, grown from the rarest book, which has few partners.
+
+    ``common_readers`` are those of the first two books.
+    """
+    third = pairs.drop("common_readers").withColumnsRenamed({"item_b": "item_c", "likers_b": "likers_c"})
     closing = pairs.select(F.col("item_a").alias("item_b"), F.col("item_b").alias("item_c"))
-    open_triples = sharded_join(second, third, ["item_a"], size="likers_a", scatter_by=["item_b"])
+    open_triples = sharded_join(pairs, third, ["item_a"], size="likers_a", scatter_by=["item_b"])
     open_triples = open_triples.where(F.col("likers_b") <= F.col("likers_c"))
     return salted_join(open_triples, closing, ["item_b", "item_c"], scatter_by=["item_a"], how="left_semi")
 
 
 def _most_looked_up(candidates: DataFrame, *stem: str) -> HotKeys:
-    """The stems that cause the most lookups, at up to one per candidate and liker of its rarest book."""
-    lookups = candidates.groupBy(*stem).agg(F.sum("likers_a").alias("lookups"))
+    """The stems that cause the most lookups, at one per candidate and common reader of its first two books."""
+    lookups = candidates.groupBy(*stem).agg(F.sum("common_readers").alias("lookups"))
     return HotKeys.from_sizes(lookups, F.col("lookups"), *stem)
 
 
+def _count_readers(triples: DataFrame, pairs: DataFrame, of_two: DataFrame) -> DataFrame:
+    """Each candidate with the number of ``readers`` whom both pairs of its rarest book have in ``of_two``.
+
+    All rows of that book, or of one shard of its readers, go to one ``block``. A block is one partition, so the
+    two joins need no further shuffle.
+    """
+    load = triples.select("item_a", "common_readers").union(pairs.select("item_a", "common_readers"))
+    hot = _most_looked_up(load, "item_a")
+    (rows,) = load.agg(F.zeroifnull(F.sum("common_readers"))).first()
+    blocks = max(shuffle_partitions(load.sparkSession), math.ceil(rows / rows_per_task(load.sparkSession)))
+    block = F.pmod(F.xxhash64(*hot.salted_key), F.lit(blocks)).cast("int")
+    readers, candidates = (
+        side.withColumn("block", block).repartitionById(blocks, "block")
+        for side in (hot.scatter(of_two.select("item_a", "item_b", "user_id"), by=["user_id"]), hot.replicate(triples))
+    )
+    stem = ["block", *hot.salted_key]
+    tried = readers.join(candidates.hint("merge"), ["item_b", *stem])
+    of_third = readers.withColumnRenamed("item_b", "item_c").hint("merge")
+    of_three = tried.join(of_third, ["user_id", "item_c", *stem], "left_semi")
+    return of_three.groupBy(*triples.drop("common_readers").columns).agg(F.count("*").alias("readers"))
+
+
 def book_bundles(ratings: DataFrame, min_readers: int = 15) -> DataFrame:
     """The sets of three books that at least ``min_readers`` all like, with their ``lift`` over independence.
 
-    Candidates come from frequent pairs. Each is counted by taking the likers of its rarest book and
-    looking up whether they like the other two, so a reader's own triples are never listed.
+    Candidates come from frequent pairs. Each is counted by taking the readers of its first two books and
+    looking them up among those of its first and third, so a reader's own triples are never listed.
     """
     liked = materialize(likes(ratings), "likes")
-    pairs = materialize(frequent_pairs(liked, min_readers), "frequent-pairs")
+    of_two = materialize(frequent_pairs(liked, min_readers, by_reader=True), "pair-readers")
+    pairs = materialize(of_two.drop("user_id").distinct(), "frequent-pairs")
     triples = materialize(_candidate_triples(pairs), "candidate-triples")
-
-    def extend(likers: DataFrame, candidates: DataFrame, hot: HotKeys, book: str) -> DataFrame:
-        """From the readers who like a candidate's first books, those who also like its next one."""
-        tried = hot.join(likers, candidates, scatter_by=["user_id"])
-        return tried.join(liked.withColumnRenamed("item_id", book), ["user_id", book], "left_semi")
-
-    of_one = liked.withColumnRenamed("item_id", "item_a")
-    stems = triples.select("item_a", "item_b", "likers_a").distinct()
-    # A bestseller starts no candidate, but its likes are shuffled all the same, so each like adds to the load.
-    load = stems.drop("item_b").union(of_one.select("item_a", F.lit(1)))
-    of_two = extend(of_one, stems.drop("likers_a"), _most_looked_up(load, "item_a"), "item_b")
-    of_three = extend(of_two, triples, _most_looked_up(triples, "item_a", "item_b"), "item_c")
-    bundles = of_three.groupBy(*triples.columns).agg(F.count("*").alias("readers"))
+    bundles = _count_readers(triples, pairs, of_two)
 
     everyone = float(liked.select("user_id").distinct().count())
     expected = F.col("likers_a").cast("double") * F.col("likers_b") * F.col("likers_c")

@@ -22,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task should sort or group."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def partition_by(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Partition rows by a join key, over all shuffle partitions."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
@@ -33,7 +38,7 @@ def partition_by_load(rows: DataFrame, load: int, *key: Column | str) -> DataFra
     The number of partitions grows with the load, so that a task's share of it stays in memory.
     """
     spark = rows.sparkSession
-    tasks = math.ceil(load / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+    tasks = math.ceil(load / rows_per_task(spark))
     return rows.repartition(max(tasks, shuffle_partitions(spark)), *key)
 
 

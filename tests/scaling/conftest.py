@@ -11,10 +11,11 @@ from tests.support import settings
 
 @dataclass
 class Movement:
-    """The ``rows`` that were shuffled or written, and the most that one task read from a shuffle."""
+    """The ``rows`` that were shuffled or written, the most that one task read from a shuffle, and further totals."""
 
     rows: int = 0
     largest_task: int = 0
+    shuffled_bytes: int = 0
 
 
 @pytest.fixture
@@ -41,6 +42,7 @@ def movement(spark, tmp_path_factory):
             if task := event.get("Task Metrics"):
                 moved.rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved.rows += task["Output Metrics"]["Records Written"]
+                moved.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 moved.largest_task = max(moved.largest_task, task["Shuffle Read Metrics"]["Total Records Read"])
         assert moved.rows > 0
 

@@ -74,6 +74,30 @@ def test_frequent_pairs_equal_brute_force(spark, monkeypatch, giants, min_reader
     assert_same_rows(co_likes.frequent_pairs(co_likes.likes(_ratings(spark, shelves)), min_readers), expected)
 
 
+@pytest.mark.parametrize(("giants", "min_readers"), [(0, 2), (2, 4), (6, 5)])
+def test_bundles_equal_brute_force_with_nulls_repeats_and_hot_books(
+    spark, as_if_large, monkeypatch, giants, min_readers
+):
+    monkeypatch.setattr(co_likes, "PROLIFIC_LIKES", 40)
+    monkeypatch.setattr(co_likes, "rows_per_task", lambda spark: 40)
+    shelves, likers = _shelves_with_giants(giants)
+    expected = [
+        (*books, common, common * len(shelves) ** 2 / math.prod(len(likers[book]) for book in books))
+        for books in combinations(sorted(likers), 3)
+        if (common := len(set.intersection(*(likers[book] for book in books)))) >= min_readers
+    ]
+    assert expected
+    ignored = [(book, *vote) for book in likers for vote in ((None, 5), (0, 3), (900, None))]
+    ignored += [(None, reader, 5) for reader in range(50)]
+    odd = frame(spark, [(0, *row, at(), at()) for row in ignored], RATINGS.schema)
+    ratings = _ratings(spark, shelves)
+    assert_same_rows(book_bundles(ratings.union(ratings).union(odd), min_readers), expected)
+
+
+def test_no_ratings_make_no_bundles(spark):
+    assert book_bundles(_ratings(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("giants", [3, 6, 11, 70])
 def test_similar_books_equal_brute_force_among_prolific_readers(spark, as_if_large, monkeypatch, giants):
     monkeypatch.setattr(co_likes, "PROLIFIC_LIKES", 40)
