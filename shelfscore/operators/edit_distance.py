@@ -3,6 +3,9 @@
 Two strings within ``k`` edits become equal when up to ``k`` characters are deleted from each, so these
 shortened spellings are the join keys. Names that share a key are nearly equal, however much boilerplate
 they all have in common. Long names would have too many such keys, and lose whole segments instead.
+
+A string's many keys begin in only a few ways. So instead of the keys, their *stems* can be shuffled: spellings that
+are shortened only within their *head*, the first few characters. Equal keys come from stems with equal heads.
 """
 
 import operator
@@ -12,10 +15,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscore.plans.partitioning import partition_by_load, spread
+from shelfscore.plans.partitioning import partition_by_load, rows_per_task, spread
 from shelfscore.plans.projection import with_columns_once
 from shelfscore.plans.scratch import materialize
-from shelfscore.plans.skew import HotKeys, salted_join
+from shelfscore.plans.skew import MAX_HOT_KEYS, HotKeys, salted_join
 
 # Names above this length are keyed by leaving out two of this many segments.
 _MAX_SHORT_NAME = 64
@@ -27,6 +30,14 @@ _EDITS = ((1, 1), (1, 0), (0, 1))
 # What stands for the deleted places in a key of a text, and in one of a long name.
 _OF_TEXT = -1
 _OF_LONG = -2
+# A head this long covers any string that has deletion keys.
+_WHOLE = _MAX_SHORT_NAME + 2
+# The lengths of head that are tried in turn. The first two give a string at most 10 and 28 stems.
+_HEADS = (3, 6, _WHOLE)
+_STEM = ("_rest", "_head", "_deletions", "deleted")
+# A head is crowded if it has more than this share of the keys that a task should get.
+_CROWDED_SHARE = 1 / 8
+_PROBES_PER_CROWDED_HEAD = 50
 
 
 def within_two_edits(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -46,10 +57,12 @@ def closest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
         materialize(rows.withColumn(number, F.monotonically_increasing_id()), "numbered-strings")
         for rows, number in ((texts, "text_no"), (names, "name_no"))
     )
-    probes, short, long = _keys(texts, names, max_edits=2)
-    keys = probes.select("key", F.col("text_no").alias("number"), F.lit(_OF_TEXT).alias("deleted"))
-    keys = keys.union(short.select("key", "name_no", "deleted")).union(long.select("key", "name_no", F.lit(_OF_LONG)))
-    shared = materialize(_on_both_sides(keys, _key_count(texts, "text") + _key_count(names, "name")), "shared-keys")
+    probes, short, long = _keys(texts, names, max_edits=2, head=_HEADS[0])
+    of_names = short.unionByName(long.withColumn("deleted", F.lit(_OF_LONG)), allowMissingColumns=True)
+    of_texts = probes.withColumn("deleted", F.lit(None))
+    stems = of_texts.select("key", F.col("text_no").alias("number"), *_STEM)
+    stems = stems.union(of_names.select("key", "name_no", *_STEM))
+    shared = materialize(_on_both_sides(stems, _key_count(texts, "text") + _key_count(names, "name")), "shared-keys")
     deleted = F.col("deleted")
     probes = shared.where(deleted == _OF_TEXT).join(texts.withColumnRenamed("text_no", "number"), "number")
     probes = materialize(probes.select("key", "text"), "probes")
@@ -84,15 +97,17 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
 
 def _candidates(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
     probes, short, long = _keys(texts, names, max_edits)
-    return _meet(probes, short.drop("deleted").unionByName(long))
+    return _meet(probes.drop(*_STEM), short.drop(*_STEM).unionByName(long))
 
 
-def _keys(texts: DataFrame, names: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The texts, the short names and the long names, each once per ``key``."""
+def _keys(
+    texts: DataFrame, names: DataFrame, max_edits: int, head: int = _WHOLE
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts, the short names and the long names, each once per ``key``, or per stem if the ``head`` is short."""
     texts, names = spread(texts, "text"), spread(names, "name")
-    probes = _deletion_keys(texts.where(F.length("text") <= _MAX_SHORT_NAME + max_edits), "text", max_edits)
-    probes = probes.drop("deleted").unionByName(_segment_keys(texts, "text", growths=[-1, 0, 1]))
-    short = _deletion_keys(names.where(F.length("name") <= _MAX_SHORT_NAME), "name", max_edits)
+    probes = _deletion_keys(texts.where(F.length("text") <= _MAX_SHORT_NAME + max_edits), "text", max_edits, head)
+    probes = probes.unionByName(_segment_keys(texts, "text", growths=[-1, 0, 1]), allowMissingColumns=True)
+    short = _deletion_keys(names.where(F.length("name") <= _MAX_SHORT_NAME), "name", max_edits, head)
     return probes, short, _segment_keys(names, "name", growths=[0])
 
 
@@ -102,12 +117,45 @@ def _key_count(rows: DataFrame, string: str) -> int:
     return rows.agg(F.zeroifnull(F.sum((size + 1) * (size + 2)))).first()[0] // 2
 
 
-def _on_both_sides(keys: DataFrame, count: int) -> DataFrame:
-    """The rows whose key both a text and a name have. Hot keys are spread over tasks and all pass."""
-    hot = HotKeys.find(keys, "key")
-    dealt = partition_by_load(hot.scatter(keys, by=["number"]), count, *hot.salted_key)
-    sides = F.bit_or(F.when(F.col("deleted") == _OF_TEXT, 1).otherwise(2)).over(Window.partitionBy(*hot.salted_key))
-    return dealt.withColumn("sides", sides).where((F.col("sides") == 3) | (hot.shards > 1)).select(*keys.columns)
+def _on_both_sides(stems: DataFrame, count: int) -> DataFrame:
+    """Those of the stems' ``count`` keys that both a text and a name have. In a text's stems, ``deleted`` is null.
+
+    Stems are shuffled by their head and become keys where they arrive. Hot keys are spread over tasks and all pass.
+    """
+    stems = _without_crowded_heads(stems)
+    hot = HotKeys.find(stems.where(F.isnotnull("key")), "key")
+    key, *salt = hot.salted_key
+    # Heads fill tasks less evenly than single keys do, so they get twice the room.
+    dealt = partition_by_load(hot.scatter(stems, by=["number"]), 2 * count, _route(), *salt)
+    keys = _lengthen_heads(dealt.withColumn("route", _route()), F.lit(_WHOLE)).fillna({"deleted": _OF_TEXT})
+    sides = F.bit_or(F.when(F.col("deleted") == _OF_TEXT, 1).otherwise(2)).over(Window.partitionBy(key, "route", *salt))
+    shared = keys.withColumn("sides", sides).where((F.col("sides") == 3) | (hot.shards > 1))
+    return shared.select(key, "number", "deleted")
+
+
+def _route() -> Column:
+    """What a stem is shuffled by: its head, or its key if it already has one."""
+    return F.coalesce("key", F.xxhash64(F.substring("_rest", 1, F.col("_head"))))
+
+
+def _without_crowded_heads(stems: DataFrame) -> DataFrame:
+    """Lengthen the heads that would bring one task too many keys, such as the start of a common first name."""
+    limit = _CROWDED_SHARE * rows_per_task(stems.sparkSession)
+    keys_per_probe = F.lit(limit / _PROBES_PER_CROWDED_HEAD)
+    places, deletions = F.length("_rest") - F.col("_head") + 1, F.col("_deletions")
+    keys = F.when(deletions == 2, places * (places + 1) / 2).when(deletions == 1, places).otherwise(1)
+    for length in _HEADS[1:]:
+        routed = stems.withColumn("route", _route())
+        # Only this estimate is sampled. The more keys a stem has, the likelier it is looked at.
+        probes = routed.where(F.isnull("key") & (F.rand(seed=0) * keys_per_probe < keys))
+        sizes = probes.groupBy("route").agg(F.sum(F.greatest(keys, keys_per_probe)).alias("keys"))
+        crowded = HotKeys.from_sizes(sizes, F.col("keys"), "route", limit=limit)
+        if not crowded:
+            break
+        too_many_to_list = F.lit(sum(map(len, crowded.hashes_by_shards.values())) >= MAX_HOT_KEYS)
+        head = F.when(too_many_to_list | (crowded.shards > 1), length).otherwise(F.col("_head"))
+        stems = _lengthen_heads(routed, head).drop("route")
+    return stems
 
 
 def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -115,18 +163,41 @@ def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
     return met.where(F.col("text") != F.col("name")).drop("key").distinct()
 
 
-def _deletion_keys(rows: DataFrame, string: str, deletions: int) -> DataFrame:
-    """Add a ``key`` for every way of deleting up to so many characters, and a code of the places ``deleted``.
+def _deletion_keys(rows: DataFrame, string: str, deletions: int, head: int) -> DataFrame:
+    """Add a stem for every way of deleting up to so many characters within the ``head``."""
+    whole = {"_rest": F.col(string), "_head": F.lit(0), "_deletions": F.lit(deletions), "deleted": F.length(string)}
+    return _lengthen_heads(rows.withColumns(whole | {"key": F.lit(None).cast("long")}), F.lit(head), deletions)
+
+
+def _lengthen_heads(stems: DataFrame, head: Column, deletions: int = 2) -> DataFrame:
+    """Each stem once per way of deleting up to so many characters between the end of its head and of a longer one.
 
-    Deleting past the end deletes nothing, so the string's length is part of that code.
+    A stem has its spelling as ``_rest``, the ``_deletions`` that it may still make, and a code of its string's length
+    and the places ``deleted``. Once the head covers the spelling, a ``key`` takes the place of that.
     """
-    place = F.col("_place")
-    shortened = rows.withColumns({"_rest": F.col(string), "_place": F.lit(1), "deleted": F.length(string)})
+    place, rest = F.col("_place"), F.col("_rest")
+    shortened = stems.withColumns({"_place": F.coalesce("_head", F.lit(0)) + 1, "_head": head})
     for _ in range(deletions):
-        shortened = shortened.withColumn("_place", F.explode(F.sequence(place, F.length("_rest") + 1)))
-        deleted = F.col("deleted") * 2 * _MAX_SHORT_NAME + place
-        shortened = shortened.withColumns({"_rest": F.overlay("_rest", F.lit(""), place, 1), "deleted": deleted})
-    return shortened.select(*rows.columns, F.xxhash64("_rest").alias("key"), "deleted")
+        # The place after the head stands for deleting nothing.
+        after_head = F.when(F.col("_deletions") > 0, F.least("_head", F.length(rest)) + 1)
+        shortened = shortened.withColumn("_last", F.greatest(place, after_head))
+        shortened = shortened.withColumn("_place", F.explode(F.sequence(place, "_last")))
+        changes = {
+            "_rest": F.overlay(rest, F.lit(""), place, 1),
+            "_deletions": F.col("_deletions") - 1,
+            "deleted": F.col("deleted") * 2 * _MAX_SHORT_NAME + place,
+        }
+        deletes = place < F.col("_last")
+        shortened = shortened.withColumns(
+            {name: F.when(deletes, value).otherwise(F.col(name)) for name, value in changes.items()}
+        )
+    is_open = F.length(rest) > F.col("_head")
+    finished = {
+        "key": F.coalesce("key", F.when(~is_open, F.xxhash64(rest))),
+        "_rest": F.when(is_open, rest),
+        "_deletions": F.when(is_open, F.col("_deletions")),
+    }
+    return shortened.withColumns(finished).select(*stems.columns)
 
 
 def _segment_keys(rows: DataFrame, string: str, growths: list[int]) -> DataFrame:

@@ -15,3 +15,23 @@ def test_keys_that_no_text_shares_are_shuffled_once(spark, movement):
         found = rows_of(closest_names(texts, frame(spark, [(name, 1) for name in names], "name string, books bigint")))
     assert_same_rows(found, [(name[2:], name, 2) for name in names[:5]])
     assert moved.rows < 1.3 * keys_per_name * len(names)
+
+
+def test_keys_are_made_after_the_shuffle(spark, movement):
+    rng = random.Random(1)
+    names, keys_per_name = ["".join(rng.sample(ascii_lowercase, 16)) for _ in range(300)], 137
+    texts = frame(spark, [(name[:-2],) for name in names[:5]], "text string")
+    with movement() as moved:
+        found = rows_of(closest_names(texts, frame(spark, [(name, 1) for name in names], "name string, books bigint")))
+    assert_same_rows(found, [(name[:-2], name, 2) for name in names[:5]])
+    assert moved.rows < 0.2 * keys_per_name * len(names)
+
+
+def test_names_with_one_beginning_are_spread_over_tasks(spark, movement):
+    rng = random.Random(2)
+    names = ["writer " + "".join(rng.sample(ascii_lowercase, 12)) for _ in range(2000)]
+    texts = frame(spark, [(name[:-2],) for name in names[:5]], "text string")
+    with movement() as moved:
+        found = rows_of(closest_names(texts, frame(spark, [(name, 1) for name in names], "name string, books bigint")))
+    assert_same_rows(found, [(name[:-2], name, 2) for name in names[:5]])
+    assert moved.largest_task < moved.rows / 6

@@ -12,7 +12,8 @@ from shelfscore.operators import edit_distance
 from shelfscore.operators.authors import coauthor_groups
 from shelfscore.operators.edit_distance import closest_names, one_edit_apart, within_two_edits
 from shelfscore.operators.identities import books_by_author_identity, resolve_author_identities
-from tests.support import CATALOG_SCHEMA, assert_same_rows, frame, rows_of
+from shelfscore.plans.partitioning import ROWS_PER_TASK_SETTING
+from tests.support import CATALOG_SCHEMA, assert_same_rows, frame, rows_of, settings
 
 ALPHABET = "abé 📚"
 
@@ -73,6 +74,27 @@ def test_closest_names_equal_brute_force_with_ties(spark):
     assert_same_rows(closest_names(texts, frame(spark, names, "name string, books bigint")), expected)
 
 
+@pytest.mark.parametrize(("rows_per_task", "listed_heads"), [(500_000, 1000), (800, 1000), (800, 2)])
+def test_closest_names_equal_brute_force_with_hot_keys_and_crowded_heads(
+    spark, as_if_large, monkeypatch, rows_per_task, listed_heads
+):
+    monkeypatch.setattr(edit_distance, "MAX_HOT_KEYS", listed_heads)
+    rng = random.Random(5)
+    starts = rng.choices(["", "", "ann ", "anna maria "], k=400)
+    strings = sorted({start + "".join(rng.choices("abcdé𝒶", k=rng.randint(0, 7))) for start in starts})
+    names = [(name, rng.randint(1, 2)) for name in strings[::2]] + [("xyz1", 1)]
+    # These texts make "xyz" a hot key, and it is the only one that they share with their name.
+    texts = strings[1::2] + ["xyz", *(f"{letter}xyz" for letter in "ghijklmnopqrstuvw")]
+    expected = []
+    for text in texts:
+        if close := [(_distance(text, name), -books, name) for name, books in names if _near(text, name, 2)]:
+            expected.append((text, min(close)[2], min(close)[0]))
+    asked = frame(spark, zip([*texts, texts[-1], None]), "text string")
+    known = frame(spark, [*names, names[-1], (None, 9)], "name string, books bigint")
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        assert_same_rows(closest_names(asked, known), expected)
+
+
 def test_two_character_texts_do_not_meet_all_two_character_names(spark):
     strings = [chr(0x4E00 + code // 3000) + chr(0x4E00 + code % 3000) for code in range(0, 8_000_000, 199)]
     texts = frame(spark, zip(strings[::2]), "text string")
