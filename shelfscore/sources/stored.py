stream_search_to_rating: stop reading each batch back for every step

Symptom: stream_search_to_rating read about ten rows for each row of its input.
Evidence: For 3.8 million input rows it read 39.8 million. Each batch was copied to scratch, sampled and read again to be recorded, and two joins then scanned it and all earlier rows. 11.4 million of the reads only feed the inboxes and stay.
Fix: New rows go straight into the ledger, sorted within each file by kind and period, so scans skip what they do not need. One join pairs them with the earlier rows in the batch's range of time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 991 s, shuffle 5.17 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 4.44 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4423 -> 3771 s, shuffle 32.29 -> 26.44 GB, spill 0.00 -> 0.00 GB, read 45.07 -> 26.99 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1063 -> 823 s, shuffle 5.00 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -45,17 +45,24 @@ class StoredTable:
             return _apply(self._scan(base), _newest_per_key([self._scan(version) for version in later], key), key)
         return self._scan(base, *later)
 
+    def read_newest_part(self) -> DataFrame:
+        """The rows of the last append, along with any that it has been merged with."""
+        return self._scan(self._versions.current())
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Any = None) -> None:
         """Make the rows the table's whole content."""
         self._write(rows, partition_by, mode="replace", progress=progress)
 
     def append(self, rows: DataFrame, progress: Any = None, order: Sequence[str] = ()) -> None:
-        """Add rows to a table that has no key, stored in an ``order`` by which readers can skip files.
+        """Add rows to a table that has no key, stored in an ``order`` by which readers can skip files and pages.
 
         Whenever ``APPENDS_PER_MERGE`` parts have been merged equally often, they become one. The number of parts,
         and how often a row is rewritten, thus grow only with the logarithm of the number of appends.
+        A new part is sorted file by file, which computes its rows only once. A merged part is sorted as a whole.
         """
-        self._write(rows.orderBy(*order) if order else rows, mode="append", merges=0, progress=progress)
+        # The shuffle gives the sort tasks of its own, so that it shares no memory with the step that makes the rows.
+        part = rows.repartition(*order).sortWithinPartitions(*order) if order else rows
+        self._write(part, mode="append", merges=0, progress=progress)
         for merges in count():
             live = self._live_versions()
             older, newest = live[:-APPENDS_PER_MERGE], live[-APPENDS_PER_MERGE:]

@@ -11,30 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.plans.lookup import narrowed_to
-from shelfscore.plans.scratch import materialize
+from shelfscore.plans.scratch import materialize, materialize_measured
 from shelfscore.sources.stored import StoredTable
 
 
 class Ledger:
-    """The distinct rows of a stream. They have a numbered ``period``, and copies agree in the non-null ``key``."""
+    """The distinct rows of a stream. They have a numbered ``period``, and copies agree in the non-null ``key``.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    Rows of each ``kind``, some columns with few values, are stored together, so that a scan can skip the other kinds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], kind: Sequence[str] = ()):
         self._table = StoredTable(spark, path)
         self._key = list(key)
+        self._order = [*kind, "period", *(name for name in key if name not in kind)]
 
     def admit(self, batch: DataFrame, batch_id: int, reach: int = 0) -> tuple[DataFrame, DataFrame]:
         """Record a micro-batch. Returns its new rows, and at least the earlier rows within ``reach`` periods of it.
 
         A batch that is replayed after a stop gets the same answer, and is not recorded twice.
         """
-        fresh = materialize(batch.distinct(), "batch")
+        fresh = batch.distinct()
         earlier = fresh.limit(0)
         if self._table.exists():
-            periods = F.explode(F.sequence(F.col("period") - reach, F.col("period") + reach)).alias("period")
-            nearby = narrowed_to(self._table.read(), fresh.select(periods))
-            earlier = nearby.where(F.col("batch_id") < batch_id).drop("batch_id")
-            fresh = materialize(fresh.join(earlier, self._key, "left_anti").select(*batch.columns), "new-rows")
+            fresh = materialize(fresh, "batch")
+            period = F.col("period")
+            periods = fresh.select(F.explode(F.sequence(period - reach, period + reach)).alias("period")).distinct()
+            periods, span = materialize_measured(periods, "periods", first=F.min(period), last=F.max(period))
+            seen = narrowed_to(self._table.read(), periods).where(F.col("batch_id") < batch_id).drop("batch_id")
+            fresh = fresh.join(seen, self._key, "left_anti").select(*batch.columns)
+            # A backlog has too many periods to look them up one by one, but their range still reaches the files.
+            earlier = seen.where(period.between(span["first"], span["last"]))
         if self._table.progress() != batch_id:
             recorded = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._table.append(recorded, progress=batch_id, order=["period", *self._key])
-        return fresh, earlier
+            self._table.append(recorded, progress=batch_id, order=self._order)
+        return self._table.read_newest_part().where(F.col("batch_id") == batch_id).drop("batch_id"), earlier

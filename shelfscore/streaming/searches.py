@@ -69,12 +69,12 @@ def stream_search_to_rating(
     late that is; ``seen_events`` remembers both streams. ``within_minutes`` must stay the same for one output.
     """
     within = timedelta(minutes=within_minutes)
-    ledger = Ledger(spark, f"{output}/seen_events", key=["is_rating", "event_id"])
+    ledger = Ledger(spark, f"{output}/seen_events", key=["is_rating", "event_id"], kind=["is_rating"])
 
     def pair(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
         fresh, earlier = ledger.admit(batch, batch_id, reach=1)
-        pairs = _ratings_after(fresh, fresh.unionByName(earlier), within).union(_ratings_after(earlier, fresh, within))
-        table.append(pairs, progress=batch_id)
+        known = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        table.append(_ratings_after(known, within), progress=batch_id)
 
     searches = SEARCH_REQUESTS.stream(spark, requests).selectExpr(
         "false AS is_rating", "request_id AS event_id", "user_id", "requested_at AS happened_at"
@@ -88,18 +88,21 @@ def stream_search_to_rating(
     return run_streams(output, every, TableSink("search_to_rating", events, pair))
 
 
-def _ratings_after(searching: DataFrame, rating: DataFrame, within: timedelta) -> DataFrame:
-    """Pair the searches among some events with the ratings among others.
+def _ratings_after(events: DataFrame, within: timedelta) -> DataFrame:
+    """Pair the searches among some events with the ratings among them, where at least one of the two ``is_new``.
 
     They meet by reader and period. A crawler's searches are scattered further, and its ratings copied to each part.
     """
-    period = F.explode(F.array("period", F.col("period") + 1)).alias("period")
-    searches = searching.where(~F.col("is_rating")).select(
-        F.col("event_id").alias("request_id"), "user_id", F.col("happened_at").alias("requested_at"), period
+    searches = events.where(~F.col("is_rating")).select(
+        F.col("event_id").alias("request_id"),
+        "user_id",
+        F.col("happened_at").alias("requested_at"),
+        F.col("is_new").alias("is_new_search"),
+        F.explode(F.array("period", F.col("period") + 1)).alias("period"),
     )
-    ratings = rating.where("is_rating").withColumnRenamed("event_id", "rating_id")
+    ratings = events.where("is_rating").withColumnRenamed("event_id", "rating_id")
     met = salted_join(searches, ratings, ["user_id", "period"], scatter_by=["request_id"])
     delay = micros_between("requested_at", "happened_at")
     seconds = F.floor(delay / micros(timedelta(seconds=1))).alias("seconds_after")
-    pairs = met.where(delay.between(0, micros(within)))
+    pairs = met.where((F.col("is_new_search") | F.col("is_new")) & delay.between(0, micros(within)))
     return pairs.select("request_id", "rating_id", "user_id", "item_id", "rating", seconds)

@@ -16,6 +16,7 @@ class Movement:
     rows: int = 0
     largest_task: int = 0
     shuffled_bytes: int = 0
+    scanned_rows: int = 0
 
 
 @pytest.fixture
@@ -43,6 +44,7 @@ def movement(spark, tmp_path_factory):
                 moved.rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved.rows += task["Output Metrics"]["Records Written"]
                 moved.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                moved.scanned_rows += task["Input Metrics"]["Records Read"]
                 moved.largest_task = max(moved.largest_task, task["Shuffle Read Metrics"]["Total Records Read"])
         assert moved.rows > 0
 

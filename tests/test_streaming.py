@@ -218,3 +218,27 @@ def test_searches_meet_ratings_across_disordered_batches(spark, tmp_path, output
     step([_request(5, at(days=400))], [rating(9, at(days=500))])
     crawled = step([_request(number, at(days=6)) for number in range(100, 200)], [frontier])
     assert_same_rows(crawled.where("request_id >= 5"), [(number, 5, 0) for number in range(100, 200)])
+
+
+def test_nulls_repeated_ids_and_empty_files_add_no_pairs(spark, tmp_path, output):
+    def step(requests=(), ratings=()):
+        inboxes = write_table(SEARCH_REQUESTS, requests, tmp_path / "s"), write_table(RATINGS, ratings, tmp_path / "r")
+        return stream_search_to_rating(spark, *inboxes, output).select("request_id", "rating_id")
+
+    assert_same_rows(step(), [])
+    search, rating = _request(1, at()), (1, "a", 1, 4, at(), at())
+    incomplete = [(2, None, 1, 4, at(), at()), (3, "a", 1, None, at(), at()), (4, "a", 1, 4, None, at())]
+    assert_same_rows(step([search, search, _request(2, None)], [rating, rating, *incomplete]), [(1, 1)])
+    assert_same_rows(step(), [(1, 1)])
+    backlog = [_request(day, at(days=day)) for day in range(10, 400)]
+    with_a_used_id, new = ((rating_id, "a", 1, 4, at(days=20), at(days=20)) for rating_id in (1, 5))
+    assert_same_rows(step(backlog, [with_a_used_id, new]), [(1, 1), (20, 5)])
+
+
+def test_a_ledger_returns_only_the_new_rows_of_a_batch_that_is_merged_with_older_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "APPENDS_PER_MERGE", 2)
+    for batch_id in (0, 1, 1, 2):
+        batch = frame(spark, [(number, 0) for number in range(batch_id + 1)], "event_id bigint, period bigint")
+        fresh, earlier = Ledger(spark, str(tmp_path), key=["event_id"]).admit(batch, batch_id)
+        assert_same_rows(fresh, [(batch_id, 0)])
+        assert_same_rows(earlier, [(number, 0) for number in range(batch_id)])
